@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.defaults import COUNTRY, FIRST_RUN, LOAD_LAG_DAYS, PAGE_SIZE
+from daybook.defaults import COUNTRY, LOAD_LAG_DAYS, PAGE_SIZE
 from daybook.functions.dates import days_between, format_day, is_one_of
 from daybook.functions.measures import total
 from daybook.operators.normalize import normalize_events
@@ -85,8 +85,8 @@ def catch_up(
 def backfill(
     responses: DataFrame,
     store: EventStore,
+    first_run: date,
     last_run: date,
-    first_run: date = FIRST_RUN,
     settings: LoadSettings = LoadSettings(),
 ) -> DataFrame:
     """Like `catch_up`, but a day that already has rows is reported as 'Present' and not read."""

@@ -5,7 +5,6 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.defaults import FIRST_RUN
 from daybook.functions.dates import days_between
 from daybook.plans.daily_load import FAILED, LoadSettings, load_days
 from daybook.schema import ATTEMPT_SCHEMA, DATE, LONG, TEXT, schema_of
@@ -43,8 +42,8 @@ def resume(
     attempts: DataFrame,
     responses: DataFrame,
     store: EventStore,
+    first_run: date,
     last_run: date,
-    first_run: date = FIRST_RUN,
     settings: LoadSettings = LoadSettings(),
 ) -> DataFrame:
     """Redo the loads and catalog refreshes that never finished. Returns one row for each such run.

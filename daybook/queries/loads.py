@@ -49,13 +49,15 @@ def scheduled_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_missing_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each scheduled day, and its rows, after loading those that the stored table lacks."""
     store = store_of_incidents(spark, folder)
-    return daily_load.backfill(responses(spark, folder), store, LAST_RUN).drop("n_rejected")
+    runs = daily_load.backfill(responses(spark, folder), store, FIRST_RUN, LAST_RUN)
+    return runs.drop("n_rejected")
 
 
 def resume_unfinished_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The runs that the scheduler's log shows as unfinished, after redoing them."""
     attempts = read_table(spark, folder, "task_attempts")
-    return resume(attempts, responses(spark, folder), store_of_incidents(spark, folder), LAST_RUN)
+    store = store_of_incidents(spark, folder)
+    return resume(attempts, responses(spark, folder), store, FIRST_RUN, LAST_RUN)
 
 
 def feed_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
