@@ -75,8 +75,8 @@ def fetch_command(spark: SparkSession, args: Arguments) -> None:
 
 def ingest_command(spark: SparkSession, args: Arguments) -> int:
     """Load the day of one run date."""
-    store, settings = _store(spark, args), _settings(args)
-    return _show_runs(daily_load.ingest_day(_responses(spark, args), store, args.run_date, settings))
+    responses, store = _responses(spark, args), _store(spark, args)
+    return _show_runs(daily_load.ingest_day(responses, store, args.run_date, _settings(args)))
 
 
 def catch_up_command(spark: SparkSession, args: Arguments) -> int:

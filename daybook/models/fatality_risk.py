@@ -83,10 +83,17 @@ def quality(model: FatalityRiskModel, events: DataFrame) -> DataFrame:
     with scratch(events.sparkSession):
         scored = materialize(model.predict(_outcomes(events)))
         weight = F.col("weight")
-        means = [F.try_divide(F.sum(weight * F.col(name)), F.sum(weight)) for name in ("label", "probability")]
+        means = [
+            F.try_divide(F.sum(weight * F.col(name)), F.sum(weight))
+            for name in ("label", "probability")
+        ]
         n_rows, fatal_share, mean_probability = scored.agg(total(weight), *means).first()
         auc = None
         if n_rows and 0 < fatal_share < 1:
-            evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="weight")
+            evaluator = BinaryClassificationEvaluator(
+                rawPredictionCol="probability", weightCol="weight"
+            )
             auc = evaluator.evaluate(scored)
-    return small_frame(events.sparkSession, [(n_rows, fatal_share, mean_probability, auc)], QUALITY_SCHEMA)
+    return small_frame(
+        events.sparkSession, [(n_rows, fatal_share, mean_probability, auc)], QUALITY_SCHEMA
+    )

@@ -54,7 +54,8 @@ def forecast_provinces(
     daily_mean = sum(row.n_events for row in weekdays) / max(sum(row.n_days for row in weekdays), 1)
     factors = [1.0] * 7
     for row in weekdays:
-        factors[row.weekday] = (row.n_events + PRIOR_EVENTS) / (daily_mean * row.n_days + PRIOR_EVENTS)
+        expected = daily_mean * row.n_days
+        factors[row.weekday] = (row.n_events + PRIOR_EVENTS) / (expected + PRIOR_EVENTS)
     exposure = sum(row.weight * factors[row.weekday] for row in weekdays) or 1.0
     n_recent = sum(row.n_recent for row in weekdays) or 1
 
@@ -76,4 +77,6 @@ def forecast_provinces(
 
 
 def _days_after(day: date, n_days: int) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.lit(n_days)), lambda step: F.date_add(F.lit(day), step))
+    return F.transform(
+        F.sequence(F.lit(1), F.lit(n_days)), lambda step: F.date_add(F.lit(day), step)
+    )

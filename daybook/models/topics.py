@@ -41,7 +41,7 @@ def note_words(events: DataFrame) -> DataFrame:
 
 
 def theme_vocabulary(notes: DataFrame, size: int) -> list[str]:
-    """The `size` most common words that are neither filler nor a restatement of the event's type."""
+    """The `size` most common words that are neither filler nor restate the event's type."""
     n_notes = notes.count()
     types = notes.groupBy("sub_event_type").agg((F.count("*") / n_notes).alias("type_share"))
     word, n_with_word = F.col("word"), F.col("n_with_word")
@@ -65,7 +65,8 @@ def theme_vocabulary(notes: DataFrame, size: int) -> list[str]:
     )
     chance = 1.5 / F.sqrt(n_with_word)
     thematic = words.where(
-        n_with_word.between(MIN_NOTES, MAX_SHARE * n_notes) & (distance <= MAX_TYPE_DISTANCE + chance)
+        n_with_word.between(MIN_NOTES, MAX_SHARE * n_notes)
+        & (distance <= MAX_TYPE_DISTANCE + chance)
     )
     return [row.word for row in thematic.orderBy(F.desc(n_with_word), word).select(word).take(size)]
 
@@ -88,7 +89,9 @@ def note_topics(
     if not vocabulary:
         return small_frame(spark, [], TOPIC_SCHEMA)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    counter = CountVectorizerModel.from_vocabulary(
+        vocabulary, inputCol="words", outputCol="features"
+    )
     has_theme = F.arrays_overlap("words", F.lit(vocabulary))
     bags = counter.transform(notes.where(has_theme)).select("month", "features")
     lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=0.2, learningOffset=1.0, seed=seed)
@@ -99,12 +102,17 @@ def note_topics(
     ]
 
     mix = F.col("mix")
-    scored = model.transform(bags).select("month", vector_to_array("topicDistribution").alias("mix"))
+    scored = model.transform(bags).select(
+        "month", vector_to_array("topicDistribution").alias("mix")
+    )
     leading = F.array_position(mix, F.array_max(mix)) - 1
     return (
         scored.select("month", leading.alias("leading"), F.posexplode(mix).alias("index", "weight"))
         .groupBy("month", "index")
-        .agg(F.count_if(F.col("index") == F.col("leading")).alias("n_notes"), F.avg("weight").alias("share"))
+        .agg(
+            F.count_if(F.col("index") == F.col("leading")).alias("n_notes"),
+            F.avg("weight").alias("share"),
+        )
         .select(
             "month",
             (F.col("index") + 1).alias("topic"),

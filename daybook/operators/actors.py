@@ -23,7 +23,9 @@ def actor_pair_totals(events: DataFrame) -> DataFrame:
     first, second = F.col("actor1"), F.col("actor2")
     return (
         _encounters(events)
-        .groupBy(F.least(first, second).alias("actor_a"), F.greatest(first, second).alias("actor_b"))
+        .groupBy(
+            F.least(first, second).alias("actor_a"), F.greatest(first, second).alias("actor_b")
+        )
         .agg(
             F.count_if(first < second).alias("a_initiated"),
             F.count_if(first > second).alias("b_initiated"),
@@ -150,7 +152,9 @@ def actor_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -
 
     jump = F.when(F.col("target").isNull(), (1 - damping) / n_actors).otherwise(0.0)
     received = (F.sum(F.col("score") * F.col("share")) + jump).alias("score")
-    scores = events.sparkSession.range(1).select(base.alias("actor"), F.lit(1 / n_actors).alias("score"))
+    scores = events.sparkSession.range(1).select(
+        base.alias("actor"), F.lit(1 / n_actors).alias("score")
+    )
     for iteration in range(1, iterations + 1):
         passed_on = join_per_key(links, scores, ["actor"]).groupBy("target").agg(received)
         scores = passed_on.withColumnRenamed("target", "actor")

@@ -43,13 +43,16 @@ def coverage_gaps(events: DataFrame, start: date, end: date) -> DataFrame:
     before, after = start - timedelta(days=1), end + timedelta(days=1)
     # The days just outside the period are always listed, so that a gap at either end is found.
     ends = events.sparkSession.range(1).select(
-        F.explode(F.array(F.lit(before), F.lit(after))).alias("event_date"), F.lit(0).alias("n_rows")
+        F.explode(F.array(F.lit(before), F.lit(after))).alias("event_date"),
+        F.lit(0).alias("n_rows"),
     )
     rows = date_range_filter(events, before, after).select("event_date", F.lit(1).alias("n_rows"))
     daily = rows.unionByName(ends).groupBy("event_date").agg(total("n_rows").alias("n_rows"))
     days = daily.agg(F.sort_array(F.collect_list(F.struct("event_date", "n_rows"))).alias("days"))
     following = F.slice("days", 2, F.size("days"))
-    neighbours = days.select(F.inline(F.arrays_zip(F.col("days").alias("low"), following.alias("high"))))
+    neighbours = days.select(
+        F.inline(F.arrays_zip(F.col("days").alias("low"), following.alias("high")))
+    )
     return neighbours.select(
         F.date_add("low.event_date", 1).alias("gap_start"),
         F.date_sub("high.event_date", 1).alias("gap_end"),

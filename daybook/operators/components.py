@@ -33,7 +33,7 @@ def connected_components(
 ) -> DataFrame:
     """`nodes` with a `component`: one node of its component, the same for all of them.
 
-    `nodes` has a unique, non-null column `node`; `edges` has the two ends `a` and `b`, in any order.
+    `nodes` has a unique, non-null column `node`; `edges` has ends `a` and `b`, in any order.
     """
     levels = []
     remaining = edges.where(F.col("a") != F.col("b"))

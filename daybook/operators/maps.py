@@ -12,7 +12,12 @@ from daybook.operators.joins import join_per_key, top_per_group
 from daybook.schema import DOUBLE, INT, LONG, schema_of
 from daybook.session import materialize, scratch, small_frame
 
-CENTRE_SCHEMA = schema_of(centre=INT, latitude=DOUBLE, longitude=DOUBLE, n_rows=LONG, fatalities=LONG)
+CENTRE_SCHEMA = schema_of(
+    centre=INT, latitude=DOUBLE, longitude=DOUBLE, n_rows=LONG, fatalities=LONG
+)
+
+# A centre's latitude and longitude, and the rows and deaths that it has attracted.
+Centre = tuple[float, float, int, int]
 
 
 def map_tile_totals(events: DataFrame, zooms: Sequence[int] = (6, 9, 12)) -> DataFrame:
@@ -48,7 +53,7 @@ def map_tile_totals(events: DataFrame, zooms: Sequence[int] = (6, 9, 12)) -> Dat
 
 
 def map_sample(events: DataFrame, group_size: int = 20, seed: int = 0) -> DataFrame:
-    """Up to `group_size` events per day and type, drawn uniformly, each with the rows it stands for.
+    """A uniform draw of up to `group_size` events per day and type, weighted to stand for all.
 
     Every row gets a random arrival time and the earliest are taken. The times are hashed from the
     row and the seed, so the sample depends neither on the order of the input nor on task retries.
@@ -70,15 +75,15 @@ def map_sample(events: DataFrame, group_size: int = 20, seed: int = 0) -> DataFr
     arrival = F.aggregate(
         F.sequence(F.lit(0), F.col("copy")), F.lit(0.0), lambda time, nth: time + wait_for_next(nth)
     )
+    n_drawn = F.least(copies, F.lit(group_size)).cast("int")
     arrivals = (
         drawable.groupBy(*group, *shown)
         .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(group_size)).cast("int") - 1)))
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), n_drawn - 1)))
         .select(*group, *shown, arrival.alias("arrival"))
     )
     drawn = top_per_group(arrivals, group, ["arrival", *shown], group_size, rank="slot")
-    weight = copies / F.least(copies, F.lit(group_size))
-    weights = drawable.groupBy(*group).count().select(*group, weight.alias("weight"))
+    weights = drawable.groupBy(*group).count().select(*group, (copies / n_drawn).alias("weight"))
     return join_per_key(drawn, weights, group).select(*group, "slot", "weight", *shown)
 
 
@@ -145,21 +150,28 @@ def activity_centres(events: DataFrame, k: int = 8, iterations: int = 10) -> Dat
     returns one row per centre. A centre that attracts no rows stays where it is.
     """
     spark = events.sparkSession
-    latitude, longitude, n_rows = F.col("latitude"), F.col("longitude"), F.col("n_rows")
-    # Decimal sums don't depend on the order of addition, so a rerun breaks ties the same way.
-    moments = [F.sum(axis.cast("decimal(21,18)") * n_rows.cast("decimal(16,0)")) for axis in (latitude, longitude)]
     with scratch(spark):
         points = materialize(weighted_points(events))
-        seeds = points.orderBy(F.desc(n_rows), latitude, longitude).take(k)
+        seeds = points.orderBy(F.desc("n_rows"), "latitude", "longitude").take(k)
         centres = [(seed.latitude, seed.longitude, 0, 0) for seed in seeds]
         for _ in range(iterations if centres else 0):
-            distances = F.array(
-                *((latitude - y) * (latitude - y) + (longitude - x) * (longitude - x) for y, x, *_ in centres)
-            )
-            nearest = F.array_position(distances, F.array_min(distances)) - 1
-            members = points.groupBy(nearest).agg(*moments, *totals("n_rows", "fatalities"))
-            centres = [(y, x, 0, 0) for y, x, *_ in centres]
-            for index, y_moment, x_moment, count, fatalities in members.collect():
-                centres[index] = (float(y_moment / count), float(x_moment / count), count, fatalities)
+            before, centres = centres, _move_centres(points, centres)
+            if centres == before:
+                break
     numbered = [(number, *centre) for number, centre in enumerate(centres, start=1)]
     return small_frame(spark, numbered, CENTRE_SCHEMA)
+
+
+def _move_centres(points: DataFrame, centres: list[Centre]) -> list[Centre]:
+    """One step of k-means. A point that is equally near two centres goes to the first."""
+    latitude, longitude, n_rows = F.col("latitude"), F.col("longitude"), F.col("n_rows")
+    offsets = [(latitude - y, longitude - x) for y, x, *_ in centres]
+    distances = F.array(*(north * north + east * east for north, east in offsets))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    members = points.groupBy(nearest).agg(
+        F.sum(latitude * n_rows) / F.sum(n_rows),
+        F.sum(longitude * n_rows) / F.sum(n_rows),
+        *totals("n_rows", "fatalities"),
+    )
+    moved = {index: tuple(centre) for index, *centre in members.collect()}
+    return [moved.get(index, (y, x, 0, 0)) for index, (y, x, *_) in enumerate(centres)]

@@ -1,12 +1,14 @@
 """Totals within a distance of each site, without listing the pairs of sites and events.
 
-Spark cuts the globe into cubes and sends each site to the cubes that its circle reaches. A cube
-with too many points or sites is cut into slices, so no task's input exceeds a fixed size. Inside a
-task, the points form a tree of boxes: a box that lies wholly inside a circle adds its total at
-once, so only points near the rim are ever looked at one by one.
+Spark cuts the globe into cubes, and cuts a crowded cube into smaller ones until each fits a task.
+A cube that lies wholly inside a site's circle adds its totals at once, so a site is only sent to
+the cubes on its rim. A task goes on in the same way with boxes of its own cube's points. The work
+per site therefore grows with the length of the rim, not with the points inside it.
 """
 
 import sys
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +18,27 @@ from pyspark.sql import functions as F
 
 from daybook.functions.geo import chord_length, unit_vector
 from daybook.functions.measures import totals
-from daybook.operators.joins import join_per_key
+from daybook.operators.joins import join_per_key, union_by_name
 from daybook.operators.maps import weighted_points
 from daybook.session import materialize
 
-# A task holds about this many points, and as many sites, at most.
+# A task holds this many points at most, and about as many sites.
 POINTS_PER_TASK = 100_000
 
-# A cube's edge in radii. With larger cubes fewer sites reach into a second one.
+# The first cubes' edge in radii, and the parts that a crowded cube's edge is cut into.
 _CUBE_RADII = 8
+_CUTS = 4
 
-# Sites descend the tree this many at a time, which bounds the open pairs of a site and a box.
-_SITES_PER_DESCENT = 1024
+# Unit vectors that differ by less than this differ only by rounding, and can't be cut apart.
+_RESOLUTION = 1e-15
+
+# The positions in a task's smallest boxes, and the boxes of sites that it handles at a time.
+_LEAF = 16
+_LEAVES_PER_DESCENT = 16
 
 _AXES = ("x", "y", "z")
+_SITE = ("latitude", "longitude", "n_here")
+_WEIGHTS = ("n_near", "fatalities")
 
 # Ship this module's code with the tasks, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,97 +49,161 @@ def nearby_event_totals(
 ) -> DataFrame:
     """For each exactly located site, its own rows, and the rows and deaths within `radius_km`."""
     radius = chord_length(radius_km)
+    edge = max(radius, 1e-7) * _CUBE_RADII
     is_site = F.count_if(F.col("geo_precision") == 1) > 0
-    points = materialize(weighted_points(events, is_site.alias("is_site"))).withColumns(
+    located = materialize(weighted_points(events, is_site.alias("is_site"))).withColumns(
         unit_vector(F.col("latitude"), F.col("longitude"))
+        | {"n_here": F.col("n_rows"), "n_near": F.col("n_rows")}
+    )
+    sites = _in_cubes_reached(located.where("is_site").select(*_SITE, *_AXES), edge, radius)
+    points = located.select(*_AXES, *_WEIGHTS, _own_cube(edge).alias("cube"))
+
+    inside, on_rim = _place_against_circle(radius)
+    whole_cubes, rim_sites, rim_points = [], [], []
+    while True:
+        points = points.withColumns({"parent": F.col("cube"), "cube": _own_cube(edge)})
+        cubes = materialize(_describe_cubes(points, points_per_task))
+        visits = sites.withColumnRenamed("cube", "parent").join(cubes, "parent")
+        whole_cubes.append(visits.where(inside).select(*_SITE, *_WEIGHTS))
+        rim_sites.append(visits.where(on_rim & ~F.col("crowded")).select(*sites.columns))
+        crowded = cubes.where("crowded").select("cube")
+        if crowded.isEmpty():
+            rim_points.append(points)
+            break
+        rim_points.append(points.join(crowded, "cube", "left_anti"))
+        points = materialize(points.join(crowded, "cube", "left_semi"))
+        sites = materialize(visits.where(on_rim & F.col("crowded")).select(*sites.columns))
+        edge /= _CUTS
+
+    on_rims = _totals_in_tasks(
+        union_by_name(*rim_sites), union_by_name(*rim_points), radius, points_per_task
     )
-    members = _in_cubes(points, radius, reach=0.0).withColumn("is_site", F.lit(False))
-    members = members.unionByName(_in_cubes(points.where("is_site"), radius, reach=radius))
+    return union_by_name(on_rims, *whole_cubes).groupBy(*_SITE).agg(*totals(*_WEIGHTS))
 
-    def slices(is_counted: Column) -> Column:
-        return F.ceil(F.count_if(is_counted) / points_per_task).cast("int")
 
-    cubes = (
-        members.groupBy("cube")
-        .agg(slices(F.col("is_site")).alias("site_slices"), slices(~F.col("is_site")).alias("point_slices"))
-        .where((F.col("site_slices") > 0) & (F.col("point_slices") > 0))
+def _own_cube(edge: float) -> Column:
+    return F.xxhash64(F.lit(edge), *(F.floor(F.col(axis) / edge) for axis in _AXES))
+
+
+def _in_cubes_reached(sites: DataFrame, edge: float, radius: float) -> DataFrame:
+    """A copy of each site for every `cube` within `radius` of it along each axis."""
+    # The margin makes sure that rounding never hides a cube which a circle just touches.
+    reach = radius * (1 + 1e-6)
+    corner = [f"cube_{axis}" for axis in _AXES]
+    for axis, name in zip(_AXES, corner, strict=True):
+        first, last = (F.floor((F.col(axis) + shift) / edge) for shift in (-reach, reach))
+        sites = sites.withColumn(name, F.explode(F.sequence(first, last)))
+    return sites.withColumn("cube", F.xxhash64(F.lit(edge), *corner)).drop(*corner)
+
+
+def _describe_cubes(points: DataFrame, points_per_task: int) -> DataFrame:
+    """Each cube's totals, the box around its points, and whether it must be cut further."""
+    is_speck = F.greatest(*(F.max(axis) - F.min(axis) for axis in _AXES)) < _RESOLUTION
+    return points.groupBy("parent", "cube").agg(
+        *totals(*_WEIGHTS),
+        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
+        is_speck.alias("is_speck"),
+        (~is_speck & (F.count("*") > points_per_task)).alias("crowded"),
     )
 
-    def slices_to_join(count: str, is_own_kind: Column) -> Column:
-        """One slice of a member's own kind, and every slice of the other."""
-        own = F.pmod(F.hash("latitude", "longitude"), F.col(count))
-        return F.explode(F.when(is_own_kind, F.array(own)).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    def totals_in_task(members: pa.Table) -> pa.Table:
-        is_site = members["is_site"].to_numpy()
-        sites, points = members.filter(is_site), members.filter(~is_site)
-        weights = _matrix(points, ("n_rows", "fatalities"))
-        near = _totals_within(_matrix(sites, _AXES), _matrix(points, _AXES), weights, radius)
-        own = sites.select(["latitude", "longitude", "n_rows"])
-        return pa.table([*own.columns, *near.T], [*own.column_names, "n_near", "fatalities"])
+def _place_against_circle(radius: float) -> tuple[Column, Column]:
+    """Whether a cube's box lies inside a site's circle, and whether it lies on its rim."""
 
-    return (
-        join_per_key(members, cubes, ["cube"])
-        .withColumn("site_slice", slices_to_join("site_slices", F.col("is_site")))
-        .withColumn("point_slice", slices_to_join("point_slices", ~F.col("is_site")))
-        .groupBy("cube", "site_slice", "point_slice")
-        .applyInArrow(
-            totals_in_task,
-            "latitude double, longitude double, n_rows long, n_near long, fatalities long",
-        )
-        .groupBy("latitude", "longitude")
-        .agg(F.max("n_rows").alias("n_here"), *totals("n_near", "fatalities"))
-    )
+    def within_radius(lengths: list[Column]) -> Column:
+        return reduce(add, (length * length for length in lengths)) <= radius**2
 
+    sides = [(F.col(f"low_{ax}") - F.col(ax), F.col(ax) - F.col(f"high_{ax}")) for ax in _AXES]
+    touched = within_radius([F.greatest(*side, F.lit(0.0)) for side in sides])
+    covered = within_radius([F.least(*side) for side in sides])
+    inside = touched & (covered | F.col("is_speck"))
+    return inside, touched & ~inside
 
-def _in_cubes(points: DataFrame, radius: float, reach: float) -> DataFrame:
-    """A copy of each point for every `cube` within `reach` of it along each axis."""
-    edge = max(radius, 1e-7) * _CUBE_RADII
-    # The margin makes sure that rounding never hides a cube which a circle just touches.
-    reach *= 1 + 1e-6
-    for axis in _AXES:
-        first, last = (F.floor((F.col(axis) + shift) / edge) for shift in (-reach, reach))
-        points = points.withColumn(f"cube_{axis}", F.explode(F.sequence(first, last)))
-    corner = [f"cube_{axis}" for axis in _AXES]
-    return points.withColumn("cube", F.xxhash64(*corner)).drop(*corner)
+
+def _totals_in_tasks(
+    sites: DataFrame, points: DataFrame, radius: float, sites_per_task: int
+) -> DataFrame:
+    """Per site and cube, the totals of the cube's points within `radius`.
+
+    A cube with many sites is shared by several tasks, each of which gets all of its points.
+    """
+
+    def totals_in_cube(members: pa.Table) -> pa.Table:
+        is_site = members["is_site"].to_numpy()
+        own, others = members.filter(is_site), members.filter(~is_site)
+        positions = _matrix(own, _AXES), _matrix(others, _AXES)
+        near = _totals_within(*positions, _matrix(others, _WEIGHTS), radius)
+        return pa.table([*own.select(_SITE).columns, *near.T], [*_SITE, *_WEIGHTS])
+
+    n_tasks = F.ceil(F.count("*") / sites_per_task).cast("int")
+    sharing = sites.groupBy("cube").agg(n_tasks.alias("n_tasks"))
+    one_task = F.array(F.pmod(F.hash(*_SITE), "n_tasks"))
+    every_task = F.sequence(F.lit(0), F.col("n_tasks") - 1)
+    members = union_by_name(
+        sites.withColumn("is_site", F.lit(True)),
+        points.select("cube", *_AXES, *_WEIGHTS, F.lit(False).alias("is_site")),
+    )
+    return (
+        join_per_key(members, sharing, ["cube"])
+        .withColumn("task", F.explode(F.when(F.col("is_site"), one_task).otherwise(every_task)))
+        .groupBy("cube", "task")
+        .applyInArrow(totals_in_cube, members.select(*_SITE, *_WEIGHTS).schema)
+    )
 
 
 def _matrix(table: pa.Table, columns: tuple[str, ...]) -> np.ndarray:
     return np.column_stack([table[name].to_numpy() for name in columns])
 
 
-def _box_tree(points: np.ndarray, weights: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """Per level, each box's low corner, high corner and totals. Box i holds boxes 2i and 2i + 1."""
-    depth = (len(points) - 1).bit_length()
-    padding = ((0, 2**depth - len(points)), (0, 0))
-    points, weights = np.pad(points, padding, mode="edge"), np.pad(weights, padding)
-    levels = []
+def _box_tree(positions: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The row numbers in each smallest box, and the low and high corners of every level's boxes.
+
+    Box i holds boxes 2i and 2i + 1 of the next level. Row numbers past the end fill the tree up,
+    and stand at the last position.
+    """
+    depth = ((len(positions) - 1) // _LEAF).bit_length()
+    rows, levels = np.arange(_LEAF << depth), []
     for level in range(depth + 1):
-        boxes = points.reshape(2**level, -1, 3)
+        rows = rows.reshape(2**level, -1)
+        boxes = positions.take(rows, axis=0, mode="clip")
         low, high = boxes.min(axis=1), boxes.max(axis=1)
-        levels.append((low, high, weights.reshape(2**level, -1, weights.shape[1]).sum(axis=1)))
-        numbers = np.arange(2**level)
-        along_longest_side = boxes[numbers, :, (high - low).argmax(axis=1)]
-        order = (along_longest_side.argsort(axis=1) + numbers[:, None] * boxes.shape[1]).ravel()
-        points, weights = points[order], weights[order]
-    return levels
+        levels.append((low, high))
+        along_longest_side = boxes[np.arange(2**level), :, (high - low).argmax(axis=1)]
+        rows = np.take_along_axis(rows, along_longest_side.argsort(axis=1), axis=1)
+    return rows, levels
 
 
 def _totals_within(
     sites: np.ndarray, points: np.ndarray, weights: np.ndarray, radius: float
 ) -> np.ndarray:
     """For each site, the column sums of `weights` over the points at most `radius` from it."""
-    found = np.zeros((len(sites), weights.shape[1]), np.int64)
-    levels = _box_tree(points, weights) if len(points) else []
-    for first in range(0, len(sites), _SITES_PER_DESCENT):
-        site = np.arange(first, min(first + _SITES_PER_DESCENT, len(sites)))
-        box = np.zeros_like(site)
-        for low, high, box_totals in levels:
-            below, above = low[box] - sites[site], sites[site] - high[box]
-            nearest = np.square(np.maximum(np.maximum(below, above), 0)).sum(axis=1)
-            farthest = np.square(np.minimum(below, above)).sum(axis=1)
-            inside = farthest <= radius**2
-            np.add.at(found, site[inside], box_totals[box[inside]])
-            on_rim = ~inside & (nearest <= radius**2)
-            site, box = site[on_rim].repeat(2), (2 * box[on_rim, None] + (0, 1)).ravel()
+    found = np.zeros((len(sites), len(_WEIGHTS)), np.int64)
+    if not len(sites):
+        return found
+    site_rows, (*_, (site_low, site_high)) = _box_tree(sites)
+    point_rows, levels = _box_tree(points)
+    site_axes = sites.T.take(site_rows, axis=1, mode="clip")
+    point_axes = points.T.take(point_rows, axis=1, mode="clip")
+    weights = np.pad(weights, ((0, point_rows.size - len(points)), (0, 0)))[point_rows]
+    box_totals = [weights.reshape(len(low), -1, len(_WEIGHTS)).sum(axis=1) for low, _ in levels]
+
+    per_leaf = np.zeros((len(site_rows), 1, len(_WEIGHTS)), np.int64)
+    per_site = per_leaf.repeat(_LEAF, axis=1)
+    is_real = site_rows < len(sites)
+    leaves = np.flatnonzero(is_real.any(axis=1))
+    for first in range(0, len(leaves), _LEAVES_PER_DESCENT):
+        leaf = leaves[first : first + _LEAVES_PER_DESCENT]
+        box = np.zeros_like(leaf)
+        for level, (low, high) in enumerate(levels):
+            if level:
+                leaf, box = leaf.repeat(2), (2 * box[:, None] + (0, 1)).ravel()
+            below, above = low[box] - site_high[leaf], site_low[leaf] - high[box]
+            touched = np.square(np.maximum(below, above).clip(min=0)).sum(axis=1) <= radius**2
+            inside = np.square(np.minimum(below, above)).sum(axis=1) <= radius**2
+            np.add.at(per_leaf, leaf[inside], box_totals[level][box[inside], None])
+            leaf, box = leaf[touched & ~inside], box[touched & ~inside]
+        squares = np.square(site_axes[:, leaf, :, None] - point_axes[:, box, None, :]).sum(axis=0)
+        np.add.at(per_site, leaf, (squares <= radius**2) @ weights[box])
+    found[site_rows[is_real]] = (per_site + per_leaf)[is_real]
     return found

@@ -89,8 +89,8 @@ def _distinct_id_spans(events: DataFrame) -> DataFrame:
     Each day of an id counts 1, and each step to the id's next day counts -1. An id with k days in a
     range has k - 1 steps in it, so it counts once.
     """
-    id_days = events.where(F.col("event_date").isNotNull()).select("data_id", "event_date").distinct()
     day = F.col("event_date")
+    id_days = events.where(day.isNotNull()).select("data_id", day).distinct()
     previous = F.lag(day).over(Window.partitionBy("data_id").orderBy(day))
     steps = id_days.select(day, previous.alias("previous")).groupBy(day, "previous").count()
     signed = F.stack(F.lit(2), day, F.col("count"), F.col("previous"), -F.col("count"))

@@ -47,7 +47,9 @@ def top_locations(events: DataFrame, k: int = 5) -> DataFrame:
     return (
         top_per_group(places, ["admin1"], order, k)
         .join(provinces, "admin1")
-        .select("admin1", "rank", "admin2", "location", "n_rows", "fatalities", share.alias("share"))
+        .select(
+            "admin1", "rank", "admin2", "location", "n_rows", "fatalities", share.alias("share")
+        )
     )
 
 
@@ -62,7 +64,9 @@ def deadliest_events(events: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("fatalities") > 0)
         .groupBy(month_start(F.col("event_date")).alias("month"), "event_type", EVENT_ID)
         .agg(worst.alias("worst"))
-        .withColumns({"event_date": F.col("worst.event_date"), "fatalities": -F.col("worst.minus_toll")})
+        .withColumns(
+            {"event_date": F.col("worst.event_date"), "fatalities": -F.col("worst.minus_toll")}
+        )
     )
     order = [F.desc("fatalities"), "event_date", EVENT_ID]
     return top_per_group(tolls, ["month", "event_type"], order, k).select(

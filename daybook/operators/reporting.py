@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.measures import rows_and_fatalities, total
@@ -20,14 +20,15 @@ def notes_search(
     """
     terms = list(dict.fromkeys(terms))
     notes = F.col("notes")
-    # Most notes have none of the terms, and one pass for each term's longest word rules them out.
-    telling_words = sorted({max(words_of(term), key=len) for term in terms})
-    worth_counting = notes.rlike("(?i)" + "|".join(telling_words))
-    hits = [
-        F.struct(F.lit(term).alias("term"), count_phrase(notes, term).alias("n_hits"))
-        for term in terms
-    ]
-    counted = events.where(worth_counting).select(*columns, F.inline(F.array(*hits)))
+
+    def hits_of(term: str) -> Column:
+        # Most notes lack the term's longest word, which is much cheaper to look for than the term.
+        telling_word = F.upper(F.lit(max(words_of(term), key=len)))
+        n_hits = F.when(F.col("capitals").contains(telling_word), count_phrase(notes, term))
+        return F.struct(F.lit(term).alias("term"), n_hits.alias("n_hits"))
+
+    noted = events.where(notes.isNotNull()).withColumn("capitals", F.upper(notes))
+    counted = noted.select(*columns, F.inline(F.array(*map(hits_of, terms))))
     return counted.where(F.col("n_hits") > 0)
 
 

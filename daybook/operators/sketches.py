@@ -66,15 +66,20 @@ def _covering_blocks(first: Column, last: Column) -> Column:
 def estimate_ranges(requests: DataFrame, sketches: DataFrame) -> DataFrame:
     """Each request's exact row count and estimated distinct ids, from `daily_sketches` alone.
 
-    Days are merged into blocks first, so a range of a year merges about a dozen sketches.
+    Days are merged into blocks first, so a range of a year merges about a dozen sketches. Both
+    sides of the join are small but the merging isn't, so both are dealt out to all cores.
     """
+    cores = requests.sparkSession.sparkContext.defaultParallelism
     blocks = (
         sketches.withColumn("length", F.explode(F.array(*map(F.lit, _BLOCK_LENGTHS))))
-        .groupBy("length", F.floor(F.unix_date("event_date") / F.col("length")).alias("block"))
+        .withColumn("block", F.floor(F.unix_date("event_date") / F.col("length")))
+        .repartition(cores, "length", "block")
+        .groupBy("length", "block")
         .agg(total("n_rows").alias("n_rows"), F.hll_union_agg("ids").alias("ids"))
     )
     first, last = (F.unix_date(bound).cast("long") for bound in BOUNDS)
-    needed = distinct_ranges(requests).select(*BOUNDS, F.inline(_covering_blocks(first, last)))
+    ranges = distinct_ranges(requests).repartition(cores, *BOUNDS)
+    needed = ranges.select(*BOUNDS, F.inline(_covering_blocks(first, last)))
     answers = (
         needed.join(blocks, ["length", "block"])
         .groupBy(*BOUNDS)
@@ -89,7 +94,11 @@ def distinct_by_province(events: DataFrame) -> DataFrame:
     A null `admin1` or `month` marks a subtotal; rows that lack either are not used. Subtotals merge
     the sketches of their cells, so each event is sketched once.
     """
-    counted = {"approx_events": "data_id", "approx_locations": "location", "approx_actors": "actor1"}
+    counted = {
+        "approx_events": "data_id",
+        "approx_locations": "location",
+        "approx_actors": "actor1",
+    }
     cells = (
         events.dropna(subset=["admin1", "event_date"])
         .groupBy("admin1", month_start(F.col("event_date")).alias("month"))

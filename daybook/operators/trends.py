@@ -99,7 +99,9 @@ def daily_spike_alerts(
         .where(F.col("n_loaded") >= min_loaded_days)
     )
     lookback = (
-        Window.partitionBy("admin1").orderBy(F.unix_date("event_date")).rangeBetween(-lookback_days, -1)
+        Window.partitionBy("admin1")
+        .orderBy(F.unix_date("event_date"))
+        .rangeBetween(-lookback_days, -1)
     )
     n_events, n_before, n_loaded = F.col("n_events"), F.col("n_before"), F.col("n_loaded")
     return (

@@ -60,13 +60,16 @@ def conversion_loss_profile(records: DataFrame, by: str = "batch_date") -> DataF
         raw = F.col(field)
         lost = F.when(~_is_missing(raw) & convert(raw).isNull(), raw)
         verdicts.append(
-            F.struct(F.lit(field).alias("field"), _is_missing(raw).alias("missing"), lost.alias("lost"))
+            F.struct(
+                F.lit(field).alias("field"), _is_missing(raw).alias("missing"), lost.alias("lost")
+            )
         )
-    # Counting first leaves few rows for the minimum of a text, which Spark can only find by sorting.
-    counts = records.select(by, F.inline(F.array(*verdicts))).groupBy(by, "field", "missing", "lost")
+    # Counting first leaves few rows for the minimum of a text, which Spark finds by sorting.
     missing, lost, count = F.col("missing"), F.col("lost"), F.col("count")
     return (
-        counts.count()
+        records.select(by, F.inline(F.array(*verdicts)))
+        .groupBy(by, "field", "missing", "lost")
+        .count()
         .groupBy(by, "field")
         .agg(
             total(F.when(missing, count)).alias("n_missing"),

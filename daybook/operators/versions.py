@@ -14,6 +14,7 @@ from daybook.functions.measures import total, totals
 from daybook.functions.text import quoted
 from daybook.operators.joins import all_days
 from daybook.schema import EVENT_COLUMNS, EVENT_ID
+from daybook.session import materialize
 
 # What makes one record newer than another. Structs compare field by field, with null lowest.
 PRECEDENCE = ("upload_date", "record_id")
@@ -57,13 +58,12 @@ def revision_history(records: DataFrame) -> DataFrame:
     at most one row per second of a period however often the event was revised.
     """
     details = F.struct("record_id", "event_date", "event_type", "fatalities")
-    versions = (
+    versions = materialize(
         records.dropna(subset=[EVENT_ID, "upload_date"])
         .groupBy(EVENT_ID, F.col("upload_date").alias("valid_from"))
         .agg(F.max(details).alias("details"))
         .select(EVENT_ID, "valid_from", "details.*")
-        .withColumn("period", F.floor(F.unix_seconds("valid_from") / _PERIOD_SECONDS))
-    )
+    ).withColumn("period", F.floor(F.unix_seconds("valid_from") / _PERIOD_SECONDS))
     across = Window.partitionBy(EVENT_ID).orderBy("period")
     neighbours = (
         versions.groupBy(EVENT_ID, "period")
@@ -83,7 +83,9 @@ def revision_history(records: DataFrame) -> DataFrame:
     )
     within = Window.partitionBy(EVENT_ID, "period").orderBy("valid_from")
     number = F.row_number().over(within)
-    toll_before = F.when(number == 1, F.col("toll_before")).otherwise(F.lag("fatalities").over(within))
+    toll_before = F.when(number > 1, F.lag("fatalities").over(within)).otherwise(
+        F.col("toll_before")
+    )
     return versions.join(neighbours, [EVENT_ID, "period"], "left").select(
         EVENT_ID,
         (F.coalesce("n_before", F.lit(0)) + number).cast("int").alias("version"),

@@ -17,12 +17,14 @@ from daybook.functions.dates import days_between, format_day, is_one_of
 from daybook.functions.measures import total
 from daybook.operators.normalize import normalize_events
 from daybook.schema import DATE, LONG, REQUEST_KEY, TEXT, schema_of
-from daybook.session import materialize, scratch, small_frame
+from daybook.session import materialize, run_together, scratch, small_frame
 from daybook.sources.envelope import (
     OPEN_RECORD,
     collect_field_names,
     envelope_unnest,
+    record_columns,
     unknown_fields_in,
+    with_numbers_as_written,
     with_records,
 )
 from daybook.sources.paging import follow_pages, responses_for
@@ -36,6 +38,9 @@ PRESENT = "Present"
 
 RUN_SCHEMA = schema_of(run_date=DATE, event_date=DATE, status=TEXT, n_rows=LONG, n_rejected=LONG)
 
+# The columns that say where a record came from.
+_ORIGIN = ("request_date", "response_id")
+
 
 @dataclass(frozen=True)
 class LoadSettings:
@@ -94,7 +99,8 @@ def backfill(
     store.events.recover()
     present = store.events.row_counts(days.values())
     missing = set(days.values()) - set(present)
-    loads = dict.fromkeys(present, DayLoad(PRESENT)) | load_days(responses, store, missing, settings)
+    loads = load_days(responses, store, missing, settings)
+    loads |= dict.fromkeys(present, DayLoad(PRESENT))
     return _report(store, days, loads, present | store.events.row_counts(missing))
 
 
@@ -111,15 +117,44 @@ def load_days(
     overwrite a folder that isn't theirs, so they go to the store's rejected records instead.
     """
     loads = dict.fromkeys(days, DayLoad(NO_DATA))
-    with scratch(store.spark):
-        if days:
-            wanted = spread(responses_for(responses, days, settings.country), "response_id")
-            pages = _pages_read(wanted, settings.page_size)
-            loads |= _judge_days(pages)
-        loaded = {day: load for day, load in loads.items() if load.status == SUCCESS}
-        if loaded:
-            _write_days(wanted, pages.where(is_one_of("request_date", loaded)), store, loaded)
-    store.refresh_catalog(changed=loaded)
+    if days:
+        wanted = spread(responses_for(responses, days, settings.country), "response_id")
+        with scratch(store.spark):
+            loads |= _load(wanted, store, settings.page_size)
+    store.refresh_catalog(changed=[day for day, load in loads.items() if load.status == SUCCESS])
+    return loads
+
+
+def _load(responses: DataFrame, store: EventStore, page_size: int) -> dict[date, DayLoad]:
+    """Judge the days from a first pass over the bodies, and write the good ones from a second."""
+    described = materialize(_describe(responses))
+    contents = described.select("response_id", "unknown_fields", "rejected")
+    pages = materialize(follow_pages(described, page_size).join(contents, "response_id", "left"))
+    loads = _judge_days(pages)
+    loaded = {day: load for day, load in loads.items() if load.status == SUCCESS}
+    if not loaded:
+        return loads
+
+    on_loaded_day = is_one_of("request_date", loaded)
+    pages = pages.where(on_loaded_day)
+    unknown_fields = collect_field_names(pages.select(F.explode("unknown_fields")))
+    # Superseded and stray responses are far fewer than those that count. Listing them instead keeps
+    # the list small enough for Spark to broadcast, so that the bodies need no shuffle.
+    unread = described.where(on_loaded_day & (F.col("n_records") > 0)).select("response_id")
+    unread = unread.join(pages, "response_id", "left_anti")
+    none_rejected = [day for day, load in loaded.items() if not load.n_rejected]
+    # The rejected records go first: once a day has events, a backfill won't come back to it.
+    unread, _ = run_together(
+        store.spark,
+        lambda: materialize(unread),
+        lambda: store.rejected.replace(_rejected_records(pages, unknown_fields), none_rejected),
+    )
+
+    read = responses.where(on_loaded_day).join(unread, "response_id", "left_anti")
+    records = envelope_unnest(read, _ORIGIN, unknown_fields)
+    accepted = records.where(_names_requested_day(F.col("event_date"))).drop(*_ORIGIN, "position")
+    none_accepted = [day for day, load in loaded.items() if not load.n_accepted]
+    store.events.replace(normalize_events(accepted), also_empty=none_accepted)
     return loads
 
 
@@ -128,55 +163,43 @@ def _names_requested_day(event_date: Column) -> Column:
     return event_date.eqNullSafe(format_day(F.col("request_date")))
 
 
-def _pages_read(responses: DataFrame, page_size: int) -> DataFrame:
-    """The pages that a client would ask for, with all that must be known before writing."""
+def _describe(responses: DataFrame) -> DataFrame:
+    """Each response's size, its unknown fields, and the few records that it can't contribute."""
     records = F.col("records")
-    accepted = F.filter(records, lambda record: _names_requested_day(record["event_date"]))
-    described = materialize(
-        with_records(responses, OPEN_RECORD).select(
-            *REQUEST_KEY,
-            "page",
-            "response_id",
-            F.array_size(records).alias("n_records"),
-            F.array_size(accepted).alias("n_accepted"),
-            unknown_fields_in(records).alias("unknown_fields"),
-        )
+    numbered = F.transform(
+        records,
+        lambda fields, index: F.struct((index + 1).alias("position"), fields.alias("fields")),
+    )
+    rejected = F.filter(numbered, lambda one: ~_names_requested_day(one["fields"]["event_date"]))
+    return with_records(with_numbers_as_written(responses), OPEN_RECORD).select(
+        *REQUEST_KEY,
+        "page",
+        "response_id",
+        F.array_size(records).alias("n_records"),
+        unknown_fields_in(records).alias("unknown_fields"),
+        rejected.alias("rejected"),
     )
-    contents = described.select("response_id", "n_accepted", "unknown_fields")
-    return materialize(follow_pages(described, page_size).join(contents, "response_id", "left"))
 
 
 def _judge_days(pages: DataFrame) -> dict[date, DayLoad]:
     per_day = pages.groupBy("request_date").agg(
-        F.count_if(F.col("outcome") == "failed"), total("n_records"), total("n_accepted")
+        F.count_if(F.col("outcome") == "failed"),
+        total("n_records"),
+        total(F.array_size("rejected")),
     )
     loads = {}
-    for day, n_failed, n_records, n_accepted in per_day.collect():
+    for day, n_failed, n_records, n_rejected in per_day.collect():
         if n_failed:
             loads[day] = DayLoad(FAILED)
         elif n_records:
-            loads[day] = DayLoad(SUCCESS, n_accepted, n_records - n_accepted)
+            loads[day] = DayLoad(SUCCESS, n_records - n_rejected, n_rejected)
     return loads
 
 
-def _write_days(
-    responses: DataFrame, pages: DataFrame, store: EventStore, loads: dict[date, DayLoad]
-) -> None:
-    unknown_fields = collect_field_names(pages.select(F.explode("unknown_fields")))
-    origin = ("request_date", "response_id")
-    on_its_day = _names_requested_day(F.col("event_date"))
-
-    def records_of(chosen: Column) -> DataFrame:
-        bodies = responses.join(pages.where(chosen).select("response_id"), "response_id", "left_semi")
-        return envelope_unnest(bodies, origin, unknown_fields)
-
-    accepted = records_of(F.col("n_accepted") > 0).where(on_its_day).drop(*origin, "position")
-    rejected = records_of(F.col("n_accepted") < F.col("n_records")).where(~on_its_day)
-    none_accepted = [day for day, load in loads.items() if not load.n_accepted]
-    none_rejected = [day for day, load in loads.items() if not load.n_rejected]
-    # The rejected records go first: once a day has events, a backfill won't come back to it.
-    store.rejected.replace(rejected, also_empty=none_rejected)
-    store.events.replace(normalize_events(accepted), also_empty=none_accepted)
+def _rejected_records(pages: DataFrame, unknown_fields: list[str]) -> DataFrame:
+    columns = record_columns(unknown_fields, _ORIGIN)
+    values = [F.col("fields")[field].alias(column) for field, column in columns.items()]
+    return pages.select(*_ORIGIN, F.inline("rejected")).select(*_ORIGIN, "position", *values)
 
 
 def _report(

@@ -62,7 +62,9 @@ def _into_full_files(staged: DataFrame, by: str, limit: int) -> DataFrame:
     by a single task.
     """
     located = staged.select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index")
+        "*",
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.row_index").alias("_index"),
     )
     runs = located.groupBy(by, "_file").agg(F.min("_index").alias("first"), F.count("*").alias("n"))
     rows_before = F.sum("n").over(Window.partitionBy(by).orderBy("_file")) - F.col("n")
@@ -75,7 +77,8 @@ def _into_full_files(staged: DataFrame, by: str, limit: int) -> DataFrame:
     )
     same_run = F.col(by).eqNullSafe(F.col("_day")) & (F.col("_file") == F.col("_run_file"))
     portion = F.floor((F.col("_index") + F.col("_shift")) / limit)
-    return located.join(shifts, same_run).repartition(by, portion).select(*map(quoted, staged.columns))
+    dealt = located.join(shifts, same_run).repartition(by, portion)
+    return dealt.select(*map(quoted, staged.columns))
 
 
 def repair(events: DataFrame, repaired: DayTable) -> None:

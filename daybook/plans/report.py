@@ -31,16 +31,20 @@ class Report:
 
         def panel(rows: DataFrame, name: str, series: Column, value: str) -> DataFrame:
             return rows.select(
-                F.lit(name).alias("panel"), "event_date", series.alias("series"), F.col(value).alias("value")
+                F.lit(name).alias("panel"),
+                "event_date",
+                series.alias("series"),
+                F.col(value).alias("value"),
             )
 
         numbers = self.headline.unpivot([], HEADLINES, "name", "number")
         undated = numbers.withColumn("event_date", F.lit(None).cast("date"))
+        points_per_day = self.points.groupBy("event_date").count()
         return (
             panel(undated, "headline", F.col("name"), "number")
             .union(panel(self.fatalities, "fatalities", F.col("event_type"), "fatalities"))
             .union(panel(self.actors, "actors", F.col("actor"), "n_events"))
-            .union(panel(self.points.groupBy("event_date").count(), "map", F.lit("points"), "count"))
+            .union(panel(points_per_day, "map", F.lit("points"), "count"))
         )
 
 

@@ -77,7 +77,7 @@ def resume(
 def _record(
     log: DataFrame, store: EventStore, statuses: dict[date, str | None], started: datetime
 ) -> None:
-    """Log each run's ingest, if it has a status, and then its catalog refresh, unless that failed."""
+    """Log each run's ingest, if it has a status, and unless that failed its catalog refresh."""
     steps = []
     for run, status in statuses.items():
         if status is not None:

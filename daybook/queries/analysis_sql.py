@@ -86,7 +86,8 @@ SELECT admin1,
        (row_number() OVER (
            PARTITION BY admin1 ORDER BY n_rows DESC, fatalities DESC, location, admin2 NULLS FIRST
        ))::INT AS rank,
-       admin2, location, n_rows, fatalities, n_rows / sum(n_rows) OVER (PARTITION BY admin1) AS share
+       admin2, location, n_rows, fatalities,
+       n_rows / sum(n_rows) OVER (PARTITION BY admin1) AS share
 FROM places QUALIFY rank <= 5
 """
 
@@ -141,7 +142,9 @@ actors AS (
 ),
 reached AS (
     SELECT actor, actor AS origin FROM actors
-    WHERE NOT EXISTS (SELECT * FROM links WHERE links.actor = actors.actor AND partner < actors.actor)
+    WHERE NOT EXISTS (
+        SELECT * FROM links WHERE links.actor = actors.actor AND partner < actors.actor
+    )
     UNION
     SELECT partner, origin FROM reached JOIN links USING (actor) WHERE partner > origin
 ),

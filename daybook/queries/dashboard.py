@@ -65,7 +65,14 @@ def events_by_type_and_actor(spark: SparkSession, folder: str) -> DataFrame:
     """All battles that either side initiated."""
     battles = filters.category_filter(incidents(spark, folder), HEADLINE_TYPES["battles"])
     return filters.actor_filter(battles, "|".join(SIDES.values())).select(
-        "data_id", "event_id_cnty", "event_date", "actor1", "actor2", "admin1", "location", "fatalities"
+        "data_id",
+        "event_id_cnty",
+        "event_date",
+        "actor1",
+        "actor2",
+        "admin1",
+        "location",
+        "fatalities",
     )
 
 

@@ -33,7 +33,8 @@ ORDER BY event_date
 KPI_SUMMARY = f"SELECT {HEADLINE_NUMBERS} FROM {PUBLISHED}"
 
 MAP_POINTS = f"""
-SELECT data_id, latitude, longitude, event_type, coalesce(fatalities::BIGINT, 0) + 10 AS marker_size,
+SELECT data_id, latitude, longitude, event_type,
+       coalesce(fatalities::BIGINT, 0) + 10 AS marker_size,
        actor1, actor2, event_date, notes, source, fatalities
 FROM {PUBLISHED}
 """

@@ -52,7 +52,7 @@ def event_type_from_notes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fatal_event_probability(spark: SparkSession, folder: str) -> DataFrame:
-    """A saved model's risk of deaths for each later kind of event. Its quality is stored with it."""
+    """A saved model's risk of deaths per later kind of event. Its quality is stored with it."""
     earlier, later = _earlier_and_later(spark, folder)
     path = work_folder(spark, "fatality-risk-model")
     fatality_risk.FatalityRiskModel.fit(earlier).save(spark, path)

@@ -1,4 +1,4 @@
-"""The results of the `feed` queries in DuckDB SQL, and the common table expressions of all topics."""
+"""The results of the `feed` queries in DuckDB SQL, and the pieces that all topics share."""
 
 from daybook.schema import EVENT_COLUMNS, FEED_FIELDS
 
@@ -11,7 +11,8 @@ def _day(field: str) -> str:
 
 
 def _number(field: str, pattern: str, sql_type: str, suffix: str = "") -> str:
-    return rf"""try_cast(regexp_extract("{field}", '^\s*({pattern}){suffix}\s*$', 1) AS {sql_type})"""
+    found = rf"""regexp_extract("{field}", '^\s*({pattern}){suffix}\s*$', 1)"""
+    return f"try_cast({found} AS {sql_type})"
 
 
 def _finite(field: str) -> str:
@@ -65,7 +66,9 @@ raw_page_records AS (
         FROM sized
     )
 ),
-page_records AS (SELECT response_id, request_date, position, {TYPED_FIELDS} FROM raw_page_records)"""
+page_records AS (
+    SELECT response_id, request_date, position, {TYPED_FIELDS} FROM raw_page_records
+)"""
 
 # Follows every request's pages one at a time, as a client would. Needs `sized` and WITH RECURSIVE.
 PAGES_ASKED = """
@@ -120,7 +123,9 @@ SELECT response_id, request_date, page, http_status,
 FROM sized WHERE n_records IS NULL
 """
 
-ENVELOPE_UNNEST = f"WITH {PAGE_RECORDS} SELECT response_id, position, {RAW_FIELDS} FROM raw_page_records"
+ENVELOPE_UNNEST = f"""
+WITH {PAGE_RECORDS} SELECT response_id, position, {RAW_FIELDS} FROM raw_page_records
+"""
 
 FEED_FIELD_CENSUS = f"""
 WITH {PAGE_RECORDS},

@@ -45,7 +45,8 @@ GROUP BY site.latitude, site.longitude, site.n_rows
 HOTSPOT_CLUSTERS = f"""
 WITH RECURSIVE cells AS (
     SELECT row_number() OVER (ORDER BY event_date, cell_y, cell_x) AS cell, * FROM (
-        SELECT event_date, floor(latitude * 10)::INT AS cell_y, floor(longitude * 10)::INT AS cell_x,
+        SELECT event_date, floor(latitude * 10)::INT AS cell_y,
+               floor(longitude * 10)::INT AS cell_x,
                count(*) AS n_rows, {DEATHS} AS fatalities
         FROM {_ON_GLOBE} WHERE event_date IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
     )

@@ -13,7 +13,9 @@ winners AS (
 )"""
 
 _MERGED = f"""{TYPED_RECORDS}, {NEWEST_RECORDS},
-stored AS (SELECT event_id_cnty, max(upload_date) AS latest, true AS found FROM incidents GROUP BY ALL),
+stored AS (
+    SELECT event_id_cnty, max(upload_date) AS latest, true AS found FROM incidents GROUP BY ALL
+),
 changes AS (
     SELECT {EVENT_FIELDS}, CASE WHEN found THEN 'updated' ELSE 'inserted' END AS origin
     FROM winners LEFT JOIN stored USING (event_id_cnty)

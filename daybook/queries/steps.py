@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from daybook.defaults import HEADLINE_TYPES, SIDES
 from daybook.functions import dates, display, measures, parsing
 from daybook.operators import dashboard, filters, joins, normalize
-from daybook.queries.scenario import incidents, published, records, responses, updates
-from daybook.sources.tables import read_table
+from daybook.queries.scenario import END, START, incidents, published, records, responses, updates
+from daybook.session import materialize
+from daybook.sources import day_table
+from daybook.sources.tables import read_table, table_path
 
 
 def _converted(raw: DataFrame, convert: Callable[[Column], Column], *fields: str) -> DataFrame:
@@ -35,7 +37,9 @@ def parse_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_int(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw record's toll and codes."""
-    fields = [name for name, convert in normalize.CONVERSIONS.items() if convert is parsing.cast_int]
+    fields = [
+        name for name, convert in normalize.CONVERSIONS.items() if convert is parsing.cast_int
+    ]
     return _converted(records(spark, folder), parsing.cast_int, *fields)
 
 
@@ -54,12 +58,6 @@ def epoch_to_text(spark: SparkSession, folder: str) -> DataFrame:
     return _converted(records(spark, folder), parsing.epoch_to_text, "timestamp")
 
 
-def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
-    """That text, read as an instant."""
-    instant = parsing.parse_timestamp(F.col("timestamp_value"))
-    return epoch_to_text(spark, folder).select("record_id", instant.alias("upload_date"))
-
-
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """The stored events, which have no `record_id`, followed by the typed updates, which do."""
     return joins.union_by_name(incidents(spark, folder), updates(spark, folder))
@@ -69,7 +67,9 @@ def lagged_date(spark: SparkSession, folder: str) -> DataFrame:
     """For each response, the day that a run on the day it was fetched would load."""
     fetched_on = dates.utc_day(F.col("fetched_at"))
     return responses(spark, folder).select(
-        "response_id", fetched_on.alias("run_date"), dates.lagged_date(fetched_on).alias("event_date")
+        "response_id",
+        fetched_on.alias("run_date"),
+        dates.lagged_date(fetched_on).alias("event_date"),
     )
 
 
@@ -81,13 +81,9 @@ def freshness_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_day(spark: SparkSession, folder: str) -> DataFrame:
     """Each event's day and day of upload, as text."""
-    return dashboard.days_as_text(incidents(spark, folder)).select("data_id", "event_date", "upload_date")
-
-
-def partition_to_date(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows per day of a table whose day is a text key, such as the raw table's."""
-    day = dates.partition_to_date(F.col("event_date")).alias("event_date")
-    return format_day(spark, folder).groupBy(day).agg(F.count("*").alias("n_rows"))
+    return dashboard.days_as_text(incidents(spark, folder)).select(
+        "data_id", "event_date", "upload_date"
+    )
 
 
 def marker_size(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +92,19 @@ def marker_size(spark: SparkSession, folder: str) -> DataFrame:
     return incidents(spark, folder).select("data_id", "fatalities", size)
 
 
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored event table, read by its path."""
+    return day_table.table_scan(spark, table_path(folder, "incidents"))
+
+
+def cached_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bar of the fatalities chart as a share of the headline toll, from one cached slice."""
+    with filters.cached_slice(incidents(spark, folder), START, END) as events:
+        (toll,) = events.agg(measures.total_fatalities()).first()
+        bars = materialize(dashboard.daily_fatalities_by_type(events))
+    return bars.withColumn("share", F.try_divide("fatalities", F.lit(toll)))
+
+
 def project_events(spark: SparkSession, folder: str) -> DataFrame:
     """All events, with the raw table's columns."""
     return dashboard.project_events(incidents(spark, folder))

@@ -1,6 +1,12 @@
 """The results of the `steps` queries in DuckDB SQL."""
 
-from daybook.queries.dashboard_sql import KPI_SUMMARY, PUBLISHED, TABLE_COLUMNS, UPLOAD_DAY
+from daybook.queries.dashboard_sql import (
+    DAILY_FATALITIES_BY_TYPE,
+    KPI_SUMMARY,
+    PUBLISHED,
+    TABLE_COLUMNS,
+    UPLOAD_DAY,
+)
 from daybook.queries.feed_sql import CONVERTED, INT_FIELDS, NORMALIZE_EVENTS
 from daybook.schema import FEED_FIELDS
 
@@ -27,8 +33,6 @@ SELECT record_id, "timestamp",
 FROM ({_converted("timestamp")})
 """
 
-PARSE_TIMESTAMP = f"SELECT record_id, upload_date FROM ({NORMALIZE_EVENTS})"
-
 UNION_BY_NAME = f"SELECT * FROM incidents UNION ALL BY NAME SELECT * FROM ({NORMALIZE_EVENTS})"
 
 LAGGED_DATE = """
@@ -46,12 +50,16 @@ SELECT data_id, event_date::VARCHAR AS event_date, {UPLOAD_DAY}::VARCHAR AS uplo
 FROM incidents
 """
 
-PARTITION_TO_DATE = "SELECT event_date, count(*) AS n_rows FROM incidents GROUP BY event_date"
-
 MARKER_SIZE = """
 SELECT data_id, fatalities, coalesce(fatalities::BIGINT, 0) + 10 AS marker_size FROM incidents
 """
 
+CACHED_SLICE = f"""
+SELECT *, fatalities / nullif(sum(fatalities) OVER (), 0) AS share
+FROM ({DAILY_FATALITIES_BY_TYPE})
+"""
+
+TABLE_SCAN = "SELECT * FROM incidents"
 PROJECT_EVENTS = f"SELECT {TABLE_COLUMNS} FROM incidents"
 ORDER_BY_DATE = "SELECT * FROM incidents ORDER BY event_date NULLS FIRST, data_id NULLS FIRST"
 DATE_RANGE_FILTER = f"SELECT * FROM {PUBLISHED}"

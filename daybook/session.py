@@ -26,10 +26,13 @@ def build_session(name: str = "daybook", settings: Mapping[str, Any] | None = No
         "spark.ui.enabled": "false",
         # Split a hot join key even where that costs the next step a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A full feed page is 500 KB, so the usual 4,096 rows a batch would be 2 GB in every task.
+        "spark.sql.parquet.columnarReaderBatchSize": "256",
         # Otherwise every Column call records its Python call site, which slows down planning.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=defaults | dict(settings or {})).getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -19,7 +19,8 @@ def refresh_catalog(table: DayTable, name: str, changed: Collection[Day] | None
     if spark.catalog.tableExists(name):
         _check_location(table, name)
         known = registered_days(table, name)
-        _add_columns(table, name, None if changed is None else table.days() - (known - set(changed)))
+        to_inspect = None if changed is None else table.days() - (known - set(changed))
+        _add_columns(table, name, to_inspect)
     else:
         known = set()
         _create(table, name)

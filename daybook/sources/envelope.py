@@ -123,6 +123,21 @@ def find_unknown_fields(responses: DataFrame) -> list[str]:
     return collect_field_names(with_records(responses, OPEN_RECORD).select(F.explode(unknown)))
 
 
+def with_numbers_as_written(responses: DataFrame) -> DataFrame:
+    """`responses` with bodies whose unquoted numbers keep their spelling when read as text."""
+    body = F.col("body")
+    numbers_quoted = F.regexp_replace(body, _UNQUOTED_NUMBER, '$1"$2"')
+    return responses.withColumn(
+        "body", F.when(body.rlike(_MAY_BE_REPRINTED), numbers_quoted).otherwise(body)
+    )
+
+
+def record_columns(unknown_fields: Iterable[str], beside: Sequence[str]) -> dict[str, str]:
+    """The column name of each known and unknown field, in rows that also have those `beside`."""
+    taken = (*beside, "position", *FEED_FIELDS, *EVENT_COLUMNS)
+    return {field: field for field in FEED_FIELDS} | column_names(unknown_fields, taken)
+
+
 def envelope_unnest(
     responses: DataFrame,
     keep: Sequence[str] = ("response_id",),
@@ -133,14 +148,12 @@ def envelope_unnest(
     A row has the response's `keep` columns, its `position` in the array from 1, the known fields
     and the listed unknown ones. Numbers stay as written; JSON nulls and absent fields are null.
     """
-    taken = (*keep, "position", *FEED_FIELDS, *EVENT_COLUMNS)
-    columns = {field: field for field in FEED_FIELDS} | column_names(unknown_fields, taken)
+    columns = record_columns(unknown_fields, keep)
     sent_as = StructType([StructField(field, TEXT) for field in columns])
     named = StructType([StructField(column, TEXT) for column in columns.values()])
 
-    body = F.col("body")
-    numbers_quoted = F.regexp_replace(body, _UNQUOTED_NUMBER, '$1"$2"')
-    exact_body = F.when(body.rlike(_MAY_BE_REPRINTED), numbers_quoted).otherwise(body)
-    records = records_in(exact_body, sent_as).cast(ArrayType(named))
-    unnested = responses.select(*map(quoted, keep), F.posexplode(records).alias("index", "record"))
+    records = records_in(F.col("body"), sent_as).cast(ArrayType(named))
+    unnested = with_numbers_as_written(responses).select(
+        *map(quoted, keep), F.posexplode(records).alias("index", "record")
+    )
     return unnested.select(*map(quoted, keep), (F.col("index") + 1).alias("position"), "record.*")

@@ -37,7 +37,11 @@ class EventStore:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, name: str = "events", schema: StructType = EVENT_SCHEMA
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str = "events",
+        schema: StructType = EVENT_SCHEMA,
     ):
         self.spark = spark
         self.name = name

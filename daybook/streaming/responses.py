@@ -22,7 +22,9 @@ _REQUEST = schema_of(feed_id=LONG, iso=INT, request_date=DATE)
 PAGE_SIZES_SCHEMA = joined(_REQUEST, schema_of(page=INT, response_id=LONG, n_records=INT))
 STATUS_SCHEMA = joined(
     _REQUEST,
-    schema_of(complete=BooleanType(), needed_page=INT, n_pages=INT, n_records=LONG, n_responses=LONG),
+    schema_of(
+        complete=BooleanType(), needed_page=INT, n_pages=INT, n_records=LONG, n_responses=LONG
+    ),
 )
 
 
@@ -52,7 +54,9 @@ class IncrementalIngest:
                 .options(path=self.events.path, checkpointLocation=f"{self.root}/progress/events"),
                 unusable_responses(responses)
                 .writeStream.format("parquet")
-                .options(path=self.unusable_path, checkpointLocation=f"{self.root}/progress/unusable"),
+                .options(
+                    path=self.unusable_path, checkpointLocation=f"{self.root}/progress/unusable"
+                ),
             )
 
 

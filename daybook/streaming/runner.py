@@ -33,7 +33,10 @@ def read_landed(
 
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, int], None],
+    mode: str = "append",
 ) -> None:
     """Call `handle` with each new batch and its number, until the stream has caught up.
 

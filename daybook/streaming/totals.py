@@ -131,8 +131,9 @@ class HeadlineNumbers:
         """Write the numbers after a batch. A repeat writes the same ones to the same folder."""
         is_id, is_day, is_new = F.col("is_id"), F.col("is_day"), F.col("is_new")
         before = self._published(batch_id - 1).first()
+        is_total = ~is_id & ~is_day
         running_totals = [
-            F.coalesce(F.max(F.when(~is_id & ~is_day, F.col(name))), F.lit(before[name])).alias(name)
+            F.coalesce(F.max(F.when(is_total, F.col(name))), F.lit(before[name])).alias(name)
             for name in ADDITIVE_HEADLINES
         ]
         numbers = entries.agg(

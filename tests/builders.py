@@ -40,7 +40,8 @@ def records_of(spark, rows, first_id=1):
 def raw(event_id, day, timestamp="100", **fields):
     """A raw record that breaks no rule unless `fields` say so."""
     position = {"latitude": "48.5", "longitude": "37.25"}
-    return {"event_id_cnty": event_id, "event_date": str(day), "timestamp": timestamp} | position | fields
+    version = {"event_id_cnty": event_id, "event_date": str(day), "timestamp": timestamp}
+    return version | position | fields
 
 
 def body(*records):
@@ -49,14 +50,18 @@ def body(*records):
 
 def page(day, n_records, number=1, **columns):
     """A usable response whose records all name the requested day."""
-    records = [{"data_id": f"{number}-{index}", "event_date": str(day)} for index in range(n_records)]
+    records = [
+        {"data_id": f"{number}-{index}", "event_date": str(day)} for index in range(n_records)
+    ]
     return {"request_date": day, "page": number, "body": body(*records)} | columns
 
 
 def responses_of(spark, rows, first_id=1):
     """Responses in the order of their arrival, by default page 1 of feed 1 for country 804."""
     usual = {"feed_id": 1, "iso": 804, "page": 1, "request_date": jan(5), "fetched_at": at(0)}
-    numbered = [usual | {"response_id": number} | row for number, row in enumerate(rows, start=first_id)]
+    numbered = [
+        usual | {"response_id": number} | row for number, row in enumerate(rows, start=first_id)
+    ]
     return frame(spark, RESPONSE_SCHEMA, numbered)
 
 

@@ -22,8 +22,24 @@ DAYS = [
 SUMMER = [date(2022, 7, 1) + timedelta(days=offset) for offset in range(18)]
 REQUEST_DAYS = [date(2022, 9, 29), date(2022, 11, 5), date(2022, 11, 7), *DAYS[9:13], DAYS[-1]]
 
-TYPES = ["Battles", "Battles ", "battles", "Explosions/Remote violence", "Violence against civilians", ""]
-ACTORS = ["Unit of Russia", "unit of russia", "Russia-Ukraine Group", "Ukraine (East)", "", "é", "😀", "￮"]
+TYPES = [
+    "Battles",
+    "Battles ",
+    "battles",
+    "Explosions/Remote violence",
+    "Violence against civilians",
+    "",
+]
+ACTORS = [
+    "Unit of Russia",
+    "unit of russia",
+    "Russia-Ukraine Group",
+    "Ukraine (East)",
+    "",
+    "é",
+    "😀",
+    "￮",
+]
 PLACES = ["North", "north", "", "Nörth"]
 NOTES = [
     "POWER-line and power  line, but no powerline",
@@ -56,8 +72,17 @@ RAW_VALUES = {
 
 # Deliberately broken answers.
 BAD_BODIES = [
-    None, "", " ", "<html>", '{"error":"x"}', '{"data":null}', '{"data":[{"a":"b"}', '{"data":[null]}',
-    '{"data":[{},1]}', '{"data":{}}', '[{"data":[]}]',
+    None,
+    "",
+    " ",
+    "<html>",
+    '{"error":"x"}',
+    '{"data":null}',
+    '{"data":[{"a":"b"}',
+    '{"data":[null]}',
+    '{"data":[{},1]}',
+    '{"data":{}}',
+    '[{"data":[]}]',
 ]
 
 
@@ -100,14 +125,18 @@ def generate(seed):
     def body(day, n_records):
         if n_records > 100:
             return json.dumps({"data": [{"event_date": str(day), "inter2": 4}] * n_records})
-        records = [record() | {"event_date": pick([str(day)] * 4 + ["2022-11-05"])} for _ in range(n_records)]
+        records = [
+            record() | {"event_date": pick([str(day)] * 4 + ["2022-11-05"])}
+            for _ in range(n_records)
+        ]
         for sent in records:
             sent.pop(chance.choice(FEED_FIELDS), None)
             if day.year == 2023:
                 sent[chance.choice(["tags", "Review State"])] = pick(["x", "", 5])
         return json.dumps({"data": records, "count": 1.5}, indent=chance.choice([None, 1]))
 
-    incidents = [event(DAYS) for _ in range(320)] + [event(SUMMER + SUMMER[-1:] * 6) for _ in range(150)]
+    incidents = [event(DAYS) for _ in range(320)]
+    incidents += [event(SUMMER + SUMMER[-1:] * 6) for _ in range(150)]
     incidents += chance.choices(incidents, k=80) + incidents[:1] * 60
     incidents += [row | {"event_id_cnty": "TWIN"} for row in chance.sample(incidents, 12)]
 
@@ -116,7 +145,13 @@ def generate(seed):
     batch_dates = [date(2022, 12, 27) + timedelta(weeks=week) for week in range(5)]
 
     # Per request, the records in each page in order of arrival; None is an unusable answer.
-    sound = [[(1, 3)], [(1, 0)], [(1, None), (1, 4)], [(2, 2), (1, 500), (4, 1)], [(1, 5), (0, 1), (1, 2)]]
+    sound = [
+        [(1, 3)],
+        [(1, 0)],
+        [(1, None), (1, 4)],
+        [(2, 2), (1, 500), (4, 1)],
+        [(1, 5), (0, 1), (1, 2)],
+    ]
     broken = [[(1, 500)], [(2, 3)], [(1, 3), (1, None)], [(1, 501), (2, None), (3, 1)], [(-1, 1)]]
     pages = []
     for day in REQUEST_DAYS:
@@ -124,7 +159,15 @@ def generate(seed):
             may_break = iso != 804 or day in (DAYS[9], DAYS[10])
             for number, n_records in chance.choice(sound + broken * 2 * may_break):
                 text = chance.choice(BAD_BODIES) if n_records is None else body(day, n_records)
-                pages.append({"feed_id": feed_id, "iso": iso, "request_date": day, "page": number, "body": text})
+                pages.append(
+                    {
+                        "feed_id": feed_id,
+                        "iso": iso,
+                        "request_date": day,
+                        "page": number,
+                        "body": text,
+                    }
+                )
     pages += [pages[0] | {"feed_id": 3, "iso": 902, "body": text} for text in BAD_BODIES]
 
     bounds = DAYS + [date(1969, 12, 31), date(2022, 2, 24), date(2022, 7, 9), date(9999, 12, 31)]

@@ -17,7 +17,9 @@ def test_a_store_from_first_load_to_report(spark, store, tmp_path):
 
     answers = [page(jan(5), 3), page(jan(6), 2), {"request_date": jan(7), "body": "<html>"}]
     responses = saved("responses", responses_of(spark, answers))
-    records = saved("records", records_of(spark, [raw("A", jan(5), fatalities="4"), raw("", jan(5))]))
+    records = saved(
+        "records", records_of(spark, [raw("A", jan(5), fatalities="4"), raw("", jan(5))])
+    )
     attempts = saved("attempts", frame(spark, ATTEMPT_SCHEMA, []))
     into = ("--store", tmp_path / "store", "--name", store.name)
     load = ("--responses", responses, *into)
@@ -34,19 +36,25 @@ def test_a_store_from_first_load_to_report(spark, store, tmp_path):
     assert run("append", *into, "--records", records) == run("compact", *into) == 0
     assert store.read_by_name().count() == 7
 
-    assert run("report", "--table", store.name, "--as-of", "2023-01-16", "--output", tmp_path / "report") == 0
+    as_of = ("--as-of", "2023-01-16")
+    assert run("report", "--table", store.name, *as_of, "--output", tmp_path / "report") == 0
     assert spark.read.parquet(str(tmp_path / "report" / "headline")).first() == (1, 4, 8, 0, 0, 0)
     assert run("repair", *into, "--output", tmp_path / "repaired") == 0
     assert spark.read.parquet(str(tmp_path / "repaired")).count() == 6
-    assert run("publish", *load, "--first-run", "2023-01-15", "--as-of", "2023-01-16", "--output", tmp_path / "p") == 0
+    since = ("--first-run", "2023-01-15")
+    assert run("publish", *load, *since, *as_of, "--output", tmp_path / "p") == 0
     assert spark.read.parquet(str(tmp_path / "p" / "points")).count() == 3
 
     assert run("stream", "requests", "--input", responses, "--output", tmp_path / "tracker") == 0
-    assert bag(spark.read.parquet(str(tmp_path / "tracker" / "status")), "complete") == {(True,): 2, (False,): 1}
+    assert bag(spark.read.parquet(str(tmp_path / "tracker" / "status")), "complete") == {
+        (True,): 2,
+        (False,): 1,
+    }
     assert set(shared.iterdir()) == work_before
 
 
 def test_a_ready_made_query(spark, sample_folder, tmp_path):
     output = str(tmp_path / "result")
-    assert main(["query", "coverage_gaps", "--tables", sample_folder, "--output", output], spark) == 0
+    command = ["query", "coverage_gaps", "--tables", sample_folder, "--output", output]
+    assert main(command, spark) == 0
     assert spark.read.parquet(output).count() > 0

@@ -26,7 +26,11 @@ def test_each_day_ends_on_its_own_and_only_success_writes(spark, store):
             *[page(jan(2), 0)],
             *[page(jan(3), 1), page(jan(3), 2, feed_id=2)],
             *[page(jan(4), 1), page(jan(4), 1) | {"body": "<html>"}],
-            *[page(jan(5), 1) | {"body": None}, page(jan(5), 2), page(jan(5), 0, 2, http_status=500)],
+            *[
+                page(jan(5), 1) | {"body": None},
+                page(jan(5), 2),
+                page(jan(5), 0, 2, http_status=500),
+            ],
             *[page(jan(6), 1, iso=901)],
         ],
     )
@@ -59,7 +63,9 @@ def test_the_page_size_does_not_change_what_is_loaded(spark, store):
 def test_records_of_another_day_are_set_aside_and_overwrite_nothing(spark, store):
     store.events.append(events_of(spark, [{"event_date": jan(4)}, {"event_date": None}]))
     days = ["2023-01-05", "2023-01-04", "2023-1-5", None]
-    first = responses_of(spark, [{"body": body(*({"event_date": day, "tags": "t"} for day in days))}])
+    first = responses_of(
+        spark, [{"body": body(*({"event_date": day, "tags": "t"} for day in days))}]
+    )
     assert ingest_day(first, store, jan(15)).first()[2:] == ("Success", 1, 3)
     assert bag(store.read_by_name(), "event_date", "tags") == dict.fromkeys(
         [(jan(4), None), (None, None), (jan(5), "t")], 1
@@ -71,6 +77,17 @@ def test_records_of_another_day_are_set_aside_and_overwrite_nothing(spark, store
     assert store.rejected.row_counts() == {}
 
 
+def test_set_aside_records_keep_their_spelling_and_come_only_from_pages_that_count(spark, store):
+    superseded = body({"event_date": "old"}, {"event_date": "2023-01-05"})
+    counted = '{"data":[{"event_date":"2023-01-04","latitude":48.50,"fatalities":1e2,"Notes":"n"}]}'
+    stray = {"page": 2, "body": superseded}
+    responses = responses_of(spark, [{"body": superseded}, {"body": counted}, stray])
+    assert ingest_day(responses, store, jan(15)).first()[2:] == ("Success", 0, 1)
+    rejected = store.rejected.read_every_column()
+    kept = bag(rejected, "response_id", "latitude", "fatalities", "notes", rejected.columns[-1])
+    assert kept == {(2, "48.50", "1e2", None, "n"): 1}
+
+
 def test_a_day_whose_records_are_all_set_aside_is_emptied(spark, store):
     store.events.append(events_of(spark, [{"event_date": jan(5)}]))
     responses = responses_of(spark, [page(jan(6), 1, request_date=jan(5))])
@@ -152,5 +169,7 @@ def test_resuming_redoes_only_what_never_finished_and_remembers_it(spark, store)
     assert store.read_by_name().count() == 7
 
     repaired = responses_of(spark, [*answered, page(jan(15) - timedelta(days=10), 2)])
-    assert list(bag(resume(attempts, repaired, store, jan(11), jan(15)))) == [(jan(15), "reload", "Success", 2)]
+    assert list(bag(resume(attempts, repaired, store, jan(11), jan(15)))) == [
+        (jan(15), "reload", "Success", 2)
+    ]
     assert resume(attempts, repaired, store, jan(11), jan(15)).count() == 0

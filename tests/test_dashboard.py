@@ -28,7 +28,8 @@ def events(spark):
 
 def test_headline_numbers(events):
     assert dashboard.kpi_summary(events).first() == (3, 6, 14, 1, 4, 1)
-    assert dashboard.kpi_summary(filters.date_range_filter(events, jan(2), jan(1))).first() == (0,) * 6
+    reversed_range = filters.date_range_filter(events, jan(2), jan(1))
+    assert dashboard.kpi_summary(reversed_range).first() == (0,) * 6
 
 
 def test_fatalities_by_type(events):
@@ -44,7 +45,9 @@ def test_fatalities_by_type(events):
 def test_both_forms_of_the_actor_series_agree(events):
     sides = {"either": "Russia|Ukraine", "Russia": "Russia", "Ukraine": "Ukraine"}
     expected = {(jan(1), 3, 3, 1), (jan(2), 1, 0, 1), (jan(4), 0, 0, 0)}
-    series = {label: dashboard.daily_actor_counts(events, pattern) for label, pattern in sides.items()}
+    series = {
+        label: dashboard.daily_actor_counts(events, pattern) for label, pattern in sides.items()
+    }
     assert set(bag(dashboard.align_series(dashboard.distinct_dates(events), series))) == expected
     assert set(bag(dashboard.actor_comparison(events, sides))) == {
         (day, label, count) for day, *counts in expected for label, count in zip(sides, counts)
@@ -101,7 +104,9 @@ def test_a_report_stays_as_written_when_the_table_changes(spark, store, events,
 
 def test_filters_and_column_choice_reach_the_files(spark, configure, sample_folder):
     configure({"spark.sql.maxMetadataStringLength": 2_000})
-    events = filters.date_range_filter(read_table(spark, sample_folder, "incidents"), jan(1), jan(9))
+    events = filters.date_range_filter(
+        read_table(spark, sample_folder, "incidents"), jan(1), jan(9)
+    )
     chosen = filters.actor_filter(filters.category_filter(events, "Battles"), "Russia")
     for pushed in ("GreaterThanOrEqual(event_date", "EqualTo(event_type", "StringContains(actor1"):
         assert pushed in plan_of(chosen)

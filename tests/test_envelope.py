@@ -41,7 +41,9 @@ def test_unusable_bodies_are_never_taken_for_empty_pages(spark):
     responses = responses_of(spark, [{"body": text} for text in [*UNUSABLE, ' {"data" : [ ] }\n']])
     states = bag(envelope.page_status(responses), "state", "n_records")
     assert states == {("unusable", None): len(UNUSABLE), ("empty", 0): 1}
-    assert set(bag(envelope.unusable_responses(responses), "body")) == {(text,) for text in UNUSABLE}
+    assert set(bag(envelope.unusable_responses(responses), "body")) == {
+        (text,) for text in UNUSABLE
+    }
     assert envelope.envelope_unnest(responses).count() == 0
 
 
@@ -58,11 +60,13 @@ def test_states_follow_the_page_size(spark):
 
 def test_unquoted_numbers_stay_as_written(spark):
     text = (
-        '{"took":0.50,"data":[{"notes":"say \\"a\\":1.50, \\\\","latitude" : 48.50,"fatalities":1e2,'
-        '"inter1":-0,"data_id":123456789012345678901234567890,"iso":null,"year":true}]}'
+        '{"took":0.50,"data":[{"notes":"say \\"a\\":1.50, \\\\","latitude" : 48.50,'
+        '"fatalities":1e2,"inter1":-0,"data_id":123456789012345678901234567890,'
+        '"iso":null,"year":true}]}'
     )
     records = envelope.envelope_unnest(responses_of(spark, [{"body": text}]))
-    assert list(bag(records, "notes", "latitude", "fatalities", "inter1", "data_id", "iso", "year")) == [
+    fields = ("notes", "latitude", "fatalities", "inter1", "data_id", "iso", "year")
+    assert list(bag(records, *fields)) == [
         ('say "a":1.50, \\', "48.50", "1e2", "-0", "123456789012345678901234567890", None, "true")
     ]
 
@@ -70,28 +74,51 @@ def test_unquoted_numbers_stay_as_written(spark):
 def test_a_long_page_with_one_unquoted_fraction_at_its_end(spark):
     records = [{"notes": 'a \\ "b": 1.5 ' * 2_000}] * 40 + [{"latitude": 1.25}]
     unnested = envelope.envelope_unnest(responses_of(spark, [{"body": body(*records)}]))
-    assert bag(unnested, "notes", "latitude") == {(records[0]["notes"], None): 40, (None, "1.25"): 1}
+    assert bag(unnested, "notes", "latitude") == {
+        (records[0]["notes"], None): 40,
+        (None, "1.25"): 1,
+    }
 
 
-VALUES = st.none() | st.text(max_size=8) | st.integers() | st.floats(allow_nan=False, allow_infinity=False)
-RECORDS = st.lists(st.dictionaries(st.sampled_from([*FEED_FIELDS[:4], "notes", "x"]), VALUES), max_size=4)
+NUMBERS = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
+VALUES = st.none() | st.text(max_size=8) | NUMBERS
+RECORDS = st.lists(
+    st.dictionaries(st.sampled_from([*FEED_FIELDS[:4], "notes", "x"]), VALUES), max_size=4
+)
 
 
 @settings(max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(RECORDS, st.booleans(), st.sampled_from([None, 2])), min_size=20, max_size=20))
+@given(
+    st.lists(
+        st.tuples(RECORDS, st.booleans(), st.sampled_from([None, 2])), min_size=20, max_size=20
+    )
+)
 def test_records_agree_with_pythons_json_reader(spark, pages):
-    bodies = [json.dumps({"data": data}, ensure_ascii=escape, indent=indent) for data, escape, indent in pages]
+    bodies = [
+        json.dumps({"data": data}, ensure_ascii=escape, indent=indent)
+        for data, escape, indent in pages
+    ]
     expected = {
         (number, position, *map(record.get, FEED_FIELDS))
         for number, text in enumerate(bodies, start=1)
-        for position, record in enumerate(json.loads(text, parse_int=str, parse_float=str)["data"], 1)
+        for position, record in enumerate(
+            json.loads(text, parse_int=str, parse_float=str)["data"], 1
+        )
     }
     responses = responses_of(spark, [{"body": text} for text in bodies])
     assert set(bag(envelope.envelope_unnest(responses))) == expected
 
 
 def test_unknown_fields_whose_names_clash_keep_their_own_values(spark):
-    record = {"tags": "a", "Tags": "b", "position": "c", "NOTES": "d", "": "e", "x.y": "f", "notes": "g"}
+    record = {
+        "tags": "a",
+        "Tags": "b",
+        "position": "c",
+        "NOTES": "d",
+        "": "e",
+        "x.y": "f",
+        "notes": "g",
+    }
     responses = responses_of(spark, [{"body": body(record)}])
     unknown = envelope.find_unknown_fields(responses)
     assert set(unknown) == set(record) - {"notes"}
@@ -109,7 +136,8 @@ def test_a_feed_with_endless_field_names_is_refused(spark):
 def test_a_filter_on_the_count_does_not_parse_the_body_again(spark, configure, sample_folder):
     configure({"spark.sql.maxToStringFields": 1_000})
     responses = spark.read.parquet(f"{sample_folder}/feed_pages.parquet")
-    assert plan_of(envelope.page_status(responses).where(F.col("n_records") > 1)).count("from_json") == 1
+    filtered = envelope.page_status(responses).where(F.col("n_records") > 1)
+    assert plan_of(filtered).count("from_json") == 1
 
 
 def test_json_files_give_back_what_was_written(spark, tmp_path):

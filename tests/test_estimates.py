@@ -46,16 +46,23 @@ def test_range_estimates(spark, folder):
 def test_blocks_cover_any_range_exactly_once_and_large_counts_stay_close(spark):
     first, n_days, per_day = date(1962, 1, 1), 4_000, 50
     day = F.date_add(F.lit(first), (F.col("id") / per_day).cast("int"))
-    events = spark.range(n_days * per_day).select(day.alias("event_date"), F.hex("id").alias("data_id"))
+    events = spark.range(n_days * per_day).select(
+        day.alias("event_date"), F.hex("id").alias("data_id")
+    )
     chance = random.Random(4)
     spans = [sorted(chance.randrange(n_days) for _ in range(2)) for _ in range(60)]
     spans += [(start, start + length) for start in range(2_918, 2_926) for length in range(9)]
     requests = [
-        {"request_id": number, "start_date": first + timedelta(start), "end_date": first + timedelta(end)}
+        {
+            "request_id": number,
+            "start_date": first + timedelta(start),
+            "end_date": first + timedelta(end),
+        }
         for number, (start, end) in enumerate(spans)
     ]
     summaries = sketches.daily_sketches(events)
-    for row in sketches.estimate_ranges(frame(spark, RANGE_REQUEST_SCHEMA, requests), summaries).collect():
+    estimated = sketches.estimate_ranges(frame(spark, RANGE_REQUEST_SCHEMA, requests), summaries)
+    for row in estimated.collect():
         start, end = spans[row.request_id]
         assert row.n_rows == (end - start + 1) * per_day
         assert_close_count(row.approx_events, row.n_rows)
@@ -69,7 +76,9 @@ def test_distinct_counts_by_province(spark, folder):
         WHERE admin1 IS NOT NULL AND month IS NOT NULL GROUP BY CUBE (admin1, month)
     """
     expected = {row[:3]: row[3:] for row in rows_of(exact, folder)}
-    found = {row[:3]: row[3:] for row in estimates.approx_distinct_by_province(spark, folder).collect()}
+    found = {
+        row[:3]: row[3:] for row in estimates.approx_distinct_by_province(spark, folder).collect()
+    }
     assert found.keys() == expected.keys()
     for key, true_counts in expected.items():
         for estimate, true_count in zip(found[key], true_counts):
@@ -104,22 +113,29 @@ def test_frequent_places_among_far_more_places_than_the_sketch_holds(spark):
     )
     found = sketches.frequent_values(rows, ["admin1", "location"]).collect()
     expected = {(None, "third"): 90_000, ("P", "third"): 9_000, ("P", "just enough"): 1_500}
-    assert {row[:2]: row.approx_rows for row in found} == pytest.approx(expected, abs=0.0005 * n_rows)
+    assert {row[:2]: row.approx_rows for row in found} == pytest.approx(
+        expected, abs=0.0005 * n_rows
+    )
     assert {row.total_rows for row in found} == {n_rows}
 
 
 @pytest.fixture
 def earlier_and_later(spark, sample_folder):
-    events, later = read_table(spark, sample_folder, "incidents"), F.col("event_date") >= FIRST_HELD_OUT_DAY
+    events = read_table(spark, sample_folder, "incidents")
+    later = F.col("event_date") >= FIRST_HELD_OUT_DAY
     return events.where(~later), events.where(later)
 
 
-def test_types_are_suggested_far_better_than_by_guessing_the_commonest(spark, earlier_and_later, tmp_path):
+def test_types_are_suggested_far_better_than_by_guessing_the_commonest(
+    spark, earlier_and_later, tmp_path
+):
     earlier, later = earlier_and_later
     fitted = event_type.EventTypeModel.fit(earlier)
     fitted.save(spark, str(tmp_path))
     model = event_type.EventTypeModel.load(spark, str(tmp_path))
-    suggestions = dict(bag(event_type.suggest_types(model, later), "notes", "predicted_type").keys())
+    suggestions = dict(
+        bag(event_type.suggest_types(model, later), "notes", "predicted_type").keys()
+    )
 
     held_out = later.select("notes", "event_type").dropna().collect()
     (commonest,), _ = bag(earlier, "event_type").most_common(1)[0]
@@ -129,13 +145,18 @@ def test_types_are_suggested_far_better_than_by_guessing_the_commonest(spark, ea
 
     refitted = event_type.EventTypeModel.fit(earlier.repartition(3))
     blind = later.withColumn("event_type", F.lit(None).cast("string"))
-    assert dict(bag(event_type.suggest_types(refitted, blind), "notes", "predicted_type").keys()) == suggestions
+    again = event_type.suggest_types(refitted, blind)
+    assert dict(bag(again, "notes", "predicted_type").keys()) == suggestions
 
 
 @pytest.mark.parametrize("types", [[], ["Battles"]])
 def test_types_with_little_to_learn_from(spark, types):
-    model = event_type.EventTypeModel.fit(events_of(spark, [{"notes": "a", "event_type": t} for t in types]))
-    suggested = event_type.suggest_types(model, events_of(spark, [{"notes": ""}, {"notes": "b"}, {}]))
+    model = event_type.EventTypeModel.fit(
+        events_of(spark, [{"notes": "a", "event_type": t} for t in types])
+    )
+    suggested = event_type.suggest_types(
+        model, events_of(spark, [{"notes": ""}, {"notes": "b"}, {}])
+    )
     assert bag(suggested, "predicted_type") == {(types[0] if types else None,): 2}
 
 
@@ -146,10 +167,14 @@ def test_risk_ranks_and_is_calibrated_on_later_events(spark, earlier_and_later,
     risk = {row[:4]: row.probability for row in fatality_risk.risk_by_kind(model, later).collect()}
 
     scores = {True: [], False: []}
-    for row in later.select(*fatality_risk.INPUTS, "fatalities").dropna(subset="fatalities").collect():
+    with_toll = later.select(*fatality_risk.INPUTS, "fatalities").dropna(subset="fatalities")
+    for row in with_toll.collect():
         scores[row.fatalities > 0].append(risk[row[:4]])
     fatal, harmless = scores[True], sorted(scores[False])
-    wins = sum(bisect.bisect_left(harmless, score) + bisect.bisect_right(harmless, score) for score in fatal)
+    wins = sum(
+        bisect.bisect_left(harmless, score) + bisect.bisect_right(harmless, score)
+        for score in fatal
+    )
     auc, n_rows = wins / 2 / len(fatal) / len(harmless), len(fatal) + len(harmless)
     assert auc >= 0.72
     assert abs(sum(fatal + harmless) - len(fatal)) / n_rows <= 0.05
@@ -158,10 +183,15 @@ def test_risk_ranks_and_is_calibrated_on_later_events(spark, earlier_and_later,
     assert (reported.n_rows, reported.auc) == (n_rows, pytest.approx(auc, abs=0.002))
 
 
-@pytest.mark.parametrize(("tolls", "low", "high"), [([], 0.5, 0.5), ([0, 0], 0, 0.5), ([1, 4], 0.5, 1)])
+@pytest.mark.parametrize(
+    ("tolls", "low", "high"), [([], 0.5, 0.5), ([0, 0], 0, 0.5), ([1, 4], 0.5, 1)]
+)
 def test_risk_when_only_one_outcome_or_none_was_seen(spark, tolls, low, high):
-    model = fatality_risk.FatalityRiskModel.fit(events_of(spark, [{"fatalities": toll} for toll in tolls]))
-    assert low <= fatality_risk.risk_by_kind(model, events_of(spark, [{"admin1": "new"}])).first().probability <= high
+    model = fatality_risk.FatalityRiskModel.fit(
+        events_of(spark, [{"fatalities": toll} for toll in tolls])
+    )
+    unseen = fatality_risk.risk_by_kind(model, events_of(spark, [{"admin1": "new"}]))
+    assert low <= unseen.first().probability <= high
 
 
 def test_the_forecast_keeps_up_with_the_baseline_and_ignores_the_future(spark, sample_folder):
@@ -175,17 +205,25 @@ def test_the_forecast_keeps_up_with_the_baseline_and_ignores_the_future(spark, s
     december = [day for day in loaded if (day.year, day.month) == (2022, 12)]
     rows = found.collect()
     assert {row[:2] for row in rows} == {
-        (province, jan(day)) for province, seen in counts if seen.year == 2022 for day in range(1, 15)
+        (province, jan(day))
+        for province, seen in counts
+        if seen.year == 2022
+        for day in range(1, 15)
     }
     for row in rows:
         assert row.actual == counts[row[:2]] and row.forecast >= 0
-        assert row.baseline == pytest.approx(sum(counts[row.admin1, day] for day in december) / len(december))
+        assert row.baseline == pytest.approx(
+            sum(counts[row.admin1, day] for day in december) / len(december)
+        )
     judged = [row for row in rows if row.event_date in loaded]
-    assert sum((r.forecast - r.actual) ** 2 for r in judged) <= 1.25 * sum((r.baseline - r.actual) ** 2 for r in judged)
+    forecast_error = sum((row.forecast - row.actual) ** 2 for row in judged)
+    assert forecast_error <= 1.25 * sum((row.baseline - row.actual) ** 2 for row in judged)
 
     past = read_table(spark, sample_folder, "incidents").where("event_date < '2023-01-01'")
     blind = forecast.forecast_provinces(past, estimates.LAST_DAY_OF_2022)
-    assert {row[:2]: row.forecast for row in blind.collect()} == pytest.approx({row[:2]: row.forecast for row in rows})
+    assert {row[:2]: row.forecast for row in blind.collect()} == pytest.approx(
+        {row[:2]: row.forecast for row in rows}
+    )
 
 
 def test_the_forecast_learns_the_week_and_skips_days_that_were_never_loaded(spark):
@@ -195,12 +233,16 @@ def test_the_forecast_learns_the_week_and_skips_days_that_were_never_loaded(spar
         for day in days
         for number in range(20 if day.weekday() >= 5 else 60)
     ]
-    for row in forecast.forecast_provinces(events_of(spark, rows), days[-1], horizon_days=7).collect():
+    next_week = forecast.forecast_provinces(events_of(spark, rows), days[-1], horizon_days=7)
+    for row in next_week.collect():
         assert row.forecast == pytest.approx(20 if row.event_date.weekday() >= 5 else 60, rel=0.15)
 
 
 def test_topics_recover_planted_themes_and_their_drift(spark):
-    themes = [[f"{stem}{letter}" for letter in "abcdefghijklmnopqrst"] for stem in ("power", "rail", "farm")]
+    themes = [
+        [f"{stem}{letter}" for letter in "abcdefghijklmnopqrst"]
+        for stem in ("power", "rail", "farm")
+    ]
     months = {date(2023, 1, 1): [6, 3, 1], date(2023, 2, 1): [1, 3, 6]}
     chance = random.Random(6)
     rows = []
@@ -208,7 +250,9 @@ def test_topics_recover_planted_themes_and_their_drift(spark):
         for theme in chance.choices(themes, weights, k=600):
             action, place = chance.choice("uvwxyzq") * 5, chance.choice("klmnopq") * 6
             notes = f"Entry: they {action} {place} and the {' '.join(chance.sample(theme, 6))}."
-            rows.append({"event_date": month, "sub_event_type": action, "location": place, "notes": notes})
+            rows.append(
+                {"event_date": month, "sub_event_type": action, "location": place, "notes": notes}
+            )
 
     found = topics.note_topics(events_of(spark, rows), n_topics=3).collect()
     assert len(found) == 6

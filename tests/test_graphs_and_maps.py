@@ -45,9 +45,12 @@ def test_chains_hubs_and_loners_when_no_task_sees_more_than_a_few_edges(spark, c
 
 
 def test_ranks_agree_with_dense_iteration(spark):
-    pairs = [("a", "b")] * 3 + [("a", "c"), ("b", "c"), ("c", "a"), ("d", "e"), ("c", "e"), ("f", "a")]
+    pairs = [("a", "b")] * 3
+    pairs += [("a", "c"), ("b", "c"), ("c", "a"), ("d", "e"), ("c", "e"), ("f", "a")]
     names = sorted({name for pair in pairs for name in pair})
-    weights = np.array([[pairs.count((source, target)) for target in names] for source in names], float)
+    weights = np.array(
+        [[pairs.count((source, target)) for target in names] for source in names], float
+    )
     weights[weights.sum(axis=1) == 0] = 1
     scores = np.full(len(names), 1 / len(names))
     for _ in range(9):
@@ -55,7 +58,9 @@ def test_ranks_agree_with_dense_iteration(spark):
 
     rows = [{"actor1": a, "actor2": b} for a, b in [*pairs, ("g", "g"), ("h", None)]]
     ranked = actors.actor_rank(events_of(spark, rows), iterations=9)
-    assert {row.actor: row.score for row in ranked.collect()} == pytest.approx(dict(zip(names, scores)))
+    assert {row.actor: row.score for row in ranked.collect()} == pytest.approx(
+        dict(zip(names, scores))
+    )
 
 
 def distance_km(one, other):
@@ -73,8 +78,15 @@ def test_nearby_totals_in_a_crowd_at_the_pole_and_across_the_date_line(spark, po
     points = [(48 + chance.gauss(0, 0.06), 37 + chance.gauss(0, 0.09)) for _ in range(400)]
     points += [(90 - chance.random() / 8, chance.uniform(-180, 180)) for _ in range(60)]
     points += [(chance.gauss(0, 0.05), (chance.gauss(0, 0.05)) % 360 - 180) for _ in range(60)]
+    # More names for the south pole than a task may hold, which no cut can tell apart.
+    points += [(-90.0, float(east)) for east in range(70)]
     rows = [
-        {"latitude": north, "longitude": east, "geo_precision": chance.choice([1, 2]), "fatalities": toll}
+        {
+            "latitude": north,
+            "longitude": east,
+            "geo_precision": chance.choice([1, 2]),
+            "fatalities": toll,
+        }
         for north, east in points + points[:50]
         for toll in [chance.choice([None, 1, 5])]
     ]
@@ -101,7 +113,9 @@ def test_a_sample_fills_its_slots_from_the_rows_of_each_group(spark):
         *((jan(2), None, slot, 2.25) for slot in (1, 2, 3, 4)),
         *((jan(2), "Battles", slot, 1.0) for slot in (1, 2)),
     }
-    assert bag(sample, "event_date", "data_id") <= Counter((row["event_date"], row["data_id"]) for row in rows)
+    assert bag(sample, "event_date", "data_id") <= Counter(
+        (row["event_date"], row["data_id"]) for row in rows
+    )
 
 
 def test_a_sample_depends_on_its_seed_but_not_on_the_order_of_rows(spark):
@@ -121,4 +135,7 @@ def test_each_copy_of_a_row_is_as_likely_to_be_drawn_as_any_other_row(spark):
 
 def test_fewer_points_than_centres(spark):
     rows = [located(jan(1), "a", fatalities=2)] * 2 + [located(jan(1), "b", latitude=-3.5)]
-    assert set(bag(maps.activity_centres(events_of(spark, rows)))) == {(1, 1.0, 2.0, 2, 4), (2, -3.5, 2.0, 1, 0)}
+    assert set(bag(maps.activity_centres(events_of(spark, rows)))) == {
+        (1, 1.0, 2.0, 2, 4),
+        (2, -3.5, 2.0, 1, 0),
+    }

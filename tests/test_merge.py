@@ -27,7 +27,12 @@ MERGED = {
 def corrections(spark, store):
     def stored(event_id, day, seconds=100):
         uploaded = None if seconds is None else at(seconds)
-        return {"event_id_cnty": event_id, "event_date": day, "upload_date": uploaded, "fatalities": 1}
+        return {
+            "event_id_cnty": event_id,
+            "event_date": day,
+            "upload_date": uploaded,
+            "fatalities": 1,
+        }
 
     rows = [
         *[stored("moved", jan(5)), stored("moved", FEBRUARY, 150)],
@@ -55,7 +60,10 @@ def assert_merged(store):
     events = store.events.read()
     assert bag(events, "event_id_cnty", "event_date", "fatalities") == MERGED
     assert bag(store.summary.read()) == bag(merge.daily_summary(events))
-    assert bag(store.quarantine.read(), "record_id", "reasons") == {(7, "no_id"): 1, (8, "bad_date"): 1}
+    assert bag(store.quarantine.read(), "record_id", "reasons") == {
+        (7, "no_id"): 1,
+        (8, "bad_date"): 1,
+    }
 
 
 def test_a_merge_moves_events_and_rewrites_only_the_days_that_change(store, corrections):
@@ -63,7 +71,9 @@ def test_a_merge_moves_events_and_rewrites_only_the_days_that_change(store, corr
     changes = merge.merge_revisions(store, corrections)
     assert set(bag(changes)) == {("moved", "updated"), ("undated", "updated"), ("new", "inserted")}
     assert_merged(store)
-    assert {path.split("/")[0] for path in files_before & data_files(store.events)} == {"event_date=2023-01-07"}
+    assert {path.split("/")[0] for path in files_before & data_files(store.events)} == {
+        "event_date=2023-01-07"
+    }
     assert bag(store.events.read_every_column(), "tags") == {("kept",): 4, (None,): 3}
 
 
@@ -71,7 +81,8 @@ def test_merging_again_changes_nothing(store, corrections):
     merge.merge_revisions(store, corrections)
     files = data_files(store.events) | data_files(store.summary) | data_files(store.quarantine)
     assert merge.merge_revisions(store, corrections).count() == 0
-    assert data_files(store.events) | data_files(store.summary) | data_files(store.quarantine) == files
+    after = data_files(store.events) | data_files(store.summary) | data_files(store.quarantine)
+    assert after == files
 
 
 @pytest.mark.parametrize("table", ["summary", "events"])
@@ -95,7 +106,9 @@ def test_a_stop_at_any_write_is_made_good_by_a_rerun(store, corrections, monkeyp
 def test_the_versions_of_a_much_revised_event_are_chained_across_periods(spark):
     seconds = [step * 400_000 for step in range(40)]
     tolls = [None if step % 7 == 3 else step * step for step in range(40)]
-    rows = [raw("E", jan(5), str(second), fatalities=str(toll)) for second, toll in zip(seconds, tolls)]
+    rows = [
+        raw("E", jan(5), str(second), fatalities=str(toll)) for second, toll in zip(seconds, tolls)
+    ]
     history = revision_history(typed_updates(records_of(spark, rows[::-1])))
     changes = [None if None in pair else pair[1] - pair[0] for pair in zip([None, *tolls], tolls)]
     assert set(bag(history, "version", "valid_from", "valid_to", "fatalities_change")) == set(

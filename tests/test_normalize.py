@@ -83,7 +83,9 @@ def double_by_hand(text):
 @given(st.lists(st.text("0123456789+-.eE, \t\nd", max_size=12), min_size=150, max_size=150))
 def test_numbers_agree_with_python(spark, texts):
     assert converted(spark, parsing.cast_int, texts) == {text: int_by_hand(text) for text in texts}
-    assert converted(spark, parsing.cast_double, texts) == {text: double_by_hand(text) for text in texts}
+    assert converted(spark, parsing.cast_double, texts) == {
+        text: double_by_hand(text) for text in texts
+    }
 
 
 def test_only_the_empty_string_is_blank(spark):
@@ -98,7 +100,8 @@ def test_absent_fields_are_null_and_unknown_fields_pass(spark):
     typed = normalize_events(small_frame(spark, [(3, "", "shouted", "soon")], schema))
     assert typed.dtypes[:31] == [(f.name, f.dataType.simpleString()) for f in EVENT_SCHEMA]
     row = typed.first().asDict()
-    assert {name: row.pop(name) for name in EVENT_COLUMNS} == dict.fromkeys(EVENT_COLUMNS) | {"fatalities": 3}
+    known = {name: row.pop(name) for name in EVENT_COLUMNS}
+    assert known == dict.fromkeys(EVENT_COLUMNS) | {"fatalities": 3}
     assert row.pop("a.b`c") is None
     assert {name.rpartition("_")[0]: value for name, value in row.items()} == {
         "Notes": "shouted",

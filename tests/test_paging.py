@@ -29,13 +29,17 @@ def test_random_requests_agree_with_reading_page_by_page(spark):
     chance = random.Random(7)
     requests = {
         feed_id: [
-            (chance.choice([0, 1, 1, 2, 2, 3, 4, 2**31 - 1]), chance.choice([None, 0, 1, 2, 2, 2, 3]))
+            (
+                chance.choice([0, 1, 1, 2, 2, 3, 4, 2**31 - 1]),
+                chance.choice([None, 0, 1, 2, 2, 2, 3]),
+            )
             for _ in range(chance.randint(1, 9))
         ]
         for feed_id in range(300)
     }
     rows = [
-        page(jan(5), n_records or 0, number, feed_id=feed_id) | ({"body": "?"} if n_records is None else {})
+        page(jan(5), n_records or 0, number, feed_id=feed_id)
+        | ({"body": "?"} if n_records is None else {})
         for feed_id, answers in requests.items()
         for number, n_records in answers
     ]
@@ -128,7 +132,9 @@ def test_landing_again_supersedes_the_earlier_answers(spark, tmp_path):
     requests = feed_requests(spark, jan(5), jan(7), feed_ids=[1, 2])
 
     def progress():
-        return bag(request_progress(page_sizes(landing.read()), 2), "feed_id", "complete", "n_records")
+        return bag(
+            request_progress(page_sizes(landing.read()), 2), "feed_id", "complete", "n_records"
+        )
 
     land_responses(requests, feed_with(4), landing, connections=3)
     assert progress() == {(1, True, 4): 3, (2, False, 0): 3}
@@ -137,4 +143,6 @@ def test_landing_again_supersedes_the_earlier_answers(spark, tmp_path):
 
     assert landing.days() == {jan(5), jan(6), jan(7)}
     assert set(bag(landing.read(), "response_id").values()) == {1}
-    assert "s3cret" not in str(bag(landing.read())) + plan_of(http_feed.fetch(requests, feed_with(1), 2))
+    assert "s3cret" not in str(bag(landing.read())) + plan_of(
+        http_feed.fetch(requests, feed_with(1), 2)
+    )

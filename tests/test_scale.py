@@ -20,7 +20,9 @@ def rows_with_a_hot_key(spark):
     return spark.range(0, 60_000, 1, 8).select(key.alias("key"), F.md5(F.hex("id")).alias("text"))
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(configure, rows_with_a_hot_key):
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(
+    configure, rows_with_a_hot_key
+):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -71,7 +73,9 @@ def test_tuning_is_undone_and_never_overrides_the_sessions_own(spark, configure)
 
 def test_a_search_reads_whole_notes_and_counts_overlaps(spark):
     notes = ["filler " * 50_000 + "Bridge", "no no, NO", "ÉCOLE école", json.dumps("a.*b")]
-    events = events_of(spark, [{"data_id": str(number), "notes": text} for number, text in enumerate(notes)])
+    events = events_of(
+        spark, [{"data_id": str(number), "notes": text} for number, text in enumerate(notes)]
+    )
     found = notes_search(events, ["bridge", "no no", "école", "a.*b", "bridge"], ["data_id"])
     assert bag(found) == dict.fromkeys(
         [("0", "bridge", 1), ("1", "no no", 2), ("2", "école", 1), ("3", "a.*b", 1)], 1

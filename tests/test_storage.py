@@ -29,7 +29,9 @@ def table(spark, tmp_path):
 
 
 def test_appending_keeps_every_row_and_touches_no_file(spark, table, tmp_path):
-    rows = on_days(spark, jan(5), jan(5), date(1, 1, 1), None, notes="é\n", upload_date=at(253402300799))
+    rows = on_days(
+        spark, jan(5), jan(5), date(1, 1, 1), None, notes="é\n", upload_date=at(253402300799)
+    )
     table.append(rows)
     first_files = data_files(table)
     table.append(rows)
@@ -62,7 +64,9 @@ def test_a_rewrite_can_read_its_own_table_and_empty_a_day(spark, table):
     assert not list(Path(table.path.removeprefix("file:")).glob("_rewrite-*"))
 
 
-def test_a_rewrite_that_stops_after_losing_a_day_is_finished_by_the_next_write(spark, table, monkeypatch):
+def test_a_rewrite_that_stops_after_losing_a_day_is_finished_by_the_next_write(
+    spark, table, monkeypatch
+):
     table.append(on_days(spark, jan(5), jan(6), notes="old"))
     overwrite = DayTable._overwrite
 
@@ -96,7 +100,9 @@ def test_a_failed_check_leaves_the_table_as_it_was(spark, table):
 def test_a_day_with_most_of_the_rows_is_written_by_several_tasks(spark, configure, table):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
     day = F.when(F.col("id") % 100 == 0, jan(6)).otherwise(jan(5)).alias("event_date")
-    table.append(spark.range(0, 40_000, 1, 8).select(day, F.md5(F.col("id").cast("string")).alias("notes")))
+    table.append(
+        spark.range(0, 40_000, 1, 8).select(day, F.md5(F.col("id").cast("string")).alias("notes"))
+    )
     files = dict(bag(maintenance.file_counts(table), "event_date", "n_files").keys())
     assert files[jan(5)] >= 4 and files[jan(6)] == 1
 
@@ -157,9 +163,10 @@ def test_compaction_gives_the_fewest_files_and_keeps_every_row(spark, tmp_path):
     table = DayTable(spark, str(tmp_path / "events"), max_rows_per_file=10)
     table.append(on_days(spark, jan(1), jan(1)))
     tidy_files = data_files(table)
-    # Copies of one row can't be told apart by their content, and 30 of them fill three files exactly.
+    # Copies of one row can't be told apart by content, and 30 of them fill three files exactly.
     for number in range(3):
-        rows = on_days(spark, *[jan(2)] * 10, *[jan(3)] * 7, jan(4), None).withColumn("tags", F.lit("t"))
+        days = [jan(2)] * 10 + [jan(3)] * 7 + [jan(4), None]
+        rows = on_days(spark, *days).withColumn("tags", F.lit("t"))
         table.append(rows, layout=lambda rows: rows.repartition(4))
     before = bag(table.read_every_column())
 
@@ -180,7 +187,9 @@ def test_compaction_notices_a_lost_row_and_can_recover_it(spark, table, monkeypa
     for notes in "ab":
         table.append(on_days(spark, jan(5), notes=notes))
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="lost"):
-        patched.setattr(maintenance, "_into_full_files", lambda staged, *_: staged.where("notes = 'a'"))
+        patched.setattr(
+            maintenance, "_into_full_files", lambda staged, *_: staged.where("notes = 'a'")
+        )
         maintenance.compact(table)
     maintenance.compact(table)
     assert bag(table.read(), "notes") == {("a",): 1, ("b",): 1}

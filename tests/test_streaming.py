@@ -18,9 +18,15 @@ from tests.comparison import assert_matches_sql
 
 # Each job with its input, the method that handles a batch, how to read its result, and the SQL.
 JOBS = {
-    RequestTracker: ("feed_pages", "handle", lambda job: job.status.read(), "STREAM_REQUEST_COMPLETION"),
-    DistinctRecords: ("feed_records", "handle", lambda job: job.events.read(), "STREAM_DISTINCT_RECORDS"),
-    NewestVersions: ("feed_records", "handle", lambda job: job.events.read(), "STREAM_UPSERT_EVENTS"),
+    RequestTracker: (
+        "feed_pages", "handle", lambda job: job.status.read(), "STREAM_REQUEST_COMPLETION"
+    ),
+    DistinctRecords: (
+        "feed_records", "handle", lambda job: job.events.read(), "STREAM_DISTINCT_RECORDS"
+    ),
+    NewestVersions: (
+        "feed_records", "handle", lambda job: job.events.read(), "STREAM_UPSERT_EVENTS"
+    ),
     HeadlineNumbers: ("feed_records", "publish", HeadlineNumbers.read, "STREAM_KPI_SUMMARY"),
     DailyFatalities: ("incidents", "publish", DailyFatalities.read, "STREAM_DAILY_FATALITIES"),
     ActorWeeks: ("incidents", "publish", ActorWeeks.read, "STREAM_ACTOR_WEEKS"),
@@ -96,7 +102,11 @@ def test_ingest_handles_each_response_once_even_if_a_commit_is_lost(spark, odd_f
 
 def test_an_older_version_never_replaces_a_newer_one_and_a_move_leaves_nothing(spark, tmp_path):
     job = NewestVersions(spark, str(tmp_path))
-    batches = [[raw("E", jan(5), "200")], [raw("E", jan(6), "100"), raw("", jan(6))], [raw("E", jan(7), "200")]]
+    batches = [
+        [raw("E", jan(5), "200")],
+        [raw("E", jan(6), "100"), raw("", jan(6))],
+        [raw("E", jan(7), "200")],
+    ]
     days = []
     for number, rows in enumerate(batches):
         job.handle(records_of(spark, rows, first_id=10 * number), number)
@@ -108,7 +118,9 @@ def test_an_older_version_never_replaces_a_newer_one_and_a_move_leaves_nothing(s
 def test_headline_numbers_carry_over_a_batch_without_usable_records(spark, tmp_path):
     job, landing = HeadlineNumbers(spark, str(tmp_path / "job")), str(tmp_path / "landing")
     assert job.read().first() == (0,) * 6
-    for rows in ([raw("E", jan(5), fatalities="3", event_type="Battles")], [raw("E", "2020-01-01")]):
+    for rows in (
+        [raw("E", jan(5), fatalities="3", event_type="Battles")], [raw("E", "2020-01-01")]
+    ):
         records_of(spark, rows).coalesce(1).write.mode("append").parquet(landing)
         job.run(read_landed(spark, landing, SCHEMAS["feed_records"]))
         assert job.read().first() == (1, 1, 3, 0, 1, 0)
