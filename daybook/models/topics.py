@@ -92,26 +92,27 @@ def note_topics(
     counter = CountVectorizerModel.from_vocabulary(
         vocabulary, inputCol="words", outputCol="features"
     )
-    has_theme = F.arrays_overlap("words", F.lit(vocabulary))
-    bags = counter.transform(notes.where(has_theme)).select("month", "features")
+    thematic = F.sort_array(F.filter("words", lambda word: word.isin(vocabulary)))
+    bags = materialize(notes.select("month", thematic.alias("words"))).where(F.size("words") > 0)
     lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=0.2, learningOffset=1.0, seed=seed)
-    model = lda.fit(bags)
+    model = lda.fit(counter.transform(bags))
     top_words = [
         ", ".join(vocabulary[index] for index in topic.termIndices)
         for topic in sorted(model.describeTopics(n_top_words).collect())
     ]
 
-    mix = F.col("mix")
-    scored = model.transform(bags).select(
-        "month", vector_to_array("topicDistribution").alias("mix")
-    )
+    # Many notes come down to the same few thematic words, so each such bag is scored only once.
+    counted = counter.transform(bags.groupBy("month", "words").count())
+    scored = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
+    mix, count = F.col("mix"), F.col("count")
     leading = F.array_position(mix, F.array_max(mix)) - 1
     return (
-        scored.select("month", leading.alias("leading"), F.posexplode(mix).alias("index", "weight"))
+        scored.withColumn("leading", leading)
+        .select("month", "leading", count, F.posexplode(mix).alias("index", "weight"))
         .groupBy("month", "index")
         .agg(
-            F.count_if(F.col("index") == F.col("leading")).alias("n_notes"),
-            F.avg("weight").alias("share"),
+            total(F.when(F.col("index") == F.col("leading"), count)).alias("n_notes"),
+            (F.sum(F.col("weight") * count) / F.sum(count)).alias("share"),
         )
         .select(
             "month",

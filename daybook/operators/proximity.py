@@ -32,9 +32,8 @@ _CUTS = 4
 # Unit vectors that differ by less than this differ only by rounding, and can't be cut apart.
 _RESOLUTION = 1e-15
 
-# The positions in a task's smallest boxes, and the boxes of sites that it handles at a time.
-_LEAF = 16
-_LEAVES_PER_DESCENT = 16
+# The most positions in one of a task's boxes.
+_BOX_SIZE = 64
 
 _AXES = ("x", "y", "z")
 _SITE = ("latitude", "longitude", "n_here")
@@ -48,8 +47,8 @@ def nearby_event_totals(
     events: DataFrame, radius_km: float = 10.0, points_per_task: int = POINTS_PER_TASK
 ) -> DataFrame:
     """For each exactly located site, its own rows, and the rows and deaths within `radius_km`."""
-    radius = chord_length(radius_km)
-    edge = max(radius, 1e-7) * _CUBE_RADII
+    radius = max(chord_length(radius_km), _RESOLUTION)
+    edge = radius * _CUBE_RADII
     is_site = F.count_if(F.col("geo_precision") == 1) > 0
     located = materialize(weighted_points(events, is_site.alias("is_site"))).withColumns(
         unit_vector(F.col("latitude"), F.col("longitude"))
@@ -156,54 +155,40 @@ def _matrix(table: pa.Table, columns: tuple[str, ...]) -> np.ndarray:
     return np.column_stack([table[name].to_numpy() for name in columns])
 
 
-def _box_tree(positions: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """The row numbers in each smallest box, and the low and high corners of every level's boxes.
-
-    Box i holds boxes 2i and 2i + 1 of the next level. Row numbers past the end fill the tree up,
-    and stand at the last position.
-    """
-    depth = ((len(positions) - 1) // _LEAF).bit_length()
-    rows, levels = np.arange(_LEAF << depth), []
-    for level in range(depth + 1):
-        rows = rows.reshape(2**level, -1)
-        boxes = positions.take(rows, axis=0, mode="clip")
-        low, high = boxes.min(axis=1), boxes.max(axis=1)
-        levels.append((low, high))
-        along_longest_side = boxes[np.arange(2**level), :, (high - low).argmax(axis=1)]
-        rows = np.take_along_axis(rows, along_longest_side.argsort(axis=1), axis=1)
-    return rows, levels
+def _in_boxes(positions: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    """`rows` in groups of neighbours, found by halving along the longest side."""
+    if len(rows) <= _BOX_SIZE:
+        return [rows]
+    own = positions[rows]
+    halves = np.array_split(rows[own[:, np.ptp(own, axis=0).argmax()].argsort()], 2)
+    return [box for half in halves for box in _in_boxes(positions, half)]
 
 
 def _totals_within(
     sites: np.ndarray, points: np.ndarray, weights: np.ndarray, radius: float
 ) -> np.ndarray:
     """For each site, the column sums of `weights` over the points at most `radius` from it."""
-    found = np.zeros((len(sites), len(_WEIGHTS)), np.int64)
+    found = np.zeros((len(sites), weights.shape[1]), np.int64)
     if not len(sites):
         return found
-    site_rows, (*_, (site_low, site_high)) = _box_tree(sites)
-    point_rows, levels = _box_tree(points)
-    site_axes = sites.T.take(site_rows, axis=1, mode="clip")
-    point_axes = points.T.take(point_rows, axis=1, mode="clip")
-    weights = np.pad(weights, ((0, point_rows.size - len(points)), (0, 0)))[point_rows]
-    box_totals = [weights.reshape(len(low), -1, len(_WEIGHTS)).sum(axis=1) for low, _ in levels]
-
-    per_leaf = np.zeros((len(site_rows), 1, len(_WEIGHTS)), np.int64)
-    per_site = per_leaf.repeat(_LEAF, axis=1)
-    is_real = site_rows < len(sites)
-    leaves = np.flatnonzero(is_real.any(axis=1))
-    for first in range(0, len(leaves), _LEAVES_PER_DESCENT):
-        leaf = leaves[first : first + _LEAVES_PER_DESCENT]
-        box = np.zeros_like(leaf)
-        for level, (low, high) in enumerate(levels):
-            if level:
-                leaf, box = leaf.repeat(2), (2 * box[:, None] + (0, 1)).ravel()
-            below, above = low[box] - site_high[leaf], site_low[leaf] - high[box]
-            touched = np.square(np.maximum(below, above).clip(min=0)).sum(axis=1) <= radius**2
-            inside = np.square(np.minimum(below, above)).sum(axis=1) <= radius**2
-            np.add.at(per_leaf, leaf[inside], box_totals[level][box[inside], None])
-            leaf, box = leaf[touched & ~inside], box[touched & ~inside]
-        squares = np.square(site_axes[:, leaf, :, None] - point_axes[:, box, None, :]).sum(axis=0)
-        np.add.at(per_site, leaf, (squares <= radius**2) @ weights[box])
-    found[site_rows[is_real]] = (per_site + per_leaf)[is_real]
+    # With one axis pointing straight up, the boxes lie flat on the ground and fit tightly.
+    turn = np.linalg.svd(points[:1]).Vh.T
+    sites, points = (sites - points[0]) @ turn, (points - points[0]) @ turn
+
+    boxes = _in_boxes(points, np.arange(len(points)))
+    order, sizes = np.concatenate(boxes), np.array([len(box) for box in boxes])
+    points, weights, starts = points[order], weights[order], sizes.cumsum() - sizes
+    low, high = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
+    box_totals = np.add.reduceat(weights, starts)
+    # |s - p|² = -2 s·p + |s|² + |p|², which makes the squared distances one matrix product.
+    site_terms = np.column_stack([-2 * sites, np.square(sites).sum(axis=1), np.ones(len(sites))])
+    point_terms = np.column_stack([points, np.ones(len(points)), np.square(points).sum(axis=1)])
+
+    for group in _in_boxes(sites, np.arange(len(sites))):
+        below, above = low - sites[group].max(axis=0), sites[group].min(axis=0) - high
+        touched = np.square(np.maximum(below, above).clip(min=0)).sum(axis=1) <= radius**2
+        inside = np.square(np.minimum(below, above)).sum(axis=1) <= radius**2
+        rim = np.flatnonzero((touched & ~inside).repeat(sizes))
+        near = site_terms[group] @ point_terms[rim].T <= radius**2
+        found[group] = inside @ box_totals + near @ weights[rim].astype(float)
     return found

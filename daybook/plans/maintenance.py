@@ -11,7 +11,8 @@ from daybook.sources.day_table import Day, DayTable
 
 def file_counts(table: DayTable) -> DataFrame:
     """Per day: its rows, the files that hold them, and the rows in the largest of these."""
-    per_file = table.read().groupBy(table.by, F.col("_metadata.file_name")).count()
+    rows = table.read().select(table.by, F.input_file_name().alias("file"))
+    per_file = rows.groupBy(table.by, "file").count()
     return per_file.groupBy(table.by).agg(
         F.sum("count").alias("n_rows"),
         F.count("*").cast("int").alias("n_files"),

@@ -1,7 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep their intermediate tables."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,25 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from daybook.sources.files import FileSystem
+from daybook.sources.files import OwnFolder, unused_path
+
+# No result depends on these, but a session that is built elsewhere does well to copy them.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Split a hot join key even where that costs the next step a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A full feed page is 500 KB, so the usual 4,096 rows a batch would be 2 GB in every task.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Otherwise every Column call records its Python call site, which slows down planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def build_session(name: str = "daybook", settings: Mapping[str, Any] | None = None) -> SparkSession:
-    """A UTC session. The master and the resources are left to `spark-submit` or `settings`."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        # Split a hot join key even where that costs the next step a shuffle of its own.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # A full feed page is 500 KB, so the usual 4,096 rows a batch would be 2 GB in every task.
-        "spark.sql.parquet.columnarReaderBatchSize": "256",
-        # Otherwise every Column call records its Python call site, which slows down planning.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
+    """A session with `SESSION_SETTINGS`. Its master and resources are left to `spark-submit`."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map=defaults | dict(settings or {})).getOrCreate()
+    return builder.config(map=SESSION_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,20 +53,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder, or in the enclosing `scratch` block's."""
-    parent = _scratch_folder.get() or checkpoint_root(spark)
-    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return unused_path(_scratch_folder.get() or checkpoint_root(spark), label)
 
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
     """Gather the work folders made inside the block in a new folder, and remove it afterwards."""
-    folder = work_folder(spark, "scratch")
-    token = _scratch_folder.set(folder)
+    folder = OwnFolder(spark, _scratch_folder.get() or checkpoint_root(spark), "scratch")
+    token = _scratch_folder.set(folder.path)
     try:
         yield
     finally:
         _scratch_folder.reset(token)
-        FileSystem(spark, folder).remove(folder)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -87,16 +87,22 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 @contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
-    """Apply tuning settings for the length of the block, unless the session has its own."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
+def overridden(
+    spark: SparkSession, settings: Mapping[str, Any], force: bool = False
+) -> Iterator[None]:
+    """Apply tuning settings for the length of the block. Without `force`, the session's own win."""
+    own = {key: spark.conf.get(key, None) for key in settings}
+    applied = [key for key in settings if force or own[key] is None]
     for key in applied:
         spark.conf.set(key, str(settings[key]))
     try:
         yield
     finally:
         for key in applied:
-            spark.conf.unset(key)
+            if own[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, own[key])
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:

@@ -1,6 +1,5 @@
 """A Parquet table with one folder per day, and the ways of writing to it."""
 
-import uuid
 from collections.abc import Callable, Collection, Iterable
 from contextlib import AbstractContextManager
 from datetime import date
@@ -13,7 +12,7 @@ from daybook.functions.dates import is_one_of, partition_to_date
 from daybook.functions.text import quoted
 from daybook.schema import DATE, EVENT_SCHEMA, joined, schema_of
 from daybook.session import overridden, small_frame
-from daybook.sources.files import FileSystem
+from daybook.sources.files import FileSystem, OwnFolder
 
 Day = date | None
 Layout = Callable[[DataFrame], DataFrame]
@@ -24,7 +23,7 @@ MAX_ROWS_PER_FILE = 1_000_000
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 # Spark's readers skip names that start with an underscore, so staged rows stay invisible.
-_STAGING_PREFIX = "_rewrite-"
+_STAGING = "_rewrite"
 
 # A table that is written many times is never "complete", so it gets no _SUCCESS file.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -111,7 +110,8 @@ class DayTable:
         """
         if not days:
             return
-        staging = f"{self.path}/{_STAGING_PREFIX}{uuid.uuid4().hex}"
+        hidden = OwnFolder(self.spark, self.path, _STAGING)
+        staging = hidden.path
         try:
             rows.where(is_one_of(self.by, days)).write.parquet(f"{staging}/rows")
             staged = self.spark.read.schema(rows.schema).parquet(f"{staging}/rows")
@@ -120,21 +120,21 @@ class DayTable:
             listed = small_frame(self.spark, [(day,) for day in days], schema_of(day=DATE))
             listed.coalesce(1).write.parquet(f"{staging}/days")
         except Exception:
-            self.files.remove(staging)
+            hidden.remove()
             raise
         self.files.make_folder(f"{staging}/ready")
         self._publish(staged, days, layout or self.by_day)
         if check:
             check(self._scan(self._folders(days), staged.schema))
         self.files.rename(f"{staging}/ready", f"{staging}/done")
-        self.files.remove(staging)
+        hidden.remove()
 
     def recover(self) -> None:
         """Finish a `rewrite` that was stopped after it had staged its rows.
 
         The stopped run's folder is marked as done and left in place for an operator to remove.
         """
-        for name in self.files.children(self.path, f"{_STAGING_PREFIX}*"):
+        for name in self.files.children(self.path, f"{_STAGING}-*"):
             staging = f"{self.path}/{name}"
             if self.files.exists(f"{staging}/ready"):
                 days = [day for (day,) in self.spark.read.parquet(f"{staging}/days").collect()]

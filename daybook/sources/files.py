@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -36,14 +37,27 @@ class FileSystem:
         if not self._fs.rename(self._path(path), self._path(new_path)):
             raise OSError(f"Could not rename {path} to {new_path}.")
 
-    def remove(self, folder: str) -> None:
-        """Remove a working folder that the caller has made in this run."""
-        self._fs.delete(self._path(folder), True)
-
     def _glob(self, folder: str, pattern: str) -> Sequence:
         return self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
 
 
+class OwnFolder(FileSystem):
+    """A folder under a name that nothing has had before, and so the only kind safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent)
+        self.path = unused_path(parent, label)
+
+    def remove(self) -> None:
+        """Remove the folder with all that this run has put in it."""
+        self._fs.delete(self._path(self.path), True)
+
+
+def unused_path(parent: str, label: str) -> str:
+    """A path in the folder `parent` whose name starts with `label` and is new."""
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
 def escape_glob(path: str) -> str:
     """`path` as a glob pattern that matches only itself."""
     return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)

@@ -4,7 +4,7 @@ The counting is done by streaming aggregations, which combine rows in each task
 and restore their state from the checkpoint, so a restart neither loses nor repeats a row.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from daybook.functions.measures import (
 from daybook.operators.filters import actor_matches
 from daybook.operators.normalize import typed_events
 from daybook.schema import DATE, LONG, TEXT, schema_of
-from daybook.session import small_frame
+from daybook.session import overridden, small_frame
 from daybook.sources.day_table import DayTable
 from daybook.sources.files import FileSystem
 from daybook.sources.store import SUMMARY_SCHEMA
@@ -32,6 +32,25 @@ from daybook.streaming.runner import for_each_batch
 WEEKS_SCHEMA = schema_of(window_start=DATE, actor=TEXT, n_events=LONG, fatalities=LONG, month=DATE)
 HEADLINE_SCHEMA = schema_of(**dict.fromkeys(HEADLINES, LONG))
 
+# Every partition commits a file per batch, so a state of a few rows per day gets only a few.
+_DAILY_STATE = {"spark.sql.shuffle.partitions": 8}
+
+# A state with an entry per id outgrows the executors' heap, so it is kept on their disks.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _publish_whole(
+    daily: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], None]
+) -> None:
+    """Hand all groups of an aggregation by day to `publish` after each batch."""
+    with overridden(daily.sparkSession, _DAILY_STATE, force=True):
+        for_each_batch(daily, checkpoint, publish, mode="complete")
+
 
 class DailyFatalities:
     """Keeps rows and deaths per day and event type in `<root>/totals`.
@@ -47,7 +66,7 @@ class DailyFatalities:
         """Count the events that have landed since the last run."""
         dated = events.where(F.col("event_date").isNotNull())
         groups = dated.groupBy("event_date", "event_type").agg(*rows_and_fatalities())
-        for_each_batch(groups, self.checkpoint, self.publish, mode="complete")
+        _publish_whole(groups, self.checkpoint, self.publish)
 
     def publish(self, groups: DataFrame, batch_id: int) -> None:
         self.totals.replace(groups.withColumn("month", month_start(F.col("event_date"))))
@@ -82,7 +101,7 @@ class ActorWeeks:
             .groupBy("event_date", "actor")
             .agg(F.count("*").alias("n_events"), total("fatalities").alias("fatalities"))
         )
-        for_each_batch(days, self.checkpoint, self.publish, mode="complete")
+        _publish_whole(days, self.checkpoint, self.publish)
 
     def publish(self, days: DataFrame, batch_id: int) -> None:
         windows = (
@@ -125,7 +144,8 @@ class HeadlineNumbers:
                 *additive_headlines(),
             )
         )
-        for_each_batch(entries, self.checkpoint, self.publish, mode="update")
+        with overridden(self.spark, _LARGE_STATE):
+            for_each_batch(entries, self.checkpoint, self.publish, mode="update")
 
     def publish(self, entries: DataFrame, batch_id: int) -> None:
         """Write the numbers after a batch. A repeat writes the same ones to the same folder."""

@@ -63,11 +63,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         session.checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_tuning_is_undone_and_never_overrides_the_sessions_own(spark, configure):
+def test_tuning_is_undone_and_yields_to_the_sessions_own(spark, configure):
     own, unset = "spark.sql.files.minPartitionNum", "spark.sql.files.maxPartitionNum"
     configure({own: 3})
     with session.overridden(spark, {own: 5, unset: 7}):
         assert (spark.conf.get(own), spark.conf.get(unset)) == ("3", "7")
+    with session.overridden(spark, {own: 5}, force=True):
+        assert spark.conf.get(own) == "5"
     assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("3", None)
 
 

@@ -183,6 +183,10 @@ def test_compaction_gives_the_fewest_files_and_keeps_every_row(spark, tmp_path):
     assert maintenance.compact(table) == set()
 
 
+def test_a_table_without_rows_needs_no_compaction(table):
+    assert maintenance.compact(table) == set()
+
+
 def test_compaction_notices_a_lost_row_and_can_recover_it(spark, table, monkeypatch):
     for notes in "ab":
         table.append(on_days(spark, jan(5), notes=notes))
