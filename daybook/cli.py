@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import os
-import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -261,7 +260,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
-    args = build_parser().parse_args(sys.argv[1:] if argv is None else argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if "last_run" in args and args.last_run < args.first_run:
+        parser.error("--last-run is before --first-run")
     spark = spark or build_session()
     with scratch(spark):
         return args.run(spark, args) or 0

@@ -45,28 +45,25 @@ def theme_vocabulary(notes: DataFrame, size: int) -> list[str]:
     n_notes = notes.count()
     types = notes.groupBy("sub_event_type").agg((F.count("*") / n_notes).alias("type_share"))
     word, n_with_word = F.col("word"), F.col("n_with_word")
-    counts = (
+    counts = materialize(
         notes.select("sub_event_type", F.explode("words").alias("word"))
-        .where((F.length(word) > 2) & ~word.isin(StopWordsRemover.loadDefaultStopWords("english")))
         .groupBy(word, "sub_event_type")
         .count()
     )
-    spread_over_types = F.collect_list(F.struct("count", "type_share"))
-    words = (
-        join_per_key(counts, types, ["sub_event_type"])
+    candidates = (
+        counts.where(F.length(word) > 2)
+        .where(~word.isin(StopWordsRemover.loadDefaultStopWords("english")))
         .groupBy(word)
-        .agg(total("count").alias("n_with_word"), spread_over_types.alias("types"))
-    )
-    distance = F.aggregate(
-        "types",
-        F.lit(0.0),
-        lambda sum_, type_: sum_
-        + F.greatest(type_["count"] / n_with_word - type_["type_share"], F.lit(0.0)),
+        .agg(total("count").alias("n_with_word"))
+        .where(n_with_word.between(MIN_NOTES, MAX_SHARE * n_notes))
     )
+    excess = F.greatest(F.col("count") / n_with_word - F.col("type_share"), F.lit(0.0))
     chance = 1.5 / F.sqrt(n_with_word)
-    thematic = words.where(
-        n_with_word.between(MIN_NOTES, MAX_SHARE * n_notes)
-        & (distance <= MAX_TYPE_DISTANCE + chance)
+    thematic = (
+        join_per_key(join_per_key(counts, candidates, ["word"]), types, ["sub_event_type"])
+        .groupBy(word, n_with_word)
+        .agg(F.sum(excess).alias("distance"))
+        .where(F.col("distance") <= MAX_TYPE_DISTANCE + chance)
     )
     return [row.word for row in thematic.orderBy(F.desc(n_with_word), word).select(word).take(size)]
 
@@ -101,14 +98,15 @@ def note_topics(
         for topic in sorted(model.describeTopics(n_top_words).collect())
     ]
 
-    # Many notes come down to the same few thematic words, so each such bag is scored only once.
+    # Notes with the same thematic words are scored once. The outer explode keeps it that way: for a
+    # plain one, Catalyst would test every note's mix for emptiness before the counting.
     counted = counter.transform(bags.groupBy("month", "words").count())
     scored = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
     mix, count = F.col("mix"), F.col("count")
     leading = F.array_position(mix, F.array_max(mix)) - 1
     return (
         scored.withColumn("leading", leading)
-        .select("month", "leading", count, F.posexplode(mix).alias("index", "weight"))
+        .select("month", "leading", count, F.posexplode_outer(mix).alias("index", "weight"))
         .groupBy("month", "index")
         .agg(
             total(F.when(F.col("index") == F.col("leading"), count)).alias("n_notes"),

@@ -147,7 +147,8 @@ def activity_centres(events: DataFrame, k: int = 8, iterations: int = 10) -> Dat
     """`k` centres of activity by k-means in plain degrees, started at the most frequent points.
 
     The events are reduced to weighted points once. Each iteration scans those without a join and
-    returns one row per centre. A centre that attracts no rows stays where it is.
+    returns one row per centre. A centre that attracts no rows stays where it is. Once an iteration
+    changes nothing, the remaining ones wouldn't either, and are skipped.
     """
     spark = events.sparkSession
     with scratch(spark):

@@ -43,8 +43,10 @@ def source_coverage(events: DataFrame) -> DataFrame:
         .agg(*rows_and_fatalities())
         .withColumn("outlets", list_items(F.col("source")))
     )
+    # A plain explode would make Catalyst test for an empty list on every row, before the counting.
     return (
-        lists.withColumns({"sole": F.size("outlets") == 1, "outlet": F.explode("outlets")})
+        lists.withColumns({"sole": F.size("outlets") == 1, "outlet": F.explode_outer("outlets")})
+        .where(F.col("outlet").isNotNull())
         .groupBy("outlet")
         .agg(
             total("n_rows").alias("n_rows"),

@@ -139,9 +139,9 @@ def fetch(requests: DataFrame, client: FeedClient, connections: int) -> DataFram
             yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
 
     # Ranges keep a day's requests together, which makes for few files, yet can split a busy day.
-    distinct = requests.select(*REQUEST_KEY).distinct()
-    dealt = distinct.repartitionByRange(connections, "request_date", "feed_id", "iso")
-    return dealt.mapInArrow(fetch_partition, _ANSWER_SCHEMA)
+    order = ("request_date", "feed_id", "iso")
+    dealt = requests.select(*REQUEST_KEY).distinct().repartitionByRange(connections, *order)
+    return dealt.sortWithinPartitions(*order).mapInArrow(fetch_partition, _ANSWER_SCHEMA)
 
 
 def landing_table(spark: SparkSession, path: str) -> DayTable:

@@ -13,7 +13,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "daybook-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             # Tests run many tiny jobs, for which the JVM's optimising compiler never pays off.
             "spark.driver.extraJavaOptions": (

@@ -2,8 +2,11 @@
 
 from pathlib import Path
 
+import pytest
+
 from daybook.cli import main
 from daybook.schema import ATTEMPT_SCHEMA
+from daybook.sources.http_feed import landing_table
 from tests.builders import bag, frame, jan, page, raw, records_of, responses_of
 
 
@@ -16,7 +19,8 @@ def test_a_store_from_first_load_to_report(spark, store, tmp_path):
         return main([str(word) for word in words], spark)
 
     answers = [page(jan(5), 3), page(jan(6), 2), {"request_date": jan(7), "body": "<html>"}]
-    responses = saved("responses", responses_of(spark, answers))
+    responses = tmp_path / "responses"
+    landing_table(spark, str(responses)).append(responses_of(spark, answers))
     records = saved(
         "records", records_of(spark, [raw("A", jan(5), fatalities="4"), raw("", jan(5))])
     )
@@ -53,6 +57,13 @@ def test_a_store_from_first_load_to_report(spark, store, tmp_path):
     assert set(shared.iterdir()) == work_before
 
 
+def test_a_reversed_span_is_refused_before_spark_starts(capsys):
+    span = ["--first-run", "2023-01-15", "--last-run", "2023-01-10"]
+    with pytest.raises(SystemExit, match="2"):
+        main(["backfill", "--responses", "unused", "--store", "unused", *span])
+    assert "--last-run is before --first-run" in capsys.readouterr().err
+
+
 def test_a_ready_made_query(spark, sample_folder, tmp_path):
     output = str(tmp_path / "result")
     command = ["query", "coverage_gaps", "--tables", sample_folder, "--output", output]

@@ -5,13 +5,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from daybook import session
 from daybook.operators.joins import join_per_key, top_per_group
 from daybook.operators.reporting import notes_search
+from daybook.sources.http_feed import FeedClient, feed_requests, land_responses, landing_table
 from daybook.sources.tables import spread
-from tests.builders import bag, events_of, plan_of
+from tests.builders import bag, body, events_of, jan, plan_of
 
 
 @pytest.fixture
@@ -57,6 +59,39 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_block(sp
     assert not any(file.exists() for file in files) and kept.count() == 3
 
 
+def test_writers_that_die_and_are_tried_again_store_each_row_once(spark, store):
+    def die_after_the_last_row(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("The executor is gone.")
+
+    def failing_layout(rows):
+        dealt = rows.repartition(3, "data_id").sortWithinPartitions("event_date")
+        return dealt.mapInArrow(die_after_the_last_row, rows.schema)
+
+    rows = [{"data_id": str(number), "event_date": jan(1 + number % 2)} for number in range(50)]
+    events = events_of(spark, rows)
+    store.events.append(events, layout=failing_layout)
+    store.events.rewrite(store.events.read([jan(1)]), [jan(1)], layout=failing_layout)
+    assert bag(store.events.read()) == bag(events)
+
+
+def test_fetchers_that_die_and_are_tried_again_land_each_page_once(spark, tmp_path):
+    full, short = body({}, {}), body({})
+
+    def transport(url, timeout):
+        if url.endswith("page=2") and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("The executor is gone.")
+        return 200, full if url.endswith("page=1") else short
+
+    client = FeedClient("https://feed.example.org", page_size=2, transport=transport)
+    landing = landing_table(spark, str(tmp_path))
+    land_responses(feed_requests(spark, jan(1), jan(3)), client, landing, connections=2)
+    expected = {(jan(day), page): 1 for day in (1, 2, 3) for page in (1, 2)}
+    assert bag(landing.read(), "request_date", "page") == expected
+    assert len(bag(landing.read(), "response_id")) == len(expected)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
