@@ -68,7 +68,7 @@ def fetch_command(spark: SparkSession, args: Arguments) -> None:
     settings = _settings(args)
     days = settings.day_of(args.first_run), settings.day_of(args.last_run)
     requests = feed_requests(spark, *days, args.feeds, settings.country)
-    client = FeedClient(args.url, credentials, settings.page_size)
+    client = FeedClient(args.url, credentials, settings.page_size, max_pages=args.max_pages)
     land_responses(requests, client, landing_table(spark, args.responses), args.connections)
 
 
@@ -211,8 +211,17 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="daybook", description="Dates are written yyyy-MM-dd.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> Callable:
-        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+    def command(
+        name: str, run: Callable, *shared: argparse.ArgumentParser, epilog: str | None = None
+    ) -> Callable:
+        added = commands.add_parser(
+            name,
+            parents=shared,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         added.set_defaults(run=run)
         return added.add_argument
 
@@ -220,6 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--url", required=True, help="address of the feed; may hold {feed_id}")
     option("--feeds", type=int, nargs="+", default=[1], help="ids of the feeds to ask")
     option("--connections", type=int, default=8, help="most requests under way at a time")
+    option("--max-pages", type=int, help="fail if a request still has more after so many pages")
 
     command("ingest", ingest_command, load, store)("run_date", type=day)
     command("catch-up", catch_up_command, load, store, span)
@@ -251,7 +261,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--input", required=True, help="folder in which Parquet files land")
     option("--output", required=True, help="folder for the job's tables and its progress")
 
-    option = command("query", query_command)
+    listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in QUERIES.items())
+    option = command("query", query_command, epilog=f"queries:\n{listing}")
     option("name", choices=sorted(QUERIES), metavar="name")
     option("--tables", required=True, help="folder of the input tables")
     option("--output", help="new folder for the result; without it, the first rows are printed")

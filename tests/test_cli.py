@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from daybook.cli import main
+from daybook.cli import QUERIES, main
 from daybook.schema import ATTEMPT_SCHEMA
 from daybook.sources.http_feed import landing_table
 from tests.builders import bag, frame, jan, page, raw, records_of, responses_of
@@ -64,6 +64,13 @@ def test_a_reversed_span_is_refused_before_spark_starts(capsys):
     assert "--last-run is before --first-run" in capsys.readouterr().err
 
 
+def test_the_help_says_what_each_query_gives(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(f"{name}: {query.__doc__}" in shown for name, query in QUERIES.items())
+
+
 def test_a_ready_made_query(spark, sample_folder, tmp_path):
     output = str(tmp_path / "result")
     command = ["query", "coverage_gaps", "--tables", sample_folder, "--output", output]
