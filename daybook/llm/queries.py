@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import look_up
+from daybook.llm.embedding_dedup import GraphSearch, embedding_duplicates
 from daybook.llm.html_text import extract_text
 from daybook.llm.language import fit_languages, identify_languages
+from daybook.llm.minhash import MinHash, near_duplicates
 from daybook.llm.mixing import Mix, mix_sources, repeating_weights, word_count
 from daybook.llm.piece_model import load_piece_model
 from daybook.llm.pieces import encode_pieces
@@ -78,6 +80,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", "title", "text", F.length("text").alias("n_chars"))
 
 
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, linked where 85% of their 3-word shingles are shared."""
+    return near_duplicates(read_corpus(spark, folder, "documents"), MinHash(words=3, threshold=0.85))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, learned from two thirds of the labels; the rest are `held_out`."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
@@ -87,6 +94,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of others with a cosine of at least 0.95, and its group of those."""
+    vectors = read_corpus(spark, folder, "embeddings")
+    labelled = embedding_duplicates(vectors, GraphSearch(threshold=0.95))
+    return labelled.select("vec_id", "n_links", "component_id", "kept")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, by `URL_RULES` or else by its host's links."""
     judged = filter_urls(read_corpus(spark, folder, "pages"), URL_RULES)
