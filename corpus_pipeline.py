@@ -2,8 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. Its result is written as Parquet and read again, so a lost executor costs at most the
-tasks of one stage. All stages but the last return the columns of `documents`, and ignore any others.
-An empty table passes through every stage.
+tasks of one stage. All stages but the last return the columns of `documents`, and ignore any
+others. An empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents that share 80% of their 5-word shingles, the one with the lowest id.
+    """The lowest id of each group of documents that share 80% of their 5-word shingles.
 
     A repeated row stays once. Texts without words and rows without an id all stay.
     """

@@ -38,9 +38,13 @@ class ChatTemplate:
 
     def __post_init__(self):
         reserved = {"\\", *(control[:1] for control in self._controls)}
-        is_ambiguous = any(len(c) < 2 or c[0] == "\\" or reserved & {*c[1:]} for c in self._controls)
+        is_ambiguous = any(
+            len(c) < 2 or c[0] == "\\" or reserved & {*c[1:]} for c in self._controls
+        )
         if is_ambiguous or len(set(self.markers)) < len(self.markers):
-            raise ValueError("Markers must differ, and none may hold a backslash or the start of one.")
+            raise ValueError(
+                "Markers must differ, and none may hold a backslash or the start of one."
+            )
 
     @property
     def markers(self) -> tuple[str, ...]:
@@ -68,7 +72,10 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, model: PieceModel, template: ChatTemplate = ChatTemplate(), part_turns: int = 512
+    turns: DataFrame,
+    model: PieceModel,
+    template: ChatTemplate = ChatTemplate(),
+    part_turns: int = 512,
 ) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `input_ids`, `loss_mask`.
 
@@ -169,7 +176,7 @@ def _assemble(
 
 
 def _take_apart(parts: pa.StructArray, codec: PieceCodec, marker_ids: list[int]) -> pa.Array:
-    """For each marker of each part: its number, the text after it, and how much of that is masked."""
+    """For each marker of each part: its number, the text after it, and what of that is masked."""
     ids = parts.field("input_ids").flatten().to_numpy()
     masked = parts.field("loss_mask").flatten().to_numpy(zero_copy_only=False)
     is_text = ~np.isin(ids, marker_ids)

@@ -41,7 +41,8 @@ def route_words(
         for source in pattern:
             members[source].append(pattern)
 
-    # A source from which no unfilled quota can be reached stays that way, and is never searched again.
+    # A source from which no unfilled quota can be reached stays that way, and is never searched
+    # again.
     exhausted: set[Source] = set()
     for step in range(1, max_epochs * STEPS_PER_EPOCH + 1):
         for pattern, size in sizes.items():

@@ -126,7 +126,11 @@ def _search(
 
 
 def _walk(
-    vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, nodes: np.ndarray, cosines: np.ndarray
+    vectors: np.ndarray,
+    links: np.ndarray,
+    queries: np.ndarray,
+    nodes: np.ndarray,
+    cosines: np.ndarray,
 ) -> None:
     """Expand each beam's best unexpanded node until none is left. The beams change in place."""
     active = np.arange(len(queries))

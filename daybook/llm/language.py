@@ -101,7 +101,7 @@ def identify_languages(
 
 
 def _words(text: str) -> list[bytes]:
-    """Each word once, in lower case. Repeats, digits and punctuation say little about a language."""
+    """Each word once, in lower case. Repeats, digits and punctuation tell no languages apart."""
     return list(dict.fromkeys(text.lower().encode().translate(_LETTERS_ONLY).split()))
 
 

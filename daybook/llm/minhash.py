@@ -73,7 +73,7 @@ class MinHash:
         return (minima >> np.uint64(24)).astype("<u2").tobytes()
 
     def relabel(self, items: pa.StructArray, labels: np.ndarray) -> np.ndarray:
-        """Merge the labels of items whose signatures agree and, if they have texts, whose sets do."""
+        """Merge the labels of items whose signatures agree and, given texts, whose sets do."""
         sizes = items.field("n_shingles").to_numpy()
         signatures = b"".join(items.field("signature").to_pylist())
         signatures = np.frombuffer(signatures, "<u2").reshape(len(items), -1)
@@ -93,7 +93,9 @@ class MinHash:
             others = at + np.flatnonzero(labels[at:] != labels[at])
             if not len(others):
                 break
-            smaller, larger = np.minimum(sizes[others], sizes[at]), np.maximum(sizes[others], sizes[at])
+            smaller, larger = np.minimum(sizes[others], sizes[at]), np.maximum(
+                sizes[others], sizes[at]
+            )
             others = others[self._reaches(smaller, larger)]
             agreements = (signatures[others] == signatures[at]).sum(axis=1)
             for other in others[agreements >= self._min_agreements].tolist():
@@ -112,7 +114,9 @@ class MinHash:
     @cached_property
     def _functions(self) -> tuple[np.ndarray, np.ndarray]:
         generator = np.random.default_rng(self.seed)
-        factors, terms = generator.integers(2**64, size=(2, self.bands * self.rows), dtype=np.uint64)
+        factors, terms = generator.integers(
+            2**64, size=(2, self.bands * self.rows), dtype=np.uint64
+        )
         return factors | np.uint64(1), terms
 
     @cached_property
@@ -130,8 +134,9 @@ def near_duplicates(
 
     Words are separated by ASCII white space and compared with A-Z in lower case. `component_id` is
     the smallest id that links lead to, and that document is kept. Texts of any length count whole.
-    A text that is null or has no words has no shingles and is linked with nothing. Ids are integers:
-    rows that share one are in one component, and a row without one is kept and has no component.
+    A text that is null or has no words has no shingles and is linked with nothing. Ids are
+    integers: rows that share one are in one component, and a row without one is kept and has no
+    component.
     """
     sketches = _sketches(docs, method, doc_id, text)
     labelled = look_up(sketches, F.col("id"), _components(docs, sketches, method, doc_id, text))
@@ -162,7 +167,7 @@ def drop_near_duplicates(
 
 
 def _sketches(docs: DataFrame, method: MinHash, doc_id: str, text: str) -> DataFrame:
-    """Each row's `id`, a `checksum` of its text, and the size, `digest` and signature of its set."""
+    """Each row's `id`, its text's `checksum`, and the size, `digest` and signature of its set."""
     returns = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()})
 
     def sketch(value: bytes | None) -> tuple[int, bytes, bytes]:

@@ -42,7 +42,7 @@ def word_count(text: Column) -> Column:
 
 
 def repeating_weights(*weights: float) -> Weights:
-    """Gives the sources, in the order of their code points with null last, these weights in turn."""
+    """Gives these weights in turn to the sources, ordered by code point with null last."""
     return lambda sources: dict(zip(sources, cycle(weights)))
 
 
@@ -177,7 +177,8 @@ def _credit(units: list[dict], epochs: list[list[tuple[str | None, float]]]) ->
     """Draw one bucket's units, which come largest first, for each source of each epoch.
 
     A unit is taken with the probability of the words still needed among the words still left, so
-    every unit has about the same chance, and the small ones at the end settle what is over or short.
+    every unit has about the same chance, and the small ones at the end settle what is over or
+    short.
     """
     total = sum(unit["words"] for unit in units)
     credits: list[list] = [[] for _ in units]

@@ -37,7 +37,7 @@ def sentencepiece_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_mix(docs: DataFrame, size: Column) -> Mix:
-    """One and a half times the corpus, its sources weighing 3, 1 and 2 in turn, at most twice each."""
+    """150% of the corpus, its sources weighing 3, 1 and 2 in turn, and none more than twice."""
     weights = repeating_weights(3, 1, 2)
     return mix_sources(docs, weights, F.array("source"), size, budget=1.5, max_epochs=2)
 
@@ -81,8 +81,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near copies, linked where 85% of their 3-word shingles are shared."""
-    return near_duplicates(read_corpus(spark, folder, "documents"), MinHash(words=3, threshold=0.85))
+    """Each document's group of near copies, which share 85% of their 3-word shingles."""
+    return near_duplicates(
+        read_corpus(spark, folder, "documents"), MinHash(words=3, threshold=0.85)
+    )
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=8,
     ),
@@ -147,7 +148,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     def widened(totals: Column, step: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(
-            totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - distance), F.lit(0)))
+            totals, lambda total, at: combine(
+                total, F.coalesce(F.get(totals, at - distance), F.lit(0))
+            )
         )
 
     return let(

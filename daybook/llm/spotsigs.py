@@ -109,7 +109,9 @@ def fingerprint_classes(
     )
     linkable = sets.where(F.col("id").isNotNull() & (F.size("signatures") > 0))
     distinct = materialize(linkable.groupBy("signatures").agg(F.min("id").alias("id")))
-    copies = join_per_key(linkable.toDF("a", "signatures"), distinct.toDF("signatures", "b"), ["signatures"])
+    copies = join_per_key(
+        linkable.toDF("a", "signatures"), distinct.toDF("signatures", "b"), ["signatures"]
+    )
 
     # Linking each list's members to its first settles groups of near copies without their pairs.
     postings = materialize(_postings(distinct, threshold))
@@ -118,7 +120,9 @@ def fingerprint_classes(
     settled = star_components(_verified(to_first, distinct, threshold))
 
     classed = look_up(postings, F.col("id"), settled)
-    classed = materialize(classed.select("list", "id", F.coalesce("component_id", "id").alias("class")))
+    classed = materialize(
+        classed.select("list", "id", F.coalesce("component_id", "id").alias("class"))
+    )
     leading = classed.groupBy("list").agg(F.min("class").alias("leading"))
     strays = join_per_key(classed, leading, ["list"]).where(F.col("class") != F.col("leading"))
     unsettled = (

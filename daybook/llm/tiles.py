@@ -27,8 +27,9 @@ Relabel = Callable[[pa.StructArray, np.ndarray], np.ndarray]
 def link_within_groups(members: DataFrame, items: DataFrame, relabel: Relabel) -> DataFrame:
     """Links `a`, `b` that connect the same members as all linked pairs within groups would.
 
-    `members` has `group`, `id` and `weight`, the share of a block that the member fills. `items` has
-    `id` and the struct `item` that `relabel` sees. A merged label must be the smallest of its parts.
+    `members` has `group`, `id` and `weight`, the share of a block that the member fills. `items`
+    has `id` and the struct `item` that `relabel` sees. A merged label must be the smallest of its
+    parts.
     """
     groups = members.groupBy("group").agg(
         F.min("id").alias("pivot"), F.ceil(F.sum("weight")).alias("n_blocks")
@@ -42,7 +43,9 @@ def link_within_groups(members: DataFrame, items: DataFrame, relabel: Relabel) -
     large = labelled.where(F.col("n_blocks") > 1)
     is_stray = F.col("label") != F.col("pivot")
     if large.where(is_stray).count():
-        strays = large.where(is_stray).groupBy("group").agg(F.ceil(F.sum("weight")).alias("n_stray"))
+        strays = large.where(is_stray).groupBy("group").agg(
+            F.ceil(F.sum("weight")).alias("n_stray")
+        )
         # The strays fill the first blocks. The others follow, and needn't meet each other.
         n_stray, n_blocks = F.col("n_stray"), F.col("n_blocks")
         own = F.when(is_stray, _block(n_stray)).otherwise(n_stray + _block(n_blocks))

@@ -31,7 +31,9 @@ class Query:
     def evaluate(self, postings: Column) -> Column:
         """The documents of one block that satisfy the query, from a map of the block's postings."""
         bitmaps = (
-            F.coalesce(postings[term], F.lit(0)) if isinstance(term, str) else term.evaluate(postings)
+            F.coalesce(
+                postings[term], F.lit(0)
+            ) if isinstance(term, str) else term.evaluate(postings)
             for term in self.terms
         )
         return reduce(lambda a, b: a.bitwiseAND(b) if self.needs_all else a.bitwiseOR(b), bitmaps)

@@ -94,8 +94,12 @@ def propagate(
         raise ValueError("The damping must be from 0 to below 1, and the tolerance above 0.")
     directions = F.array(
         *(
-            F.struct(F.lit(score).alias("score"), F.col(start).alias("host"), F.col(end).alias("to"))
-            for score, start, end in (("trust", "source", "target"), ("distrust", "target", "source"))
+            F.struct(
+                F.lit(score).alias("score"), F.col(start).alias("host"), F.col(end).alias("to")
+            )
+            for score, start, end in (
+                ("trust", "source", "target"), ("distrust", "target", "source")
+            )
         )
     )
     arcs = materialize(links.select(F.inline(directions)))
@@ -115,7 +119,9 @@ def propagate(
 
     # Sums are rounded, so that the order of their terms can't tip a host over a threshold.
     totals = (
-        F.round(F.sum(F.when(F.col("score") == score, F.col("mass")).otherwise(0.0)), 9).alias(score)
+        F.round(
+            F.sum(F.when(F.col("score") == score, F.col("mass")).otherwise(0.0)), 9
+        ).alias(score)
         for score in ("trust", "distrust")
     )
     return materialize(reduce(DataFrame.unionByName, steps).groupBy("host").agg(*totals))
