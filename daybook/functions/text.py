@@ -1,7 +1,7 @@
 """Words, lists and names inside text."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from hashlib import sha256
 
 from pyspark.sql import Column
@@ -16,21 +16,30 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def column_names(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+def column_names(
+    fields: Iterable[str], taken: Iterable[str], stored: Collection[str] = ()
+) -> dict[str, str]:
     """A column name for each feed field: its own, unless that would clash with another column.
 
     Spark ignores case in column names and JSON doesn't. A field that clashes, or has no name, gets
-    a suffix that depends on nothing but its own spelling.
+    a suffix that depends on nothing but its own spelling. The `taken` names belong to other values;
+    one of the `stored` names belongs to the field that is spelled exactly so.
     """
-    used = {"", *(name.lower() for name in taken)}
+    reserved = {"", *(name.lower() for name in taken)}
+    used = reserved | {name.lower() for name in stored}
     names = {}
     for field in sorted(fields, key=lambda name: (name.lower(), name.swapcase())):
-        suffix = sha256(field.encode()).hexdigest()[:8]
-        names[field] = f"{field}_{suffix}" if field.lower() in used else field
+        is_free = field.lower() not in (reserved if field in stored else used)
+        imitates_suffix = _suffixed(field.rpartition("_")[0]).lower() == field.lower()
+        names[field] = field if is_free and not imitates_suffix else _suffixed(field)
         used.add(names[field].lower())
     return names
 
 
+def _suffixed(field: str) -> str:
+    return f"{field}_{sha256(field.encode()).hexdigest()[:8]}"
+
+
 def words_of(term: str) -> list[str]:
     """The runs of letters and digits in a search term."""
     words = re.findall(r"[^\W_]+", term)

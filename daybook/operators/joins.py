@@ -7,6 +7,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 100_000
+# The bitmap that stands in for more keys than that has 16 bits a key, up to 64 MB.
+MAX_BITMAP_WORDS = 8 << 20
+
 
 def join_per_key(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -23,6 +27,30 @@ def join_per_key(
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The `rows` whose key isn't in the one column of `keys`, which has at most `n_keys` rows.
+
+    Wide rows aren't shuffled just to drop a few. Few keys are broadcast. Many are hashed into a
+    bitmap of bounded size, and only the rows that hit it go through a join.
+    """
+    (key,) = keys.columns
+    if n_keys == 0:
+        return rows
+    if n_keys <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, "left_anti")
+
+    n_words = min(n_keys // 4 + 1, MAX_BITMAP_WORDS)
+    place = F.pmod(F.xxhash64(key), F.lit(64 * n_words))
+    word = F.shiftright(place, 6).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    blank = keys.sparkSession.range(n_words).select(F.col("id").cast("int"), F.lit(0).cast("long"))
+    words = keys.select(word.alias("word"), bit.alias("bits")).union(blank)
+    merged = words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = merged.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    is_suspect = F.get(bitmap, word).bitwiseAND(bit) != 0
+    return rows.where(~is_suspect).unionByName(rows.where(is_suspect).join(keys, key, "left_anti"))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Raw feed records to typed events."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,14 @@ def blank_to_null(records: DataFrame) -> DataFrame:
     return records.select(*(_cleaned(records, name).alias(name) for name in records.columns))
 
 
+def typed_columns(text_of: Callable[[str], Column]) -> list[Column]:
+    """The 31 event columns, given where to find the text of each feed field."""
+    return [
+        CONVERSIONS.get(field, null_if_blank)(text_of(field)).alias(column)
+        for field, column in zip(FEED_FIELDS, EVENT_COLUMNS, strict=True)
+    ]
+
+
 def normalize_events(records: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
     """Type a batch or a stream of raw records. Every row is kept, and bad values become null.
 
@@ -50,12 +58,12 @@ def normalize_events(records: DataFrame, leading: Sequence[str] = ()) -> DataFra
     batch lacks is null.
     """
     sent = dict(records.dtypes)
-    typed = []
-    for field, column in zip(FEED_FIELDS, EVENT_COLUMNS, strict=True):
+
+    def text_of(field: str) -> Column:
         text = F.col(field) if field in sent else F.lit(None)
-        if sent.get(field) != "string":
-            text = text.cast("string")
-        typed.append(CONVERSIONS.get(field, null_if_blank)(text).alias(column))
+        return text if sent.get(field) == "string" else text.cast("string")
+
+    typed = typed_columns(text_of)
     others = [name for name in sent if name not in FEED_FIELDS and name not in leading]
     names = column_names(others, taken=(*leading, *EVENT_COLUMNS))
     passed_on = [_cleaned(records, name).alias(names[name]) for name in others]

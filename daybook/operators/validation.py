@@ -80,6 +80,17 @@ def conversion_loss_profile(records: DataFrame, by: str = "batch_date") -> DataF
     )
 
 
+def _last_of_each_name(record: Column) -> Column:
+    """A record's entries. JSON lets it repeat a name, and then the last value counts."""
+    names, entries = F.map_keys(record), F.map_entries(record)
+
+    def is_last(entry: Column, at: Column) -> Column:
+        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - at
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
 def feed_field_census(responses: DataFrame) -> DataFrame:
     """Per field name in any usable response: how often it is sent, blank or absent, and when."""
     records = with_records(responses, OPEN_RECORD).select(
@@ -87,7 +98,8 @@ def feed_field_census(responses: DataFrame) -> DataFrame:
     )
     # Every record also yields one entry without a name, so the same pass counts the records.
     nameless = F.array(F.struct(*(F.lit(None).cast("string").alias(n) for n in ("key", "value"))))
-    entries = records.select("request_date", F.inline(F.concat(F.map_entries("record"), nameless)))
+    entries = F.concat(_last_of_each_name(F.col("record")), nameless)
+    entries = records.select("request_date", F.inline(entries))
     fields = materialize(
         entries.groupBy(F.col("key").alias("field")).agg(
             F.count("*").alias("n_records"),

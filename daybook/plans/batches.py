@@ -1,21 +1,30 @@
 """Loading batches of records or responses that aren't tied to the daily schedule."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.filters import date_range_filter
-from daybook.operators.normalize import normalize_events
+from daybook.operators.normalize import typed_columns
 from daybook.operators.validation import screen_records
 from daybook.session import materialize, run_together, scratch
 from daybook.sources.day_table import Day, DayTable
-from daybook.sources.envelope import envelope_unnest, find_unknown_fields
+from daybook.sources.envelope import parse_responses, unknown_fields_of, unknown_values
 from daybook.sources.store import EventStore
 from daybook.sources.tables import spread
 
 
+def typed_records(
+    parsed: DataFrame, columns: Mapping[str, str], leading: Sequence[str] = ()
+) -> DataFrame:
+    """The records of `parse_responses` as events, with their unknown fields in these `columns`."""
+    typed = typed_columns(lambda field: F.col("known")[field])
+    records = parsed.where(F.col("position").isNotNull())
+    return records.select(*leading, *typed, *unknown_values(columns))
+
+
 def append_unseen(table: DayTable, rows: DataFrame, key: Sequence[str]) -> set[Day]:
     """Append the `rows` whose `key` their day doesn't have yet, so that a repeat adds nothing.
 
@@ -44,11 +53,12 @@ def quarantine(store: EventStore, records: DataFrame) -> None:
 def append_screened(store: EventStore, records: DataFrame) -> None:
     """Append the sound records of a weekly update to the event table and quarantine the others."""
     sound, unsound = screen_records(records)
-    run_together(
-        store.spark,
-        lambda: store.events.append(sound.drop("record_id", "batch_date")),
-        lambda: quarantine(store, unsound),
-    )
+    with store.events.tuned():
+        run_together(
+            store.spark,
+            lambda: store.events.append(sound.drop("record_id", "batch_date")),
+            lambda: quarantine(store, unsound),
+        )
 
 
 def append_responses(store: EventStore, responses: DataFrame) -> list[str]:
@@ -56,10 +66,11 @@ def append_responses(store: EventStore, responses: DataFrame) -> list[str]:
 
     Returns the fields of this load that are not among the 31 known ones.
     """
-    responses = spread(responses, "response_id")
-    unknown_fields = find_unknown_fields(responses)
-    records = envelope_unnest(responses, keep=(), unknown_fields=unknown_fields).drop("position")
-    store.events.append(normalize_events(records))
+    with scratch(store.spark):
+        bodies = spread(responses, "response_id").select("body")
+        parsed = materialize(parse_responses(bodies).drop("body"))
+        unknown_fields = unknown_fields_of(parsed)
+        store.events.append(typed_records(parsed, store.events.columns_for(unknown_fields)))
     # Only a load with unknown fields can have widened the files of a day the catalog already has.
     store.refresh_catalog(changed=None if unknown_fields else ())
     return unknown_fields

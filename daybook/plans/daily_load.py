@@ -15,18 +15,11 @@ from pyspark.sql import functions as F
 from daybook.defaults import COUNTRY, LOAD_LAG_DAYS, PAGE_SIZE
 from daybook.functions.dates import days_between, format_day, is_one_of
 from daybook.functions.measures import total
-from daybook.operators.normalize import normalize_events
+from daybook.operators.joins import without_keys
+from daybook.plans.batches import typed_records
 from daybook.schema import DATE, LONG, REQUEST_KEY, TEXT, schema_of
-from daybook.session import materialize, run_together, scratch, small_frame
-from daybook.sources.envelope import (
-    OPEN_RECORD,
-    collect_field_names,
-    envelope_unnest,
-    record_columns,
-    unknown_fields_in,
-    with_numbers_as_written,
-    with_records,
-)
+from daybook.session import materialize, scratch, small_frame
+from daybook.sources.envelope import parse_responses, unknown_values
 from daybook.sources.paging import follow_pages, responses_for
 from daybook.sources.store import EventStore
 from daybook.sources.tables import spread
@@ -38,17 +31,15 @@ PRESENT = "Present"
 
 RUN_SCHEMA = schema_of(run_date=DATE, event_date=DATE, status=TEXT, n_rows=LONG, n_rejected=LONG)
 
-# The columns that say where a record came from.
-_ORIGIN = ("request_date", "response_id")
-
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """What a run asks the feed for."""
+    """What a run asks the feed for. A day with more than `max_unknown_fields`, if set, fails."""
 
     country: int = COUNTRY
     page_size: int = PAGE_SIZE
     lag: int = LOAD_LAG_DAYS
+    max_unknown_fields: int | None = None
 
     def day_of(self, run_date: date) -> date:
         """The event day that `run_date` loads."""
@@ -57,11 +48,12 @@ class LoadSettings:
 
 @dataclass(frozen=True)
 class DayLoad:
-    """How the load of one day ended, and how many records it stored and set aside."""
+    """How a day's load ended, how many records it stored and set aside, and their new fields."""
 
     status: str
     n_accepted: int = 0
     n_rejected: int = 0
+    unknown_fields: frozenset[str] = frozenset()
 
 
 def ingest_day(
@@ -84,7 +76,8 @@ def catch_up(
     """
     days = {run: settings.day_of(run) for run in days_between(first_run, last_run)}
     loads = load_days(responses, store, days.values(), settings)
-    return _report(store, days, loads, store.events.row_counts(days.values()))
+    untouched = [day for day, load in loads.items() if load.status != SUCCESS]
+    return _report(store, days, loads, store.events.row_counts(untouched))
 
 
 def backfill(
@@ -101,7 +94,7 @@ def backfill(
     missing = set(days.values()) - set(present)
     loads = load_days(responses, store, missing, settings)
     loads |= dict.fromkeys(present, DayLoad(PRESENT))
-    return _report(store, days, loads, present | store.events.row_counts(missing))
+    return _report(store, days, loads, present)
 
 
 def load_days(
@@ -120,93 +113,91 @@ def load_days(
     if days:
         wanted = spread(responses_for(responses, days, settings.country), "response_id")
         with scratch(store.spark):
-            loads |= _load(wanted, store, settings.page_size)
+            loads |= _load(wanted, store, settings)
     store.refresh_catalog(changed=[day for day, load in loads.items() if load.status == SUCCESS])
     return loads
 
 
-def _load(responses: DataFrame, store: EventStore, page_size: int) -> dict[date, DayLoad]:
-    """Judge the days from a first pass over the bodies, and write the good ones from a second."""
-    described = materialize(_describe(responses))
-    contents = described.select("response_id", "unknown_fields", "rejected")
-    pages = materialize(follow_pages(described, page_size).join(contents, "response_id", "left"))
-    loads = _judge_days(pages)
+def _load(responses: DataFrame, store: EventStore, settings: LoadSettings) -> dict[date, DayLoad]:
+    """Parse each body once into a staged table, judge the days by its narrow columns, and write."""
+    misdated = F.filter("records", lambda record: ~_names_requested_day(_last_day_in(record)))
+    needed = responses.select(*REQUEST_KEY, "page", "response_id", "body")
+    parsed = materialize(parse_responses(needed, n_rejected=F.array_size(misdated)).drop("body"))
+    described = parsed.where("is_first")
+    pages = materialize(
+        follow_pages(described, settings.page_size, ["n_rejected", "unknown_fields"])
+    )
+    loads, n_unread = _judge_days(pages, described, settings)
     loaded = {day: load for day, load in loads.items() if load.status == SUCCESS}
     if not loaded:
         return loads
 
-    on_loaded_day = is_one_of("request_date", loaded)
-    pages = pages.where(on_loaded_day)
-    unknown_fields = collect_field_names(pages.select(F.explode("unknown_fields")))
-    # Superseded and stray responses are far fewer than those that count. Listing them instead keeps
-    # the list small enough for Spark to broadcast, so that the bodies need no shuffle.
-    unread = described.where(on_loaded_day & (F.col("n_records") > 0)).select("response_id")
-    unread = unread.join(pages, "response_id", "left_anti")
-    none_rejected = [day for day, load in loaded.items() if not load.n_rejected]
-    # The rejected records go first: once a day has events, a backfill won't come back to it.
-    unread, _ = run_together(
-        store.spark,
-        lambda: materialize(unread),
-        lambda: store.rejected.replace(_rejected_records(pages, unknown_fields), none_rejected),
-    )
+    # Superseded and stray responses are far fewer than those that count, so they are the ones
+    # listed.
+    holding = described.where(F.col("n_records") > 0).select("response_id")
+    unread = holding.join(pages, "response_id", "left_anti")
+    records = parsed.where(is_one_of("request_date", loaded) & F.col("position").isNotNull())
+    records = without_keys(records, unread, n_unread)
+    is_accepted = _names_requested_day(F.col("known.event_date"))
+    fields = frozenset().union(*(load.unknown_fields for load in loaded.values()))
 
-    read = responses.where(on_loaded_day).join(unread, "response_id", "left_anti")
-    records = envelope_unnest(read, _ORIGIN, unknown_fields)
-    accepted = records.where(_names_requested_day(F.col("event_date"))).drop(*_ORIGIN, "position")
-    none_accepted = [day for day, load in loaded.items() if not load.n_accepted]
-    store.events.replace(normalize_events(accepted), also_empty=none_accepted)
+    # The rejected records go first: once a day has events, a backfill won't come back to it.
+    none_rejected = [day for day, load in loaded.items() if not load.n_rejected]
+    if len(none_rejected) < len(loaded) or store.rejected.days() & set(none_rejected):
+        unknown = unknown_values(store.rejected.columns_for(fields), blank_is_null=False)
+        rejected = records.where(~is_accepted)
+        origin = ("request_date", "response_id", "position")
+        store.rejected.replace(rejected.select(*origin, "known.*", *unknown), none_rejected)
+    events = typed_records(records.where(is_accepted), store.events.columns_for(fields))
+    store.events.replace(events, [day for day, load in loaded.items() if not load.n_accepted])
     return loads
 
 
+def _last_day_in(record: Column) -> Column:
+    """The raw day of an open record; as for every field, the last if the record has several."""
+    days = F.filter(F.map_entries(record), lambda entry: entry["key"] == "event_date")
+    return F.try_element_at(days, F.lit(-1))["value"]
+
+
 def _names_requested_day(event_date: Column) -> Column:
     """Only one spelling of a day is valid, so comparing the raw text is the same as typing it."""
     return event_date.eqNullSafe(format_day(F.col("request_date")))
 
 
-def _describe(responses: DataFrame) -> DataFrame:
-    """Each response's size, its unknown fields, and the few records that it can't contribute."""
-    records = F.col("records")
-    numbered = F.transform(
-        records,
-        lambda fields, index: F.struct((index + 1).alias("position"), fields.alias("fields")),
-    )
-    rejected = F.filter(numbered, lambda one: ~_names_requested_day(one["fields"]["event_date"]))
-    return with_records(with_numbers_as_written(responses), OPEN_RECORD).select(
-        *REQUEST_KEY,
-        "page",
-        "response_id",
-        F.array_size(records).alias("n_records"),
-        unknown_fields_in(records).alias("unknown_fields"),
-        rejected.alias("rejected"),
-    )
-
-
-def _judge_days(pages: DataFrame) -> dict[date, DayLoad]:
-    per_day = pages.groupBy("request_date").agg(
-        F.count_if(F.col("outcome") == "failed"),
-        total("n_records"),
-        total(F.array_size("rejected")),
+def _judge_days(
+    pages: DataFrame, described: DataFrame, settings: LoadSettings
+) -> tuple[dict[date, DayLoad], int]:
+    """How each day's load ends, and how many responses have records that don't count."""
+    holds_records = (F.col("n_records") > 0).cast("long")
+    landed = described.select("request_date", holds_records.alias("n_unread"))
+    per_day = (
+        pages.withColumn("n_unread", -holds_records)
+        .unionByName(landed, allowMissingColumns=True)
+        .groupBy("request_date")
+        .agg(
+            F.count_if(F.col("outcome") == "failed"),
+            total("n_records"),
+            total("n_rejected"),
+            F.array_distinct(F.flatten(F.collect_set("unknown_fields"))),
+            total("n_unread").alias("n_unread"),
+        )
+        .collect()
     )
-    loads = {}
-    for day, n_failed, n_records, n_rejected in per_day.collect():
-        if n_failed:
+    limit, loads = settings.max_unknown_fields, {}
+    for day, n_failed, n_records, n_rejected, fields, _ in per_day:
+        if n_failed or (limit is not None and len(fields) > limit):
             loads[day] = DayLoad(FAILED)
         elif n_records:
-            loads[day] = DayLoad(SUCCESS, n_records - n_rejected, n_rejected)
-    return loads
-
-
-def _rejected_records(pages: DataFrame, unknown_fields: list[str]) -> DataFrame:
-    columns = record_columns(unknown_fields, _ORIGIN)
-    values = [F.col("fields")[field].alias(column) for field, column in columns.items()]
-    return pages.select(*_ORIGIN, F.inline("rejected")).select(*_ORIGIN, "position", *values)
+            loads[day] = DayLoad(SUCCESS, n_records - n_rejected, n_rejected, frozenset(fields))
+    return loads, sum(row.n_unread for row in per_day)
 
 
 def _report(
-    store: EventStore, days: dict[date, date], loads: dict[date, DayLoad], n_rows: dict[date, int]
+    store: EventStore, days: dict[date, date], loads: dict[date, DayLoad], n_kept: dict[date, int]
 ) -> DataFrame:
+    """One row per run. `n_kept` has the rows of the days that the load has left as they were."""
     rows = [
-        (run, day, loads[day].status, n_rows.get(day, 0), loads[day].n_rejected)
+        (run, day, loads[day].status, n_kept.get(day, loads[day].n_accepted), loads[day].n_rejected)
         for run, day in days.items()
     ]
     return small_frame(store.spark, rows, RUN_SCHEMA)

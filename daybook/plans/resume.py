@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import days_between
 from daybook.plans.daily_load import FAILED, LoadSettings, load_days
-from daybook.schema import ATTEMPT_SCHEMA, DATE, LONG, TEXT, schema_of
+from daybook.schema import DATE, LONG, TEXT, TIMESTAMP, schema_of
 from daybook.session import small_frame
 from daybook.sources.files import FileSystem
 from daybook.sources.store import EventStore
@@ -17,6 +17,11 @@ CATALOG = "catalog"
 
 RESUME_SCHEMA = schema_of(run_date=DATE, action=TEXT, status=TEXT, n_rows=LONG)
 
+# The store's own log. An outcome `settles` the scheduler's attempts up to this id, if it had any.
+OUTCOME_SCHEMA = schema_of(
+    run_date=DATE, settles=LONG, action=TEXT, status=TEXT, ended_at=TIMESTAMP
+)
+
 
 def unfinished_runs(attempts: DataFrame, first_run: date, last_run: date) -> dict[date, str]:
     """What each unfinished run date still needs.
@@ -48,15 +53,18 @@ def resume(
 ) -> DataFrame:
     """Redo the loads and catalog refreshes that never finished. Returns one row for each such run.
 
-    The outcomes go to the store's own log, which is read together with the scheduler's, so that the
-    next resume only sees the runs that failed again.
+    The outcomes go to the store's own log, each with the scheduler's latest attempt at that run.
+    The next resume skips a run that was settled, unless the scheduler has attempted it again since.
     """
-    started = datetime.now(UTC)
-    log = attempts.select(*ATTEMPT_SCHEMA.names)
-    if FileSystem(store.spark, store.attempts_path).exists(store.attempts_path):
-        log = log.union(store.spark.read.schema(ATTEMPT_SCHEMA).parquet(store.attempts_path))
-
-    actions = unfinished_runs(log, first_run, last_run)
+    # Read first, so that an attempt that starts meanwhile is never taken as settled.
+    in_span = attempts.where(F.col("run_date").between(first_run, last_run))
+    latest = dict(in_span.groupBy("run_date").agg(F.max("attempt_id")).collect())
+    settled = _settled(store)
+    actions = {
+        run: action
+        for run, action in unfinished_runs(attempts, first_run, last_run).items()
+        if (run, latest.get(run)) not in settled
+    }
     reloads = {run: settings.day_of(run) for run, action in actions.items() if action == RELOAD}
     loads = load_days(responses, store, reloads.values(), settings)
     statuses = {run: loads[day].status for run, day in reloads.items()}
@@ -64,7 +72,10 @@ def resume(
     if only_catalog:
         store.refresh_catalog(changed=only_catalog)
     if actions:
-        _record(log, store, {run: statuses.get(run) for run in actions}, started)
+        ended = datetime.now(UTC)
+        lines = [(run, latest.get(run), actions[run], statuses.get(run), ended) for run in actions]
+        outcomes = small_frame(store.spark, lines, OUTCOME_SCHEMA).coalesce(1)
+        outcomes.write.mode("append").parquet(store.attempts_path)
 
     n_rows = store.events.row_counts(map(settings.day_of, actions))
     report = [
@@ -74,21 +85,10 @@ def resume(
     return small_frame(store.spark, report, RESUME_SCHEMA)
 
 
-def _record(
-    log: DataFrame, store: EventStore, statuses: dict[date, str | None], started: datetime
-) -> None:
-    """Log each run's ingest, if it has a status, and unless that failed its catalog refresh."""
-    steps = []
-    for run, status in statuses.items():
-        if status is not None:
-            steps.append((run, "ingest", "failed" if status == FAILED else "success"))
-        if status != FAILED:
-            steps.append((run, "catalog", "success"))
-    first_id = (log.agg(F.max("attempt_id")).first()[0] or 0) + 1
-    ended = datetime.now(UTC)
-    lines = [
-        (attempt_id, run, task, 1, state, started, ended)
-        for attempt_id, (run, task, state) in enumerate(steps, start=first_id)
-    ]
-    new_lines = small_frame(store.spark, lines, ATTEMPT_SCHEMA).coalesce(1)
-    new_lines.write.mode("append").parquet(store.attempts_path)
+def _settled(store: EventStore) -> set[tuple[date, int | None]]:
+    """The runs that a resume has finished, each with the attempt that this settled."""
+    if not FileSystem(store.spark, store.attempts_path).exists(store.attempts_path):
+        return set()
+    outcomes = store.spark.read.schema(OUTCOME_SCHEMA).parquet(store.attempts_path)
+    finished = outcomes.where(~F.col("status").eqNullSafe(FAILED))
+    return set(map(tuple, finished.select("run_date", "settles").distinct().collect()))

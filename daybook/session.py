@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_JOBS_AT_ONCE = 16
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -106,8 +108,12 @@ def overridden(
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
-    """Run independent Spark jobs side by side, wait for all of them, and return their results."""
+    """Run independent Spark jobs side by side, wait for all of them, and return their results.
+
+    Settings belong to the session, not to a thread, so apply any that the jobs need around the
+    call.
+    """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
         running = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
     return [job.result() for job in running]

@@ -16,17 +16,16 @@ def refresh_catalog(table: DayTable, name: str, changed: Collection[Day] | None
     footers of the other known days. Returns the days that the catalog didn't have before.
     """
     spark = table.spark
+    days, known = table.days(), set()
     if spark.catalog.tableExists(name):
         _check_location(table, name)
         known = registered_days(table, name)
-        to_inspect = None if changed is None else table.days() - (known - set(changed))
-        _add_columns(table, name, to_inspect)
+        _add_columns(table, name, None if changed is None else days - (known - set(changed)))
     else:
-        known = set()
         _create(table, name)
-    spark.catalog.recoverPartitions(name)
+    _add_days(table, name, days - known)
     spark.catalog.refreshTable(name)
-    return registered_days(table, name) - known
+    return days - known
 
 
 def registered_days(table: DayTable, name: str) -> set[Day]:
@@ -52,6 +51,15 @@ def _check_location(table: DayTable, name: str) -> None:
         raise ValueError(f"The catalog's table {name} is not the one at {table.path}.")
 
 
+def _add_days(table: DayTable, name: str, days: Collection[Day]) -> None:
+    """Name the new partitions, so that the catalog lists no files of the days it already has."""
+    if days:
+        values = (f"'{day.isoformat()}'" if day else "NULL" for day in days)
+        partitions = " ".join(f"PARTITION ({quoted(table.by)} = {value})" for value in values)
+        statement = f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}"
+        table.spark.sql(statement, args={"name": name})
+
+
 def _add_columns(table: DayTable, name: str, days: Collection[Day] | None) -> None:
     present = {column.lower() for column in table.spark.table(name).columns}
     new = [field for field in table.find_schema(days) if field.name.lower() not in present]

@@ -3,16 +3,18 @@
 from collections.abc import Callable, Collection, Iterable
 from contextlib import AbstractContextManager
 from datetime import date
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.functions.dates import is_one_of, partition_to_date
-from daybook.functions.text import quoted
+from daybook.functions.text import column_names, quoted
 from daybook.schema import DATE, EVENT_SCHEMA, joined, schema_of
-from daybook.session import overridden, small_frame
-from daybook.sources.files import FileSystem, OwnFolder
+from daybook.session import overridden, run_together, small_frame
+from daybook.sources.files import FileSystem, Note, OwnFolder
 
 Day = date | None
 Layout = Callable[[DataFrame], DataFrame]
@@ -76,6 +78,28 @@ class DayTable:
         """The declared columns, then those that only the footers of the files tell of."""
         return self._schema_in(self._folders(days))
 
+    def stamps(self) -> dict[Day, str]:
+        """For each day, a digest of its files' names, which changes whenever the day is written."""
+        digests: dict[Day, list[str]] = {}
+        for path in self.files.descendants(self.path, f"{self.by}=*/*.parquet"):
+            *_, folder, name = path.split("/")
+            digests.setdefault(parse_folder_name(folder), []).append(name)
+        return {day: sha256("/".join(sorted(n)).encode()).hexdigest() for day, n in digests.items()}
+
+    def columns_for(self, fields: Collection[str]) -> dict[str, str]:
+        """The column of each feed field that the table doesn't declare. A field keeps it for good.
+
+        The choice is noted before any row is written, so neither the order in which fields arrive
+        nor a stop can put two of them in one column.
+        """
+        note = Note(self.spark, f"{self.path}/_fields")
+        columns = note.read({}) if fields else {}
+        if new := set(fields) - set(columns):
+            taken = [*self.schema.names, *columns.values()]
+            columns |= column_names(new, taken, stored=set(self.find_schema().names))
+            note.write(columns)
+        return {field: columns[field] for field in sorted(fields)}
+
     def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add files for `rows`. Nothing stored is touched, so appending twice stores them twice.
 
@@ -100,13 +124,15 @@ class DayTable:
         days: Collection[Day],
         check: Callable[[DataFrame], None] | None = None,
         layout: Layout | None = None,
+        when_staged: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Make `rows`, which may be computed from this table, the whole content of `days`.
 
         The rows are first stored in a hidden folder. From then on a stop loses nothing, because
         `recover` finishes the work from that folder; so call it before reading rows to rewrite.
         `check` sees the staged rows, when raising still leaves the table as it was, and then the
-        rewritten days, while the staged rows are still there to recover from.
+        rewritten days, while the staged rows are still there to recover from. `when_staged` sees
+        them only that first time, to derive something from them without computing them again.
         """
         if not days:
             return
@@ -117,6 +143,8 @@ class DayTable:
             staged = self.spark.read.schema(rows.schema).parquet(f"{staging}/rows")
             if check:
                 check(staged)
+            if when_staged:
+                when_staged(staged)
             listed = small_frame(self.spark, [(day,) for day in days], schema_of(day=DATE))
             listed.coalesce(1).write.parquet(f"{staging}/days")
         except Exception:
@@ -191,10 +219,15 @@ class DayTable:
         with self.tuned():
             writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
             writer.mode("overwrite").parquet(self.path)
-        # A dynamic overwrite only reaches days that get rows; the others get a file without any.
-        for folder in self._folders(also_empty) if also_empty else ():
-            no_rows = small_frame(self.spark, [], rows.drop(self.by).schema)
-            no_rows.write.options(**_NO_MARKER).mode("overwrite").parquet(folder)
+            # A dynamic overwrite only reaches days that get rows; the others get a file without
+            # any.
+            emptied = self._folders(also_empty) if also_empty else []
+            no_rows = rows.drop(self.by).schema
+            run_together(self.spark, *(partial(self._empty, folder, no_rows) for folder in emptied))
+
+    def _empty(self, folder: str, schema: StructType) -> None:
+        writer = small_frame(self.spark, [], schema).write.options(**_NO_MARKER)
+        writer.mode("overwrite").parquet(folder)
 
     def _publish(self, staged: DataFrame, days: Collection[Day], layout: Layout) -> None:
         self._overwrite(layout(staged), set(days) - self.days_of(staged))

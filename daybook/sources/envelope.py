@@ -4,21 +4,22 @@ A response is usable if its body is one JSON object whose `data` member is an ar
 The HTTP status says nothing about that: the feed also sends errors and cut-off bodies with a 200.
 """
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType
 
 from daybook.defaults import PAGE_SIZE
-from daybook.functions.text import column_names, quoted
-from daybook.schema import EVENT_COLUMNS, FEED_FIELDS, TEXT, schema_of
+from daybook.functions.parsing import null_if_blank
+from daybook.schema import FEED_FIELDS, FEED_SCHEMA, TEXT, schema_of
 
 # A record as field name to text, for when the fields aren't known in advance.
 OPEN_RECORD = MapType(TEXT, TEXT)
 
-# A feed that sends more field names than this is broken; no table should get that wide.
-MAX_UNKNOWN_FIELDS = 1_000
+# A text that no body can hold or guess, for marking what this module itself has put in.
+_MARK = uuid.uuid4().hex
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -27,8 +28,9 @@ _STRICT_JSON = {
 }
 
 # Spark reprints an unquoted number that it reads as text, so that 1e2 would become "100.0". Such
-# numbers are put in quotes first. The second pattern walks over whole strings, so it never touches
-# their content; it is only run on the rare bodies in which the cheap first pattern finds something.
+# numbers are put in quotes first, behind a mark that is taken out of the values again. The second
+# pattern walks over whole strings, so it never touches their content; it is only run on the rare
+# bodies in which the cheap first pattern finds something.
 _MAY_BE_REPRINTED = r":\s*+(?:-0|-?+\d++[.eE])"
 _UNQUOTED_NUMBER = (
     r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+-?\d))*+:\s*+)'
@@ -44,14 +46,14 @@ def records_in(body: Column, record_type: DataType) -> Column:
     """
     wrapper = schema_of(
         bodies=ArrayType(schema_of(data=ArrayType(record_type))),
-        closed=BooleanType(),
         unparsed=TEXT,
+        **{_MARK: BooleanType()},
     )
-    wrapped = F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}'))
+    wrapped = F.concat(F.lit('{"bodies":['), body, F.lit(f'],"{_MARK}":true}}'))
 
     def if_usable(parsed: Column) -> Column:
         records = F.get(parsed["bodies"], 0)["data"]
-        well_formed = parsed["unparsed"].isNull() & parsed["closed"]
+        well_formed = parsed["unparsed"].isNull() & parsed[_MARK]
         all_objects = F.forall(records, lambda record: record.isNotNull())
         return F.when(well_formed & (F.size(parsed["bodies"]) == 1) & all_objects, records)
 
@@ -91,6 +93,13 @@ def page_status(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
     """The responses that can't be read, with a `problem`. An empty page is not among them."""
+    return with_problems(
+        count_records(responses).where(F.col("n_records").isNull())
+    ).drop("n_records")
+
+
+def with_problems(unusable: DataFrame) -> DataFrame:
+    """Unusable responses with what is wrong with each as `problem`."""
     body = F.col("body")
     problem = (
         F.when(body.isNull(), "no answer")
@@ -99,61 +108,92 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
         .when(F.json_object_keys(body).isNull(), "broken JSON")
         .otherwise("no record array")
     )
-    unusable = count_records(responses).where(F.col("n_records").isNull())
-    return unusable.drop("n_records").withColumn("problem", problem)
+    return unusable.withColumn("problem", problem)
 
 
-def unknown_fields_in(records: Column) -> Column:
-    """The distinct field names outside `FEED_FIELDS` in an array of `OPEN_RECORD`s."""
-    known = F.array(*map(F.lit, FEED_FIELDS))
-    return F.array_except(F.flatten(F.transform(records, lambda record: F.map_keys(record))), known)
+def envelope_unnest(responses: DataFrame, keep: Sequence[str] = ("response_id",)) -> DataFrame:
+    """One all-text row per record of every usable response.
 
+    A row has the response's `keep` columns, its `position` in the array from 1, and the known
+    fields. Numbers stay as written; JSON nulls and absent fields are null.
+    """
+    records = F.posexplode("records").alias("index", "record")
+    unnested = _with_exact_records(responses, FEED_SCHEMA).select(*keep, "has_marks", records)
+    fields = (_as_written(F.col("record")[field]).alias(field) for field in FEED_FIELDS)
+    return unnested.select(*keep, (F.col("index") + 1).alias("position"), *fields)
 
-def collect_field_names(names: DataFrame) -> list[str]:
-    """The distinct values of a one-column DataFrame of field names, if a table can hold them."""
-    found = [name for (name,) in names.distinct().take(MAX_UNKNOWN_FIELDS + 1)]
-    if len(found) > MAX_UNKNOWN_FIELDS:
-        raise ValueError(f"The feed sent more than {MAX_UNKNOWN_FIELDS} unknown fields.")
-    return sorted(found)
 
+def parse_responses(responses: DataFrame, **summaries: Column) -> DataFrame:
+    """All that a load needs of the responses, from parsing each body once. Store the result.
 
-def find_unknown_fields(responses: DataFrame) -> list[str]:
-    """The fields outside `FEED_FIELDS` that any usable response has."""
-    unknown = unknown_fields_in(F.col("records"))
-    return collect_field_names(with_records(responses, OPEN_RECORD).select(F.explode(unknown)))
+    There is a row for each record, and one with a null `position` for a response without any. A row
+    has the response's columns, the struct of `known` fields as text, and the others as entries of
+    `unknown`. The `body` is kept only if it is unusable. A response's first row is `is_first`, and
+    also has its `n_records`, its `unknown_fields`, and the `summaries` of its array `records`.
+    """
+    known, records = F.lit(list(FEED_FIELDS)), F.col("records")
+    about = summaries | {
+        "n_records": F.array_size(records),
+        "unknown_fields": F.array_except(F.flatten(F.transform(records, F.map_keys)), known),
+    }
+    unusable_body = F.when(records.isNull(), F.col("body"))
+    described = _with_exact_records(responses, OPEN_RECORD).withColumns(
+        about | {"body": unusable_body}
+    )
+    carried = [*responses.columns, "has_marks", *about]
+    unnested = described.select(*carried, F.posexplode_outer(records).alias("index", "record"))
+    # Of a name that a record repeats, the last value counts.
+    unnested = unnested.select(
+        *carried,
+        "index",
+        F.reverse(F.map_keys("record")).alias("keys"),
+        F.reverse(F.map_values("record")).alias("values"),
+    )
 
+    def value_of(field: Column) -> Column:
+        return _as_written(F.get("values", F.array_position("keys", field).cast("int") - 1))
 
-def with_numbers_as_written(responses: DataFrame) -> DataFrame:
-    """`responses` with bodies whose unquoted numbers keep their spelling when read as text."""
-    body = F.col("body")
-    numbers_quoted = F.regexp_replace(body, _UNQUOTED_NUMBER, '$1"$2"')
-    return responses.withColumn(
-        "body", F.when(body.rlike(_MAY_BE_REPRINTED), numbers_quoted).otherwise(body)
+    is_first = F.coalesce(F.col("index") == 0, F.lit(True))
+    unknown = F.transform(
+        F.array_except("keys", known),
+        lambda field: F.struct(field.alias("field"), value_of(field).alias("value")),
+    )
+    return unnested.select(
+        *responses.columns,
+        is_first.alias("is_first"),
+        *(F.when(is_first, F.col(name)).alias(name) for name in about),
+        (F.col("index") + 1).alias("position"),
+        F.struct(*(value_of(F.lit(field)).alias(field) for field in FEED_FIELDS)).alias("known"),
+        unknown.alias("unknown"),
     )
 
 
-def record_columns(unknown_fields: Iterable[str], beside: Sequence[str]) -> dict[str, str]:
-    """The column name of each known and unknown field, in rows that also have those `beside`."""
-    taken = (*beside, "position", *FEED_FIELDS, *EVENT_COLUMNS)
-    return {field: field for field in FEED_FIELDS} | column_names(unknown_fields, taken)
+def unknown_fields_of(parsed: DataFrame) -> list[str]:
+    """The fields outside `FEED_FIELDS` that any of the parsed responses has."""
+    names = parsed.select(F.explode("unknown_fields")).distinct()
+    return sorted(name for (name,) in names.collect())
 
 
-def envelope_unnest(
-    responses: DataFrame,
-    keep: Sequence[str] = ("response_id",),
-    unknown_fields: Iterable[str] = (),
-) -> DataFrame:
-    """One all-text row per record of every usable response.
+def unknown_values(columns: Mapping[str, str], blank_is_null: bool = True) -> list[Column]:
+    """For parsed records, the value of each unknown field under the name of its column."""
+    entries = F.col("unknown")
+    values = []
+    for field, column in columns.items():
+        value = F.get(entries["value"], F.array_position(entries["field"], field).cast("int") - 1)
+        values.append((null_if_blank(value) if blank_is_null else value).alias(column))
+    return values
 
-    A row has the response's `keep` columns, its `position` in the array from 1, the known fields
-    and the listed unknown ones. Numbers stay as written; JSON nulls and absent fields are null.
-    """
-    columns = record_columns(unknown_fields, keep)
-    sent_as = StructType([StructField(field, TEXT) for field in columns])
-    named = StructType([StructField(column, TEXT) for column in columns.values()])
 
-    records = records_in(F.col("body"), sent_as).cast(ArrayType(named))
-    unnested = with_numbers_as_written(responses).select(
-        *map(quoted, keep), F.posexplode(records).alias("index", "record")
-    )
-    return unnested.select(*map(quoted, keep), (F.col("index") + 1).alias("position"), "record.*")
+def _with_exact_records(responses: DataFrame, record_type: DataType) -> DataFrame:
+    """`with_records`, where the values of a response that `has_marks` need `_as_written`."""
+    body = F.col("body")
+    marked = F.regexp_replace(body, _UNQUOTED_NUMBER, f'$1"{_MARK}$2"')
+    records = records_in(F.when(F.col("has_marks"), marked).otherwise(body), record_type)
+    flagged = responses.withColumn("has_marks", body.rlike(_MAY_BE_REPRINTED))
+    return flagged.select("*", F.explode(F.array(records)).alias("records"))
+
+
+def _as_written(value: Column) -> Column:
+    """Take the mark off a number, and inside a nested value also the quotes that came with it."""
+    unmarked = F.regexp_replace(value, f'"{_MARK}([^"]*+)"|\\A{_MARK}', "$1")
+    return F.when(F.col("has_marks"), unmarked).otherwise(value)

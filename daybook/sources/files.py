@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
+import json
 import uuid
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,27 @@ class FileSystem:
     def has_child(self, folder: str, pattern: str) -> bool:
         return len(self._glob(folder, pattern)) > 0
 
+    def descendants(self, folder: str, pattern: str) -> list[str]:
+        """The full paths under `folder` that match a glob pattern of any depth."""
+        return [status.getPath().toString() for status in self._glob(folder, pattern)]
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Make a new file, which appears whole or not at all."""
+        unfinished = unused_path(path.rpartition("/")[0], "_writing")
+        stream = self._fs.create(self._path(unfinished), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(unfinished, path)
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -53,6 +76,23 @@ class OwnFolder(FileSystem):
         self._fs.delete(self._path(self.path), True)
 
 
+class Note(FileSystem):
+    """A small JSON value that a job keeps beside its table. Each version is a file of its own."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.folder = folder
+
+    def read(self, default: Any = None) -> Any:
+        versions = self.children(self.folder, "*.json")
+        return json.loads(self.read_text(f"{self.folder}/{versions[-1]}")) if versions else default
+
+    def write(self, value: Any) -> None:
+        versions = self.children(self.folder, "*.json")
+        number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
+        self.write_text(f"{self.folder}/{number:09}.json", json.dumps(value))
+
+
 def unused_path(parent: str, label: str) -> str:
     """A path in the folder `parent` whose name starts with `label` and is new."""
     return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -4,7 +4,7 @@ The walk is computed for all requests at once with aggregates and one join, so e
 with millions of pages is never gathered in one task.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -30,7 +30,7 @@ def page_sizes(responses: DataFrame) -> DataFrame:
     return count_records(responses).select(*REQUEST_KEY, "page", "response_id", "n_records")
 
 
-def _walk(sizes: DataFrame, page_size: int) -> DataFrame:
+def _walk(sizes: DataFrame, page_size: int, carry: Sequence[str] = ()) -> DataFrame:
     """Each page's newest answer, and whether a client that starts at page 1 `asked` for it.
 
     The client stops at the first page that isn't full. That page has an answer, or follows one
@@ -39,12 +39,13 @@ def _walk(sizes: DataFrame, page_size: int) -> DataFrame:
     page = F.col("page")
     candidates = F.array_distinct(F.array(page, F.try_add(page, F.lit(1)), F.lit(1)))
     answered = F.col("candidate") == page
+    answer = F.when(answered, F.col("response_id"))
     pages = (
         sizes.withColumn("candidate", F.explode(candidates))
         .groupBy(*REQUEST_KEY, "candidate")
         .agg(
-            F.max(F.when(answered, F.col("response_id"))).alias("response_id"),
-            F.max_by("n_records", F.when(answered, F.col("response_id"))).alias("n_records"),
+            F.max(answer).alias("response_id"),
+            *(F.max_by(name, answer).alias(name) for name in ("n_records", *carry)),
             F.count_if(answered).alias("n_responses"),
         )
         .withColumnRenamed("candidate", "page")
@@ -57,14 +58,17 @@ def _walk(sizes: DataFrame, page_size: int) -> DataFrame:
     )
 
 
-def follow_pages(sizes: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def follow_pages(
+    sizes: DataFrame, page_size: int = PAGE_SIZE, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per page that is asked for, with the response that counts and its `outcome`.
 
     The outcome is 'full' if reading goes on, 'last' for a short or empty page, and 'failed' for a
-    missing or unusable one. `sizes` is read twice, so pass stored `page_sizes`.
+    missing or unusable one. `sizes` is read twice, so pass stored `page_sizes`. Its further
+    columns in `carry` are passed on for the response that counts.
     """
-    asked = _walk(sizes, page_size).where("asked")
-    return asked.select(*REQUEST_KEY, "page", "response_id", "n_records", "outcome")
+    asked = _walk(sizes, page_size, carry).where("asked")
+    return asked.select(*REQUEST_KEY, "page", "response_id", "n_records", "outcome", *carry)
 
 
 def request_progress(sizes: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -1,22 +1,23 @@
 """Streams of landed feed responses."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from daybook.defaults import PAGE_SIZE
-from daybook.operators.normalize import normalize_events
-from daybook.plans.batches import append_unseen
-from daybook.schema import DATE, EVENT_SCHEMA, INT, LONG, joined, schema_of
+from daybook.plans.batches import append_unseen, typed_records
+from daybook.schema import DATE, EVENT_SCHEMA, INT, LONG, RESPONSE_SCHEMA, TEXT, joined, schema_of
 from daybook.session import materialize
+from daybook.sources.catalog import refresh_catalog
 from daybook.sources.day_table import DayTable
-from daybook.sources.envelope import envelope_unnest, unusable_responses
+from daybook.sources.envelope import parse_responses, unknown_fields_of, with_problems
+from daybook.sources.files import Note
 from daybook.sources.paging import page_sizes, request_progress
 from daybook.sources.tables import spread
-from daybook.streaming.runner import for_each_batch, run_until_caught_up
+from daybook.streaming.runner import for_each_batch
 
 INGESTED_SCHEMA = joined(schema_of(response_id=LONG, position=INT), EVENT_SCHEMA)
+UNUSABLE_SCHEMA = joined(RESPONSE_SCHEMA, schema_of(problem=TEXT))
 
 _REQUEST = schema_of(feed_id=LONG, iso=INT, request_date=DATE)
 PAGE_SIZES_SCHEMA = joined(_REQUEST, schema_of(page=INT, response_id=LONG, n_records=INT))
@@ -31,33 +32,42 @@ STATUS_SCHEMA = joined(
 class IncrementalIngest:
     """Appends the records of every usable response to `<root>/events`, exactly once.
 
-    Unusable responses go to `<root>/unusable`. Both folders are written by Spark's file sink, whose
-    log hides the files of a batch that was stopped. They must have no other writer, which is why
-    this job doesn't share the daily load's table.
+    A field that the feed adds becomes a text column when it arrives, also in the catalog if the
+    table has a `name`. Unusable responses go to `<root>/unusable`. Each body is parsed once, for
+    both tables. A batch is noted before it is written, so only one that is handled again after a
+    stop has to compare its rows with what is stored.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.root = root
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+        self.spark = spark
+        self.name = name
+        self.checkpoint = f"{root}/progress/stream"
+        self.begun = Note(spark, f"{root}/progress/begun")
         self.events = DayTable(spark, f"{root}/events", INGESTED_SCHEMA)
-        self.unusable_path = f"{root}/unusable"
-
-    def run(self, responses: DataFrame, unknown_fields: Iterable[str] = ()) -> None:
-        """Handle what is new. A stream's schema is fixed, so name any further fields to keep."""
-        records = envelope_unnest(responses, unknown_fields=unknown_fields)
-        events = normalize_events(records, leading=["response_id", "position"])
-        with self.events.tuned():
-            run_until_caught_up(
-                self.events.by_day(events)
-                .writeStream.partitionBy(self.events.by)
-                .format("parquet")
-                .option("maxRecordsPerFile", self.events.max_rows_per_file)
-                .options(path=self.events.path, checkpointLocation=f"{self.root}/progress/events"),
-                unusable_responses(responses)
-                .writeStream.format("parquet")
-                .options(
-                    path=self.unusable_path, checkpointLocation=f"{self.root}/progress/unusable"
-                ),
-            )
+        self.unusable = DayTable(spark, f"{root}/unusable", UNUSABLE_SCHEMA, by="request_date")
+
+    def run(self, responses: DataFrame) -> None:
+        """Handle the responses that have landed since the last run."""
+        for_each_batch(responses, self.checkpoint, self.handle)
+
+    def handle(self, responses: DataFrame, batch_id: int) -> None:
+        """Take in one batch; a repeat changes nothing."""
+        parsed = materialize(parse_responses(spread(responses, "response_id")), self.spark)
+        columns = self.events.columns_for(unknown_fields_of(parsed))
+        events = typed_records(parsed, columns, leading=["response_id", "position"])
+        is_unusable = F.col("is_first") & F.col("n_records").isNull()
+        unusable = with_problems(parsed.where(is_unusable).select(*RESPONSE_SCHEMA.names))
+
+        if self.begun.read() == batch_id:
+            append_unseen(self.events, events, ["response_id", "position"])
+            append_unseen(self.unusable, unusable, ["response_id"])
+        else:
+            self.begun.write(batch_id)
+            self.events.append(events)
+            self.unusable.append(unusable, layout=lambda rows: rows)
+        if self.name:
+            widened = self.events.days_of(events) if columns else ()
+            refresh_catalog(self.events, self.name, changed=widened)
 
 
 class RequestTracker:

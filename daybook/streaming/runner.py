@@ -8,7 +8,6 @@ has a watermark, because the feed corrects events months later and no row may be
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from daybook.session import scratch
@@ -49,17 +48,8 @@ def for_each_batch(
             handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    run_until_caught_up(writer.foreachBatch(in_scratch))
-
-
-def run_until_caught_up(*writers: DataStreamWriter) -> None:
-    """Run streaming queries side by side until all have ended. If one fails, stop the others."""
-    queries = []
+    query = writer.foreachBatch(in_scratch).trigger(availableNow=True).start()
     try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

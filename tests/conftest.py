@@ -2,10 +2,12 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from daybook.session import build_session
 from daybook.sources.store import EventStore
 from tests import odd_tables
+from tests.builders import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +51,19 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all that a test writes as Parquet, which is where a job does its real work."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     """The sample tables, large enough for every paging case and for learning."""

@@ -4,10 +4,12 @@ from datetime import timedelta
 
 import pytest
 
+from daybook.operators import joins
 from daybook.plans.daily_load import LoadSettings, backfill, catch_up, ingest_day
 from daybook.plans.resume import resume, unfinished_runs
 from daybook.schema import ATTEMPT_SCHEMA
 from daybook.sources.day_table import DayTable
+from daybook.streaming.responses import IncrementalIngest
 from tests.builders import at, bag, body, data_files, events_of, frame, jan, page, responses_of
 
 SMALL_PAGES = LoadSettings(page_size=2)
@@ -116,6 +118,46 @@ def test_a_load_that_stops_halfway_doubles_nothing_when_repeated(spark, store, m
     assert store.events.row_counts() == {jan(5): 3, jan(6): 4}
 
 
+@pytest.mark.parametrize("limit", [None, 10])
+def test_a_page_of_very_many_fields_stops_no_other_day(spark, store, limit):
+    wide = {"event_date": str(jan(6))} | {f"field {number}": "x" for number in range(1_001)}
+    responses = responses_of(spark, [page(jan(5), 2), {"request_date": jan(6), "body": body(wide)}])
+    runs = catch_up(responses, store, jan(15), jan(16), LoadSettings(max_unknown_fields=limit))
+    assert outcomes(runs) == {
+        jan(5): ("Success", 2), jan(6): ("Failed", 0) if limit else ("Success", 1)
+    }
+    assert len(store.read_by_name().columns) == 31 + (0 if limit else 1_001)
+
+
+def test_bodies_are_parsed_once_and_never_shuffled(
+    spark, store, configure, monkeypatch, tmp_path, written_plans
+):
+    answers = [page(jan(5), 3, feed_id=number % 40) for number in range(60)]
+    responses_of(spark, answers).repartition(60).write.parquet(str(tmp_path / "responses"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxToStringFields": 1_000})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    responses = spark.read.parquet(str(tmp_path / "responses"))
+    stream = IncrementalIngest(spark, str(tmp_path / "stream"))
+    for load in (
+        lambda: ingest_day(responses, store, jan(15)), lambda: stream.handle(responses, 0)
+    ):
+        written_plans.clear()
+        load()
+        assert sum(plan.count("from_json") for plan in written_plans) == 1
+        assert not any("body" in plan and "Exchange" in plan for plan in written_plans)
+    assert (
+        store.events.row_counts() == {jan(5): 120} and stream.events.row_counts() == {jan(5): 180}
+    )
+
+
+def test_loading_a_day_takes_few_jobs(spark, store):
+    responses = responses_of(spark, [page(jan(5), 1), page(jan(5), 3)])
+    spark.sparkContext.setJobGroup(store.name, "one day")
+    ingest_day(responses, store, jan(15))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(store.name)) <= 14
+
+
 def test_backfill_adds_missing_days_and_leaves_the_others_alone(spark, store):
     store.events.append(events_of(spark, [{"event_date": jan(5)}]))
     stored_files = data_files(store.events)
@@ -173,3 +215,12 @@ def test_resuming_redoes_only_what_never_finished_and_remembers_it(spark, store)
         (jan(15), "reload", "Success", 2)
     ]
     assert resume(attempts, repaired, store, jan(11), jan(15)).count() == 0
+
+
+def test_an_attempt_that_the_scheduler_makes_after_a_resume_reopens_its_run(spark, store):
+    responses = responses_of(spark, [page(jan(1), 3)])
+    for steps in (["ingest failed"], ["ingest failed", "ingest running"]):
+        attempts = attempts_of(spark, {jan(11): steps})
+        redone = resume(attempts, responses, store, jan(11), jan(11))
+        assert list(bag(redone)) == [(jan(11), "reload", "Success", 3)]
+        assert resume(attempts, responses, store, jan(11), jan(11)).count() == 0

@@ -7,6 +7,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from daybook.operators.validation import feed_field_census
+from daybook.plans.batches import append_responses
+from daybook.plans.daily_load import ingest_day
 from daybook.schema import FEED_FIELDS, FEED_SCHEMA, RECORD_SCHEMA
 from daybook.sources import envelope
 from daybook.sources.json_files import json_scan, write_json
@@ -34,6 +37,7 @@ UNUSABLE = [
     '{"data":[]} trailing',
     '{"data":[]}]}',
     '{"data":[]},{"data":[]}',
+    '{"data":[{"data_id":"1"}]}],"closed":true} junk',
 ]
 
 
@@ -109,7 +113,28 @@ def test_records_agree_with_pythons_json_reader(spark, pages):
     assert set(bag(envelope.envelope_unnest(responses))) == expected
 
 
-def test_unknown_fields_whose_names_clash_keep_their_own_values(spark):
+def test_numbers_inside_nested_values_gain_no_quotes(spark):
+    text = '{"data":[{"notes":{"k":1.50,"s":"2.0"},"latitude":1.50,"x":[{"y":-0}]}]}'
+    responses = responses_of(spark, [{"body": text}])
+    nested = ('{"k":1.50,"s":"2.0"}', "1.50")
+    assert list(bag(envelope.envelope_unnest(responses), "notes", "latitude")) == [nested]
+    parsed = envelope.parse_responses(responses).first()
+    assert (parsed.known.notes, parsed.known.latitude) == nested
+    assert parsed.unknown == [("x", '[{"y":-0}]')]
+
+
+def test_a_name_that_a_record_repeats_counts_once_with_its_last_value(spark):
+    responses = responses_of(
+        spark, [{"body": '{"data":[{"notes":"","notes":"b","x":"1","x":"2"}]}'}]
+    )
+    census = bag(feed_field_census(responses), "field", "n_records", "n_blank", "n_absent")
+    assert set(census) == {("notes", 1, 0, 0), ("x", 1, 0, 0)}
+    parsed = envelope.parse_responses(responses).first()
+    assert parsed.known.notes == envelope.envelope_unnest(responses).first().notes == "b"
+    assert parsed.unknown == [("x", "2")]
+
+
+def test_unknown_fields_whose_names_clash_keep_their_own_values(spark, store):
     record = {
         "tags": "a",
         "Tags": "b",
@@ -118,19 +143,30 @@ def test_unknown_fields_whose_names_clash_keep_their_own_values(spark):
         "": "e",
         "x.y": "f",
         "notes": "g",
+        "upload_date": "h",
+        "Tags_1331275b": "i",
     }
-    responses = responses_of(spark, [{"body": body(record)}])
-    unknown = envelope.find_unknown_fields(responses)
+    unknown = append_responses(store, responses_of(spark, [{"body": body(record)}]))
     assert set(unknown) == set(record) - {"notes"}
-    row = envelope.envelope_unnest(responses, unknown_fields=unknown).first().asDict()
-    assert (row["tags"], row["x.y"], row["notes"], row["position"]) == ("a", "f", "g", 1)
-    assert set(record.values()) <= set(row.values())
-
-
-def test_a_feed_with_endless_field_names_is_refused(spark):
-    record = {f"field {number}": "" for number in range(envelope.MAX_UNKNOWN_FIELDS + 1)}
-    with pytest.raises(ValueError, match="unknown fields"):
-        envelope.find_unknown_fields(responses_of(spark, [{"body": body(record)}]))
+    row = store.read_by_name().first().asDict()
+    assert (row["tags"], row["x.y"], row["notes"], row["position"]) == ("a", "f", "g", "c")
+    columns = store.events.columns_for(unknown)
+    assert {field: row[column] for field, column in columns.items()} | {"notes": "g"} == record
+
+
+@pytest.mark.parametrize("first", ["Tags", "tags"])
+@pytest.mark.parametrize("daily", [False, True])
+def test_a_field_keeps_its_column_whichever_comes_first(spark, store, first, daily):
+    loads = {5: {first: f"{first} 5"}, 6: {"Tags": "Tags 6", "tags": "tags 6", "position": "p"}}
+    for day, record in loads.items():
+        answer = {"request_date": jan(day), "body": body(record | {"event_date": str(jan(day))})}
+        responses = responses_of(spark, [answer])
+        ingest_day(responses, store, jan(day + 10)) if daily else append_responses(store, responses)
+    columns = store.events.columns_for(["Tags", "tags", "position"])
+    assert (columns[first], columns["position"]) == (first, "position")
+    for field in ("Tags", "tags"):
+        stored = {value for (value,) in bag(store.read_by_name(), columns[field])} - {None}
+        assert stored == {record[field] for record in loads.values() if field in record}
 
 
 def test_a_filter_on_the_count_does_not_parse_the_body_again(spark, configure, sample_folder):
