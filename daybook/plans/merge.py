@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import is_one_of, month_start
 from daybook.functions.measures import rows_and_fatalities
-from daybook.operators.joins import union_by_name
+from daybook.operators.joins import union_by_name, without_keys
 from daybook.operators.validation import screen_records
 from daybook.operators.versions import newest_versions
 from daybook.plans.batches import quarantine
 from daybook.schema import EVENT_ID
 from daybook.session import materialize, run_together
 from daybook.sources.day_table import Day, DayTable
+from daybook.sources.id_index import IdIndex
 from daybook.sources.store import EventStore
 
 # A record can be merged as long as it says which event it is and which folder it belongs in.
@@ -25,26 +26,30 @@ MERGE_RULES = ("no_id", "bad_date")
 class Upsert:
     """What an upsert will do to a table.
 
-    `changes` has each event id that is 'inserted' or 'updated' as its `origin`; `rows` is the whole
-    new content of the `days` that change.
+    `changes` has each event id that is 'inserted' or 'updated' as its `origin`, and `added` their
+    new rows; `rows` is the whole new content of the `days` that change.
     """
 
     changes: DataFrame
+    added: DataFrame
     days: set[Day]
     rows: DataFrame
 
 
-def plan_upsert(table: DayTable, records: DataFrame, newer_by: Sequence[str]) -> Upsert:
+def plan_upsert(
+    table: DayTable, index: IdIndex, records: DataFrame, newer_by: Sequence[str]
+) -> Upsert:
     """Work out how typed `records`, each with a `record_id`, change `table`.
 
     An event's newest record is added if the table lacks the event, and replaces all its rows, on
-    whichever days they lie, if it beats every one of them in the columns `newer_by`. Finding those
-    rows reads only these columns and the id; whole rows are read only for the days that change.
+    whichever days they lie, if it beats every one of them in the columns `newer_by`. The index
+    names the days that hold any of the events, and of those only these columns and the id are read.
+    Whole rows are read only for the days that change.
     """
     table.recover()
     winners = materialize(newest_versions(records), table.spark)
     stored = (
-        table.read()
+        table.read(index.days_holding(winners))
         .join(winners.select(EVENT_ID), EVENT_ID, "left_semi")
         .groupBy(EVENT_ID)
         .agg(
@@ -64,31 +69,43 @@ def plan_upsert(table: DayTable, records: DataFrame, newer_by: Sequence[str]) ->
             F.when(is_new, own_day).otherwise(F.concat(own_day, "stored_days")).alias("days"),
         )
     )
-    days = table.days_of(changes.select(F.inline("days")))
-    changed_ids = changes.select(EVENT_ID)
-    kept = table.read_every_column(days).join(changed_ids, EVENT_ID, "left_anti")
+    ids_per_day = dict(changes.select(F.inline("days")).groupBy(table.by).count().collect())
+    days, changed_ids = set(ids_per_day), changes.select(EVENT_ID)
+    kept = without_keys(table.read_every_column(days), changed_ids, sum(ids_per_day.values()))
     added = winners.join(changed_ids, EVENT_ID, "left_semi")
     if "record_id" not in table.schema.names:
         added = added.drop("record_id")
-    return Upsert(changes.drop("days"), days, union_by_name(kept, added))
+    return Upsert(changes.drop("days"), added, days, union_by_name(kept, added))
 
 
 def merge_revisions(store: EventStore, records: DataFrame) -> DataFrame:
-    """Upsert raw records of the weekly updates, and return each changed event id with its `origin`.
+    """Upsert raw records of the weekly updates. Returns each changed id with its `origin`."""
+    return upsert_records(store, records, newer_by=["upload_date"])
 
-    Records without an id or a day are quarantined. A stored summary is brought up to date first:
+
+def upsert_records(store: EventStore, records: DataFrame, newer_by: Sequence[str]) -> DataFrame:
+    """Apply `plan_upsert` to the store's events, and quarantine the records without an id or a day.
+
+    A stored summary is brought up to date from the staged rows, before they replace the old ones:
     if the job stops in between, the rerun still finds the same changes and converges on the same
     two tables, whereas after the event table's rewrite it would find nothing left to do.
     """
     sound, unsound = screen_records(records, MERGE_RULES)
-    upsert, _ = run_together(
-        store.spark,
-        lambda: plan_upsert(store.events, sound.drop("batch_date"), newer_by=["upload_date"]),
-        lambda: quarantine(store, unsound),
-    )
-    if store.summary.days():
-        refresh_summary(store.summary, upsert.rows, upsert.days)
-    store.events.rewrite(upsert.rows, upsert.days)
+    with store.events.tuned():
+        upsert, _ = run_together(
+            store.spark,
+            lambda: plan_upsert(store.events, store.ids, sound.drop("batch_date"), newer_by),
+            lambda: quarantine(store, unsound),
+        )
+
+    def summarize(staged: DataFrame) -> None:
+        if store.summary.days():
+            refresh_summary(store.summary, staged, upsert.days)
+
+    if upsert.days:
+        store.ids.add(upsert.added)
+        store.events.rewrite(upsert.rows, upsert.days, when_staged=summarize)
+        store.ids.confirm(upsert.days)
     return upsert.changes
 
 

@@ -18,6 +18,7 @@ from daybook.schema import (
 )
 from daybook.sources.catalog import refresh_catalog
 from daybook.sources.day_table import Day, DayTable, table_scan
+from daybook.sources.id_index import IdIndex
 
 REJECTED_SCHEMA = joined(schema_of(request_date=DATE, response_id=LONG, position=INT), FEED_SCHEMA)
 QUARANTINE_SCHEMA = joined(RECORD_SCHEMA, schema_of(reasons=TEXT))
@@ -33,6 +34,7 @@ class EventStore:
     - `rejected`: raw records that a daily load set aside because they name another day or none.
     - `quarantine`: raw records of the weekly updates that break a rule, with the reasons.
     - `summary`: rows and fatalities per day and event type. It is small, so a folder holds a month.
+    - `ids`: the days on which each event id lies, so that a merge needn't look at the others.
     - `attempts_path`: the log of the runs that `resume` has redone.
     """
 
@@ -49,6 +51,7 @@ class EventStore:
         self.rejected = DayTable(spark, f"{root}/rejected", REJECTED_SCHEMA, by="request_date")
         self.quarantine = DayTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, by="batch_date")
         self.summary = DayTable(spark, f"{root}/summary", SUMMARY_SCHEMA, by="month")
+        self.ids = IdIndex(self.events, f"{root}/ids")
         self.attempts_path = f"{root}/attempts"
 
     def refresh_catalog(self, changed: Collection[Day] | None = None) -> set[Day]:

@@ -5,29 +5,35 @@ the state store, so each batch is compared with the stored table instead, which
 safe to repeat.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from daybook.operators.normalize import typed_events
-from daybook.operators.validation import screen_records
 from daybook.operators.versions import PRECEDENCE
-from daybook.plans.batches import append_unseen, quarantine
-from daybook.plans.merge import MERGE_RULES, plan_upsert
-from daybook.schema import EVENT_COLUMNS, EVENT_SCHEMA, LONG, joined, schema_of
-from daybook.session import materialize, run_together
+from daybook.plans.batches import append_unseen
+from daybook.plans.merge import upsert_records
+from daybook.schema import DATE, EVENT_COLUMNS, EVENT_SCHEMA, LONG, joined, schema_of
+from daybook.session import materialize
 from daybook.sources.day_table import DayTable
 from daybook.sources.store import EventStore
 from daybook.streaming.runner import for_each_batch
 
 VERSIONED_SCHEMA = joined(schema_of(record_id=LONG), EVENT_SCHEMA)
+DIGEST_SCHEMA = schema_of(event_date=DATE, record_digest=BinaryType())
 
 
 class DistinctRecords:
-    """Appends each distinct typed record to `<root>/events` once, however late it is repeated."""
+    """Appends each distinct typed record to `<root>/events` once, however late it is repeated.
+
+    Each row is stored with a SHA-256 digest of its values, which is all that later batches read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.checkpoint = f"{root}/progress"
         self.events = DayTable(spark, f"{root}/events")
+        self.digests = DayTable(spark, f"{root}/events", DIGEST_SCHEMA)
 
     def run(self, records: DataFrame) -> None:
         """Handle the records that have landed since the last run."""
@@ -36,7 +42,16 @@ class DistinctRecords:
     def handle(self, records: DataFrame, batch_id: int) -> None:
         """Take in one batch; a repeat changes nothing."""
         distinct = typed_events(records).select(*EVENT_COLUMNS).distinct()
-        append_unseen(self.events, materialize(distinct, self.spark), EVENT_COLUMNS)
+        digested = materialize(distinct.withColumn("record_digest", _digest()), self.spark)
+        append_unseen(self.digests, digested, ["record_digest"])
+
+
+def _digest() -> Column:
+    """A digest of an event's columns that doesn't depend on the session's time zone."""
+    values = (
+        F.unix_micros(name) if name == "upload_date" else F.col(name) for name in EVENT_COLUMNS
+    )
+    return F.unhex(F.sha2(F.to_json(F.array(*(value.cast("string") for value in values))), 256))
 
 
 class NewestVersions:
@@ -57,10 +72,4 @@ class NewestVersions:
 
     def handle(self, records: DataFrame, batch_id: int) -> None:
         """Take in one batch; a repeat changes nothing."""
-        sound, unsound = screen_records(records, MERGE_RULES)
-        upsert, _ = run_together(
-            self.spark,
-            lambda: plan_upsert(self.events, sound.drop("batch_date"), newer_by=PRECEDENCE),
-            lambda: quarantine(self.store, unsound),
-        )
-        self.events.rewrite(upsert.rows, upsert.days)
+        upsert_records(self.store, records, newer_by=PRECEDENCE)

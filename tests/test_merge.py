@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.operators import joins
 from daybook.operators.normalize import typed_updates
 from daybook.operators.versions import revision_history
 from daybook.plans import merge
@@ -77,6 +78,39 @@ def test_a_merge_moves_events_and_rewrites_only_the_days_that_change(store, corr
     assert bag(store.events.read_every_column(), "tags") == {("kept",): 4, (None,): 3}
 
 
+def test_many_changed_ids_give_the_same_table_as_few(store, corrections, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    merge.merge_revisions(store, corrections)
+    assert_merged(store)
+
+
+def test_a_small_batch_reads_only_its_own_days_and_computes_their_rows_once(
+    spark, store, corrections, monkeypatch, written_plans
+):
+    merge.merge_revisions(store, corrections)
+    scanned, scan = set(), store.events._scan
+
+    def noting_scan(folders, schema):
+        scanned.update(folder.rpartition("=")[2] for folder in folders)
+        return scan(folders, schema)
+
+    monkeypatch.setattr(store.events, "_scan", noting_scan)
+    written_plans.clear()
+    merge.merge_revisions(store, records_of(spark, [raw("untouched", jan(7), "500")]))
+    assert scanned == {"2023-01-07"}
+    assert sum("LeftAnti" in plan for plan in written_plans) == 1
+
+
+def test_the_index_catches_up_with_days_that_another_job_wrote(spark, store, corrections):
+    merge.merge_revisions(store, corrections)
+    store.events.append(events_of(spark, [{"event_id_cnty": "late", "event_date": jan(7)}]))
+    changes = merge.merge_revisions(store, records_of(spark, [raw("late", jan(8))]))
+    assert list(bag(changes)) == [("late", "updated")]
+    assert list(
+        bag(store.events.read().where("event_id_cnty = 'late'"), "event_date")
+    ) == [(jan(8),)]
+
+
 def test_merging_again_changes_nothing(store, corrections):
     merge.merge_revisions(store, corrections)
     files = data_files(store.events) | data_files(store.summary) | data_files(store.quarantine)

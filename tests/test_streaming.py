@@ -13,7 +13,7 @@ from daybook.streaming.responses import IncrementalIngest, RequestTracker
 from daybook.streaming.runner import read_landed
 from daybook.streaming.totals import ActorWeeks, DailyFatalities, HeadlineNumbers
 from tests import odd_tables
-from tests.builders import bag, jan, raw, records_of
+from tests.builders import bag, body, jan, raw, records_of, responses_of
 from tests.comparison import assert_matches_sql
 
 # Each job with its input, the method that handles a batch, how to read its result, and the SQL.
@@ -96,10 +96,39 @@ def test_ingest_handles_each_response_once_even_if_a_commit_is_lost(spark, odd_f
     for _ in range(2):
         job.run(landing.stream())
     assert_matches_sql(job.events.read(), streams_sql.INCREMENTAL_INGEST, odd_folder)
-    unusable = bag(spark.read.parquet(job.unusable_path), "response_id")
+    unusable = bag(job.unusable.read(), "response_id")
     assert set(unusable.values()) == {1} and len(unusable) >= len(odd_tables.BAD_BODIES)
 
 
+def test_fields_that_the_feed_adds_reach_the_streams_table(spark, store, tmp_path):
+    batches = [{"notes": "n"}, {"Tags": "A", "position": "p"}, {"tags": "b", "Tags": "B"}]
+    for number, record in enumerate(batches):
+        job = IncrementalIngest(spark, str(tmp_path), store.name)
+        responses = responses_of(spark, [{"body": body(record)}], first_id=number)
+        for _ in range(2):
+            job.handle(responses, number)
+    columns = job.events.columns_for(["Tags", "position", "tags"]).values()
+    assert bag(spark.table(store.name), "response_id", "position", *columns) == {
+        (0, 1, None, None, None): 1,
+        (1, 1, "A", "p", None): 1,
+        (2, 1, "B", None, "b"): 1,
+    }
+
+
+def test_a_repeat_is_recognised_from_stored_digests_alone(
+    spark, configure, tmp_path, written_plans
+):
+    job, records = DistinctRecords(spark, str(tmp_path)), [raw("E", jan(5)), raw("F", jan(5))]
+    job.handle(records_of(spark, records[:1]), 0)
+    configure(
+        {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.maxMetadataStringLength": 999}
+    )
+    job.handle(records_of(spark, records), 1)
+    assert bag(job.events.read(), "event_id_cnty") == {("E",): 1, ("F",): 1}
+    (scan,) = [line for line in written_plans[-1].splitlines() if f"{job.events.path}/" in line]
+    assert "ReadSchema: struct<record_digest:binary>" in scan
+
+
 def test_an_older_version_never_replaces_a_newer_one_and_a_move_leaves_nothing(spark, tmp_path):
     job = NewestVersions(spark, str(tmp_path))
     batches = [
