@@ -4,7 +4,7 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from daybook import defaults
 from daybook.operators.filters import published_range
 from daybook.plans import batches, daily_load, maintenance, merge, report
+from daybook.plans.live_load import LiveFeed, fetch_and_load, incomplete_requests
 from daybook.plans.resume import resume
 from daybook.queries import (
     analysis,
@@ -27,7 +28,7 @@ from daybook.queries import (
 from daybook.schema import ATTEMPT_SCHEMA, EVENT_SCHEMA, RECORD_SCHEMA, RESPONSE_SCHEMA
 from daybook.session import build_session, scratch
 from daybook.sources.day_table import DayTable, table_scan
-from daybook.sources.http_feed import FeedClient, feed_requests, land_responses, landing_table
+from daybook.sources.http_feed import FeedClient, landing_table
 from daybook.sources.store import EventStore
 from daybook.streaming.records import DistinctRecords, NewestVersions
 from daybook.streaming.responses import IncrementalIngest, RequestTracker
@@ -58,18 +59,23 @@ QUERIES = {
 Arguments = argparse.Namespace
 
 
-def fetch_command(spark: SparkSession, args: Arguments) -> None:
+def run_command(spark: SparkSession, args: Arguments) -> int:
+    """Fetch and load the days of some run dates, refresh the catalog, and report if asked to."""
+    store, first_run = _store(spark, args), args.first_run or args.run_date
+    runs = fetch_and_load(_feed(spark, args), store, first_run, args.run_date, _settings(args))
+    if args.output:
+        report.publish(store, args.as_of or args.run_date + timedelta(days=1), args.output)
+    return _show_runs(runs)
+
+
+def fetch_command(spark: SparkSession, args: Arguments) -> int:
     """Fetch the days of some run dates from the live feed and land the responses."""
-    credentials = {
-        parameter: os.environ[variable]
-        for parameter, variable in CREDENTIAL_VARIABLES.items()
-        if variable in os.environ
-    }
-    settings = _settings(args)
-    days = settings.day_of(args.first_run), settings.day_of(args.last_run)
-    requests = feed_requests(spark, *days, args.feeds, settings.country)
-    client = FeedClient(args.url, credentials, settings.page_size, max_pages=args.max_pages)
-    land_responses(requests, client, landing_table(spark, args.responses), args.connections)
+    answers = _feed(spark, args).fetch(args.first_run, args.last_run, _settings(args))
+    incomplete = incomplete_requests(answers, args.page_size)
+    if incomplete.isEmpty():
+        return 0
+    incomplete.show()
+    return 1
 
 
 def ingest_command(spark: SparkSession, args: Arguments) -> int:
@@ -117,7 +123,10 @@ def report_command(spark: SparkSession, args: Arguments) -> None:
     """Write every dashboard dataset for a date range."""
     start, end = published_range(args.as_of)
     events = table_scan(spark, args.table)
-    report.write_report(events, args.start or start, args.end or end, args.output).headline.show()
+    written = report.write_report(
+        events, args.start or start, args.end or end, args.output, args.as_of
+    )
+    written.headline.show()
 
 
 def append_command(spark: SparkSession, args: Arguments) -> None:
@@ -157,7 +166,8 @@ def repair_command(spark: SparkSession, args: Arguments) -> None:
 def stream_command(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over the files that have landed since it last ran."""
     job, schema = STREAMS[args.job]
-    job(spark, args.output).run(read_landed(spark, args.input, schema))
+    named = {"name": args.name} if job is IncrementalIngest else {}
+    job(spark, args.output, **named).run(read_landed(spark, args.input, schema))
 
 
 def query_command(spark: SparkSession, args: Arguments) -> None:
@@ -173,6 +183,16 @@ def _settings(args: Arguments) -> daily_load.LoadSettings:
     return daily_load.LoadSettings(args.country, args.page_size, args.lag)
 
 
+def _feed(spark: SparkSession, args: Arguments) -> LiveFeed:
+    credentials = {
+        parameter: os.environ[variable]
+        for parameter, variable in CREDENTIAL_VARIABLES.items()
+        if variable in os.environ
+    }
+    client = FeedClient(args.url, credentials, args.page_size, max_pages=args.max_pages)
+    return LiveFeed(client, landing_table(spark, args.responses), args.feeds, args.connections)
+
+
 def _store(spark: SparkSession, args: Arguments) -> EventStore:
     return EventStore(spark, args.store, args.name)
 
@@ -205,6 +225,12 @@ def build_parser() -> argparse.ArgumentParser:
     span.add_argument("--first-run", type=day, default=defaults.FIRST_RUN)
     span.add_argument("--last-run", type=day, required=True)
 
+    live = argparse.ArgumentParser(add_help=False)
+    live.add_argument("--url", required=True, help="address of the feed; may hold {feed_id}")
+    live.add_argument("--feeds", type=int, nargs="+", default=[1], help="ids of the feeds to ask")
+    live.add_argument("--connections", type=int, default=8, help="most requests at a time")
+    live.add_argument("--max-pages", type=int, help="fail if a request has more pages than this")
+
     records = argparse.ArgumentParser(add_help=False)
     records.add_argument("--records", required=True, help="Parquet table of raw records")
 
@@ -225,12 +251,13 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added.add_argument
 
-    option = command("fetch", fetch_command, load, span)
-    option("--url", required=True, help="address of the feed; may hold {feed_id}")
-    option("--feeds", type=int, nargs="+", default=[1], help="ids of the feeds to ask")
-    option("--connections", type=int, default=8, help="most requests under way at a time")
-    option("--max-pages", type=int, help="fail if a request still has more after so many pages")
+    option = command("run", run_command, live, load, store)
+    option("run_date", type=day)
+    option("--first-run", type=day, help="also do the run dates from this one on")
+    option("--output", help="folder of the reports; without it, none is written")
+    option("--as-of", type=day, help="day of the report; by default the one after the run date")
 
+    command("fetch", fetch_command, live, load, span)
     command("ingest", ingest_command, load, store)("run_date", type=day)
     command("catch-up", catch_up_command, load, store, span)
     command("backfill", backfill_command, load, store, span)
@@ -241,14 +268,14 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("publish", publish_command, load, store)
     option("--as-of", type=day, required=True)
     option("--first-run", type=day, default=defaults.FIRST_RUN)
-    option("--output", required=True, help="new folder for the report")
+    option("--output", required=True, help="folder of the reports")
 
     option = command("report", report_command)
     option("--table", required=True, help="catalog name or path of the event table")
     option("--as-of", type=day, default=date.today(), help="day whose default range to use")
     option("--start", type=day)
     option("--end", type=day)
-    option("--output", required=True, help="new folder for the report")
+    option("--output", required=True, help="folder of the reports")
 
     command("append", append_command, store, records)
     command("merge", merge_command, store, records)
@@ -260,6 +287,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("job", choices=STREAMS)
     option("--input", required=True, help="folder in which Parquet files land")
     option("--output", required=True, help="folder for the job's tables and its progress")
+    option("--name", help="catalog name for the table of the ingest job")
 
     listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in QUERIES.items())
     option = command("query", query_command, epilog=f"queries:\n{listing}")
@@ -275,6 +303,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     if "last_run" in args and args.last_run < args.first_run:
         parser.error("--last-run is before --first-run")
+    if args.run is run_command and args.first_run and args.run_date < args.first_run:
+        parser.error("the run date is before --first-run")
     spark = spark or build_session()
     with scratch(spark):
         return args.run(spark, args) or 0

@@ -1,30 +1,37 @@
 """Writing every dataset of the dashboard for one date range."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.defaults import FIRST_RUN
+from daybook.defaults import FIRST_RUN, PUBLICATION_LAG_DAYS
+from daybook.functions.dates import freshness_label
 from daybook.functions.measures import HEADLINES
 from daybook.operators import dashboard
-from daybook.operators.filters import published_range
+from daybook.operators.filters import date_range_filter, published_range
 from daybook.plans.daily_load import LoadSettings, catch_up
 from daybook.session import run_together
+from daybook.sources.files import FileSystem
 from daybook.sources.store import EventStore
 
+# The file that a report gets last, once all of its datasets are there.
+COMPLETE = "_COMPLETE"
+
 
 @dataclass(frozen=True)
 class Report:
-    """The stored datasets of one report. Each lies in the subfolder of its name."""
+    """The stored datasets of one report. Each lies under `path`, in the folder of its name."""
 
-    table: DataFrame
+    path: str
+    table: DataFrame | None
     points: DataFrame
     frames: DataFrame
     headline: DataFrame
     fatalities: DataFrame
     actors: DataFrame
+    about: DataFrame
 
     def panels(self) -> DataFrame:
         """The numbers behind all panels as rows of `panel`, `event_date`, `series` and `value`."""
@@ -48,31 +55,68 @@ class Report:
         )
 
 
-def write_report(events: DataFrame, start: date, end: date, folder: str) -> Report:
-    """Write the dashboard's datasets for `start` through `end` into the new folder `folder`.
-
-    The event table is read for the raw table alone, and everything else is computed from that
-    stored copy. So all datasets agree even if a load lands meanwhile, and no cache is needed.
+def write_report(
+    events: DataFrame,
+    start: date,
+    end: date,
+    folder: str,
+    as_of: date | None = None,
+    raw_table: bool = True,
+) -> Report:
+    """Write the dashboard's datasets for `start` through `end` into a new subfolder of `folder`.
+
+    The event table is read once, for the raw table or, without that, for the map points. Everything
+    else is computed from that stored copy, so all datasets agree even if a load lands meanwhile.
+    `about` has the range and the "last updated" label of the day `as_of`, by default the first day
+    on which `end` is shown. A run can simply be repeated: readers take the `latest_report`.
     """
     spark = events.sparkSession
+    files = FileSystem(spark, folder)
+    earlier = files.children(folder, "report-[0-9]*")
+    path = f"{folder}/report-{int(earlier[-1].rpartition('-')[2]) + 1 if earlier else 1:06}"
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-    table = stored("table", dashboard.range_query(events, start, end))
-    in_range = table.withColumn("event_date", F.col("event_date").cast("date"))
-    return Report(
-        table,
-        *run_together(
-            spark,
-            lambda: stored("points", dashboard.with_labels(dashboard.map_points(in_range))),
-            lambda: stored("frames", dashboard.timelapse_frames(in_range)),
-            lambda: stored("headline", dashboard.kpi_summary(in_range)),
-            lambda: stored("fatalities", dashboard.daily_fatalities_by_type(in_range)),
-            lambda: stored("actors", dashboard.actor_comparison(in_range)),
-        ),
+        rows.write.parquet(f"{path}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
+
+    def points_of(rows: DataFrame) -> DataFrame:
+        return stored("points", dashboard.with_labels(dashboard.map_points(rows)))
+
+    if raw_table:
+        table = stored("table", dashboard.range_query(events, start, end))
+        in_range = table.withColumn("event_date", F.col("event_date").cast("date"))
+    else:
+        table, in_range = None, points_of(date_range_filter(events, start, end))
+    shown_on = F.lit(as_of or end + timedelta(days=PUBLICATION_LAG_DAYS))
+    about = spark.range(1, numPartitions=1).select(
+        F.lit(start).alias("start_date"),
+        F.lit(end).alias("end_date"),
+        freshness_label(shown_on).alias("last_updated"),
     )
+    datasets = run_together(
+        spark,
+        lambda: points_of(in_range) if raw_table else in_range,
+        lambda: stored("frames", dashboard.with_labels(dashboard.timelapse_frames(in_range))),
+        lambda: stored("headline", dashboard.kpi_summary(in_range)),
+        lambda: stored("fatalities", dashboard.daily_fatalities_by_type(in_range)),
+        lambda: stored("actors", dashboard.actor_comparison(in_range)),
+        lambda: stored("about", about),
+    )
+    files.write_text(f"{path}/{COMPLETE}", "")
+    return Report(path, table, *datasets)
+
+
+def latest_report(spark: SparkSession, folder: str) -> str | None:
+    """The path of the newest complete report in `folder`, if there is one."""
+    markers = FileSystem(spark, folder).descendants(folder, f"report-[0-9]*/{COMPLETE}")
+    return max(markers).removesuffix(f"/{COMPLETE}") if markers else None
+
+
+def publish(store: EventStore, as_of: date, folder: str) -> Report:
+    """Report on the range that the dashboard shows on the day `as_of`, without the raw table."""
+    with store.events.tuned():
+        events = store.read_by_name()
+        return write_report(events, *published_range(as_of), folder, as_of, raw_table=False)
 
 
 def feed_to_dashboard(
@@ -87,6 +131,4 @@ def feed_to_dashboard(
 
     Returns how each run ended, and the report. A day that failed adds nothing and stops nothing.
     """
-    runs = catch_up(responses, store, first_run, as_of, settings)
-    with store.events.tuned():
-        return runs, write_report(store.read_by_name(), *published_range(as_of), folder)
+    return catch_up(responses, store, first_run, as_of, settings), publish(store, as_of, folder)

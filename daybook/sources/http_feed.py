@@ -22,6 +22,7 @@ from daybook.defaults import COUNTRY, PAGE_SIZE, REQUEST_RETRIES, REQUEST_TIMEOU
 from daybook.functions.dates import days_between
 from daybook.schema import REQUEST_KEY, RESPONSE_SCHEMA
 from daybook.sources.day_table import DayTable
+from daybook.sources.files import Note
 
 # Takes a URL and a timeout in seconds; gives the status and the body, or two Nones for no answer.
 Transport = Callable[[str, float], tuple[int | None, str | None]]
@@ -29,6 +30,9 @@ Transport = Callable[[str, float], tuple[int | None, str | None]]
 # Answers are handed to Spark in batches of about this many characters.
 _BATCH_CHARACTERS = 8 << 20
 
+# How far apart Spark's generated ids are from one task to the next.
+_IDS_PER_TASK = 1 << 33
+
 _ANSWER_SCHEMA = StructType([column for column in RESPONSE_SCHEMA if column.name != "response_id"])
 
 # Ship this module's code with the tasks, so that executors don't need the package installed.
@@ -151,13 +155,21 @@ def landing_table(spark: SparkSession, path: str) -> DayTable:
 
 def land_responses(
     requests: DataFrame, client: FeedClient, landing: DayTable, connections: int = 8
-) -> None:
-    """Fetch `requests` and append every answer to `landing`, whether usable or not.
+) -> DataFrame:
+    """Fetch `requests`, append every answer to `landing`, usable or not, and return those rows.
 
-    New answers get higher ids than all stored ones, so they supersede them. Each task writes what
-    it has fetched without a shuffle, so a lost executor only repeats its own unfinished requests.
+    New answers get higher ids than all stored ones, so they supersede them. Each fetch reserves its
+    ids in a note beside the table, so only the first has to look at the ids of other days. A task
+    writes what it has fetched without a shuffle: a lost executor only repeats its own requests.
     """
-    highest = landing.read().agg(F.max("response_id")).first()[0] or 0
+    days = landing.days_of(requests)
+    note = Note(landing.spark, f"{landing.path}/_ids")
+    reserved = note.read(0)
+    stored = landing.read(days if reserved else None).agg(F.max("response_id")).first()[0]
+    highest = max(reserved, stored or 0)
+    note.write(highest + connections * _IDS_PER_TASK)
+
     response_id = F.monotonically_increasing_id() + highest + 1
     answers = fetch(requests, client, connections).withColumn("response_id", response_id)
     landing.append(answers.select(*RESPONSE_SCHEMA.names), layout=lambda rows: rows)
+    return landing.read(days).where(F.col("response_id") > highest)

@@ -1,15 +1,22 @@
 """The command line, from saved responses to a report."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from daybook import cli
 from daybook.cli import QUERIES, main
+from daybook.plans.report import latest_report
 from daybook.schema import ATTEMPT_SCHEMA
-from daybook.sources.http_feed import landing_table
+from daybook.sources.http_feed import FeedClient, landing_table
 from tests.builders import bag, frame, jan, page, raw, records_of, responses_of
 
 
+def published(spark, folder, dataset):
+    return spark.read.parquet(f"{latest_report(spark, str(folder))}/{dataset}")
+
+
 def test_a_store_from_first_load_to_report(spark, store, tmp_path):
     def saved(name, rows):
         rows.write.parquet(str(tmp_path / name))
@@ -42,12 +49,14 @@ def test_a_store_from_first_load_to_report(spark, store, tmp_path):
 
     as_of = ("--as-of", "2023-01-16")
     assert run("report", "--table", store.name, *as_of, "--output", tmp_path / "report") == 0
-    assert spark.read.parquet(str(tmp_path / "report" / "headline")).first() == (1, 4, 8, 0, 0, 0)
+    assert published(spark, tmp_path / "report", "headline").first() == (1, 4, 8, 0, 0, 0)
     assert run("repair", *into, "--output", tmp_path / "repaired") == 0
     assert spark.read.parquet(str(tmp_path / "repaired")).count() == 6
     since = ("--first-run", "2023-01-15")
-    assert run("publish", *load, *since, *as_of, "--output", tmp_path / "p") == 0
-    assert spark.read.parquet(str(tmp_path / "p" / "points")).count() == 3
+    for _ in range(2):
+        assert run("publish", *load, *since, *as_of, "--output", tmp_path / "p") == 0
+        assert published(spark, tmp_path / "p", "points").count() == 3
+        assert published(spark, tmp_path / "p", "headline").first() == (1, 3, 0, 0, 0, 0)
 
     assert run("stream", "requests", "--input", responses, "--output", tmp_path / "tracker") == 0
     assert bag(spark.read.parquet(str(tmp_path / "tracker" / "status")), "complete") == {
@@ -57,6 +66,36 @@ def test_a_store_from_first_load_to_report(spark, store, tmp_path):
     assert set(shared.iterdir()) == work_before
 
 
+def test_a_run_asks_the_feed_afresh_and_fails_while_a_day_is_incomplete(
+    spark, store, tmp_path, monkeypatch
+):
+    bodies = {str(day): page(day, 2)["body"] for day in (jan(5), jan(6))}
+
+    def run(*words, answered):
+        def transport(url, timeout):
+            days = [day for day in answered if day in url]
+            return (200, bodies[days[0]]) if days else (None, None)
+
+        monkeypatch.setattr(
+            cli, "FeedClient", partial(FeedClient, retry_wait=0, transport=transport)
+        )
+        feed = ("--url", "https://feed.example.org", "--responses", tmp_path / "responses")
+        return main([str(word) for word in (*words, *feed, "--first-run", "2023-01-15")], spark)
+
+    load = ("run", "2023-01-16", "--store", tmp_path / "store", "--name", store.name)
+    assert run(*load, "--output", tmp_path / "reports", answered=["2023-01-05"]) == 1
+    assert bag(store.read_by_name(), "event_date") == {(jan(5),): 2}
+    assert published(
+        spark, tmp_path / "reports", "about"
+    ).first().last_updated == "06 January, 2023"
+    assert run(*load, answered=list(bodies)) == 0 and store.read_by_name().count() == 4
+
+    assert run("fetch", "--last-run", "2023-01-16", answered=[]) == 1
+    assert run("fetch", "--last-run", "2023-01-16", answered=list(bodies)) == 0
+    ids = bag(landing_table(spark, str(tmp_path / "responses")).read(), "response_id")
+    assert len(ids) == ids.total() == 3 + 2 + 4 + 2
+
+
 def test_a_reversed_span_is_refused_before_spark_starts(capsys):
     span = ["--first-run", "2023-01-15", "--last-run", "2023-01-10"]
     with pytest.raises(SystemExit, match="2"):
