@@ -1,8 +1,8 @@
 """Suggesting an event's type from its notes, to fill gaps and to spot miscoding.
 
 The model is complement naive Bayes over hashed words, which suits a few types of very unequal
-size. It is learned by counting, its size doesn't depend on the data's, and the same rows always
-give the same model.
+size. It is learned by counting, it holds `N_FEATURES` weights per type however many rows there are,
+and the same rows always give the same model.
 """
 
 from typing import Self
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from daybook.functions.measures import total
 from daybook.functions.text import lower_words
 from daybook.models.saved import SavedModel
-from daybook.sources.tables import spread
 
 N_FEATURES = 1 << 15
 
@@ -36,7 +35,7 @@ class EventTypeModel(SavedModel):
             HashingTF(inputCol="words", outputCol="features", numFeatures=N_FEATURES, binary=True),
             NaiveBayes(modelType="complement", smoothing=0.1),
         ]
-        return cls(Pipeline(stages=stages).fit(_with_words(spread(labelled, "notes"))))
+        return cls(Pipeline(stages=stages).fit(_with_words(labelled)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """`rows` with the `predicted_type` of their non-null `notes`."""
@@ -60,7 +59,7 @@ def suggest_types(model: EventTypeModel, events: DataFrame) -> DataFrame:
 
 def accuracy(model: EventTypeModel, events: DataFrame) -> DataFrame:
     """One row: how many `events` have notes and a type, and the share the model gets right."""
-    labelled = spread(events.select("notes", "event_type").dropna(), "notes")
+    labelled = events.select("notes", "event_type").dropna()
     right = (F.col("predicted_type") == F.col("event_type")).cast("int")
     return model.predict(labelled).agg(
         F.count("*").alias("n_rows"), F.try_divide(total(right), F.count("*")).alias("accuracy")

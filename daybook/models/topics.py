@@ -1,25 +1,27 @@
 """Themes in the notes, such as power, rail or farming, and their share of each month.
 
 Notes mostly repeat what the coded columns already say: who acted, where, and in what way. Those
-words are taken out first, so that the topics (found by latent Dirichlet allocation) describe what
-the event touched rather than rediscovering its type.
+words are taken out first, so that the topics describe what the event touched rather than
+rediscovering its type.
+
+The model is a mixture of word distributions, fitted to every note by expectation-maximisation. Its
+weights are a table with a row per word, so the vocabulary has no limit. All sums are of integers,
+which makes the result the same however the notes are partitioned or ordered.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterable
+
+import numpy as np
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import month_start
 from daybook.functions.measures import total
 from daybook.functions.text import lower_words
-from daybook.operators.joins import join_per_key
-from daybook.schema import DATE, DOUBLE, INT, LONG, TEXT, schema_of
-from daybook.session import materialize, small_frame
-from daybook.sources.tables import spread
-
-TOPIC_SCHEMA = schema_of(month=DATE, topic=INT, top_words=TEXT, n_notes=LONG, share=DOUBLE)
+from daybook.operators.joins import join_per_key, top_per_group
+from daybook.session import materialize
 
 # A word must be in this many notes, but in no larger share of them than this.
 MIN_NOTES = 3
@@ -30,25 +32,37 @@ MAX_SHARE = 0.18
 MAX_TYPE_DISTANCE = 0.3
 
 
+# Probabilities and their logarithms are added up as whole multiples of one in this many.
+UNITS = 10_000
+SMOOTHING = 0.05
+
+# The fit starts from one word per topic, chosen among this many common words per topic.
+CANDIDATES_PER_TOPIC = 12
+
+
 def note_words(events: DataFrame) -> DataFrame:
-    """Each note's distinct words, other than the names of its own actors and place."""
-    noted = events.where(F.col("notes").isNotNull())
+    """The `count` of notes per month, sub-type and set of `words`, which `bag` identifies.
+
+    The names of a note's own actors and place are left out.
+    """
     names = lower_words(F.concat_ws(" ", "actor1", "actor2", "location"))
-    words = F.array_except(lower_words(F.col("notes")), names)
-    return spread(noted, "notes").select(
-        month_start(F.col("event_date")).alias("month"), "sub_event_type", words.alias("words")
-    )
+    words = F.sort_array(F.array_except(lower_words(F.col("notes")), names))
+    month = month_start(F.col("event_date")).alias("month")
+    noted = events.where(F.col("notes").isNotNull())
+    counted = noted.groupBy(month, "sub_event_type", words.alias("words")).count()
+    return counted.withColumn("bag", F.unhex(F.md5(F.array_join("words", " "))))
 
 
-def theme_vocabulary(notes: DataFrame, size: int) -> list[str]:
-    """The `size` most common words that are neither filler nor restate the event's type."""
-    n_notes = notes.count()
-    types = notes.groupBy("sub_event_type").agg((F.count("*") / n_notes).alias("type_share"))
+def theme_vocabulary(notes: DataFrame) -> DataFrame:
+    """Every `word` that is neither filler nor restates the event's type, with `n_with_word`."""
+    (n_notes,) = notes.agg(total("count")).first()
+    type_share = F.try_divide(F.sum("count"), F.lit(n_notes)).alias("type_share")
+    types = notes.groupBy("sub_event_type").agg(type_share)
     word, n_with_word = F.col("word"), F.col("n_with_word")
     counts = materialize(
-        notes.select("sub_event_type", F.explode("words").alias("word"))
+        notes.select("sub_event_type", "count", F.explode_outer("words").alias("word"))
         .groupBy(word, "sub_event_type")
-        .count()
+        .agg(total("count").alias("count"))
     )
     candidates = (
         counts.where(F.length(word) > 2)
@@ -59,64 +73,138 @@ def theme_vocabulary(notes: DataFrame, size: int) -> list[str]:
     )
     excess = F.greatest(F.col("count") / n_with_word - F.col("type_share"), F.lit(0.0))
     chance = 1.5 / F.sqrt(n_with_word)
-    thematic = (
+    return (
         join_per_key(join_per_key(counts, candidates, ["word"]), types, ["sub_event_type"])
         .groupBy(word, n_with_word)
-        .agg(F.sum(excess).alias("distance"))
+        .agg((F.sum(_in_units(excess)) / UNITS).alias("distance"))
         .where(F.col("distance") <= MAX_TYPE_DISTANCE + chance)
+        .drop("distance")
     )
-    return [row.word for row in thematic.orderBy(F.desc(n_with_word), word).select(word).take(size)]
 
 
 def note_topics(
-    events: DataFrame,
-    n_topics: int = 8,
-    vocabulary_size: int = 2_000,
-    iterations: int = 15,
-    n_top_words: int = 8,
-    seed: int = 1,
+    events: DataFrame, n_topics: int = 10, iterations: int = 5, n_top_words: int = 8
 ) -> DataFrame:
     """Per month and topic: its `top_words`, the notes it leads in, and its `share` of the month.
 
-    Every note with at least one thematic word is scored, and a month's shares add up to 1.
+    Every note is counted: those without any thematic word in a row whose `topic` is null. A month's
+    shares add up to 1. There are fewer than `n_topics` only if there are fewer thematic words.
     """
-    spark = events.sparkSession
     notes = materialize(note_words(events))
-    vocabulary = theme_vocabulary(notes, vocabulary_size)
-    if not vocabulary:
-        return small_frame(spark, [], TOPIC_SCHEMA)
+    vocabulary = materialize(theme_vocabulary(notes))
+    bags = notes.groupBy("bag").agg(F.first("words").alias("words"), total("count").alias("count"))
+    held = bags.select("bag", "count", F.explode("words").alias("word"))
+    postings = materialize(join_per_key(held, vocabulary.select("word"), ["word"], "left_semi"))
 
-    counter = CountVectorizerModel.from_vocabulary(
-        vocabulary, inputCol="words", outputCol="features"
+    seeds = _seed_words(postings, vocabulary, n_topics)
+    by_seed = _array(F.max((F.col("word") == seed).cast("long")) * UNITS for seed in seeds)
+    mixes = postings.where(F.col("word").isin(seeds)).groupBy("bag").agg(by_seed.alias("mix"))
+    for _ in range(iterations):
+        weights = materialize(_word_weights(postings, mixes, len(seeds)))
+        mixes = _mixes(postings, weights, len(seeds))
+    return _per_month(notes, mixes).join(_top_words(weights, n_top_words), "topic", "left").select(
+        "month", "topic", "top_words", "n_notes", "share"
     )
-    thematic = F.sort_array(F.filter("words", lambda word: word.isin(vocabulary)))
-    bags = materialize(notes.select("month", thematic.alias("words"))).where(F.size("words") > 0)
-    lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=0.2, learningOffset=1.0, seed=seed)
-    model = lda.fit(counter.transform(bags))
-    top_words = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(n_top_words).collect())
-    ]
-
-    # Notes with the same thematic words are scored once. The outer explode keeps it that way: for a
-    # plain one, Catalyst would test every note's mix for emptiness before the counting.
-    counted = counter.transform(bags.groupBy("month", "words").count())
-    scored = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-    mix, count = F.col("mix"), F.col("count")
-    leading = F.array_position(mix, F.array_max(mix)) - 1
+
+
+def _in_units(value: Column) -> Column:
+    return F.floor(value * UNITS + 0.5)
+
+
+def _array(values: Iterable[Column]) -> Column:
+    return F.array(*values).cast("array<long>")
+
+
+def _seed_words(postings: DataFrame, vocabulary: DataFrame, n_topics: int) -> list[str]:
+    """Common words that keep different company: each is the least like any chosen before it."""
+    commonest = vocabulary.orderBy(F.desc("n_with_word"), "word").select("word")
+    words = [word for (word,) in commonest.take(CANDIDATES_PER_TOPIC * n_topics)]
+    if not words:
+        return []
+    number = F.array_position(F.lit(words), F.col("word")) - 1
+    held = postings.where(F.col("word").isin(words)).groupBy("bag", "count")
+    pairs = (
+        held.agg(F.collect_list(number).alias("numbers"))
+        .select("count", "numbers", F.explode("numbers").alias("a"))
+        .select("count", "a", F.explode("numbers").alias("b"))
+    )
+    together = np.zeros((len(words), len(words)))
+    for a, b, n_notes in pairs.groupBy("a", "b").agg(total("count")).collect():
+        together[a, b] = n_notes
+
+    # A word's company is how much more often than by chance it meets each of the others.
+    np.fill_diagonal(together, 0)
+    by_chance = np.outer(together.sum(axis=0), together.sum(axis=0)) / max(together.sum(), 1)
+    company = (together - by_chance).clip(min=0) / np.sqrt(by_chance + 1)
+    strength = np.linalg.norm(company, axis=1)
+    unit = company / np.maximum(strength, 1e-9)[:, None]
+    merit, chosen = strength + 1e-9, []
+    while len(chosen) < min(n_topics, len(words)):
+        chosen.append(int(merit.argmax()))
+        merit = np.minimum(merit, (strength + 1e-9) * (1 - unit @ unit[chosen[-1]]) ** 2)
+        merit[chosen] = -1
+    return [words[at] for at in chosen]
+
+
+def _word_weights(postings: DataFrame, mixes: DataFrame, n_topics: int) -> DataFrame:
+    """Each word's `weights`: per topic, the notes with the word, as far as they are about it."""
+    credited = join_per_key(postings, mixes, ["bag"], "left")
+    sums = (total(F.col("count") * F.col("mix")[topic]) for topic in range(n_topics))
+    return credited.groupBy("word").agg(_array(sums).alias("weights"))
+
+
+def _mixes(postings: DataFrame, weights: DataFrame, n_topics: int) -> DataFrame:
+    """Each bag's `mix`: how probable each topic is, given its words."""
+    topics = range(n_topics)
+    sizes = [F.sum(F.col("weights")[topic].cast("decimal(38)")) for topic in topics]
+    n_words, *sizes = weights.agg(F.count("*"), *sizes).first()
+    likelihoods = (
+        F.log(F.col("weights")[topic] / UNITS + SMOOTHING)
+        - math.log(float(sizes[topic]) / UNITS + SMOOTHING * n_words)
+        for topic in topics
+    )
+    by_word = weights.select("word", _array(map(_in_units, likelihoods)).alias("logs"))
+    logs = F.col("logs")
     return (
-        scored.withColumn("leading", leading)
+        join_per_key(postings, by_word, ["word"])
+        .groupBy("bag")
+        .agg(_array(F.sum(logs[topic]) for topic in topics).alias("logs"))
+        .withColumn("odds", F.transform(logs, lambda log: F.exp((log - F.array_max(logs)) / UNITS)))
+        .select("bag", _normalized(F.col("odds")).alias("mix"))
+    )
+
+
+def _normalized(odds: Column) -> Column:
+    return F.aggregate(
+        odds,
+        F.lit(0.0),
+        lambda so_far, one: so_far + one,
+        lambda whole: F.transform(odds, lambda one: _in_units(one / whole)),
+    )
+
+
+def _top_words(weights: DataFrame, n_words: int) -> DataFrame:
+    by_topic = weights.select("word", F.posexplode("weights").alias("index", "weight"))
+    top = top_per_group(by_topic, ["index"], [F.desc("weight"), "word"], n_words)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return top.groupBy((F.col("index") + 1).alias("topic")).agg(
+        F.array_join(in_order, ", ").alias("top_words")
+    )
+
+
+def _per_month(notes: DataFrame, mixes: DataFrame) -> DataFrame:
+    """The notes that each topic leads in, and its share. A note without a mix is all null topic."""
+    mix, index, count = F.col("mix"), F.col("index"), F.col("count")
+    leading = F.array_position(mix, F.array_max(mix)) - 1
+    sums = (
+        join_per_key(notes.select("month", "bag", "count"), mixes, ["bag"], "left")
+        .withColumn("leading", leading)
         .select("month", "leading", count, F.posexplode_outer(mix).alias("index", "weight"))
-        .groupBy("month", "index")
+        .groupBy("month", (index + 1).alias("topic"))
         .agg(
-            total(F.when(F.col("index") == F.col("leading"), count)).alias("n_notes"),
-            (F.sum(F.col("weight") * count) / F.sum(count)).alias("share"),
-        )
-        .select(
-            "month",
-            (F.col("index") + 1).alias("topic"),
-            F.get(F.lit(top_words), "index").alias("top_words"),
-            "n_notes",
-            "share",
+            total(F.when(index.eqNullSafe(F.col("leading")), count)).alias("n_notes"),
+            F.sum(F.coalesce("weight", F.lit(UNITS)) * count).alias("weight"),
         )
     )
+    of_month = F.sum("weight").over(Window.partitionBy("month"))
+    return sums.withColumn("share", F.col("weight") / of_month)

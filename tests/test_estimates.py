@@ -4,6 +4,7 @@ import bisect
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -263,3 +264,20 @@ def test_topics_recover_planted_themes_and_their_drift(spark):
     for month in months:
         assert sum(row.share for row in found if row.month == month) == pytest.approx(1)
         assert sum(row.n_notes for row in found if row.month == month) == 600
+
+
+def test_topics_use_every_word_and_note_whatever_the_partitioning(spark):
+    # More distinct words than any fixed vocabulary, each only in a few notes, and notes without
+    # any.
+    rare = ["".join(letters) for letters in product("bcdfghjklmnpqr", repeat=3)]
+    stems = ["power", "rail", "farm", "school", "water", "clinic"]
+    rows = [
+        {"event_date": date(2023, 3, 1), "notes": f"x{word} {stems[number % 6]}"}
+        for number, word in enumerate(rare * 3)
+    ]
+    rows += [{"event_date": date(2023, 3, 1), "notes": "and the"}] * 5
+    events = events_of(spark, rows)
+    assert topics.theme_vocabulary(topics.note_words(events)).count() > len(rare) > 2_000
+    one, eight = (bag(topics.note_topics(events.repartition(n), 3, iterations=2)) for n in (1, 8))
+    assert one == eight and sum(n_notes for _, _, _, n_notes, _ in one) == len(rows)
+    assert [n_notes for _, topic, _, n_notes, _ in one if topic is None] == [5]
