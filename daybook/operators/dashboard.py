@@ -7,6 +7,7 @@ removes repeated rows: a day that was loaded twice shows in every number but the
 from collections.abc import Mapping
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from daybook.defaults import SIDES
 from daybook.functions.dates import format_day, utc_day
 from daybook.functions.display import event_label, marker_size
 from daybook.functions.measures import additive_headlines, total, total_days, total_events
+from daybook.functions.text import quoted
 from daybook.operators.filters import actor_filter, actor_matches, date_range_filter
 from daybook.schema import EVENT_COLUMNS
 
@@ -29,10 +31,15 @@ def project_events(events: DataFrame) -> DataFrame:
 def order_by_date(events: DataFrame) -> DataFrame:
     """Events by day, then id.
 
-    A sort sends rows with equal keys to one task, so the input split is a last key that lets it
-    divide even a day's flood of rows without an id.
+    A sort sends rows with equal keys to one task, so a last key lets it divide even a day's flood
+    of rows without an id: the row's place in its file, or a hash of it if it comes from no file.
+    Both are deterministic, so a later filter still reaches the scan.
     """
-    return events.orderBy("event_date", "data_id", F.spark_partition_id())
+    try:
+        tie_break = events.metadataColumn("_metadata")["row_index"]
+        return events.orderBy("event_date", "data_id", tie_break)
+    except AnalysisException:
+        return events.orderBy("event_date", "data_id", F.xxhash64(*map(quoted, events.columns)))
 
 
 def days_as_text(events: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Choosing events by day, type and actor. All of these filters reach the file scan."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
 
@@ -25,12 +25,15 @@ def date_range_filter(events: DataFrame, start: date, end: date) -> DataFrame:
 
 
 @contextmanager
-def cached_slice(events: DataFrame, start: date, end: date) -> Iterator[DataFrame]:
+def cached_slice(
+    events: DataFrame, start: date, end: date, columns: Sequence[str] = ("*",)
+) -> Iterator[DataFrame]:
     """A date range that is read once however many questions are asked of it inside the block.
 
-    The cache ends with the block, so a later report never sees stale rows.
+    A cache reads all that it is given, so name the `columns` that the questions need. It ends with
+    the block, so a later report never sees stale rows.
     """
-    events_in_range = date_range_filter(events, start, end).persist()
+    events_in_range = date_range_filter(events, start, end).select(*columns).persist()
     try:
         yield events_in_range
     finally:

@@ -52,39 +52,63 @@ def map_tile_totals(events: DataFrame, zooms: Sequence[int] = (6, 9, 12)) -> Dat
     )
 
 
-def map_sample(events: DataFrame, group_size: int = 20, seed: int = 0) -> DataFrame:
+def map_sample(
+    events: DataFrame, group_size: int = 20, seed: int = 0, n_cells: int = 1_024
+) -> DataFrame:
     """A uniform draw of up to `group_size` events per day and type, weighted to stand for all.
 
-    Every row gets a random arrival time and the earliest are taken. The times are hashed from the
-    row and the seed, so the sample depends neither on the order of the input nor on task retries.
-    Equal rows arrive separately: of c copies, only the first `group_size` arrivals are generated.
+    Rows are hashed into `n_cells` cells per group, which tasks count before any shuffle. The slots
+    are drawn among the cells by their counts, and only the rows of the drawn cells are then read
+    and drawn from. All chance is hashed from the rows and the seed, so the sample depends neither
+    on the order of the input nor on task retries.
     """
     group = ("event_date", "event_type")
     shown = ("data_id", "latitude", "longitude", "fatalities")
-    drawable = events.dropna(subset=["event_date"]).where(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    cell = (*group, "cell")
+    drawable = (
+        events.dropna(subset=["event_date"])
+        .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        .withColumn("cell", F.pmod(F.xxhash64(*shown), F.lit(n_cells)))
     )
+    cells = materialize(drawable.groupBy(*cell).count())
+    n_rows = cells.groupBy(*group).agg(F.sum("count").alias("n_rows"))
+    slots = _first_arrivals(
+        cells, group, ["cell"], group_size, seed
+    ).withColumnRenamed("rank", "slot")
+    slots = materialize(join_per_key(slots, n_rows, group).withColumn("rank", F.col("copy") + 1))
+
+    in_drawn_cells = join_per_key(drawable, slots.select(*cell), cell, "left_semi")
+    drawn = _first_arrivals(
+        in_drawn_cells.groupBy(*cell, *shown).count(), cell, shown, group_size, seed
+    )
+    weight = F.col("n_rows") / F.least("n_rows", F.lit(group_size))
+    filled = join_per_key(drawn, slots.drop("copy"), [*cell, "rank"])
+    return filled.select(*group, "slot", weight.alias("weight"), *shown)
+
+
+def _first_arrivals(
+    counted: DataFrame, group: Sequence[str], keys: Sequence[str], k: int, seed: int
+) -> DataFrame:
+    """Up to `k` uniform draws per group from rows that each stand for `count` copies.
+
+    Every copy gets a random arrival time and the earliest are taken, numbered by `rank`. Of a row's
+    copies, only the first `k` arrivals are generated, numbered from 0 by `copy`.
+    """
     copies = F.col("count")
 
     def wait_for_next(arrived: Column) -> Column:
         """The exponential wait until one more of the copies that haven't arrived yet does."""
-        nulls = [F.col(name).isNull() for name in shown]
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), arrived, *group, *shown, *nulls), 11)
+        nulls = [F.col(name).isNull() for name in keys]
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), arrived, *group, *keys, *nulls), 11)
         return -F.ln((bits + 0.5) / 2**53) / (copies - arrived)
 
     arrival = F.aggregate(
         F.sequence(F.lit(0), F.col("copy")), F.lit(0.0), lambda time, nth: time + wait_for_next(nth)
     )
-    n_drawn = F.least(copies, F.lit(group_size)).cast("int")
-    arrivals = (
-        drawable.groupBy(*group, *shown)
-        .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), n_drawn - 1)))
-        .select(*group, *shown, arrival.alias("arrival"))
-    )
-    drawn = top_per_group(arrivals, group, ["arrival", *shown], group_size, rank="slot")
-    weights = drawable.groupBy(*group).count().select(*group, (copies / n_drawn).alias("weight"))
-    return join_per_key(drawn, weights, group).select(*group, "slot", "weight", *shown)
+    numbers = F.sequence(F.lit(0), F.least(copies, F.lit(k)).cast("int") - 1)
+    numbered = counted.withColumn("copy", F.explode(numbers))
+    arrivals = numbered.select(*group, *keys, "copy", arrival.alias("arrival"))
+    return top_per_group(arrivals, group, ["arrival", *keys, "copy"], k).drop("arrival")
 
 
 def hotspot_clusters(events: DataFrame, cells_per_degree: int = 10, min_rows: int = 2) -> DataFrame:

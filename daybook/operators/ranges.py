@@ -54,29 +54,38 @@ def totals_inside(ranges: DataFrame, spans: DataFrame, measures: Sequence[str])
     `ranges` has distinct `start_date` and `end_date` pairs; `spans` has `first_day` and `last_day`.
     One number exceeds another if, at the highest binary digit in which they differ, it has the 1.
     So a span shares exactly one bucket with each range that starts on or before its first day,
-    and none with the others. In a bucket, a running sum by last day does the rest.
+    and none with the others. In a bucket, a running sum by last day does the rest. Most of a
+    range's buckets stand for high digits that all real dates share; they hold no span and are
+    dropped before the window, where each would otherwise receive every range.
     """
     span_rows = (
         spans.withColumn("bucket", F.explode(_buckets(F.col("first_day"), bit=1)))
         .groupBy("bucket", F.col("last_day").alias("day"))
         .agg(*totals(*measures), F.max("last_day").alias("last_day"))
     )
-    range_rows = ranges.select(
-        *BOUNDS,
-        F.col("end_date").alias("day"),
-        F.explode(_buckets(F.col("start_date"), bit=0, offset=-1)).alias("bucket"),
-    )
+    range_rows = _range_rows(ranges, span_rows)
     so_far = Window.partitionBy("bucket").orderBy("day")
     running = {name: F.sum(name).over(so_far) for name in measures}
     return (
         span_rows.unionByName(range_rows, allowMissingColumns=True)
         .withColumns(running | {"last_day": F.max("last_day").over(so_far)})
         .where(F.col("start_date").isNotNull())
+        .unionByName(ranges.select(*BOUNDS), allowMissingColumns=True)
         .groupBy(*BOUNDS)
         .agg(*totals(*measures), F.max("last_day").alias("last_day"))
     )
 
 
+def _range_rows(ranges: DataFrame, span_rows: DataFrame) -> DataFrame:
+    """Each range in those of its buckets that hold a span. The calendar bounds their number."""
+    held = span_rows.agg(F.collect_set("bucket")).scalar()
+    buckets = _buckets(F.col("start_date"), bit=0, offset=-1)
+    in_buckets = ranges.select(*BOUNDS, F.explode(buckets).alias("bucket"))
+    return in_buckets.where(F.array_contains(held, F.col("bucket"))).withColumn(
+        "day", F.col("end_date")
+    )
+
+
 def _single_days(events: DataFrame, *measures: Column) -> DataFrame:
     dated = events.where(F.col("event_date").isNotNull())
     per_day = dated.groupBy(F.col("event_date").alias("first_day")).agg(*measures)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import SECONDS_PER_DAY, month_start
-from daybook.functions.measures import total
+from daybook.functions.measures import total, totals
 from daybook.operators.ranges import BOUNDS, answer_requests, distinct_ranges
 from daybook.schema import TEXT, schema_of
 
@@ -107,9 +107,13 @@ def distinct_by_province(events: DataFrame) -> DataFrame:
             *(distinct_sketch(column).alias(name) for name, column in counted.items()),
         )
     )
-    return cells.cube("admin1", "month").agg(
+    levels = cells.cube("admin1", "month").agg(
         total("n_rows").alias("n_rows"), *(_merged_estimate(name).alias(name) for name in counted)
     )
+    # A cube of no rows is empty, but the whole table has a total even then.
+    whole_table = events.sparkSession.range(1).select()
+    padded = levels.unionByName(whole_table, allowMissingColumns=True)
+    return padded.groupBy("admin1", "month").agg(*totals("n_rows", *counted))
 
 
 def upload_lag_quantiles(

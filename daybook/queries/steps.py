@@ -99,7 +99,8 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def cached_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Each bar of the fatalities chart as a share of the headline toll, from one cached slice."""
-    with filters.cached_slice(incidents(spark, folder), START, END) as events:
+    columns = ("event_date", "event_type", "fatalities")
+    with filters.cached_slice(incidents(spark, folder), START, END, columns) as events:
         (toll,) = events.agg(measures.total_fatalities()).first()
         bars = materialize(dashboard.daily_fatalities_by_type(events))
     return bars.withColumn("share", F.try_divide("fatalities", F.lit(toll)))

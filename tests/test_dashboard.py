@@ -1,10 +1,12 @@
 """The dashboard's datasets, on seven events that can be checked by eye."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators import dashboard, filters
-from daybook.plans.report import write_report
+from daybook.plans.report import latest_report, write_report
 from daybook.sources.tables import read_table
 from tests.builders import at, bag, events_of, jan, plan_of
 
@@ -97,11 +99,43 @@ def test_a_report_stays_as_written_when_the_table_changes(spark, store, events,
     assert report.headline.first() == (2, 5, 12, 1, 4, 1)
     assert report.points.count() == report.frames.count() == 6 and "label" in report.points.columns
     assert report.panels().where("panel = 'fatalities'").agg(F.sum("value")).first()[0] == 12
-    files = sorted((tmp_path / "report" / "table").glob("*.parquet"))
+    files = sorted(Path(report.path, "table").glob("*.parquet"))
     days = [row.event_date for file in files for row in spark.read.parquet(str(file)).collect()]
     assert days == sorted(days)
 
 
+def test_a_report_has_its_texts_and_counts_only_once_it_is_complete(spark, events, tmp_path):
+    folder = str(tmp_path)
+    assert latest_report(spark, folder) is None
+    first = write_report(events, jan(1), jan(2), folder, as_of=jan(16), raw_table=False)
+    assert first.about.first() == (jan(1), jan(2), "05 January, 2023")
+    assert bag(first.frames, "label") == bag(first.points, "label") and first.table is None
+
+    broken = events.withColumn("notes", F.raise_error("stopped on purpose").cast("string"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        write_report(broken, jan(1), jan(2), folder)
+    assert latest_report(spark, folder).endswith(first.path)
+    second = write_report(events, jan(1), jan(2), folder)
+    assert latest_report(spark, folder).endswith(second.path)
+    assert second.headline.first() == first.headline.first()
+
+
+def test_only_the_raw_table_of_a_report_is_sorted(events, tmp_path, written_plans):
+    write_report(events, jan(1), jan(2), str(tmp_path), raw_table=False)
+    assert written_plans and not any("rangepartitioning" in plan for plan in written_plans)
+
+
+def test_a_cached_slice_and_a_sorted_range_read_only_what_they_need(
+    spark, configure, sample_folder
+):
+    configure({"spark.sql.maxMetadataStringLength": 2_000})
+    events = read_table(spark, sample_folder, "incidents")
+    with filters.cached_slice(events, jan(1), jan(9), ["event_date", "fatalities"]) as cached:
+        assert "notes" not in plan_of(cached)
+    battles = dashboard.range_query(events, jan(1), jan(9)).where("event_type = 'Battles'")
+    assert "EqualTo(event_type,Battles)" in plan_of(battles)
+
+
 def test_filters_and_column_choice_reach_the_files(spark, configure, sample_folder):
     configure({"spark.sql.maxMetadataStringLength": 2_000})
     events = filters.date_range_filter(

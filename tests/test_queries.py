@@ -15,6 +15,7 @@ WITHOUT_SQL = {
     if name == "map_sample" or query.__module__.endswith("estimates")
 }
 WITH_SQL = sorted(set(QUERIES) - WITHOUT_SQL)
+ROWS_WITHOUT_INPUT = {"approx_distinct_by_province": [(None, None, 0, 0, 0, 0)]}
 
 
 def sql_of(name):
@@ -22,11 +23,13 @@ def sql_of(name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, sample_folder, name):
+def test_sample_tables(spark, sample_folder, written_plans, name):
     result = QUERIES[name](spark, sample_folder)
     assert_matches_sql(result, sql_of(name), sample_folder)
     for all_pairs_or_row_by_row in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert all_pairs_or_row_by_row not in plan_of(result)
+        assert not any(
+            all_pairs_or_row_by_row in plan for plan in [*written_plans, plan_of(result)]
+        )
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -44,5 +47,5 @@ def test_empty_tables(spark, empty_folder, name):
 def test_estimates_run_on_odd_and_empty_tables(spark, odd_folder, empty_folder, name):
     odd, empty = QUERIES[name](spark, odd_folder), QUERIES[name](spark, empty_folder)
     assert odd.dtypes == empty.dtypes
-    assert odd.collect() or name == "note_topics"
-    assert all(row.n_rows == 0 for row in empty.collect())
+    assert odd.collect()
+    assert [tuple(row) for row in empty.collect()] == ROWS_WITHOUT_INPUT.get(name, [])
