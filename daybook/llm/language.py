@@ -5,7 +5,7 @@ compressed with every dictionary, and the one that gives the fewest bytes names
 no dictionary competes too, so a text in a language that was never learned has a narrow margin.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from daybook.llm.batches import Kernel, map_arrays
 from daybook.llm.columns import with_fields
 from daybook.operators.joins import top_per_group
+from daybook.session import materialize
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
@@ -46,19 +47,27 @@ def fit_languages(
     """
     rows = labelled.select(
         F.col(label).alias("label"), F.substring(text, 1, excerpt_chars).alias("excerpt")
-    ).dropna()
-    counts = rows.groupBy("label").count().limit(max_languages + 1).collect()
+    ).dropna(subset="label")
+    counts = dict(rows.groupBy("label").count().limit(max_languages + 1).collect())
     if len(counts) > max_languages:
         raise ValueError(f"The column {label} has more than {max_languages} languages.")
-
-    drawn = rows.withColumn("draw", F.xxhash64("excerpt", F.lit(seed)))
-    sample = top_per_group(drawn, ["label"], ["draw"], sample_rows)
-    words: dict[str, Counter] = {
-        row.label: Counter() for row in sorted(counts, key=lambda row: (-row["count"], row.label))
-    }
-    for row in sample.select("label", "excerpt").distinct().toLocalIterator(True):
+    if not counts:
+        return {}
+
+    # Only about twice the sample passes this test, so what is ranked doesn't grow with the input.
+    n_rows = F.create_map(*(F.lit(part) for entry in counts.items() for part in entry))
+    draw = F.shiftrightunsigned(F.xxhash64("excerpt", F.lit(seed)), 11) / 2**53
+    drawn = rows.dropna().withColumn("draw", draw)
+    likely = drawn.where(F.col("draw") * n_rows[F.col("label")] < 2 * sample_rows)
+    sample = top_per_group(likely, ["label"], ["draw"], sample_rows)
+
+    words: dict[str, Counter] = defaultdict(Counter)
+    for row in materialize(sample.select("label", "excerpt").distinct()).toLocalIterator():
         words[row.label].update(_words(row.excerpt))
-    return {language: _dictionary(found, dictionary_bytes) for language, found in words.items()}
+    commonest_first = sorted(words, key=lambda language: (-counts[language], language))
+    return {
+        language: _dictionary(words[language], dictionary_bytes) for language in commonest_first
+    }
 
 
 def identify_languages(
