@@ -25,7 +25,11 @@ from daybook.session import materialize, small_frame
 
 Weights = Callable[[list[str | None]], Mapping[str | None, float]]
 
-DOCUMENTS_PER_BUCKET = 128
+# A bucket can only make up for taking or leaving a long document if it holds several times as much
+# in other ones. So it grows with its pattern's longest document, but only between these bounds.
+LONGEST_DOCUMENTS_PER_BUCKET = 4
+MIN_BUCKET_ROWS = 128
+MAX_BUCKET_ROWS = 65_536
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,9 @@ def mix_sources(
     `max_epochs` times its source's size, and the excess is shared again by weight. The documents
     gain `copies`, at most `max_epochs`, and `credited`, the source that each copy counts for.
     `Mix.sources` has `source`, `source_size`, `target`, and the words `routed` to it, which fall
-    short of the target only where overlapping sources compete for the same documents.
+    short of the target only where overlapping sources compete for the same documents. Documents
+    are never cut, so one that outweighs all others of its pattern can put a source off its target
+    by up to half of its size in each epoch.
 
     Null is a source like any other, and a source without a weight has weight 0. A document with no
     sources or with a null or zero size gets no copies. Rows that agree in id, sources and size are
@@ -81,20 +87,17 @@ def mix_sources(
     counted = keyed.groupBy(F.col(held).alias("key")).count()
     units = materialize(counted.select("key", (F.col("key.size") * F.col("count")).alias("words")))
 
-    totals = units.groupBy("key.pattern").agg(F.sum("words"), F.count("*"))
+    totals = units.groupBy("key.pattern").agg(F.sum("words"), F.max("words"), F.count("*"))
     patterns = totals.limit(max_patterns + 1).collect()
     if len(patterns) > max_patterns:
         raise ValueError(f"The documents have more than {max_patterns} combinations of sources.")
     patterns.sort(key=lambda row: list(map(_null_last, row.pattern)))
-    sizes = {tuple(pattern): words for pattern, words, _ in patterns}
+    sizes = {tuple(pattern): words for pattern, words, *_ in patterns}
     flow, by_source = _plan(sizes, weights, budget, max_epochs)
 
     buckets = small_frame(
         docs.sparkSession,
-        (
-            (pattern, number, math.ceil(n_units / DOCUMENTS_PER_BUCKET))
-            for number, (pattern, _, n_units) in enumerate(patterns)
-        ),
+        ((pattern, n, _n_buckets(*counts)) for n, (pattern, *counts) in enumerate(patterns)),
         schema_of(key=ArrayType(TEXT), number=INT, n_buckets=LONG),
     )
     shares = [_epoch_shares(flow[pattern], words) for pattern, words in sizes.items()]
@@ -135,6 +138,11 @@ def _plan(
     return flow, [(name, source_sizes[name], targets[name], routed[name]) for name in names]
 
 
+def _n_buckets(words: int, longest: int, n_units: int) -> int:
+    balanced = words // (LONGEST_DOCUMENTS_PER_BUCKET * max(longest, 1))
+    return max(min(balanced, n_units // MIN_BUCKET_ROWS), math.ceil(n_units / MAX_BUCKET_ROWS))
+
+
 def _null_last(source: str | None) -> tuple[bool, str]:
     return source is None, source or ""
 
