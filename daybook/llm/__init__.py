@@ -1,8 +1,8 @@
 """Operators that turn raw documents, pages, vectors and chats into training data.
 
-Nothing else in the library imports this package. Its operators share three conventions: they keep
-every row and every column that they don't write, a column that they write replaces an input column
-of the same name, and an empty input gives an empty result with the usual columns.
+Nothing else in the library imports this package. Its operators share some conventions. One that
+adds columns keeps all others, but replaces an input column of the same name. One that returns a
+table of its own ignores the columns it has no use for. An empty input gives an empty result.
 """
 
 import sys

@@ -19,13 +19,14 @@ BLOCKS = HEADINGS | LISTS | {
 }
 # No end tag, written or implied, reaches out of these.
 SCOPES = CELLS | {"caption", "object", "table", "template"}
+INLINE_SCOPES = SCOPES | BLOCKS
 
 # For a start tag: the open elements that it ends, and those that it doesn't look beyond.
 IMPLIED_ENDS = {
     "li": ({"li"}, SCOPES | LISTS),
     "dd": ({"dd", "dt"}, SCOPES | {"dl"}),
     "dt": ({"dd", "dt"}, SCOPES | {"dl"}),
-    "a": ({"a"}, SCOPES | BLOCKS),
+    "a": ({"a"}, INLINE_SCOPES),
     "option": ({"option"}, SCOPES | {"select"}),
     "tr": ({"tr", "caption"}, {"table"}),
     **dict.fromkeys(CELLS, (CELLS | {"caption"}, {"table"})),
@@ -51,6 +52,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    depth: int = 0
 
 
 class Page:
@@ -98,12 +100,12 @@ class Page:
             self._close(*IMPLIED_ENDS[tag])
         if tag in CELLS and self._open[-1].tag in ROW_GROUPS | {"table"}:
             self._start("tr", "")
-        element = Element(tag, _attributes(attributes))
+        element = Element(tag, _attributes(attributes), depth=self._open[-1].depth + 1)
         self._open[-1].children.append(element)
         closes_itself = attributes.endswith("/") and (
             tag in RAW_TEXT or tag == "svg" or self._is_open("svg")
         )
-        if tag not in VOID and not closes_itself and len(self._open) < MAX_DEPTH:
+        if tag not in VOID and not closes_itself and element.depth < MAX_DEPTH:
             self._open.append(element)
 
     def _end(self, tag: str) -> None:
@@ -114,7 +116,7 @@ class Page:
                 self._open[-1].children.append(Element("p"))
         elif tag == "br":
             self._start("br", "")
-        elif not self._close({tag}, _INLINE_LIMITS):
+        elif not self._close({tag}, INLINE_SCOPES):
             self._end_around_blocks(tag)
 
     def _end_around_blocks(self, tag: str) -> None:
@@ -140,9 +142,6 @@ class Page:
         return any(element.tag == tag for element in self._open)
 
 
-_INLINE_LIMITS = SCOPES | BLOCKS
-
-
 def _attributes(text: str) -> dict[str, str]:
     """Attribute values by lower-case name. Of two with the same name, the first counts."""
     found = reversed(_ATTRIBUTE.findall(text))

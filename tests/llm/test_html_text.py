@@ -57,7 +57,10 @@ def test_no_tag_soup_loses_or_repeats_a_word(tags):
     assert sorted(re.findall(r"w\d+", render(source)[1])) == sorted(re.findall(r"w\d+", source))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<ul><li>", "<table><td>", "<b>", "<blockquote>"])
+MISNESTED = "<b>" * 20 + "<div>" + "</b>" * 20
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<ul><li>", "<table><td>", "<b>", MISNESTED])
 def test_nesting_of_any_depth_keeps_its_words_apart(opening):
     assert render(f"{opening}word " * 2_000)[1].split().count("word") == 2_000
 
