@@ -23,6 +23,8 @@ from daybook.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel
 # How much lower than the rarest piece a unigram model scores a character that it lacks.
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_PAIRS = 400_000
+# Few stretches are longer than this, so beyond it a step has too few edges to gain from arrays.
+ARRAY_STEPS = 128
 
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -137,12 +139,15 @@ class Segmenter:
         is_cut = np.cumsum(opened) == 0
         cuts = np.flatnonzero(is_cut)
         depths = np.arange(size) - np.repeat(cuts[:-1], np.diff(cuts))
-        edge_depths = depths.astype(np.min_scalar_type(depths.max()))[ends - 1]
+        n_steps = max(ARRAY_STEPS, self._patterns.shape[1])
+        edge_depths = depths.clip(max=n_steps).astype(np.uint16)[ends - 1]
         by_position = np.argsort(edge_depths, kind="stable")
+        step_ends = np.cumsum(np.bincount(edge_depths))[:n_steps]
+        *steps, deep = np.split(by_position, step_ends)
 
         last = np.zeros(size + 1, np.int32)
-        totals = np.zeros(size + 1)
-        for step in np.split(by_position, np.cumsum(np.bincount(edge_depths))[:-1]):
+        totals = np.full(size + 1, -np.inf)
+        for step in steps:
             start, end, piece = starts[step], ends[step], ids[step]
             if self._model.algorithm == BPE:
                 winners = self._compatible(np.where(is_cut[start], -1, last[start]), piece)
@@ -152,6 +157,8 @@ class Segmenter:
                 winners = best_first[np.diff(end[best_first], prepend=-1) != 0]
                 totals[end[winners]] = reached[winners]
             last[end[winners]] = piece[winners]
+        deep = deep[np.lexsort((starts[deep], ends[deep]))]
+        self._relax_in_turn(*map(memoryview, (starts[deep], ends[deep], ids[deep], last, totals)))
 
         chosen = np.zeros(size + 1, bool)
         at = cuts[1:]
@@ -161,6 +168,23 @@ class Segmenter:
             at = at[~is_cut[at]]
         return np.flatnonzero(chosen), last[chosen]
 
+    def _relax_in_turn(
+        self,
+        starts: memoryview,
+        ends: memoryview,
+        ids: memoryview,
+        last: memoryview,
+        totals: memoryview,
+    ) -> None:
+        """Relax edges one by one, none of which starts at a cut, as in a long run of one letter."""
+        scores, size = memoryview(self._scores), len(self._lengths)
+        for start, end, piece in zip(starts, ends, ids):
+            if self._model.algorithm == BPE:
+                if self._stay_apart(last[start] * size + piece):
+                    last[end] = piece
+            elif (reached := totals[start] + scores[piece]) > totals[end]:
+                totals[end], last[end] = reached, piece
+
     def _compatible(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether each piece may follow the one before it, which is -1 at a cut."""
         inverse, pairs = pd.factorize(before.astype(np.int64) * len(self._lengths) + after)

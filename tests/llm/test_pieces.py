@@ -36,7 +36,7 @@ ODD_TEXTS = [
     "tab\tand\r\nline\x00",
     "</s><s><unk><0x41>",
     "😀 𝔘 日本語のテキスト é",
-    "a" * 20_000,
+    "a" * 300_000,
     " " * 333 + "=-" * 300,
     "The same again. " * 30_000,
     "tie",
@@ -102,6 +102,7 @@ def test_other_models_agree_with_the_library(algorithm, letters):
     pieces = [(p, -chance.randint(1, 40) / 4, NORMAL) for p in [*"ab▁", *sorted(longer), "▁a"]]
     data = model_file(list({piece[0]: piece for piece in pieces}.values()), algorithm)
     texts = ["".join(chance.choices("aaabbb  ?", k=chance.randint(0, 40))) for _ in range(300)]
+    texts += ["".join(chance.choices("ab", k=2_000)), *(run * 500 for run in ("a", "b", "ab"))]
     ids = PieceCodec(parse_piece_model(data)).encode(pa.array(texts))
     assert ids.to_pylist() == sentencepiece.SentencePieceProcessor(model_proto=data).encode(texts)
 
