@@ -76,12 +76,14 @@ def test_the_raw_table_is_in_day_order_with_inclusive_bounds_and_utc_days(events
     assert {row.upload_date for row in rows} == {"1970-01-01"}
 
 
-def test_sorting_divides_a_flood_of_equal_rows(spark, configure):
+def test_sorting_divides_a_flood_of_equal_rows(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     flood = spark.range(0, 8_000, 1, 16).select(
         F.lit(jan(5)).alias("event_date"), F.lit(None).cast("string").alias("data_id")
     )
-    assert max(bag(dashboard.order_by_date(flood).select(F.spark_partition_id())).values()) <= 2_000
+    flood.write.parquet(str(tmp_path / "incidents.parquet"))
+    in_order = dashboard.range_query(read_table(spark, str(tmp_path), "incidents"), jan(5), jan(5))
+    assert max(bag(in_order.select(F.spark_partition_id())).values()) <= 2_000
 
 
 def test_a_slice_is_cached_only_inside_its_block(events):

@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from daybook import session
+from daybook.operators import maps, ranges
 from daybook.operators.joins import join_per_key, top_per_group
 from daybook.operators.reporting import notes_search
 from daybook.sources.http_feed import FeedClient, feed_requests, land_responses, landing_table
@@ -43,6 +44,28 @@ def test_a_ranking_is_cut_down_before_the_shuffle(rows_with_a_hot_key):
     assert "Partial" in plan_of(top_per_group(rows_with_a_hot_key, ["key"], ["text"], 5))
 
 
+def test_no_window_partition_gets_every_range(spark):
+    first = F.date_add(F.lit(jan(1)), F.col("id").cast("int"))
+    days = spark.range(256).select(first.alias("start_date"), first.alias("end_date"))
+    spans = days.select(F.explode(ranges._buckets(F.col("start_date"), bit=1)).alias("bucket"))
+    per_bucket = bag(ranges._range_rows(days, spans), "bucket")
+    assert max(per_bucket.values()) < 256 and per_bucket.total() < 8 * 256
+
+
+def test_a_sample_groups_only_the_rows_of_its_drawn_cells(spark, written_plans):
+    events = spark.range(50_000).select(
+        F.lit(jan(5)).alias("event_date"),
+        F.col("id").cast("string").alias("data_id"),
+        *(F.col("id").alias(name) for name in ("latitude", "longitude", "fatalities")),
+        (F.col("id") % 2).alias("event_type"),
+    )
+    sample = maps.map_sample(events)
+    exchanges = [line for plan in written_plans for line in plan.splitlines() if "Exchange" in line]
+    assert exchanges and not any("data_id" in line for line in exchanges)
+    plan = plan_of(sample)
+    assert plan.rindex("partial_count") < plan.index("LeftSemi") and sample.count() == 40
+
+
 def test_only_a_scan_with_too_few_splits_is_dealt_out(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in plan_of(spread(spark.range(0, 100, 1, cores), "id"))
