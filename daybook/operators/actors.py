@@ -152,9 +152,9 @@ def actor_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -
 
     jump = F.when(F.col("target").isNull(), (1 - damping) / n_actors).otherwise(0.0)
     received = (F.sum(F.col("score") * F.col("share")) + jump).alias("score")
-    scores = events.sparkSession.range(1).select(
-        base.alias("actor"), F.lit(1 / n_actors).alias("score")
-    )
+    # Stored, because Catalyst would turn a join with a constant key into a nested loop.
+    start = events.sparkSession.range(1).select(base, F.lit(1 / n_actors))
+    scores = materialize(start.toDF("actor", "score"))
     for iteration in range(1, iterations + 1):
         passed_on = join_per_key(links, scores, ["actor"]).groupBy("target").agg(received)
         scores = passed_on.withColumnRenamed("target", "actor")
