@@ -22,6 +22,8 @@ def map_arrays(
         kernel = new_kernel()
         for batch in batches:
             yield from map(kernel, slices(batch, max_bytes))
+            # Workers outlive their task, and Arrow would keep its peak for as long as they do.
+            pa.default_memory_pool().release_unused()
 
     # Kernels are deterministic. The mark keeps Spark from running one again for a later filter.
     return F.arrow_udf(apply, returns).asNondeterministic()(column)

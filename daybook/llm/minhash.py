@@ -21,12 +21,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import map_arrays
+from daybook.llm.batches import SLICE_BYTES, map_arrays
 from daybook.llm.columns import look_up, private_name
 from daybook.llm.stars import star_components
 from daybook.llm.tiles import link_within_groups
 from daybook.operators.joins import join_per_key
-from daybook.session import materialize
+from daybook.session import materialize, overridden
 
 # The chance that verifying signatures rejects a pair that is exactly at the threshold.
 VERIFICATION_LOSS = 1e-7
@@ -182,7 +182,9 @@ def _sketches(docs: DataFrame, method: MinHash, doc_id: str, text: str) -> DataF
         *_identity(doc_id, text),
         map_arrays(F.col(text).cast("binary"), fields, lambda: sketch_all).alias("sketch"),
     )
-    return materialize(sketched.select("id", "checksum", "sketch.*"))
+    # Both the JVM and the worker hold a whole Arrow batch outside the heap.
+    with overridden(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES}):
+        return materialize(sketched.select("id", "checksum", "sketch.*"))
 
 
 def _identity(doc_id: str, text: str) -> tuple[Column, Column]:
