@@ -7,6 +7,8 @@ escaped, which keeps the written form of a conversation unambiguous.
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -58,10 +60,14 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """One more backslash after the first character of each control string, escaped or not."""
-        return F.regexp_replace(text, f"({self._openings()})", r"$1\\")
+        replaced = F.regexp_replace(text, f"({self._openings()})", r"$1\\")
+        # Few texts have a character that opens a control string, and looking for those is cheap.
+        openings = (text.contains(first) for first in sorted({c[0] for c in self._controls}))
+        return F.when(reduce(or_, openings), replaced).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, rf"({self._openings()})\\", "$1")
+        replaced = F.regexp_replace(text, rf"({self._openings()})\\", "$1")
+        return F.when(text.contains("\\"), replaced).otherwise(text)
 
     @property
     def _controls(self) -> tuple[str, ...]:
