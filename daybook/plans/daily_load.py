@@ -18,7 +18,7 @@ from daybook.functions.measures import total
 from daybook.operators.joins import without_keys
 from daybook.plans.batches import typed_records
 from daybook.schema import DATE, LONG, REQUEST_KEY, TEXT, schema_of
-from daybook.session import materialize, scratch, small_frame
+from daybook.session import materialize, run_together, scratch, small_frame
 from daybook.sources.envelope import parse_responses, unknown_values
 from daybook.sources.paging import follow_pages, responses_for
 from daybook.sources.store import EventStore
@@ -141,14 +141,20 @@ def _load(responses: DataFrame, store: EventStore, settings: LoadSettings) -> di
     is_accepted = _names_requested_day(F.col("known.event_date"))
     fields = frozenset().union(*(load.unknown_fields for load in loaded.values()))
 
+    def set_aside() -> None:
+        none_rejected = [day for day, load in loaded.items() if not load.n_rejected]
+        if len(none_rejected) < len(loaded) or store.rejected.days() & set(none_rejected):
+            unknown = unknown_values(store.rejected.columns_for(fields), blank_is_null=False)
+            origin = ("request_date", "response_id", "position")
+            rejected = records.where(~is_accepted).select(*origin, "known.*", *unknown)
+            store.rejected.replace(rejected, none_rejected)
+
+    def plan_events() -> DataFrame:
+        return typed_records(records.where(is_accepted), store.events.columns_for(fields))
+
     # The rejected records go first: once a day has events, a backfill won't come back to it.
-    none_rejected = [day for day, load in loaded.items() if not load.n_rejected]
-    if len(none_rejected) < len(loaded) or store.rejected.days() & set(none_rejected):
-        unknown = unknown_values(store.rejected.columns_for(fields), blank_is_null=False)
-        rejected = records.where(~is_accepted)
-        origin = ("request_date", "response_id", "position")
-        store.rejected.replace(rejected.select(*origin, "known.*", *unknown), none_rejected)
-    events = typed_records(records.where(is_accepted), store.events.columns_for(fields))
+    with store.events.tuned():
+        _, events = run_together(store.spark, set_aside, plan_events)
     store.events.replace(events, [day for day, load in loaded.items() if not load.n_accepted])
     return loads
 

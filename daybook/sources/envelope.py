@@ -21,6 +21,9 @@ OPEN_RECORD = MapType(TEXT, TEXT)
 # A text that no body can hold or guess, for marking what this module itself has put in.
 _MARK = uuid.uuid4().hex
 
+# One field of a record whose names and values are in the arrays `keys` and `values`.
+_VALUE_OF = "get(values, int(array_position(keys, '{0}')) - 1) AS {0}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -117,10 +120,9 @@ def envelope_unnest(responses: DataFrame, keep: Sequence[str] = ("response_id",)
     A row has the response's `keep` columns, its `position` in the array from 1, and the known
     fields. Numbers stay as written; JSON nulls and absent fields are null.
     """
-    records = F.posexplode("records").alias("index", "record")
-    unnested = _with_exact_records(responses, FEED_SCHEMA).select(*keep, "has_marks", records)
-    fields = (_as_written(F.col("record")[field]).alias(field) for field in FEED_FIELDS)
-    return unnested.select(*keep, (F.col("index") + 1).alias("position"), *fields)
+    exact = _with_exact_records(responses, FEED_SCHEMA)
+    unnested = exact.select(*keep, F.posexplode("records").alias("index", "record"))
+    return unnested.select(*keep, (F.col("index") + 1).alias("position"), "record.*")
 
 
 def parse_responses(responses: DataFrame, **summaries: Column) -> DataFrame:
@@ -131,7 +133,7 @@ def parse_responses(responses: DataFrame, **summaries: Column) -> DataFrame:
     `unknown`. The `body` is kept only if it is unusable. A response's first row is `is_first`, and
     also has its `n_records`, its `unknown_fields`, and the `summaries` of its array `records`.
     """
-    known, records = F.lit(list(FEED_FIELDS)), F.col("records")
+    known, records = F.split(F.lit(",".join(FEED_FIELDS)), ","), F.col("records")
     about = summaries | {
         "n_records": F.array_size(records),
         "unknown_fields": F.array_except(F.flatten(F.transform(records, F.map_keys)), known),
@@ -140,7 +142,7 @@ def parse_responses(responses: DataFrame, **summaries: Column) -> DataFrame:
     described = _with_exact_records(responses, OPEN_RECORD).withColumns(
         about | {"body": unusable_body}
     )
-    carried = [*responses.columns, "has_marks", *about]
+    carried = [*responses.columns, *about]
     unnested = described.select(*carried, F.posexplode_outer(records).alias("index", "record"))
     # Of a name that a record repeats, the last value counts.
     unnested = unnested.select(
@@ -151,7 +153,7 @@ def parse_responses(responses: DataFrame, **summaries: Column) -> DataFrame:
     )
 
     def value_of(field: Column) -> Column:
-        return _as_written(F.get("values", F.array_position("keys", field).cast("int") - 1))
+        return F.get("values", F.array_position("keys", field).cast("int") - 1)
 
     is_first = F.coalesce(F.col("index") == 0, F.lit(True))
     unknown = F.transform(
@@ -163,7 +165,7 @@ def parse_responses(responses: DataFrame, **summaries: Column) -> DataFrame:
         is_first.alias("is_first"),
         *(F.when(is_first, F.col(name)).alias(name) for name in about),
         (F.col("index") + 1).alias("position"),
-        F.struct(*(value_of(F.lit(field)).alias(field) for field in FEED_FIELDS)).alias("known"),
+        F.expr(f"struct({', '.join(map(_VALUE_OF.format, FEED_FIELDS))})").alias("known"),
         unknown.alias("unknown"),
     )
 
@@ -185,15 +187,22 @@ def unknown_values(columns: Mapping[str, str], blank_is_null: bool = True) -> li
 
 
 def _with_exact_records(responses: DataFrame, record_type: DataType) -> DataFrame:
-    """`with_records`, where the values of a response that `has_marks` need `_as_written`."""
+    """`with_records`, with every unquoted number as it is written."""
     body = F.col("body")
     marked = F.regexp_replace(body, _UNQUOTED_NUMBER, f'$1"{_MARK}$2"')
-    records = records_in(F.when(F.col("has_marks"), marked).otherwise(body), record_type)
-    flagged = responses.withColumn("has_marks", body.rlike(_MAY_BE_REPRINTED))
-    return flagged.select("*", F.explode(F.array(records)).alias("records"))
-
-
-def _as_written(value: Column) -> Column:
-    """Take the mark off a number, and inside a nested value also the quotes that came with it."""
-    unmarked = F.regexp_replace(value, f'"{_MARK}([^"]*+)"|\\A{_MARK}', "$1")
-    return F.when(F.col("has_marks"), unmarked).otherwise(value)
+    # The mark comes off a number, and inside a nested value so do the quotes that came with it.
+    unmarked = f"""regexp_replace({{}}, '"{_MARK}([^"]*+)"|^{_MARK}', '$1')""".format
+    if isinstance(record_type, StructType):
+        values = (f"{unmarked(f'record.{name}')} AS {name}" for name in record_type.names)
+        as_written = f"struct({', '.join(values)})"
+    else:
+        as_written = f"transform_values(record, (name, value) -> {unmarked('value')})"
+
+    has_marks = F.col("has_marks")
+    records = records_in(F.when(has_marks, marked).otherwise(body), record_type)
+    restored = F.when(has_marks, F.expr(f"transform(records, record -> {as_written})"))
+    return (
+        responses.withColumn("has_marks", body.rlike(_MAY_BE_REPRINTED))
+        .select("*", F.explode(F.array(records)).alias("records"))
+        .withColumn("records", restored.otherwise(F.col("records")))
+    )

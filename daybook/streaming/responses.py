@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType
 from daybook.defaults import PAGE_SIZE
 from daybook.plans.batches import append_unseen, typed_records
 from daybook.schema import DATE, EVENT_SCHEMA, INT, LONG, RESPONSE_SCHEMA, TEXT, joined, schema_of
-from daybook.session import materialize
+from daybook.session import materialize, run_together
 from daybook.sources.catalog import refresh_catalog
 from daybook.sources.day_table import DayTable
 from daybook.sources.envelope import parse_responses, unknown_fields_of, with_problems
@@ -63,8 +63,12 @@ class IncrementalIngest:
             append_unseen(self.unusable, unusable, ["response_id"])
         else:
             self.begun.write(batch_id)
-            self.events.append(events)
-            self.unusable.append(unusable, layout=lambda rows: rows)
+            with self.events.tuned():
+                run_together(
+                    self.spark,
+                    lambda: self.events.append(events),
+                    lambda: self.unusable.append(unusable, layout=lambda rows: rows),
+                )
         if self.name:
             widened = self.events.days_of(events) if columns else ()
             refresh_catalog(self.events, self.name, changed=widened)
