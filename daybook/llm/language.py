@@ -5,12 +5,11 @@ compressed with every dictionary, and the one that gives the fewest bytes names
 no dictionary competes too, so a text in a language that was never learned has a narrow margin.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Mapping
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import Kernel, map_arrays
@@ -34,20 +33,19 @@ def fit_languages(
     text: str = "text",
     label: str = "lang",
     sample_rows: int = 2_000,
-    excerpt_chars: int = 1_000,
     dictionary_bytes: int = 64 << 10,
     max_languages: int = 500,
     seed: int = 0,
 ) -> dict[str, bytes]:
     """A dictionary for each label, the commonest label first.
 
-    The fit is bounded: it reads at most `excerpt_chars` characters of each of at most `sample_rows`
-    texts per label, chosen by a seeded hash of their content, so partitioning doesn't change them.
-    Rows whose label or text is null teach nothing. More than `max_languages` labels are an error.
+    The fit is bounded: it reads at most `sample_rows` distinct texts per label, each of them whole.
+    They are chosen by a seeded hash of their content, so neither partitioning nor a large group of
+    copies crowds any out. Rows whose label is null, or whose text is null or has no word, teach
+    nothing. More than `max_languages` labels are an error.
     """
-    rows = labelled.select(
-        F.col(label).alias("label"), F.substring(text, 1, excerpt_chars).alias("excerpt")
-    ).dropna(subset="label")
+    rows = labelled.select(F.col(label).alias("label"), F.col(text).alias("text"))
+    rows = rows.dropna(subset="label")
     counts = dict(rows.groupBy("label").count().limit(max_languages + 1).collect())
     if len(counts) > max_languages:
         raise ValueError(f"The column {label} has more than {max_languages} languages.")
@@ -56,18 +54,15 @@ def fit_languages(
 
     # Only about twice the sample passes this test, so what is ranked doesn't grow with the input.
     n_rows = F.create_map(*(F.lit(part) for entry in counts.items() for part in entry))
-    draw = F.shiftrightunsigned(F.xxhash64("excerpt", F.lit(seed)), 11) / 2**53
+    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11) / 2**53
     drawn = rows.dropna().withColumn("draw", draw)
     likely = drawn.where(F.col("draw") * n_rows[F.col("label")] < 2 * sample_rows)
-    sample = top_per_group(likely, ["label"], ["draw"], sample_rows)
+    likely = materialize(likely.dropDuplicates(["label", "draw"]))
+    chosen = top_per_group(likely.select("label", "draw"), ["label"], ["draw"], sample_rows)
 
-    words: dict[str, Counter] = defaultdict(Counter)
-    for row in materialize(sample.select("label", "excerpt").distinct()).toLocalIterator():
-        words[row.label].update(_words(row.excerpt))
-    commonest_first = sorted(words, key=lambda language: (-counts[language], language))
-    return {
-        language: _dictionary(words[language], dictionary_bytes) for language in commonest_first
-    }
+    contents = _dictionaries(likely.join(chosen, ["label", "draw"], "left_semi"), dictionary_bytes)
+    commonest_first = sorted(contents, key=lambda language: (-counts[language], language))
+    return {language: contents[language] for language in commonest_first}
 
 
 def identify_languages(
@@ -114,14 +109,31 @@ def _words(text: str) -> list[bytes]:
     return list(dict.fromkeys(text.lower().encode().translate(_LETTERS_ONLY).split()))
 
 
-def _dictionary(texts_with_word: Counter, size: int) -> bytes:
-    """The commonest words, each once, with the very commonest last, where matches are cheapest.
+def _dictionaries(sample: DataFrame, size: int) -> dict[str, bytes]:
+    """Each label's commonest words, with the very commonest last, where matches are cheapest.
 
     Running text would do worse: a licence or a quotation in one language's sample would draw every
-    text that shares it to that language.
+    text that shares it to that language. Only `size` bytes a label reach the client.
     """
-    rising = sorted(texts_with_word, key=lambda word: (texts_with_word[word], word))
-    return (b" %b " % b" ".join(rising))[-size:]
+
+    def split(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_words, texts.to_pylist()), pa.list_(pa.binary()))
+
+    words = map_arrays(F.col("text"), "array<binary>", lambda: split)
+    counted = (
+        sample.select("label", words.alias("words"))
+        .select("label", F.explode("words").alias("word"))
+        .groupBy("label", "word")
+        .count()
+    )
+    length = F.octet_length("word")
+    by_use = Window.partitionBy("label").orderBy(F.desc("count"), length, "word")
+    fitting = counted.withColumn("before", F.sum(length + 1).over(by_use) - length - 1)
+    # Of a word that reaches past the dictionary's start, only the end fits.
+    entry = F.struct("before", F.substring("word", -size, size).alias("word"))
+    rising = F.sort_array(F.collect_list(entry), asc=False)["word"]
+    listed = fitting.where(F.col("before") < size).groupBy("label").agg(rising)
+    return {label: (b" %b " % b" ".join(words))[-size:] for label, words in listed.collect()}
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -39,14 +39,23 @@ def labelled(spark):
 
 
 def test_the_fit_is_bounded_and_ignores_partitioning(labelled):
-    dictionaries = fit_languages(labelled, sample_rows=3, excerpt_chars=100)
+    dictionaries = fit_languages(labelled, sample_rows=3)
     assert list(dictionaries) == ["south", "north"]
-    assert all(100 < len(content) <= 3 * 101 + 1 for content in dictionaries.values())
-    assert fit_languages(labelled.repartition(5), sample_rows=3, excerpt_chars=100) == dictionaries
+    assert all(40 < len(content.split()) <= 3 * 40 for content in dictionaries.values())
+    assert fit_languages(labelled.repartition(5), sample_rows=3) == dictionaries
+    small = fit_languages(labelled, sample_rows=3, dictionary_bytes=100)
+    assert small == {language: content[-100:] for language, content in dictionaries.items()}
     with pytest.raises(ValueError, match="more than 1 languages"):
         fit_languages(labelled, max_languages=1)
 
 
+def test_the_fit_reads_whole_texts_and_counts_copies_once(spark):
+    texts = ["copied"] * 30 + ["often " * 50_000 + "ending", "often " + "x" * 500, "12 34"]
+    rows = table(spark, "text string, lang string", [(text, "north") for text in texts])
+    (content,) = fit_languages(rows, sample_rows=20, dictionary_bytes=30).values()
+    assert content == b"xxxxxxxxx ending copied often "
+
+
 def test_odd_rows(spark, labelled):
     # The language of a long text shows only after its first part.
     late = "123 " * 50_000 + speak("north", 30)
