@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+POSITION = ("latitude", "longitude")
 
 # The Web Mercator projection is cut off near the poles.
 MAP_LATITUDE_LIMIT = 85
@@ -44,3 +45,11 @@ def unit_vector(latitude: Column, longitude: Column) -> dict[str, Column]:
 def chord_length(distance_km: float) -> float:
     """The straight line between two unit vectors that are `distance_km` apart on the ground."""
     return 2 * math.sin(min(distance_km / EARTH_RADIUS_KM, math.pi) / 2)
+
+
+def distance_km(here: Column, there: Column) -> Column:
+    """The great-circle distance between two structs of `latitude` and `longitude`; 0 if equal."""
+    north, east = (F.sin(F.radians(there[axis] - here[axis]) / 2) for axis in POSITION)
+    narrowing = F.cos(F.radians(here.latitude)) * F.cos(F.radians(there.latitude))
+    half_chord = F.sqrt(north * north + narrowing * east * east)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))

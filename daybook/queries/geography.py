@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.operators import maps, proximity
+from daybook.operators import maps, places, proximity
 from daybook.queries.scenario import incidents
+from daybook.session import work_folder
+from daybook.sources.day_table import DayTable
 
 
 def map_tile_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +31,12 @@ def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def activity_centres(spark: SparkSession, folder: str) -> DataFrame:
     """Eight centres that summarise where events happen."""
     return maps.activity_centres(incidents(spark, folder))
+
+
+def repair_map_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event's position in a copy of the table where impossible ones are their place's."""
+    repaired = DayTable(spark, work_folder(spark, "repaired"), places.REPAIRED_SCHEMA)
+    repaired.append(places.repair_positions(incidents(spark, folder)))
+    return repaired.read().select(
+        "data_id", "event_date", "location", "latitude", "longitude", "origin", "offset_km"
+    )

@@ -98,3 +98,30 @@ centres AS (
 )
 SELECT * EXCLUDE (step) FROM centres WHERE step = 10
 """
+
+REPAIR_MAP_POSITIONS = f"""
+WITH usual AS (
+    SELECT iso, admin1, admin2, location, latitude, longitude
+    FROM {_ON_GLOBE} WHERE location IS NOT NULL
+    GROUP BY iso, admin1, admin2, location, latitude, longitude
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY iso, admin1, admin2, location ORDER BY count(*) DESC, latitude, longitude
+    )
+),
+judged AS (
+    SELECT *, latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AS given FROM incidents
+)
+SELECT data_id, event_date, own.location,
+       CASE WHEN given THEN own.latitude ELSE usual.latitude END AS latitude,
+       CASE WHEN given THEN own.longitude ELSE usual.longitude END AS longitude,
+       CASE WHEN given THEN 'given' WHEN usual.location IS NULL THEN 'none' ELSE 'place' END
+           AS origin,
+       CASE WHEN given AND usual.location IS NOT NULL THEN 2 * 6371 * asin(least(1, sqrt(
+           sin(radians(usual.latitude - own.latitude) / 2) ** 2
+           + cos(radians(own.latitude)) * cos(radians(usual.latitude))
+             * sin(radians(usual.longitude - own.longitude) / 2) ** 2
+       ))) END AS offset_km
+FROM judged AS own LEFT JOIN usual
+  ON own.location = usual.location AND own.iso IS NOT DISTINCT FROM usual.iso
+ AND own.admin1 IS NOT DISTINCT FROM usual.admin1 AND own.admin2 IS NOT DISTINCT FROM usual.admin2
+"""
