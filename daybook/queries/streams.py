@@ -1,5 +1,7 @@
 """The streaming jobs, each run until it has caught up with an input table, and what they stored."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.session import work_folder
@@ -21,6 +23,13 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return job.events.read()
 
 
+def stream_new_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """What the ingest stream has stored of the fields that the feed added while it ran."""
+    job = IncrementalIngest(spark, work_folder(spark, "ingest"), f"ingested_{uuid.uuid4().hex}")
+    job.run(_stream(spark, folder, "feed_pages"))
+    return job.new_values()
+
+
 def stream_request_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Which requests are complete, and which page the others need."""
     job = RequestTracker(spark, work_folder(spark, "requests"))

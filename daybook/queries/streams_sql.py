@@ -3,9 +3,25 @@
 from daybook.queries.dashboard_sql import DEATHS, HEADLINE_NUMBERS
 from daybook.queries.feed_sql import EVENT_FIELDS, FEED_PAGINATE, PAGE_RECORDS, TYPED_RECORDS
 from daybook.queries.revisions_sql import NEWEST_RECORDS
+from daybook.schema import FEED_FIELDS
 
 INCREMENTAL_INGEST = f"WITH {PAGE_RECORDS} SELECT * EXCLUDE (request_date) FROM page_records"
 
+STREAM_NEW_FIELDS = f"""
+WITH {PAGE_RECORDS},
+named AS (
+    SELECT response_id, position, record, unnest(list_distinct(json_keys(record))) AS field
+    FROM raw_page_records
+),
+filled AS (
+    SELECT response_id, position, field,
+           record ->> ('/' || replace(replace(field, '~', '~0'), '/', '~1')) AS value
+    FROM named WHERE field NOT IN {tuple(FEED_FIELDS)}
+)
+SELECT response_id, position, field, value, data_id, event_date
+FROM page_records LEFT JOIN (FROM filled WHERE value <> '') USING (response_id, position)
+"""
+
 STREAM_REQUEST_COMPLETION = FEED_PAGINATE
 
 STREAM_DISTINCT_RECORDS = f"WITH {TYPED_RECORDS} SELECT DISTINCT {EVENT_FIELDS} FROM typed"

@@ -92,14 +92,20 @@ class DayTable:
         The choice is noted before any row is written, so neither the order in which fields arrive
         nor a stop can put two of them in one column.
         """
-        note = Note(self.spark, f"{self.path}/_fields")
-        columns = note.read({}) if fields else {}
+        columns = self.field_columns() if fields else {}
         if new := set(fields) - set(columns):
             taken = [*self.schema.names, *columns.values()]
             columns |= column_names(new, taken, stored=set(self.find_schema().names))
-            note.write(columns)
+            self._field_note().write(columns)
         return {field: columns[field] for field in sorted(fields)}
 
+    def field_columns(self) -> dict[str, str]:
+        """Every feed field that `columns_for` has given a column so far, with that column."""
+        return self._field_note().read({})
+
+    def _field_note(self) -> Note:
+        return Note(self.spark, f"{self.path}/_fields")
+
     def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add files for `rows`. Nothing stored is touched, so appending twice stores them twice.
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from daybook.defaults import PAGE_SIZE
+from daybook.functions.text import quoted
 from daybook.plans.batches import append_unseen, typed_records
 from daybook.schema import DATE, EVENT_SCHEMA, INT, LONG, RESPONSE_SCHEMA, TEXT, joined, schema_of
 from daybook.session import materialize, run_together
 from daybook.sources.catalog import refresh_catalog
-from daybook.sources.day_table import DayTable
+from daybook.sources.day_table import DayTable, table_scan
 from daybook.sources.envelope import parse_responses, unknown_fields_of, with_problems
 from daybook.sources.files import Note
 from daybook.sources.paging import page_sizes, request_progress
@@ -73,6 +74,21 @@ class IncrementalIngest:
             widened = self.events.days_of(events) if columns else ()
             refresh_catalog(self.events, self.name, changed=widened)
 
+    def new_values(self) -> DataFrame:
+        """The named table's records, each once per `field` that the feed has added and filled.
+
+        A record that has no such `value` is there once, with both null.
+        """
+        refresh_catalog(self.events, self.name, changed=())
+        entries = [
+            F.struct(F.lit(field).alias("field"), F.col(quoted(column)).alias("value"))
+            for field, column in self.events.field_columns().items()
+        ]
+        listed = F.array(*entries).cast("array<struct<field:string,value:string>>")
+        filled = F.inline_outer(F.filter(listed, lambda entry: entry.value.isNotNull()))
+        stored = table_scan(self.spark, self.name)
+        return stored.select("response_id", "position", filled, "data_id", "event_date")
+
 
 class RequestTracker:
     """Keeps `<root>/status` saying which requests are complete and which page the others need.
