@@ -4,7 +4,7 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daybook import defaults
 from daybook.operators.filters import published_range
 from daybook.plans import batches, daily_load, maintenance, merge, report
-from daybook.plans.live_load import LiveFeed, fetch_and_load, incomplete_requests
+from daybook.plans.live_load import LiveFeed, fetch_load_publish, incomplete_requests
 from daybook.plans.resume import resume
 from daybook.queries import (
     analysis,
@@ -61,10 +61,10 @@ Arguments = argparse.Namespace
 
 def run_command(spark: SparkSession, args: Arguments) -> int:
     """Fetch and load the days of some run dates, refresh the catalog, and report if asked to."""
-    store, first_run = _store(spark, args), args.first_run or args.run_date
-    runs = fetch_and_load(_feed(spark, args), store, first_run, args.run_date, _settings(args))
-    if args.output:
-        report.publish(store, args.as_of or args.run_date + timedelta(days=1), args.output)
+    span = args.first_run or args.run_date, args.run_date
+    runs, _ = fetch_load_publish(
+        _feed(spark, args), _store(spark, args), *span, _settings(args), args.output, args.as_of
+    )
     return _show_runs(runs)
 
 

@@ -1,12 +1,14 @@
-"""From the live feed to the event table and the catalog, in one call."""
+"""From the live feed to the event table, the catalog and the report, in one call."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.plans.daily_load import LoadSettings, catch_up
+from daybook.plans.report import Report, publish
 from daybook.session import materialize
 from daybook.sources.day_table import DayTable
 from daybook.sources.http_feed import FeedClient, feed_requests, land_responses
@@ -16,17 +18,26 @@ from daybook.sources.store import EventStore
 
 @dataclass(frozen=True)
 class LiveFeed:
-    """The feeds to ask, over at most `connections` at a time, and where their answers land."""
+    """The feeds to ask, over at most `connections` at a time, and where their answers land.
+
+    Where feeds don't all cover every day, `offered` takes the place of `feed_ids`: it lists the
+    `feed_id`, `iso` and `request_date` of the requests that can be made.
+    """
 
     client: FeedClient
     landing: DayTable
     feed_ids: Sequence[int] = (1,)
     connections: int = 8
+    offered: DataFrame | None = None
 
     def fetch(self, first_run: date, last_run: date, settings: LoadSettings) -> DataFrame:
         """Ask afresh for the days of some run dates, and return the answers that this landed."""
         days = settings.day_of(first_run), settings.day_of(last_run)
-        requests = feed_requests(self.landing.spark, *days, self.feed_ids, settings.country)
+        if self.offered is None:
+            requests = feed_requests(self.landing.spark, *days, self.feed_ids, settings.country)
+        else:
+            is_wanted = F.col("request_date").between(*days) & (F.col("iso") == settings.country)
+            requests = self.offered.where(is_wanted)
         return land_responses(requests, self.client, self.landing, self.connections)
 
 
@@ -35,16 +46,23 @@ def incomplete_requests(answers: DataFrame, page_size: int) -> DataFrame:
     return request_progress(materialize(page_sizes(answers)), page_size).where("NOT complete")
 
 
-def fetch_and_load(
+def fetch_load_publish(
     feed: LiveFeed,
     store: EventStore,
     first_run: date,
     last_run: date,
     settings: LoadSettings = LoadSettings(),
-) -> DataFrame:
-    """Fetch and load the days of some run dates. Returns how each ended, as `catch_up` does.
+    output: str | None = None,
+    as_of: date | None = None,
+    raw_table: bool = False,
+) -> tuple[DataFrame, Report | None]:
+    """Fetch and load the days of some run dates, and `publish` into `output` if there is one.
 
-    Only the answers of this very call count, so a retry after a failure asks the feed again, and
-    no day is pieced together from pages that were served at different times.
+    Returns how each run ended, as `catch_up` does, and the report for the day `as_of`, by default
+    the one after the last run. A failed day stops neither the others nor the report. Only the
+    answers of this very call count, so a retry after a failure asks the feed again, and no day is
+    pieced together from pages that were served at different times.
     """
-    return catch_up(feed.fetch(first_run, last_run, settings), store, first_run, last_run, settings)
+    runs = catch_up(feed.fetch(first_run, last_run, settings), store, first_run, last_run, settings)
+    as_of = as_of or last_run + timedelta(days=1)
+    return runs, publish(store, as_of, output, raw_table) if output else None

@@ -112,11 +112,11 @@ def latest_report(spark: SparkSession, folder: str) -> str | None:
     return max(markers).removesuffix(f"/{COMPLETE}") if markers else None
 
 
-def publish(store: EventStore, as_of: date, folder: str) -> Report:
-    """Report on the range that the dashboard shows on the day `as_of`, without the raw table."""
+def publish(store: EventStore, as_of: date, folder: str, raw_table: bool = False) -> Report:
+    """Report on the range that the dashboard shows on the day `as_of`."""
     with store.events.tuned():
         events = store.read_by_name()
-        return write_report(events, *published_range(as_of), folder, as_of, raw_table=False)
+        return write_report(events, *published_range(as_of), folder, as_of, raw_table)
 
 
 def feed_to_dashboard(

@@ -11,7 +11,7 @@ from daybook.queries.feed_sql import (
 from daybook.schema import FEED_FIELDS
 
 # `runs` is how each scheduled run ends, and `loaded` what the successful ones store.
-_SCHEDULED_RUNS = f"""RECURSIVE {PAGE_RECORDS}, {PAGES_ASKED},
+SCHEDULED_RUNS = f"""RECURSIVE {PAGE_RECORDS}, {PAGES_ASKED},
 statuses AS (
     SELECT run_date, run_date - 10 AS event_date,
            CASE WHEN count(*) FILTER (page IS NOT NULL AND n_records IS NULL) > 0 THEN 'Failed'
@@ -39,19 +39,19 @@ runs AS (
     FROM statuses
 )"""
 
-DAILY_INGEST = f"WITH {_SCHEDULED_RUNS} SELECT * FROM loaded WHERE event_date = '2023-01-05'"
+DAILY_INGEST = f"WITH {SCHEDULED_RUNS} SELECT * FROM loaded WHERE event_date = '2023-01-05'"
 
-SCHEDULED_CATCH_UP = f"WITH {_SCHEDULED_RUNS} SELECT * EXCLUDE (n_stored) FROM runs"
+SCHEDULED_CATCH_UP = f"WITH {SCHEDULED_RUNS} SELECT * EXCLUDE (n_stored) FROM runs"
 
 BACKFILL_MISSING_DAYS = f"""
-WITH {_SCHEDULED_RUNS}
+WITH {SCHEDULED_RUNS}
 SELECT run_date, event_date, CASE WHEN n_stored > 0 THEN 'Present' ELSE status END AS status,
        CASE WHEN n_stored > 0 THEN n_stored ELSE n_rows END AS n_rows
 FROM runs
 """
 
 RESUME_UNFINISHED_RUNS = f"""
-WITH {_SCHEDULED_RUNS},
+WITH {SCHEDULED_RUNS},
 last_ingests AS (
     SELECT * FROM task_attempts WHERE task = 'ingest'
     QUALIFY attempt_id = max(attempt_id) OVER (PARTITION BY run_date)
@@ -72,7 +72,7 @@ FROM actions WHERE action IS NOT NULL
 """
 
 FEED_TO_DASHBOARD = f"""
-WITH {_SCHEDULED_RUNS}
+WITH {SCHEDULED_RUNS}
 SELECT {HEADLINE_NUMBERS} FROM loaded WHERE event_date BETWEEN '2022-02-24' AND '2023-01-30'
 """
 
