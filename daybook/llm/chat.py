@@ -21,6 +21,8 @@ from daybook.llm.columns import with_fields
 from daybook.llm.piece_model import BYTE, CONTROL, PieceModel
 from daybook.llm.pieces import PieceCodec
 
+PART_TURNS = 512
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -81,7 +83,7 @@ def format_conversations(
     turns: DataFrame,
     model: PieceModel,
     template: ChatTemplate = ChatTemplate(),
-    part_turns: int = 512,
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `input_ids`, `loss_mask`.
 
