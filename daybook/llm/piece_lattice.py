@@ -10,19 +10,15 @@ neighbouring pieces would each stay apart if the two were encoded together, whic
 path that merging pairs in the order of their scores would end with.
 """
 
-from functools import cache, lru_cache
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from daybook.llm.batches import offsets_of, ranges, utf8_of
+from daybook.llm.piece_merges import Merges
 from daybook.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel
 
 # How much lower than the rarest piece a unigram model scores a character that it lacks.
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_PAIRS = 400_000
 # Few stretches are longer than this, so beyond it a step has too few edges to gain from arrays.
 ARRAY_STEPS = 128
 
@@ -47,30 +43,22 @@ def occurrence_ranges(
     codes: np.ndarray, suffixes: np.ndarray, patterns: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each row of `patterns`, padded with 0, the range of `suffixes` that start with it."""
-    width = patterns.shape[1]
-    windows = sliding_window_view(np.pad(codes, (0, width)), width)
-
-    def first_not_below(bounds: np.ndarray) -> np.ndarray:
-        bounds = bounds.astype(">u4").view(f"S{4 * width}").ravel()
-        below = np.zeros(len(bounds), np.int64)
-        for bit in reversed(range(len(suffixes).bit_length())):
-            probe = np.minimum(below + (1 << bit), len(suffixes))
-            seen = windows[suffixes[probe - 1]].astype(">u4").view(bounds.dtype).ravel()
-            below = np.where(seen < bounds, probe, below)
-        return below
-
     successors = patterns.copy()
     successors[np.arange(len(patterns)), (patterns > 0).sum(axis=1) - 1] += 1
-    return first_not_below(patterns), first_not_below(successors)
+    # Big-endian values compare as their bytes do, so overlapping strings stand for the suffixes.
+    padded = np.pad(codes, (0, patterns.shape[1])).astype(">u4")
+    prefixes = np.ndarray(len(codes), f"S{4 * patterns.shape[1]}", padded, strides=padded.strides)
+    bounds = np.stack([patterns, successors]).astype(">u4").view(prefixes.dtype)[:, :, 0]
+    low, high = np.searchsorted(prefixes, bounds, sorter=suffixes)
+    return low, high
 
 
 class Segmenter:
-    """Cuts words into the pieces of one model. It remembers what it has learned about pairs."""
+    """Cuts words into the pieces of one model."""
 
     def __init__(self, model: PieceModel):
         normal = model.ids_of(NORMAL)
         self._model = model
-        self._score_of = {piece: model.scores[id_] for piece, id_ in normal.items()}
         self._ids = np.fromiter(normal.values(), np.int32)
         self._unknown = model.kinds.index(UNKNOWN)
         self._bytes = np.array([id_ for _, id_ in sorted(model.ids_of(BYTE).items())], np.int32)
@@ -81,8 +69,7 @@ class Segmenter:
         # Code points are shifted by one, so that 0 can be the padding.
         letters = np.array(list(normal)).view(np.int32).reshape(len(normal), -1)
         self._patterns = letters + (np.arange(letters.shape[1]) < self._lengths[self._ids, None])
-        self._merges = cache(self._merges)
-        self._stay_apart = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
+        self._merges = Merges(model) if model.algorithm == BPE else None
 
     def segment(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all of the non-empty `words` in one array, and how many each word has."""
@@ -112,7 +99,7 @@ class Segmenter:
         low, high = occurrence_ranges(codes, suffixes, self._patterns)
         found = np.flatnonzero(high > low)
         if self._model.algorithm == BPE:
-            found = found[[bool(self._merges(id_)) for id_ in self._ids[found].tolist()]]
+            found = found[self._merges.is_built[self._ids[found]]]
         starts = suffixes.astype(np.int32)[ranges(low[found], (high - low)[found])]
         ids = np.repeat(self._ids[found], (high - low)[found])
 
@@ -150,7 +137,9 @@ class Segmenter:
         for step in steps:
             start, end, piece = starts[step], ends[step], ids[step]
             if self._model.algorithm == BPE:
-                winners = self._compatible(np.where(is_cut[start], -1, last[start]), piece)
+                winners = is_cut[start]
+                inner = np.flatnonzero(~winners)
+                winners[inner] = self._merges.stay_apart(last[start[inner]], piece[inner])
             else:
                 reached = np.where(is_cut[start], 0, totals[start]) + self._scores[piece]
                 best_first = np.lexsort((start, -reached, end))
@@ -177,46 +166,10 @@ class Segmenter:
         totals: memoryview,
     ) -> None:
         """Relax edges one by one, none of which starts at a cut, as in a long run of one letter."""
-        scores, size = memoryview(self._scores), len(self._lengths)
+        scores = memoryview(self._scores)
         for start, end, piece in zip(starts, ends, ids):
             if self._model.algorithm == BPE:
-                if self._stay_apart(last[start] * size + piece):
+                if self._merges.pair_stays_apart(last[start], piece):
                     last[end] = piece
             elif (reached := totals[start] + scores[piece]) > totals[end]:
                 totals[end], last[end] = reached, piece
-
-    def _compatible(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Whether each piece may follow the one before it, which is -1 at a cut."""
-        inverse, pairs = pd.factorize(before.astype(np.int64) * len(self._lengths) + after)
-        return np.fromiter(map(self._stay_apart, pairs.tolist()), bool, len(pairs))[inverse]
-
-    def _stay_apart(self, pair: int) -> bool:
-        """Replay the merges of two pieces side by side, and see if one across them comes first."""
-        before, after = divmod(pair, len(self._lengths))
-        if before < 0:
-            return True
-        left, right = self._merges(before), self._merges(after)
-        i = j = 0
-        while True:
-            (left_score, _, tail), (right_score, head, _) = left[i], right[j]
-            across = self._score_of.get(tail + head, -np.inf)
-            if across > left_score and across >= right_score:
-                return False
-            if left_score == right_score == -np.inf:
-                return True
-            i, j = (i + 1, j) if left_score >= right_score else (i, j + 1)
-
-    def _merges(self, id_: int) -> list[tuple[float, str, str]]:
-        """How BPE builds a piece: the next merge's score and the outer symbols before each merge.
-
-        The list is empty for a piece that merging never arrives at.
-        """
-        symbols, states = list(self._model.pieces[id_]), []
-        while len(symbols) > 1:
-            scores = [self._score_of.get(a + b, -np.inf) for a, b in zip(symbols, symbols[1:])]
-            if (best := max(scores)) == -np.inf:
-                return []
-            states.append((best, symbols[0], symbols[-1]))
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return [*states, (-np.inf, symbols[0], symbols[0])]

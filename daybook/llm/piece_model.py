@@ -44,17 +44,20 @@ def parse_piece_model(data: bytes) -> PieceModel:
     sections = dict(_fields(data))
     trainer, normalizer = (dict(_fields(sections.get(number, b""))) for number in (2, 3))
     kinds = tuple(entry.get(3, NORMAL) for entry in entries)
+    pieces = tuple(entry[1].decode().replace(SPACE_MARK, " ") for entry in entries)
+    normal = {piece for piece, kind in zip(pieces, kinds) if kind == NORMAL}
     unsupported = {
         "is neither unigram nor BPE": trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE),
         "puts spaces at the ends of words": trainer.get(24, False),
         "has normalization rules": normalizer.get(2, b""),
         "doesn't mark spaces": not normalizer.get(5, True),
         "has user-defined or unused pieces": {USER_DEFINED, UNUSED} & set(kinds),
+        "merges characters that it lacks": trainer.get(3) == BPE and set("".join(normal)) - normal,
     }
     if reasons := [reason for reason, applies in unsupported.items() if applies]:
         raise ValueError(f"This SentencePiece model {' and '.join(reasons)}.")
     return PieceModel(
-        pieces=tuple(entry[1].decode().replace(SPACE_MARK, " ") for entry in entries),
+        pieces=pieces,
         scores=tuple(struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries),
         kinds=kinds,
         algorithm=trainer.get(3, UNIGRAM),

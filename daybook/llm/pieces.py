@@ -4,6 +4,8 @@ Each task splits a batch of texts into words and cuts every distinct word once,
 matching of `piece_lattice`. The ids are those that the SentencePiece library gives.
 """
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -64,7 +66,6 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._segmenter = Segmenter(model)
         self._splits_at_spaces = not any(" " in piece.lstrip(" ") for piece in model.ids_of(NORMAL))
         surfaces = list(map(_surface, model.pieces, model.kinds))
         # The second half holds each piece as it reads at the start of a text.
@@ -114,6 +115,10 @@ class PieceCodec:
             texts = [raw and raw.decode(errors="replace") for raw in joined.to_pylist()]
             return pa.array(texts, pa.string())
 
+    @cached_property
+    def _segmenter(self) -> Segmenter:
+        return Segmenter(self._model)
+
     def _normalized(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())
         if self._model.trims_spaces:

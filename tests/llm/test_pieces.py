@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from daybook.llm import queries
 from daybook.llm.piece_lattice import occurrence_ranges, suffix_array
+from daybook.llm.piece_merges import Merges
 from daybook.llm.piece_model import (
     BPE,
     CONTROL,
@@ -107,7 +108,26 @@ def test_other_models_agree_with_the_library(algorithm, letters):
     assert ids.to_pylist() == sentencepiece.SentencePieceProcessor(model_proto=data).encode(texts)
 
 
+def test_two_pieces_stay_apart_exactly_if_the_library_encodes_them_so():
+    chance = random.Random(2)
+    longer = {"".join(chance.choices("abc", k=chance.randint(2, 4))) for _ in range(80)}
+    pieces = [(piece, -chance.randint(1, 20), NORMAL) for piece in [*"abc", *sorted(longer)]]
+    without_leading_space = bytes([24, 0])
+    data = model_file(pieces, BPE, without_leading_space)
+    model, library = parse_piece_model(data), sentencepiece.SentencePieceProcessor(model_proto=data)
+    merges = Merges(model)
+
+    built = [id_ for piece, id_ in model.ids_of(NORMAL).items() if library.encode(piece) == [id_]]
+    assert np.flatnonzero(merges.is_built).tolist() == built
+    pairs = [(before, after) for before in built for after in built]
+    expected = [library.encode(model.pieces[a] + model.pieces[b]) == [a, b] for a, b in pairs]
+    assert merges.stay_apart(*np.array(pairs).T).tolist() == expected
+    assert [merges.pair_stays_apart(*pair) for pair in pairs] == expected
+
+
 def test_a_model_that_would_be_misread_is_refused():
+    with pytest.raises(ValueError, match="characters that it lacks"):
+        parse_piece_model(model_file([("a", 0, NORMAL), ("ab", 0, NORMAL)], BPE))
     with pytest.raises(ValueError, match="user-defined"):
         parse_piece_model(model_file([("a", 0, USER_DEFINED)], BPE))
     with pytest.raises(ValueError, match="normalization rules"):
