@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import Kernel, map_arrays
@@ -39,28 +39,25 @@ def fit_languages(
 ) -> dict[str, bytes]:
     """A dictionary for each label, the commonest label first.
 
-    The fit is bounded: it reads at most `sample_rows` distinct texts per label, each of them whole.
-    They are chosen by a seeded hash of their content, so neither partitioning nor a large group of
-    copies crowds any out. Rows whose label is null, or whose text is null or has no word, teach
-    nothing. More than `max_languages` labels are an error.
+    The fit is bounded: it learns from `sample_rows` distinct texts per label, or from all if there
+    are fewer, each of them whole. They are chosen by a seeded hash of their content, so neither
+    partitioning nor a large group of copies crowds any out. Rows whose label is null, or whose text
+    is null or has no word, teach nothing. More than `max_languages` labels are an error.
     """
     rows = labelled.select(F.col(label).alias("label"), F.col(text).alias("text"))
     rows = rows.dropna(subset="label")
     counts = dict(rows.groupBy("label").count().limit(max_languages + 1).collect())
     if len(counts) > max_languages:
         raise ValueError(f"The column {label} has more than {max_languages} languages.")
-    if not counts:
-        return {}
 
-    # Only about twice the sample passes this test, so what is ranked doesn't grow with the input.
-    n_rows = F.create_map(*(F.lit(part) for entry in counts.items() for part in entry))
     draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11) / 2**53
     drawn = rows.dropna().withColumn("draw", draw)
-    likely = drawn.where(F.col("draw") * n_rows[F.col("label")] < 2 * sample_rows)
-    likely = materialize(likely.dropDuplicates(["label", "draw"]))
-    chosen = top_per_group(likely.select("label", "draw"), ["label"], ["draw"], sample_rows)
+    last_draws = _last_draws(materialize(drawn.select("label", "draw").distinct()), sample_rows)
+    if not last_draws:
+        return {}
 
-    contents = _dictionaries(likely.join(chosen, ["label", "draw"], "left_semi"), dictionary_bytes)
+    sample = drawn.where(F.col("draw") <= _of_label(last_draws)).dropDuplicates(["label", "draw"])
+    contents = _dictionaries(materialize(sample), dictionary_bytes)
     commonest_first = sorted(contents, key=lambda language: (-counts[language], language))
     return {language: contents[language] for language in commonest_first}
 
@@ -104,6 +101,27 @@ def identify_languages(
     return with_fields(rows, identified).withColumn("rejected", narrow)
 
 
+def _last_draws(draws: DataFrame, sample_rows: int) -> dict[str, float]:
+    """The highest of each label's `sample_rows` lowest `draws`, which are distinct, from 0 to 1."""
+    n_texts = dict(draws.groupBy("label").count().collect())
+    n_wanted = sum(min(count, sample_rows) for count in n_texts.values())
+    # Only about `room` draws a label are ranked, so the ranking doesn't grow with the input. If by
+    # chance too few of them fall in that range, it is widened.
+    room, ends = 2 * sample_rows, []
+    while sum(end.n_chosen for end in ends) < n_wanted:
+        likely = draws.where(F.col("draw") * _of_label(n_texts) < room)
+        chosen = top_per_group(likely, ["label"], ["draw"], sample_rows).groupBy("label")
+        ends = chosen.agg(F.count("*").alias("n_chosen"), F.max("draw").alias("draw")).collect()
+        room *= 2
+    return {end.label: end.draw for end in ends}
+
+
+def _of_label(values: Mapping[str, float]) -> Column:
+    """What `values` has for the row's `label`."""
+    by_label = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
+    return by_label[F.col("label")]
+
+
 def _words(text: str) -> list[bytes]:
     """Each word once, in lower case. Repeats, digits and punctuation tell no languages apart."""
     return list(dict.fromkeys(text.lower().encode().translate(_LETTERS_ONLY).split()))

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.llm import queries
 from daybook.llm.language import fit_languages, identify_languages
@@ -56,6 +57,25 @@ def test_the_fit_reads_whole_texts_and_counts_copies_once(spark):
     assert content == b"xxxxxxxxx ending copied often "
 
 
+@pytest.mark.parametrize("filler", ["copied", None])
+def test_copies_and_null_texts_crowd_no_text_out_of_the_sample(spark, filler):
+    texts = [(word, "north") for word in [*sorted(set(WORDS["north"])), filler]]
+    once = table(spark, "text string, lang string", texts)
+    fillers = spark.range(50_000).select(F.lit(filler).cast("string"), F.lit("north"))
+    dictionaries = fit_languages(once.union(fillers), sample_rows=20)
+    assert len(dictionaries.get("north", b"").split()) == 20
+    assert dictionaries == fit_languages(once, sample_rows=20)
+
+
+def test_every_label_fills_its_sample_however_the_draws_fall(spark):
+    words = sorted(set(WORDS["north"]))
+    texts = [(word, f"dialect {number % 30}") for number, word in enumerate(words)]
+    rows = table(spark, "text string, lang string", texts)
+    dictionaries = fit_languages(rows, sample_rows=1)
+    assert [len(content.split()) for content in dictionaries.values()] == [1] * 30
+    assert fit_languages(rows.withColumn("text", F.lit(None).cast("string"))) == {}
+
+
 def test_odd_rows(spark, labelled):
     # The language of a long text shows only after its first part.
     late = "123 " * 50_000 + speak("north", 30)
