@@ -88,7 +88,8 @@ def propagate(
 
     Each step passes on `damping` of what the last one brought, split evenly over a host's outgoing
     links for trust and over its incoming ones for distrust. The sum of the steps is personalised
-    PageRank up to a constant factor. It ends when less than `tolerance` of the seeds is under way.
+    PageRank up to a constant factor. It ends when all further steps together would add less than
+    `tolerance`, so no score falls short by that much, however many hosts are seeded.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must be from 0 to below 1, and the tolerance above 0.")
@@ -108,14 +109,12 @@ def propagate(
 
     values = seeds.unpivot("host", ["trust", "distrust"], "score", "mass")
     steps = [materialize(values.where(F.col("mass") > 0))]
-    seeded = under_way = _total_mass(steps[0])
-    while under_way > tolerance * seeded:
+    while _total_mass(steps[-1]) * damping / (1 - damping) >= tolerance:
         passed = join_per_key(arcs, steps[-1], ["score", "host"]).groupBy(
             "score", F.col("to").alias("host")
         )
         mass = F.sum(damping * F.col("mass") / F.col("degree")).alias("mass")
         steps.append(materialize(passed.agg(mass)))
-        under_way = _total_mass(steps[-1])
 
     # Sums are rounded, so that the order of their terms can't tip a host over a threshold.
     totals = (

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -71,6 +72,18 @@ def test_links_spread_distrust_backwards_and_trust_forwards(spark):
     }
 
 
+def test_unlinked_seed_hosts_change_no_score_or_verdict(spark):
+    chain = ["bad.test", "farm.test", "feeder.test", "far.test", "farthest.test"]
+    rows = [(0, "http://bad.test/", None)]
+    rows += [(0, f"http://{host}/", f'<a href="//{to}">') for to, host in pairwise(chain)]
+    unlinked = [(1, f"http://host{number}.org/", None) for number in range(5_000)]
+    rules = [UrlRule(BLOCK, "bad.test"), UrlRule(ALLOW, "org")]
+    expected = {host: (round(0.85**hops, 9), BLOCK) for hops, host in enumerate(chain)}
+    for pages in (rows, rows + unlinked):
+        judged = filter_urls(table(spark, PAGES, pages), rules).where("page_id = 0")
+        assert by_id(judged, "distrust", "verdict", key="host") == expected
+
+
 def test_scores_agree_with_solving_the_equations(spark):
     chance, n_hosts, damping = random.Random(11), 30, 0.3
     links = {(chance.randrange(n_hosts), chance.randrange(n_hosts)) for _ in range(70)}
