@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 
 from daybook.llm.columns import look_up
 from daybook.llm.embedding_dedup import GraphSearch, embedding_duplicates
+from daybook.llm.filter_audit import audit_filters
 from daybook.llm.html_text import extract_text
 from daybook.llm.language import fit_languages, identify_languages
 from daybook.llm.minhash import MinHash, near_duplicates
 from daybook.llm.mixing import Mix, mix_sources, repeating_weights, word_count
+from daybook.llm.neighbours import nearest_neighbours
 from daybook.llm.piece_model import load_piece_model
 from daybook.llm.pieces import encode_pieces
 from daybook.llm.secret_scan import BASE_RULES, scan_secrets
 from daybook.llm.tables import read_corpus
+from daybook.llm.text_filters import measure_texts
 from daybook.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from daybook.llm.vector_codes import encode_vectors, fit_codebooks
+from daybook.operators.joins import join_per_key
 from daybook.session import materialize
 
 URL_RULES = (
@@ -107,3 +112,52 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, by `URL_RULES` or else by its host's links."""
     judged = filter_urls(read_corpus(spark, folder, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others with the largest inner product."""
+    vectors = read_corpus(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code of 8 parts with 16 entries each, its error, and that of its label."""
+    vectors = read_corpus(spark, folder, "embeddings")
+    codebooks = fit_codebooks(vectors, n_parts=8, n_entries=16, rounds=6, scale=4096)
+    encoded = encode_vectors(vectors, codebooks)
+    codes = materialize(encoded.select("vec_id", "label", "code", "error"))
+    by_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return join_per_key(codes, materialize(by_label), ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove of each language, at each step of each of their orders.
+
+    A text fails A if it is short, B if it repeats its words, C if it has many capitals, D if it
+    has a symbol, and E if an earlier document has the same text.
+    """
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "lang", "text")
+    labels = (
+        read_corpus(spark, folder, "labels")
+        .groupBy("doc_id")
+        .agg(*(F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")))
+    )
+    audited = audit_filters(
+        measure_texts(docs).join(labels, "doc_id", "left"),
+        failures={
+            "A": F.col("n_words") < 100,
+            "B": 100 * F.col("n_distinct_words") < 80 * F.col("n_words"),
+            "C": 100 * F.col("n_capitals") > 10 * F.col("n_code_points"),
+            "D": F.col("has_symbol"),
+            "E": F.col("is_repeat"),
+        },
+        part=F.coalesce("lang", F.lit("")),
+        marks={"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")},
+    )
+    return audited.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")

@@ -1,4 +1,4 @@
-"""The exact results that the near-duplicate queries must reach, as brute-force SQL for DuckDB."""
+"""The exact results that the corpus queries must reach, as brute-force SQL for DuckDB."""
 
 _COMPONENTS = """
 reach(id, reached) AS (
@@ -38,12 +38,14 @@ SELECT doc_id, coalesce(n, 0) AS n_shingles, coalesce(component_id, doc_id) AS c
 FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN smallest ON id = doc_id
 """
 
-DUPLICATE_EMBEDDINGS = f"""
-WITH RECURSIVE usable AS MATERIALIZED (
+_IS_FINITE = "list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))"
+_USABLE = f"""usable AS MATERIALIZED (
     SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
-      AND list_bool_or(list_transform(embedding, lambda x: x <> 0))
-),
+    WHERE {_IS_FINITE} AND list_bool_or(list_transform(embedding, lambda x: x <> 0))
+)"""
+
+DUPLICATE_EMBEDDINGS = f"""
+WITH RECURSIVE {_USABLE},
 links AS (
     SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y ON x.vec_id <> y.vec_id
     WHERE list_cosine_similarity(x.vector, y.vector) >= 0.95
@@ -54,3 +56,109 @@ SELECT vec_id, coalesce(n, 0) AS n_links, coalesce(component_id, vec_id) AS comp
        coalesce(component_id, vec_id) = vec_id AS kept
 FROM embeddings LEFT JOIN degrees USING (vec_id) LEFT JOIN smallest ON id = vec_id
 """
+
+# The search is approximate, so this states what its recall is measured against.
+TRUE_EMBEDDING_NEIGHBOURS = f"""
+WITH {_USABLE},
+scored AS (
+    SELECT q.vec_id AS query_id, x.vec_id, list_inner_product(q.vector, x.vector) AS score
+    FROM usable q JOIN usable x ON q.vec_id <> x.vec_id WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
+
+_ASSIGNMENT = """
+assigned{0} AS MATERIALIZED (
+    SELECT vec_id, label, part, own, entry,
+        list_sum(list_transform(own, lambda x, i: (x - centre[i]) * (x - centre[i]))) AS distance
+    FROM parts JOIN codebooks{0} USING (part)
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+)"""
+_UPDATE = """
+sums{0} AS (
+    SELECT part, entry, i, sum(own[i]) AS total, count(*) AS n
+    FROM assigned{0}, range(1, len(own) + 1) positions(i) GROUP BY ALL
+),
+means{0} AS (
+    SELECT part, entry, list((total - (total % n + n) % n) // n ORDER BY i)::BIGINT[] AS mean
+    FROM sums{0} GROUP BY ALL
+),
+codebooks{1} AS MATERIALIZED (
+    SELECT part, entry, coalesce(mean, centre) AS centre
+    FROM codebooks{0} LEFT JOIN means{0} USING (part, entry)
+)"""
+_REFINEMENTS = ",".join(f"{_ASSIGNMENT},{_UPDATE}".format(done, done + 1) for done in range(6))
+
+EMBEDDING_CODES = f"""
+WITH grid AS (
+    SELECT vec_id, label,
+        list_transform(embedding, lambda x: floor(4096 * x::DOUBLE)::BIGINT) AS steps
+    FROM embeddings WHERE {_IS_FINITE}
+),
+parts AS MATERIALIZED (
+    SELECT vec_id, label, part,
+        steps[part * len(steps) // 8 + 1:(part + 1) * len(steps) // 8] AS own
+    FROM grid, range(8) numbers(part)
+),
+codebooks0 AS MATERIALIZED (
+    SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, own AS centre
+    FROM parts QUALIFY entry < 16
+),
+{_REFINEMENTS},
+{_ASSIGNMENT.format(6)}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+    sum(distance)::BIGINT AS error,
+    (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (
+        SELECT sha256(string_agg(array_to_string(centre, ','), ',' ORDER BY part, entry))
+        FROM codebooks6
+    ) AS codebooks_sha256
+FROM assigned6 GROUP BY vec_id, label
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+prefixes(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM prefixes, letters WHERE NOT contains(filter_order, letter)
+),
+steps AS (
+    SELECT filter_order, step::INT AS step, filter_order[step] AS letter,
+        left(filter_order, step - 1) AS earlier
+    FROM prefixes, range(1, 6) numbers(step) WHERE length(filter_order) = 5
+),
+worded AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 10 * length(whole), 'C', ''),
+        if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')
+    ) AS failed
+    FROM worded LEFT JOIN labels USING (doc_id)
+),
+applied AS (
+    SELECT *, contains(failed, letter) AS fails, translate(failed, earlier, '') <> failed AS is_gone
+    FROM judged, steps
+),
+counted AS (
+    SELECT part, filter_order, step, letter,
+        count(*) FILTER (NOT is_gone AND NOT fails) AS kept,
+        count(*) FILTER (NOT is_gone AND fails) AS removed,
+        count(*) FILTER (is_gone AND fails) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (NOT is_gone AND fails AND quality = 1) AS good_lost,
+        count(*) FILTER (NOT is_gone AND fails AND toxic = 1) AS toxic_lost
+    FROM applied GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM counted
+"""

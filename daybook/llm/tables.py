@@ -6,5 +6,5 @@ from daybook.sources.tables import table_path
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of `documents`, `pages`, `embeddings` and `conversations`."""
+    """One of `documents`, `labels`, `pages`, `embeddings` and `conversations`."""
     return spark.read.parquet(table_path(folder, name))

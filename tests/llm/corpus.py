@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import functions as F
@@ -59,9 +60,23 @@ def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
     return component
 
 
-def assert_matches_corpus_sql(result, sql, folder, name):
-    """The columns that `sql` gives over the table `name` are as in `result`."""
+def write_tables(folder, **tables):
+    """Store the tables as a corpus in `folder`, and return its path."""
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def run_corpus_sql(sql, folder, *names):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
-        expected = connection.sql(sql).to_arrow_table()
+        for name in names:
+            path = Path(folder, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        return connection.sql(sql).to_arrow_table()
+
+
+def assert_matches_corpus_sql(result, sql, folder, *names):
+    """The columns that `sql` gives over the tables `names` are as in `result`."""
+    expected = run_corpus_sql(sql, folder, *names)
     assert_same_table(result.select(*expected.column_names).toArrow(), expected)
