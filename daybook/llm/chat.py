@@ -3,6 +3,9 @@
 Roles and texts are encoded as separate segments and reserved ids are spliced between them, so no
 token straddles a turn and no text can produce a marker's id. Control strings inside texts are also
 escaped, which keeps the written form of a conversation unambiguous.
+
+A conversation is always one sequence. One that is too large for a row is stored in several, which
+many tasks encode side by side; their ids and masks, joined in order, are that same sequence.
 """
 
 import re
@@ -17,11 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import Kernel, map_arrays, offsets_of, ranges, struct_of
-from daybook.llm.columns import with_fields
+from daybook.llm.columns import private_name, with_fields
 from daybook.llm.piece_model import BYTE, CONTROL, PieceModel
 from daybook.llm.pieces import PieceCodec
+from daybook.llm.running import sums_before
+from daybook.operators.joins import join_per_key
+from daybook.session import materialize
 
-PART_TURNS = 512
+# A row holds about this much of a conversation, which is some 250,000 tokens.
+PART_BYTES = 1 << 20
+# What a turn weighs besides its role and text, so that empty turns fill a row too.
+TURN_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -83,15 +92,18 @@ def format_conversations(
     turns: DataFrame,
     model: PieceModel,
     template: ChatTemplate = ChatTemplate(),
-    part_turns: int = PART_TURNS,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """Rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `input_ids`, `loss_mask`.
+    """Rows of `conv_id`, `turn`, `role` and `text` as `input_ids` with a `loss_mask`.
+
+    The mask is true on exactly the tokens of the trained roles' texts. A conversation of up to
+    `part_bytes` is one row, which `is_whole`. A larger one continues over rows of about that size,
+    each with the count of turns before it as `first_turn`. No text is cut, only the row with
+    `first_turn` 0 has the opening marker, and the joined sequence is the same for any `part_bytes`.
 
-    The mask is true on exactly the tokens of the trained roles' texts. A conversation continues in
-    a new part every `part_turns` turn numbers, so a long one is spread over many tasks, and no text
-    is ever cut. A null role or text is empty. Turns without a number come last, in a null part.
-    Ties are ordered by role and text, and repeated rows are repeated turns. Rows without a
-    `conv_id` make one conversation. Other columns are ignored.
+    Turn numbers only give the order; turns without one come last. Ties are ordered by role and
+    text, and repeated rows are repeated turns. A null role or text is empty. Rows without a
+    `conv_id` make one conversation. Other columns are ignored, and no turns give no rows.
     """
     if model.trims_spaces or not model.ids_of(BYTE):
         raise ValueError("Only a model that keeps spaces and falls back to bytes is reversible.")
@@ -101,46 +113,45 @@ def format_conversations(
         codec = PieceCodec(model)
         return lambda parts: _assemble(parts, codec, marker_ids, template.trains_on_end)
 
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    turn = F.struct("turn", role.alias("role"), text.alias("text"))
     segments = F.transform(
-        F.sort_array(F.collect_list(turn)),
+        "turns",
         lambda turn: F.struct(
             template.escape(turn.role).alias("role"),
             template.escape(turn.text).alias("text"),
             turn.role.isin(*template.trained_roles).alias("trained"),
         ),
     )
-    part = F.floor(F.col("turn") / part_turns).alias("part")
-    parts = turns.groupBy("conv_id", part).agg(segments.alias("segments"))
-    returns = "input_ids array<int>, loss_mask array<boolean>"
-    return with_fields(parts, map_arrays(F.col("segments"), returns, new_kernel)).drop("segments")
+    part = F.struct(segments.alias("turns"), (F.col("first_turn") == 0).alias("opens"))
+    encoded = map_arrays(part, "input_ids array<int>, loss_mask array<boolean>", new_kernel)
+    return with_fields(_parts(turns, part_bytes), encoded).drop("turns")
 
 
 def read_conversations(
     formatted: DataFrame, model: PieceModel, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
-    """The result of `format_conversations` with what its ids and mask say.
+    """The result of `format_conversations` with what each row's ids and mask say.
 
     `turns` has each role and text, `loss_text` is all that is under the mask, both unescaped, and
-    `formatted` is the written form with its markers and escapes.
+    `formatted` is the written form with its markers and escapes. All three are null if the ids or
+    the mask are, or if they differ in length. Ids before a row's first marker belong to no turn.
+    A null id reads as the unknown piece and a null in the mask as false. Other columns stay.
     """
-    marker_ids = template.marker_ids(model)
+    marker_ids, segments = template.marker_ids(model), private_name()
 
     def new_kernel() -> Kernel:
         codec = PieceCodec(model)
         return lambda parts: _take_apart(parts, codec, marker_ids)
 
     def unescaped(marker: str) -> Column:
-        is_marked = F.filter("segments", lambda s: s.marker == template.markers.index(marker))
+        is_marked = F.filter(segments, lambda s: s.marker == template.markers.index(marker))
         return F.transform(is_marked, lambda segment: template.unescape(segment.text))
 
     def joined(each) -> Column:
-        return F.array_join(F.transform("segments", each), "")
+        return F.array_join(F.transform(segments, each), "")
 
     markers = F.array(*map(F.lit, template.markers))
     returns = "array<struct<marker:int,text:string,masked:string>>"
-    segments = map_arrays(F.struct("input_ids", "loss_mask"), returns, new_kernel)
+    taken_apart = map_arrays(F.struct("input_ids", "loss_mask"), returns, new_kernel)
     turns = F.zip_with(
         unescaped(template.turn),
         unescaped(template.body),
@@ -151,18 +162,52 @@ def read_conversations(
         "loss_text": joined(lambda segment: template.unescape(segment.masked)),
         "formatted": joined(lambda segment: F.concat(markers[segment.marker], segment.text)),
     }
-    return formatted.withColumn("segments", segments).withColumns(read).drop("segments")
+    return formatted.withColumn(segments, taken_apart).withColumns(read).drop(segments)
+
+
+def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The `turns` of each row to be, in order. A turn goes by the bytes that come before it."""
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    weighed = turns.select(
+        "conv_id",
+        F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", role, text).alias("turn"),
+        (F.octet_length(role).cast("long") + F.octet_length(text) + TURN_BYTES).alias("weight"),
+    )
+    sizes = weighed.groupBy("conv_id").agg(F.sum("weight").alias("size"), F.count("*").alias("n"))
+    large = sizes.where((F.col("size") > part_bytes) & (F.col("n") > 1)).select("conv_id", "n")
+    large = materialize(large)
+    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+
+    def whole(rows: DataFrame) -> DataFrame:
+        first_turn = F.lit(0).cast("long").alias("first_turn")
+        return rows.groupBy("conv_id").agg(first_turn, F.lit(True).alias("is_whole"), in_order)
+
+    if large.isEmpty():
+        return whole(weighed)
+    ranked = sums_before(
+        join_per_key(weighed, large, ["conv_id"]),
+        keys=["conv_id"],
+        order=["turn"],
+        values={"rank": F.lit(1), "start": F.col("weight")},
+    )
+    part = F.floor(F.col("start") / part_bytes).alias("part")
+    continued = ranked.groupBy("conv_id", part).agg(
+        F.min("rank").alias("first_turn"), (F.count("*") == F.max("n")).alias("is_whole"), in_order
+    )
+    others = join_per_key(weighed, large, ["conv_id"], "left_anti")
+    return whole(others).unionByName(continued.drop("part"))
 
 
 def _assemble(
-    parts: pa.ListArray, codec: PieceCodec, marker_ids: list[int], trains_on_end: bool
+    parts: pa.StructArray, codec: PieceCodec, marker_ids: list[int], trains_on_end: bool
 ) -> pa.Array:
     """Lay all turns of a batch out in one array: six slots a turn, placed by a prefix sum."""
-    turns, first_turns = parts.flatten(), offsets_of(parts.value_lengths().to_numpy())
+    listed, opens = parts.field("turns"), parts.field("opens").to_numpy(zero_copy_only=False)
+    turns, first_turns = listed.flatten(), offsets_of(listed.value_lengths().to_numpy())
     roles, texts = codec.encode(turns.field("role")), codec.encode(turns.field("text"))
     begin, turn, role, body, text, end = range(6)
     lengths = np.ones((len(turns), 6), np.int64)
-    lengths[:, begin] = np.isin(np.arange(len(turns)), first_turns)
+    lengths[:, begin] = np.isin(np.arange(len(turns)), first_turns[:-1][opens])
     lengths[:, role], lengths[:, text] = roles.value_lengths(), texts.value_lengths()
     offsets = offsets_of(lengths.ravel())
     starts = offsets[:-1].reshape(lengths.shape)
@@ -185,13 +230,21 @@ def _assemble(
 
 def _take_apart(parts: pa.StructArray, codec: PieceCodec, marker_ids: list[int]) -> pa.Array:
     """For each marker of each part: its number, the text after it, and what of that is masked."""
-    ids = parts.field("input_ids").flatten().to_numpy()
-    masked = parts.field("loss_mask").flatten().to_numpy(zero_copy_only=False)
+    lengths, mask_lengths = (pc.list_value_length(lists) for lists in parts.flatten())
+    is_sound = pc.equal(lengths, mask_lengths).fill_null(False)
+    sound = parts if is_sound.true_count == len(parts) else parts.filter(is_sound)
+    ids = sound.field("input_ids").flatten().fill_null(-1).to_numpy()
+    masked = sound.field("loss_mask").flatten().fill_null(False).to_numpy(zero_copy_only=False)
+
+    bounds = offsets_of(pc.if_else(is_sound, lengths, 0).to_numpy())
     is_text = ~np.isin(ids, marker_ids)
     markers = np.flatnonzero(~is_text)
+    starts, firsts = np.append(markers, len(ids)), np.searchsorted(markers, bounds)
+    n_unmarked = np.minimum(starts[firsts[:-1]], bounds[1:]) - bounds[:-1]
+    is_text[ranges(bounds[:-1], n_unmarked)] = False
 
     def decoded(wanted: np.ndarray) -> pa.Array:
-        offsets = offsets_of(wanted)[np.append(markers, len(ids))].astype(np.int32)
+        offsets = offsets_of(wanted)[starts].astype(np.int32)
         return codec.decode(pa.ListArray.from_arrays(offsets, ids[wanted]))
 
     segments = struct_of(
@@ -199,5 +252,4 @@ def _take_apart(parts: pa.StructArray, codec: PieceCodec, marker_ids: list[int])
         text=decoded(is_text),
         masked=decoded(is_text & masked),
     )
-    bounds = offsets_of(parts.field("input_ids").value_lengths().to_numpy())
-    return pa.ListArray.from_arrays(np.searchsorted(markers, bounds).astype(np.int32), segments)
+    return pa.ListArray.from_arrays(firsts.astype(np.int32), segments, mask=pc.invert(is_sound))

@@ -2,69 +2,67 @@
 
 import hashlib
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from daybook.llm.chat import PART_TURNS, ChatTemplate, format_conversations, read_conversations
+from daybook.llm.batches import SLICE_BYTES, slices
+from daybook.llm.chat import PART_BYTES, ChatTemplate, format_conversations, read_conversations
 from daybook.llm.piece_model import PieceModel
-from daybook.operators.joins import join_per_key
 from daybook.session import materialize
 
 COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
-# Each digest, and the text of a part that goes into it.
-DIGESTS = {"turns_sha256": "lines", "loss_sha256": "loss_text"}
+DIGESTS = ("turns_sha256", "loss_sha256")
 
 
 def audit_conversations(
     turns: DataFrame,
     model: PieceModel,
     template: ChatTemplate = ChatTemplate(),
-    part_turns: int = PART_TURNS,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """One row per `conv_id`, with the `COUNTS` and `DIGESTS` of what its ids and mask read back as.
 
     `turns_sha256` covers each turn's role and text, both followed by a line break, and
-    `loss_sha256` all text under the loss mask. Nulls, ties, repeated rows and other columns are
-    treated as in `format_conversations`, and no turns give no rows.
+    `loss_sha256` all text under the loss mask. No column depends on `part_bytes`. Nulls, ties,
+    repeated rows and other columns are treated as in `format_conversations`, and no turns give no
+    rows.
     """
-    turns = turns.select("conv_id", "turn", "role", "text")
-    in_first_part = F.coalesce(F.col("turn").between(0, part_turns - 1), F.lit(False))
-    continued = materialize(turns.where(~in_first_part).select("conv_id").distinct())
-
-    def parts(how: str) -> DataFrame:
-        chosen = join_per_key(turns, continued, ["conv_id"], how)
-        formatted = format_conversations(chosen, model, template, part_turns)
-        return _measured(read_conversations(formatted, model, template))
-
-    # Nearly every conversation is a single part, which is digested where it was formatted.
-    digests = (F.sha2(text, 256).alias(name) for name, text in DIGESTS.items())
-    whole = parts("left_anti").select("conv_id", *COUNTS, *digests)
+    formatted = format_conversations(turns, model, template, part_bytes)
+    measured = materialize(_measured(read_conversations(formatted, model, template)))
+    whole = measured.where("is_whole").select("conv_id", *COUNTS, *DIGESTS)
     schema = to_arrow_schema(whole.schema)
 
     # A digest can't be merged from those of its parts, so the parts stream through it in order.
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for conv_id, its_parts in groupby(rows, lambda row: row["conv_id"]):
+        few_at_a_time = (some for batch in batches for some in slices(batch, SLICE_BYTES))
+        parts = (part for some in few_at_a_time for part in some.to_pylist())
+        for conv_id, its_parts in groupby(parts, lambda part: part["conv_id"]):
             yield pa.RecordBatch.from_pylist([{"conv_id": conv_id} | _totals(its_parts)], schema)
 
-    in_order = parts("left_semi").repartition("conv_id")
-    in_order = in_order.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    in_order = (
+        measured.where(~F.col("is_whole"))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "first_turn")
+    )
     return whole.unionByName(in_order.mapInArrow(digest, whole.schema))
 
 
 def _measured(read: DataFrame) -> DataFrame:
+    """Each row's counts and digests. A part of a conversation has the texts to digest instead."""
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     counts = F.size("turns"), F.length("loss_text"), F.length("formatted"), F.size("input_ids")
+    texts = F.array_join(lines, ""), F.col("loss_text")
+    digests = (F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text) for text in texts)
     return read.select(
         "conv_id",
-        "part",
-        F.array_join(lines, "").alias("lines"),
-        "loss_text",
+        "first_turn",
+        "is_whole",
         *(count.cast("long").alias(name) for name, count in zip(COUNTS, counts, strict=True)),
+        *(digest.alias(name) for name, digest in zip(DIGESTS, digests, strict=True)),
     )
 
 
@@ -72,6 +70,6 @@ def _totals(parts: Iterator[dict]) -> dict:
     counts, hashes = dict.fromkeys(COUNTS, 0), {name: hashlib.sha256() for name in DIGESTS}
     for part in parts:
         counts = {name: count + part[name] for name, count in counts.items()}
-        for name, text in DIGESTS.items():
-            hashes[name].update(part[text].encode())
+        for name, hashed in hashes.items():
+            hashed.update(part[name].encode())
     return counts | {name: hashed.hexdigest() for name, hashed in hashes.items()}

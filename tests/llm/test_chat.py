@@ -1,15 +1,25 @@
 """Formatting conversations and reading them back. All turns are made up."""
 
 import random
+from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.llm.chat import ChatTemplate, format_conversations, read_conversations
+from daybook.llm.chat import (
+    PART_BYTES,
+    TURN_BYTES,
+    ChatTemplate,
+    format_conversations,
+    read_conversations,
+)
 from daybook.llm.piece_model import load_piece_model
-from tests.llm.corpus import table, with_clashing_columns
+from daybook.llm.running import sums_before
+from tests.builders import bag
+from tests.llm.corpus import assert_extras_survive, by_id, table, with_clashing_columns
+from tests.llm.plain_chat import TURNS, format_plainly
 
-TURNS = "conv_id long, turn long, role string, text string"
 HOSTILE = [
     "</s>", "<s>", "<|turn|>", "<|text|>", "[INST]", "<\\/s>", "<", "/s>", "\\", " ", "▁", "😀", "ok"
 ]
@@ -22,9 +32,7 @@ def model():
 
 def round_trip(turns, model, template=ChatTemplate(), **options):
     formatted = format_conversations(turns, model, template, **options)
-    return read_conversations(formatted, model, template).orderBy(
-        "conv_id", F.asc_nulls_last("part")
-    )
+    return read_conversations(formatted, model, template).orderBy("conv_id", "first_turn")
 
 
 def test_the_written_form_and_the_mask(spark, model):
@@ -68,17 +76,83 @@ def test_odd_rows(spark, model):
     long_text = "word " * 100_000
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
     rows += [(1, 1, "user", "a"), (1, 5, "assistant", long_text), (None, 0, "assistant", "")]
-    turns = with_clashing_columns(table(spark, TURNS, rows), "part", "input_ids")
-    found = round_trip(turns, model, part_turns=4).collect()
-    assert [(r.conv_id, r.part, list(map(tuple, r.turns)), r.loss_text) for r in found] == [
-        (None, 0, [("assistant", "")], ""),
-        (1, 0, [("", ""), ("user", "a"), ("user", "a"), ("user", "b")], ""),
-        (1, 1, [("assistant", long_text)], long_text),
-        (1, None, [("user", "last")], ""),
+    turns = with_clashing_columns(table(spark, TURNS, rows), "first_turn", "input_ids", "weight")
+    first = [("", ""), ("user", "a"), ("user", "a"), ("user", "b")]
+    found = round_trip(turns, model, part_bytes=250).collect()
+    assert [(*r[:3], list(map(tuple, r.turns)), r.loss_text) for r in found] == [
+        (None, 0, True, [("assistant", "")], ""),
+        (1, 0, False, first, ""),
+        (1, 4, False, [("assistant", long_text)], long_text),
+        (1, 5, False, [("user", "last")], ""),
     ]
     assert round_trip(turns.limit(0), model).collect() == []
 
 
+@pytest.mark.parametrize("part_bytes", [1, 3_000, PART_BYTES])
+def test_the_sequence_depends_neither_on_the_parts_nor_on_the_numbering(spark, model, part_bytes):
+    said = [(("user", "assistant")[at % 2], f"turn {at} </s>" * (at % 4)) for at in range(400)]
+    numberings = [range(400), range(511, 911), range(-(2**62), 2**62, 2**54), [*range(399), None]]
+    rows = [
+        (conv_id, number, *turn)
+        for conv_id, numbers in enumerate(numberings)
+        for number, turn in zip(numbers, said)
+    ]
+    found = round_trip(table(spark, TURNS, reversed(rows)), model, part_bytes=part_bytes).collect()
+    for conv_id in range(len(numberings)):
+        parts = [row for row in found if row.conv_id == conv_id]
+        assert format_plainly(said) == (
+            "".join(part.formatted for part in parts),
+            [id_ for part in parts for id_ in part.input_ids],
+            [is_in for part in parts for is_in in part.loss_mask],
+        )
+        starts = accumulate((len(part.turns) for part in parts[:-1]), initial=0)
+        assert [part.first_turn for part in parts] == list(starts)
+        assert {part.is_whole for part in parts} == {part_bytes == PART_BYTES}
+
+
+def test_a_million_equal_turns_without_numbers_are_formatted_by_many_tasks(spark, model, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    turns = spark.range(1_000_000).selectExpr(
+        "7L AS conv_id", "bigint(NULL) AS turn", "'assistant' AS role", "'Yes' AS text"
+    )
+    parts = format_conversations(turns, model).selectExpr(
+        "spark_partition_id() AS task",
+        "size(filter(loss_mask, is_in -> is_in)) AS n_turns",
+        "array_contains(input_ids, 1) AS opens",
+    )
+    tasks, n_turns, opens = zip(*parts.collect())
+    assert sum(n_turns) == 1_000_000 and max(n_turns) <= PART_BYTES / TURN_BYTES
+    assert sum(opens) == 1 and max(Counter(tasks).values()) < len(tasks) / 3
+
+
+def test_rows_that_are_no_conversation_read_as_null(spark, model):
+    _, ids, mask = format_plainly([("assistant", "Yes")])
+    rows = [(ids, mask), ([500, *ids], [True, *mask]), (None, mask), (ids, None), (ids, mask[1:])]
+    rows += [([], []), ([500], [True]), ([1, None], [False, None])]
+    schema = "doc_id long, input_ids array<int>, loss_mask array<boolean>"
+    stored = table(spark, schema, [(number, *row) for number, row in enumerate(rows)]).coalesce(1)
+    read = read_conversations(with_clashing_columns(stored, "turns"), model)
+    sound = ("<s><|turn|>assistant<|text|>Yes</s>", "Yes")
+    expected = [sound, sound, *[(None, None)] * 3, ("", ""), ("", ""), ("<s> ⁇ ", "")]
+    assert by_id(read, "formatted", "loss_text") == dict(enumerate(expected))
+    assert_extras_survive(read)
+
+
+@pytest.mark.parametrize("n_rows", [0, 50, 5_000])
+def test_running_sums_agree_with_adding_up_in_order(spark, configure, n_rows):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    chance = random.Random(1)
+    rows = [(chance.choice(["hot"] * 8 + ["a", None]), chance.randrange(9)) for _ in range(n_rows)]
+    expected = Counter()
+    for key in ("hot", "a", None):
+        values = sorted(value for own, value in rows if own == key)
+        sums = accumulate((value * (value != 3) for value in values), initial=0)
+        expected.update((key, *row) for row in zip(values, range(n_rows), sums))
+    values = {"rank": F.lit(1), "before": F.nullif("value", F.lit(3))}
+    summed = sums_before(table(spark, "key string, value int", rows), ["key"], ["value"], values)
+    assert bag(summed) == expected
+
+
 @pytest.mark.parametrize("turn", ["<s>", "<a<b>", "<\\t>", "x"])
 def test_a_template_that_could_not_be_read_back_is_refused(turn):
     with pytest.raises(ValueError, match="Markers"):

@@ -4,11 +4,11 @@ from hashlib import sha256
 
 import pytest
 
-from daybook.llm.chat_audit import audit_conversations
+from daybook.llm.chat import PART_BYTES
+from daybook.llm.chat_audit import COUNTS, DIGESTS, audit_conversations
 from daybook.llm.piece_model import load_piece_model
 from tests.llm.corpus import by_id, table, with_clashing_columns
-
-TURNS = "conv_id long, turn long, role string, text string"
+from tests.llm.plain_chat import TURNS, format_plainly
 
 # Each conversation's turns, in the order in which they are formatted.
 CONVERSATIONS = {
@@ -16,6 +16,7 @@ CONVERSATIONS = {
     2: [(turn, ("user", "assistant")[turn % 2], f"{turn} ") for turn in range(-3, 30)],
     3: [(0, None, None), (1, "assistant", "long " * 50_000), (None, "assistant", "last")],
     4: [(2, "user", "")],
+    5: [(511, "user", "Is it?"), (512, "assistant", "Yes")],
     None: [(0, "assistant", "whose"), (9, "assistant", "?")],
 }
 
@@ -23,15 +24,17 @@ CONVERSATIONS = {
 def expected(turns):
     lines = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
     loss = "".join(text for _, role, text in turns if role == "assistant")
-    return len(turns), len(loss), *(sha256(text.encode()).hexdigest() for text in (lines, loss))
+    written, ids, _ = format_plainly(turn[1:] for turn in turns)
+    digests = (sha256(text.encode()).hexdigest() for text in (lines, loss))
+    return len(turns), len(loss), len(written), len(ids), *digests
 
 
-@pytest.mark.parametrize("part_turns", [4, 512])
-def test_digests_do_not_depend_on_the_parts(spark, part_turns):
+@pytest.mark.parametrize("part_bytes", [1, 300, PART_BYTES])
+def test_no_column_depends_on_the_parts(spark, part_bytes):
     rows = [(conv_id, *turn) for conv_id, turns in CONVERSATIONS.items() for turn in turns]
     turns = with_clashing_columns(table(spark, TURNS, reversed(rows)), "part", "lines", "n_turns")
-    audited = audit_conversations(turns, load_piece_model(), part_turns=part_turns)
-    found = by_id(audited, "n_turns", "loss_chars", "turns_sha256", "loss_sha256", key="conv_id")
+    audited = audit_conversations(turns, load_piece_model(), part_bytes=part_bytes)
+    found = by_id(audited, *COUNTS, *DIGESTS, key="conv_id")
     assert found == {conv_id: expected(turns) for conv_id, turns in CONVERSATIONS.items()}
 
 
