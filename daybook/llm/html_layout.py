@@ -1,220 +1,249 @@
-"""Laying a page's visible text out in lines: blocks, lists, quotations and aligned tables."""
+"""Laying a page's visible text out in lines: blocks, lists, quotations and aligned tables.
+
+List items and cells become boxes that know their size and are placed in their parent's box. Text is
+written only at the end, once, so it isn't copied again for each box around it. Both passes keep
+their own stack and render any depth alike.
+"""
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from daybook.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, TABLE_PARTS, Element, Page
+from daybook.llm.html_styles import Cascade, Style
+from daybook.llm.html_tree import CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Page
 
-# Elements that a browser with scripts enabled never shows, or shows instead of their content.
-UNRENDERED = {
-    *"audio canvas datalist defs desc iframe metadata noembed noframes noscript".split(),
-    *"rp script style template title video".split(),
-}
 # Blocks that a browser's own style sheet gives a margin above and below.
-SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table", "xmp"}
-PREFORMATTED = {"pre", "textarea", "xmp"}
-
+SPACED = HEADINGS | LISTS | {*"blockquote dl figure hr listing p pre table xmp".split()}
+INDENTS = {"blockquote": "  ", "dd": "  ", "li": "- "}
 COLUMN_GAP = 2
-# A wider cell runs over its column, so that one long text doesn't pad every other row.
-MAX_COLUMN_WIDTH = 60
-MAX_SPAN = 1_000
 
 _SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_CSS_PROPERTY = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]+)")
-_CSS_TOKEN = re.compile(r"([^{}]*+)([{}]|\Z)")
-_INTEGER = re.compile(r"\s*+(-?[0-9]{1,9})")
+_INTEGER = re.compile(r"\s*+(-?[0-9]{1,18})")
+
+# A piece of work that yields the work to be done before it goes on.
+Task = Iterator["Task"]
+
+
+@dataclass(slots=True)
+class Box:
+    """Texts and other boxes, each at a line and a column, in reading order."""
+
+    items: list[tuple[int, int, "Box | str"]] = field(default_factory=list)
+    height: int = 0
+    width: int = 0
+
+    def place(self, item: "Box | str", line: int, column: int = 0) -> None:
+        height, width = (1, _width(item)) if isinstance(item, str) else (item.height, item.width)
+        if height:
+            self.items.append((line, column, item))
+            self.height = max(self.height, line + height)
+            self.width = max(self.width, column + width)
+
+
+class Cell(NamedTuple):
+    """A cell that spans no `rows` reaches to the end of its group."""
+
+    box: Box
+    columns: int
+    rows: int
 
 
 class Flow:
-    """The lines of one box. Breaks are owed rather than written, so that margins collapse."""
+    """Fills a box from the top. Blank lines are owed rather than written, so margins collapse."""
 
     def __init__(self):
-        self._lines: list[str] = []
+        self._box = Box()
         self._line: list[str] = []
-        self._owes_blank = False
+        self._empty_lines = self._margin = 0
 
-    def write(self, text: str, preformatted: bool = False) -> None:
-        if preformatted:
-            *whole, text = text.split("\n")
-            for line in whole:
-                self._line.append(line)
+    def write(self, text: str, white_space: str) -> None:
+        lines = [text] if white_space in ("normal", "nowrap") else text.split("\n")
+        for number, line in enumerate(lines):
+            if number:
                 self.end_line()
-        else:
-            text = _SPACES.sub(" ", text)
-            if not self._line or self._line[-1].endswith(" "):
-                text = text.lstrip(" ")
-        if text:
-            self._line.append(text)
+            if white_space in ("normal", "nowrap", "pre-line"):
+                line = _SPACES.sub(" ", line)
+                if not self._line or self._line[-1].endswith(" "):
+                    line = line.lstrip(" ")
+            if line:
+                self._line.append(line)
 
     def end_line(self) -> None:
-        self.add_lines(["".join(self._line).rstrip(" ")])
+        if text := "".join(self._line).rstrip(" "):
+            self._box.place(text, self._next_line())
+        else:
+            self._empty_lines += 1
         self._line = []
 
     def end_block(self, spaced: bool = False) -> None:
         if self._line:
             self.end_line()
-        self._owes_blank |= spaced
+        self._margin |= spaced
 
-    def add_lines(self, lines: list[str]) -> None:
-        if not self._lines and not any(lines):
-            return
-        if lines and self._owes_blank and self._lines and self._lines[-1] and lines[0]:
-            self._lines.append("")
-        self._lines += lines
-        self._owes_blank &= not lines
+    def add(self, box: Box, marker: str = "") -> None:
+        """Add a box, indented by the `marker` of its first line. An empty one leaves no trace."""
+        if box.height:
+            line = self._next_line()
+            if marker.strip():
+                self._box.place(marker, line)
+            self._box.place(box, line, len(marker))
 
-    def finish(self) -> list[str]:
+    def finish(self) -> Box:
         self.end_block()
-        while self._lines and not self._lines[-1]:
-            self._lines.pop()
-        return self._lines
+        return self._box
+
+    def _next_line(self) -> int:
+        gap = max(self._empty_lines, self._margin) if self._box.height else 0
+        self._empty_lines = self._margin = 0
+        return self._box.height + gap
 
 
 class Layout:
-    """Renders one page. Style sheets count where they select by a lone tag, class or id."""
+    """Renders one page."""
 
     def __init__(self, page: Page):
-        self._root = page.root
-        self._rules: dict[str, dict[str, str]] = {}
-        for sheet in page.sheets:
-            for selector, style in _top_level_rules(sheet):
-                self._rules[selector] = self._rules.get(selector, {}) | style
-
-    def text(self) -> str:
-        return "\n".join(self._box(self._root, {}))
+        self._document = Element("", children=[page.root])
+        self._shown = Cascade(page.sheets).shown
 
-    def _box(self, element: Element, inherited: dict[str, str]) -> list[str]:
+    def text(self, max_padding: int) -> str:
+        """The page's lines. If aligning them takes over `max_padding` spaces, gaps are narrowed."""
         flow = Flow()
-        self._fill(flow, element, inherited)
-        return flow.finish()
+        tasks = [self._fill(flow, self._document, Style())]
+        while tasks:
+            if (inner := next(tasks[-1], None)) is None:
+                tasks.pop()
+            else:
+                tasks.append(inner)
+        return _written(flow.finish(), max_padding)
 
-    def _fill(self, flow: Flow, parent: Element, inherited: dict[str, str]) -> None:
-        number = _integer(parent, "start", 1) if parent.tag == "ol" else None
-        for child, style in self._shown(parent, inherited):
+    def _fill(self, flow: Flow, parent: Element, inherited: Style) -> Task:
+        children = list(self._shown(parent, inherited))
+        numbers = _numbers(parent, children) if parent.tag == "ol" else {}
+        for child, style in children:
             if isinstance(child, str):
-                flow.write(child, style.get("white-space", "").startswith("pre"))
-            elif child.tag == "br":
-                flow.end_line()
-            elif not _is_block(child, style):
-                self._fill(flow, child, style)
+                flow.write(child, style.white_space)
             else:
-                nested_list = child.tag in LISTS and parent.tag == "li"
-                spaced = child.tag in SPACED and not nested_list
-                flow.end_block(spaced)
-                if child.tag == "li" and number is not None:
-                    number = _integer(child, "value", number) + 1
-                    flow.add_lines(_marked(self._box(child, style), f"{number - 1}. "))
-                elif child.tag in ("li", "dd", "blockquote"):
-                    marker = "- " if child.tag == "li" else "  "
-                    flow.add_lines(_marked(self._box(child, style), marker))
-                elif child.tag == "table":
-                    flow.add_lines(self._table(child, style))
-                else:
-                    self._fill(flow, child, style)
-                flow.end_block(spaced)
-
-    def _shown(
-        self, parent: Element, inherited: dict[str, str]
-    ) -> Iterator[tuple[Element | str, dict[str, str]]]:
-        """The children that aren't hidden, each with its style."""
-        folded = parent.tag == "details" and "open" not in parent.attributes
-        inherited = {name: value for name, value in inherited.items() if name != "display"}
-        for child in parent.children:
-            if isinstance(child, str):
-                if not folded and inherited.get("visibility") not in ("hidden", "collapse"):
-                    yield child, inherited
-            elif child.tag not in UNRENDERED and (not folded or child.tag == "summary"):
-                style = inherited | self._style(child)
-                if style.get("display") != "none":
-                    yield child, style
-
-    def _style(self, element: Element) -> dict[str, str]:
-        attributes = element.attributes
-        style = {"white-space": "pre"} if element.tag in PREFORMATTED else {}
-        if "hidden" in attributes or (element.tag == "dialog" and "open" not in attributes):
-            style["display"] = "none"
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (element.tag, *classes, f"#{attributes.get('id', '')}"):
-                style |= self._rules.get(selector, {})
-        return style | _declarations(attributes["style"]) if "style" in attributes else style
-
-    def _table(self, table: Element, style: dict[str, str]) -> list[str]:
-        """What lies outside the cells, such as the caption, and then the rows in columns."""
-        outside, rows = Flow(), [[]]
-        self._gather(table, style, outside, rows)
-        return outside.finish() + _aligned([row for row in rows if row])
-
-    def _gather(self, parent: Element, inherited: dict[str, str], outside: Flow, rows: list):
+                yield self._element(flow, child, style, parent, numbers.get(child))
+
+    def _element(
+        self, flow: Flow, element: Element, style: Style, parent: Element, number: int | None = None
+    ) -> Task:
+        tag = element.tag
+        if tag == "br":
+            flow.end_line()
+        elif tag != "table" and style.display.startswith(("inline", "contents")):
+            yield self._fill(flow, element, style)
+        else:
+            spaced = tag in SPACED and not (tag in LISTS and parent.tag == "li")
+            flow.end_block(spaced)
+            if tag == "table":
+                yield self._table(flow, element, style)
+            elif tag in INDENTS:
+                inner = Flow()
+                yield self._fill(inner, element, style)
+                flow.add(inner.finish(), INDENTS[tag] if number is None else f"{number}. ")
+            else:
+                yield self._fill(flow, element, style)
+            flow.end_block(spaced)
+
+    def _table(self, flow: Flow, table: Element, style: Style) -> Task:
+        """What lies outside the cells, such as the caption, and then head, bodies and foot."""
+        groups: list[tuple[str, list[list[Cell]]]] = []
+        yield self._gather(flow, table, style, groups)
+        groups.sort(key=lambda group: ("thead", "tbody", "tfoot").index(group[0]))
+        flow.end_block()
+        flow.add(_aligned([row for _, rows in groups for row in _in_columns(rows)]))
+
+    def _gather(self, outside: Flow, parent: Element, inherited: Style, groups: list) -> Task:
         for child, style in self._shown(parent, inherited):
             if isinstance(child, str):
-                outside.write(child)
+                outside.write(child, "normal")
             elif child.tag in CELLS:
-                spans = (_integer(child, name, 1) for name in ("colspan", "rowspan"))
-                lines = self._box(child, style)
-                rows[-1].append((lines, *(min(max(span, 1), MAX_SPAN) for span in spans)))
+                inner = Flow()
+                yield self._fill(inner, child, style)
+                columns, rows = _integer(child, "colspan", 1), _integer(child, "rowspan", 1)
+                groups[-1][1][-1].append(Cell(inner.finish(), max(columns, 1), rows))
+            elif child.tag in ROW_GROUPS:
+                groups.append((child.tag, []))
+                yield self._gather(outside, child, style, groups)
             elif child.tag == "tr":
-                rows.append([])
-                self._gather(child, style, outside, rows)
-            elif child.tag in TABLE_PARTS - {"caption"} or child.tag == "form":
-                self._gather(child, style, outside, rows)
+                groups[-1][1].append([])
+                yield self._gather(outside, child, style, groups)
             else:
-                self._fill(outside, Element("", children=[child]), inherited)
-
-
-def _is_block(element: Element, style: dict[str, str]) -> bool:
-    if element.tag in TABLE_PARTS or element.tag in ("option", "table"):
-        return True
-    display = style.get("display")
-    return not display.startswith("inline") if display else element.tag in BLOCKS
-
-
-def _marked(lines: list[str], marker: str) -> list[str]:
-    """The lines indented, with `marker` in front of the first."""
-    indent = " " * len(marker)
-    return [line and (indent if at else marker) + line for at, line in enumerate(lines)]
-
-
-def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
-    """Rows of cells (lines, columns spanned, rows spanned) with each column at one offset."""
-    placed, needs, taken = [], {0: []}, {}
+                yield self._element(outside, child, style, parent)
+
+
+def _numbers(ordered_list: Element, children: list[tuple]) -> dict[Element, int]:
+    """The number of each shown item of an ordered list."""
+    items = [child for child, _ in children if isinstance(child, Element) and child.tag == "li"]
+    stride = -1 if "reversed" in ordered_list.attributes else 1
+    numbers, following = {}, _integer(ordered_list, "start", 1 if stride > 0 else len(items))
+    for item in items:
+        numbers[item] = _integer(item, "value", following)
+        following = numbers[item] + stride
+    return numbers
+
+
+def _in_columns(rows: list[list[Cell]]) -> Iterator[list[tuple[int, Cell]]]:
+    """The rows of one group, each cell with the first column that no cell from above covers."""
+    # From a column on: the row at which it is free again, and the column after what covers it.
+    covered: dict[int, tuple[int, int]] = {}
+    # The same for whole runs of covered columns, which later rows then needn't walk again.
+    skipped: dict[int, tuple[int, int]] = {}
     for number, row in enumerate(rows):
-        placed.append([])
-        column = 0
-        for lines, columns, height in row:
-            while column in taken and taken[column][0] > number:
-                column = taken[column][1]
-            taken[column] = (number + height, column + columns)
-            placed[-1].append((column, lines))
-            width = min(max(map(_width, lines), default=0), MAX_COLUMN_WIDTH)
-            needs.setdefault(column + columns, []).append((column, width and width + COLUMN_GAP))
-            column += columns
-
-    offsets, offset = {}, 0
-    for column in sorted(needs):
-        offset = max([offset, *(offsets[start] + width for start, width in needs[column])])
+        placed, start = [], 0
+        for cell in row:
+            until, column = skipped.get(start, (0, start))
+            if until <= number:
+                until, column = len(rows), start
+            while column in covered and covered[column][0] > number:
+                until, column = min(until, covered[column][0]), covered[column][1]
+            skipped[start], start = (until, column), column + cell.columns
+            covered[column] = number + (cell.rows or len(rows)), start
+            placed.append((column, cell))
+        yield placed
+
+
+def _aligned(rows: list[list[tuple[int, Cell]]]) -> Box:
+    """The rows with each column at one offset, the least that leaves room for all cells before."""
+    ending = defaultdict(list)
+    for column, (box, columns, _) in (placed for row in rows for placed in row):
+        ending[column + columns].append((column, box.width + COLUMN_GAP if box.height else 0))
+    offsets, offset = {0: 0}, 0
+    for column in sorted(ending):
+        offset = max(offset, *(offsets[start] + width for start, width in ending[column]))
         offsets[column] = offset
 
-    laid_out = []
-    for cells in placed:
-        lines, widths = [], []
-        for column, cell in cells:
-            lines += [[] for _ in cell[len(lines) :]]
-            widths += [0] * (len(cell) - len(widths))
-            for at, text in enumerate(cell):
-                if text:
-                    padding = max(offsets[column] - widths[at], COLUMN_GAP if widths[at] else 0)
-                    lines[at].append(" " * padding + text)
-                    widths[at] += padding + _width(text)
-        laid_out += map("".join, lines)
-    return laid_out
+    table = Box()
+    for row in rows:
+        line = table.height
+        for column, cell in row:
+            table.place(cell.box, line, offsets[column])
+    return table
+
+
+def _written(page: Box, max_padding: int) -> str:
+    """The lines of a box, each text after the spaces that bring it to its column."""
+    lines: list[list[tuple[int, str]]] = [[] for _ in range(page.height)]
+    ends, waiting = [0] * page.height, page.items[::-1]
+    while waiting:
+        line, column, item = waiting.pop()
+        if isinstance(item, str):
+            lines[line].append((column - ends[line], item))
+            ends[line] = column + _width(item)
+        else:
+            waiting += [(line + down, column + right, own) for down, right, own in item.items[::-1]]
+    padding = sum(gap for texts in lines for gap, _ in texts)
+    widest = padding if padding <= max_padding else COLUMN_GAP
+    return "\n".join("".join(" " * min(gap, widest) + text for gap, text in own) for own in lines)
 
 
 def _width(text: str) -> int:
     """How many cells of a fixed-width display the text takes."""
-    if text.isascii():
+    if text.isascii() or max(text) < "\u0300":
         return len(text)
     letters = (letter for letter in text if not unicodedata.combining(letter))
     return sum(1 + (unicodedata.east_asian_width(letter) in "WF") for letter in letters)
@@ -223,19 +252,3 @@ def _width(text: str) -> int:
 def _integer(element: Element, attribute: str, default: int) -> int:
     found = _INTEGER.match(element.attributes.get(attribute, ""))
     return int(found[1]) if found else default
-
-
-def _declarations(text: str) -> dict[str, str]:
-    return dict(_CSS_PROPERTY.findall(text.lower()))
-
-
-def _top_level_rules(sheet: str) -> Iterator[tuple[str, dict[str, str]]]:
-    """Each selector with its style. Rules inside `@media` and the like are conditional: skipped."""
-    opened = []
-    for text, brace in _CSS_TOKEN.findall(_CSS_COMMENT.sub("", sheet)):
-        if brace == "{":
-            opened.append(text.rpartition(";")[2])
-        elif brace and opened:
-            selectors = opened.pop()
-            if not opened and (style := _declarations(text)):
-                yield from ((selector.strip(), style) for selector in selectors.split(","))

@@ -9,31 +9,35 @@ from daybook.llm.columns import with_fields
 from daybook.llm.html_layout import Layout
 from daybook.llm.html_tree import Page
 
+# A page of one megabyte can ask for gigabytes of spaces, which no task could hold.
+MAX_PADDING = 64 << 20
 
-def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
+
+def extract_text(pages: DataFrame, html: str = "html", max_padding: int = MAX_PADDING) -> DataFrame:
     """`pages` with each page's `title` and all of its visible `text`.
 
     Blocks start a line and paragraphs are a blank line apart. List items have a dash or their
-    number, preformatted text keeps its spaces, and table cells line up in columns. Scripts, styles,
-    comments and what attributes or styles hide are left out; navigation and footers are visible,
-    so they stay.
+    number, preformatted text keeps its spaces, and table cells line up in columns of any width and
+    span. Scripts, styles, comments and what attributes or the page's own style sheets hide are left
+    out; navigation and footers are visible, so they stay.
 
     Null HTML gives a null text, and HTML that shows nothing an empty one. The title is null if the
-    page has none. Broken markup is repaired, pages of any length are rendered whole, and equal
-    pages give equal texts.
+    page has none. Broken markup is repaired, pages of any length and depth are rendered whole, and
+    equal pages give equal texts. A page whose indents and columns would take more than
+    `max_padding` spaces in all keeps its text and its lines, with gaps of two spaces.
     """
-    rendered = map_arrays(F.col(html), "title string, text string", lambda: _render_all)
+    returns = pa.struct({"title": pa.string(), "text": pa.string()})
+
+    def render_all(sources: pa.Array) -> pa.Array:
+        return pa.array((render(source, max_padding) for source in sources.to_pylist()), returns)
+
+    rendered = map_arrays(F.col(html), "title string, text string", lambda: render_all)
     return with_fields(pages, rendered)
 
 
-def render(source: str | None) -> tuple[str | None, str | None]:
+def render(source: str | None, max_padding: int = MAX_PADDING) -> tuple[str | None, str | None]:
     """The title and the visible text of one page."""
     if source is None:
         return None, None
     page = Page(source)
-    return page.title, Layout(page).text()
-
-
-def _render_all(sources: pa.Array) -> pa.Array:
-    returns = pa.struct({"title": pa.string(), "text": pa.string()})
-    return pa.array(map(render, sources.to_pylist()), returns)
+    return page.title, Layout(page).text(max_padding)

@@ -1,41 +1,48 @@
-"""A tree from tag soup, with the end tags that HTML lets authors leave out."""
+"""A tree from tag soup, with the tags that HTML lets authors leave out.
+
+The open elements are indexed by tag, so a tag costs the same at any depth.
+"""
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 # Kinds of element, as the HTML standard's parsing and rendering sections list them.
 VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
 RAW_TEXT = {*"iframe noembed noframes noscript script style textarea title xmp".split()}
+HEAD_CONTENT = {*"base link meta noframes noscript script style template title".split()}
+FORMATTING = {*"a b big code em font i nobr s small strike strong tt u".split()}
+FOREIGN = {"math", "svg"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LISTS = {"dir", "menu", "ol", "ul"}
 CELLS = {"td", "th"}
 ROW_GROUPS = {"tbody", "tfoot", "thead"}
-TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "tr"}
+TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
 BLOCKS = HEADINGS | LISTS | {
     *"address article aside blockquote center dd details dialog div dl dt fieldset".split(),
-    *"figcaption figure footer form header hgroup hr legend li main nav p pre".split(),
+    *"figcaption figure footer form header hgroup hr legend li listing main nav p pre".split(),
     *"search section summary table xmp".split(),
 }
 # No end tag, written or implied, reaches out of these.
-SCOPES = CELLS | {"caption", "object", "table", "template"}
+SCOPES = CELLS | {"caption", "foreignobject", "object", "table", "template"}
 INLINE_SCOPES = SCOPES | BLOCKS
 
 # For a start tag: the open elements that it ends, and those that it doesn't look beyond.
 IMPLIED_ENDS = {
     "li": ({"li"}, SCOPES | LISTS),
-    "dd": ({"dd", "dt"}, SCOPES | {"dl"}),
-    "dt": ({"dd", "dt"}, SCOPES | {"dl"}),
-    "a": ({"a"}, INLINE_SCOPES),
+    "button": ({"button"}, SCOPES),
     "option": ({"option"}, SCOPES | {"select"}),
-    "tr": ({"tr", "caption"}, {"table"}),
-    **dict.fromkeys(CELLS, (CELLS | {"caption"}, {"table"})),
-    **dict.fromkeys(ROW_GROUPS, (ROW_GROUPS | {"tr", "caption"}, {"table"})),
+    "optgroup": ({"optgroup", "option"}, SCOPES | {"select"}),
+    **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, SCOPES | {"dl"})),
+    **dict.fromkeys(("rp", "rt"), ({"rb", "rp", "rt"}, SCOPES | {"ruby"})),
+    **dict.fromkeys(("rb", "rtc"), ({"rb", "rp", "rt", "rtc"}, SCOPES | {"ruby"})),
     **dict.fromkeys(HEADINGS, (HEADINGS, SCOPES | BLOCKS)),
 }
 
-# Browsers flatten deeper trees too. The text of deeper elements is kept.
-MAX_DEPTH = 200
+# So many open elements are moved out of a misnested one, which is the standard's own number.
+ADOPTION_STEPS = 8
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-z]))[^>]*+>?"
@@ -43,108 +50,168 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+_RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT
+}
 _OVERLONG_REFERENCE = re.compile(r"&#\d{32,};?")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
+    """`siblings` is the list that holds the element, for as long as it is open."""
+
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
-    depth: int = 0
+    siblings: list["Element | str"] | None = None
 
 
 class Page:
-    """The `root` of a page's tree, its `title` or None, and the text of its style `sheets`."""
+    """The `root` of a page's tree, its `title` or None, and its style `sheets` in order."""
 
     def __init__(self, source: str):
-        self.root, self.title, self.sheets = Element("body"), None, []
-        self._open = [self.root]
-        source, at = source.replace("\r\n", "\n").replace("\0", ""), 0
+        self._head, self._body = Element("head"), Element("body")
+        self.root = Element("html", children=[self._head, self._body])
+        self.title: str | None = None
+        self.sheets: list[Element] = []
+        # An element that was ended before those inside it leaves a None.
+        self._open: list[Element | None] = [self._body]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._in_head = True
+
+        source, at = source.replace("\r\n", "\n").replace("\0", "").removeprefix("\ufeff"), 0
         while markup := _MARKUP.search(source, at):
             self._add_text(source[at : markup.start()])
             is_end, tag, attributes = markup.groups()
             tag, at = tag and tag.lower(), markup.end()
-            # All that belongs in the head is invisible on its own, so these three need no node.
-            if tag in (None, "html", "head", "body"):
-                continue
             if is_end:
                 self._end(tag)
-            elif tag in RAW_TEXT and not attributes.endswith("/"):
-                end = _RAW_TEXT_END[tag].search(source, at).start()
-                self._add_raw_text(tag, attributes, source[at:end])
-                at = end
-            else:
+            elif tag in ("html", "body"):
+                implied = self.root if tag == "html" else self._body
+                for name, value in _attributes(attributes).items():
+                    implied.attributes.setdefault(name, value)
+                self._in_head &= tag == "html"
+            elif tag in RAW_TEXT and not self._closes_itself(tag, attributes):
+                end = _RAW_TEXT_END[tag].search(source, at)
+                self._add_raw_text(tag, attributes, source[at : end.start()])
+                at = end.end()
+            elif tag and tag != "head":
                 self._start(tag, attributes)
         self._add_text(source[at:])
+        self._close_from(1)
 
     def _add_text(self, text: str) -> None:
+        if self._in_head and len(self._open) == 1:
+            text = text.lstrip(" \t\n\f\r")
+            self._in_head = not text
         if text:
             self._open[-1].children.append(_unescaped(text))
 
+    def _add(self, tag: str, attributes: str, opens: bool) -> Element:
+        element, parent = Element(tag, _attributes(attributes)), self._open[-1]
+        if self._in_head and parent is self._body:
+            self._in_head = tag in HEAD_CONTENT
+            parent = self._head if self._in_head else parent
+        parent.children.append(element)
+        if opens:
+            element.siblings = parent.children
+            self._depths[tag].append(len(self._open))
+            self._open.append(element)
+        return element
+
     def _add_raw_text(self, tag: str, attributes: str, text: str) -> None:
-        text = _unescaped(text) if tag in ("textarea", "title") else text
-        self._open[-1].children.append(Element(tag, _attributes(attributes), [text]))
-        if tag == "style":
-            self.sheets.append(text)
-        elif tag == "title" and self.title is None and not self._is_open("svg"):
-            self.title = " ".join(text.split())
+        element = self._add(tag, attributes, opens=False)
+        element.children.append(_unescaped(text) if tag in ("textarea", "title") else text)
+        if tag == "style" and not self._innermost({"template"}):
+            self.sheets.append(element)
+        elif tag == "title" and self.title is None and not self._innermost({"svg", "template"}):
+            self.title = " ".join(element.children[0].split())
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in TABLE_PARTS and not self._is_open("table"):
-            return self._add_text(" ")
+        if tag in TABLE_PARTS:
+            return self._start_table_part(tag, attributes)
         if tag in BLOCKS:
+            self._close(FOREIGN, SCOPES)
             self._close({"p"}, SCOPES)
-        if tag in IMPLIED_ENDS:
-            self._close(*IMPLIED_ENDS[tag])
-        if tag in CELLS and self._open[-1].tag in ROW_GROUPS | {"table"}:
-            self._start("tr", "")
-        element = Element(tag, _attributes(attributes), depth=self._open[-1].depth + 1)
-        self._open[-1].children.append(element)
-        closes_itself = attributes.endswith("/") and (
-            tag in RAW_TEXT or tag == "svg" or self._is_open("svg")
+        elif tag == "a":
+            self._end(tag)
+        while tag in IMPLIED_ENDS and self._close(*IMPLIED_ENDS[tag]):
+            pass
+        self._add(tag, attributes, tag not in VOID and not self._closes_itself(tag, attributes))
+
+    def _start_table_part(self, tag: str, attributes: str) -> None:
+        """End all that is open inside the part's parent, which is implied if it is missing."""
+        table = self._innermost({"table"})
+        if table <= self._innermost({"template"}):
+            return self._add_text(" ")
+        parents = {"tr"} if tag in CELLS else ROW_GROUPS if tag == "tr" else {"table"}
+        if self._innermost(parents) < table:
+            self._start_table_part("tr" if tag in CELLS else "tbody", "")
+        self._close_from(self._innermost(parents) + 1)
+        self._add(tag, attributes, opens=True)
+
+    def _closes_itself(self, tag: str, attributes: str) -> bool:
+        """Only in SVG and MathML does a slash end an element."""
+        return attributes.endswith("/") and (
+            tag in FOREIGN or self._innermost(FOREIGN) > self._innermost({"foreignobject"})
         )
-        if tag not in VOID and not closes_itself and element.depth < MAX_DEPTH:
-            self._open.append(element)
 
     def _end(self, tag: str) -> None:
-        if tag in TABLE_PARTS or tag in ("table", "template"):
-            self._close({tag}, {"table"} if tag in TABLE_PARTS else set())
-        elif tag in BLOCKS:
+        if tag in TABLE_PARTS or tag == "table":
+            self._close({tag}, {"table", "template"})
+        elif tag == "template":
+            self._close({tag}, ())
+        elif tag in BLOCKS or tag in SCOPES or tag == "button":
             if not self._close(HEADINGS if tag in HEADINGS else {tag}, SCOPES) and tag == "p":
-                self._open[-1].children.append(Element("p"))
+                self._add("p", "", opens=False)
         elif tag == "br":
             self._start("br", "")
-        elif not self._close({tag}, INLINE_SCOPES):
+        elif not self._close({tag}, INLINE_SCOPES) and tag in FORMATTING:
             self._end_around_blocks(tag)
 
     def _end_around_blocks(self, tag: str) -> None:
-        """End a misnested inline element, as in `<b><p>x</b>y`, and leave its blocks open."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                del self._open[depth]
-                return
-            if self._open[depth].tag in SCOPES:
-                return
-
-    def _close(self, tags: set[str], limits: set[str]) -> bool:
-        """End the innermost open element of `tags` with all inside it, unless a limit is nearer."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if (tag := self._open[depth].tag) in tags:
-                del self._open[depth:]
-                return True
-            if tag in limits:
+        """Read `<b><p>x</b>y` as `<b></b><p><b>x</b>y`, so that y isn't hidden if b is."""
+        depth = self._innermost({tag})
+        if not depth or depth < self._innermost(SCOPES):
+            return
+        ended, self._open[depth] = self._open[depth], None
+        self._depths[tag].pop()
+        holder, outside, ended.siblings = ended, ended.siblings, None
+        for _ in range(ADOPTION_STEPS):
+            inner = holder.children[-1] if holder.children else ""
+            if isinstance(inner, str) or inner.siblings is None:
                 break
-        return False
+            outside.append(holder.children.pop())
+            holder = Element(tag, ended.attributes, inner.children)
+            inner.siblings, inner.children = outside, [holder]
+            outside = inner.children
 
-    def _is_open(self, tag: str) -> bool:
-        return any(element.tag == tag for element in self._open)
+    def _close(self, tags: Collection[str], limits: Collection[str]) -> bool:
+        """End the innermost open element of `tags` with all inside it, unless a limit is nearer."""
+        depth = self._innermost(tags)
+        if not depth or (depth < len(self._open) - 1 and depth < self._innermost(limits)):
+            return False
+        self._close_from(depth)
+        return True
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth or self._open[-1] is None:
+            if element := self._open.pop():
+                self._depths[element.tag].pop()
+                element.siblings = None
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        """The depth of the innermost open element of `tags`, or 0 if there is none."""
+        deepest = 0
+        for tag in tags:
+            if (depths := self._depths.get(tag)) and depths[-1] > deepest:
+                deepest = depths[-1]
+        return deepest
 
 
 def _attributes(text: str) -> dict[str, str]:
     """Attribute values by lower-case name. Of two with the same name, the first counts."""
-    found = reversed(_ATTRIBUTE.findall(text))
+    found = reversed(_ATTRIBUTE.findall(text)) if text else ()
     return {name.lower(): "".join(values) for name, *values in found}
 
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from daybook.llm import queries
 from daybook.llm.html_text import extract_text, render
 from daybook.llm.tables import read_corpus
 from tests.llm.corpus import assert_extras_survive, by_id, table, with_clashing_columns
+from tests.llm.plain_html import random_page
 
 LAYOUTS = {
     "<p>one  two\nthree<p>four<div>five</div>six": "one two three\n\nfour\n\nfive\nsix",
@@ -34,6 +36,18 @@ LAYOUTS = {
     '<p class="k ad">x<p id=n>y<p>a<style>.ad,#n{display:none}@media print{p{display:none}}': "a",
     "<details><summary>a</summary>x</details><details open>b</details>": "a\nb",
     '<span style="display:block">a</span>b<div style="display:inline">c</div>': "a\nbc",
+    "<ruby>漢<rp>(<rt>kan<rp>)</ruby>!": "漢kan!",
+    '<script src="a"/>var x=1;</script>ok<svg><script/><title/><text>a</text></svg>': "oka",
+    "<body hidden>abc": "",
+    "x<html style='display:none'>": "",
+    "<b hidden><div><p>x</b>a</p>b</div>c": "a\n\nb\nc",
+    "<a hidden href=x>x<div><a href=y>a</div>": "a",
+    "<svg><defs><p>a": "a",
+    "<select><optgroup hidden><option>x<optgroup><option>a<option>b</select>": "a\nb",
+    "<table><colgroup><col><tfoot><td>c<thead><td>a<tbody><div hidden><td>b</table>": "a\nb\nc",
+    "<table><td rowspan=0>a<td>b<tr><td>c<tbody><td>d</table>": "a  b\n   c\nd",
+    "<ol reversed><li>a<li hidden>x<li>b</ol>": "2. a\n1. b",
+    '<p style="white-space:pre-line">a   b\n  c': "a b\nc",
     "a<p": "a",
     "a<!-- never closed": "a",
     "a&#" + "9" * 5_000 + ";": "a\ufffd",
@@ -45,6 +59,80 @@ def test_layout(source):
     assert render(source)[1] == LAYOUTS[source]
 
 
+# Each sheet with what it leaves of the page under it.
+STYLED = '<div class="a ad" id=d lang=en-GB><i class="show hide b">1</i><b>2</b></div><i class=b>3'
+CASCADES = {
+    ".hide{display:none}.show{display:inline}": "123",
+    ".show{display:inline}.hide{display:none}": "23",
+    "div.ad{display:none}p.b{display:none}": "3",
+    ".a .b{display:none}": "23",
+    "body>.b,div>div{display:none}": "12",
+    "i+b,div~.b{display:none}": "1",
+    "i{display:none!important}#d i{display:inline}": "2",
+    "#d i{display:inline}.a.ad .b.b.b,i{display:none}": "12",
+    "[lang|=en] :not(.b,p),[class^=show][class$=' b']{display:none}": "3",
+    ":root body :first-child>:last-child,body>:nth-child(2n){display:none}": "1",
+    "i:hover,i::before,i:unheard-of,i>,b:not(:focus){display:none}": "13",
+    "i{display:none;display:nonsense}b{display:none;display:revert}": "2",
+    "div{visibility:hidden}i{visibility:initial}b{visibility:visible;visibility:inherit}": "13",
+    "@import 'x';@media screen{b{display:none}}@media (width:1px){i{display:none}}": "13",
+    "i{content:'};display:none;{/*'}/* i{display:none} */b{DISPLAY : None": "13",
+    "</style><style media=print>i{display:none}</style><style>.\\61 d{display:none}": "3",
+}
+
+
+@pytest.mark.parametrize("sheet", CASCADES)
+def test_the_cascade(sheet):
+    assert "".join(render(f"<style>{sheet}</style>{STYLED}")[1].split()) == CASCADES[sheet]
+
+
+def test_random_trees_and_sheets_agree_with_a_plain_renderer():
+    for source, text in map(random_page, range(1_000)):
+        assert render(source)[1] == text, source
+
+
+FRAGMENT = (
+    "<style>body .a>.b{display:none}</style><div hidden>x</div><template>x</template>"
+    "<ol class=a><li class=b>x<li>a<ul><li>b</ul></ol><table><td>x<td>y<tr><td>10<td>2</table>"
+)
+
+
+@pytest.mark.parametrize("wrapper", ["<font>", "<div>", "<span><section>", "<table><td>"])
+@pytest.mark.parametrize("depth", [10, 10_000])
+def test_a_fragment_renders_alike_at_any_depth(wrapper, depth):
+    assert render(wrapper * depth + FRAGMENT)[1] == "1. a\n   - b\n\nx   y\n10  2"
+
+
+def test_cells_of_any_width_and_span_stay_in_line():
+    wide = render(f"<table><td>{'w' * 500}<td>a<tr><td>n<td>b</table>")[1]
+    assert wide == f"{'w' * 500}  a\n{'n':502}b"
+    tall = render("<table><td rowspan=3000>t" + "<td>r<tr>" * 3_001)[1]
+    assert tall.split("\n") == ["t  r", *["   r"] * 2_999, "r"]
+
+
+def test_a_page_that_asks_for_too_many_spaces_keeps_its_text_and_lines():
+    source = f"<table><td>{'w' * 500}<td>a" + "<tr><td>n<td>b" * 3
+    assert render(source, max_padding=1_000)[1] == f"{'w' * 500}  a" + "\nn  b" * 3
+
+
+@pytest.mark.parametrize(
+    "pieces",
+    [
+        ("<b class=a>", "<div>", "</b>x"),
+        ("<span>", "</p></li></h1></i>", "<td>"),
+        ("<style>.a .a .b{display:none}</style>", "<table><td>x", "<tr><td rowspan=0>y"),
+        ("<ul><li class=c>x", "<style>", "[a(\"'{"),
+    ],
+)
+def test_the_work_on_hostile_pages_grows_in_proportion(pieces):
+    def seconds(times):
+        source, began = "".join(piece * times for piece in pieces), time.process_time()
+        render(source, max_padding=0)
+        return time.process_time() - began
+
+    assert seconds(16_000) < 64 * seconds(1_000) + 0.5
+
+
 TAGS = "p div b a ul ol li dl dd table caption tbody tr td th pre h1 br form option svg".split()
 
 
