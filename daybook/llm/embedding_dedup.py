@@ -1,9 +1,14 @@
 """Near-duplicate embeddings, found through a small-world graph per shard.
 
 Equal vectors continue as one. The distinct vectors are dealt into shards of bounded size, and each
-shard gets a graph (`hnsw`). For every two shards, one task searches the graph of the second for all
-vectors of the first, so each vector meets each shard once. A task passes on a count and a root per
-linked vector, never the pairs, and the roots are joined into components.
+shard gets a graph (`hnsw`) that is built once and stored. The shards then meet as in a round-robin
+tournament: in each wave, every graph is searched for the vectors of the next few shards. After the
+last wave every two shards have met once. A task passes on a count and a root per linked vector,
+never the pairs, and the roots are joined into components.
+
+A wave's shuffle is freed before the next begins, and the findings are folded to one row per vector
+whenever they pile up. The disk in use is thus the same multiple of the input for any number of
+shards, and a stopped job can go on from its last wave.
 
 Recall is audited against brute force twice: when a graph is built, with probes at the threshold,
 and in every task, with a sample of its real queries. A beam is doubled until both audits pass.
@@ -11,6 +16,7 @@ and in every task, with a sample of its real queries. A beam is doubled until bo
 
 import math
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -19,33 +25,40 @@ from pyspark.sql import functions as F
 
 from daybook.llm.batches import offsets_of
 from daybook.llm.columns import look_up, private_name
-from daybook.llm.hnsw import MAX_LINKS, VECTORS_AT_ONCE, Shard, build_layers, unite
+from daybook.llm.hnsw import MAX_LINKS, VECTORS_AT_ONCE, Shard, unite
 from daybook.llm.stars import star_components
-from daybook.session import materialize
+from daybook.llm.vectors import has_direction, matrix_of, unit_rows, vector_column
+from daybook.llm.waves import Ledger, freeing_shuffles
+from daybook.session import materialize, scratch, work_folder
 
-GRAPH = "dimensions int, shard int, node int, id long, copies long, vector array<double>"
+GRAPHS = "graphs"
+# Findings are folded once they have this many rows per vector.
+FINDINGS_PER_VECTOR = 2
 
 
 @dataclass(frozen=True)
 class GraphSearch:
     """Vectors are linked if their cosine is at least `threshold`.
 
-    A shard has about `shard_rows` vectors at most, and there are at least `min_shards`. Searches
-    start with a beam of `beam` and must reach `recall` in the audits.
+    A shard has about `shard_rows` vectors and `shard_numbers` components at most, and there are at
+    least `min_shards`. In a wave each graph is searched for `guests` other shards, so the wave
+    shuffles the vectors that many times and once more. Searches start with a beam of `beam` and
+    must reach `recall` in the audits.
     """
 
     threshold: float = 0.95
     recall: float = 0.99
     beam: int = 8
-    shard_rows: int = 16_384
+    shard_rows: int = 131_072
+    shard_numbers: int = 8 << 20
     min_shards: int = 8
+    guests: int = 2
     seed: int = 0
 
     def index_shard(self, rows: pa.Table) -> pa.Table:
-        """A shard's rows with their `node`, its `links` in each layer, and the audited `beam`."""
+        """A shard's rows with their `node`, its `links` and `clump`, and the audited `beam`."""
         rows = rows.sort_by([("draw", "ascending"), ("id", "ascending")]).drop_columns("draw")
-        vectors = _unit_vectors(rows)
-        shard = Shard(vectors, build_layers(vectors), self.threshold)
+        shard = Shard.build(_unit_vectors(rows), self.threshold)
         beam = shard.audited_beam(shard.probes(self.seed), self.beam, self.recall)
 
         # A node's row holds its links in the lowest layer, and then in each higher one it is in.
@@ -55,37 +68,52 @@ class GraphSearch:
         return (
             rows.append_column("node", pa.array(np.arange(len(rows), dtype=np.int32)))
             .append_column("links", pa.ListArray.from_arrays(offsets, links.ravel()))
+            .append_column("clump", pa.array(shard.clump_of))
             .append_column("beam", pa.array(np.full(len(rows), beam, np.int32)))
         )
 
-    def search_shard(self, key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        """Each vector that has links between two shards, or within one: how many, and a `root`."""
-        _, asking, asked = (part.as_py() for part in key)
-        rows = rows.sort_by([("shard", "descending"), ("node", "ascending")])
-        n_indexed = int(np.count_nonzero(rows["shard"].to_numpy() == asked))
-        vectors, copies = _unit_vectors(rows), rows["copies"].to_numpy()
-        counts, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        queries = np.arange(0 if asking == asked else n_indexed, len(rows))
-        if n_indexed and len(queries):
-            shard = Shard(vectors[:n_indexed], _layers(rows[:n_indexed]), self.threshold)
-            sample = vectors[queries[-VECTORS_AT_ONCE:]]
-            beam = shard.audited_beam(sample, rows["beam"][0].as_py(), self.recall)
-            for some in np.array_split(queries, math.ceil(len(queries) / VECTORS_AT_ONCE)):
-                query, node = shard.links(vectors[some], beam)
-                # Within one shard, a pair counts only when its later vector asks.
-                a, b = some[query][some[query] > node], node[some[query] > node]
-                np.add.at(counts, a, copies[b])
-                np.add.at(counts, b, copies[a])
-                unite(roots, a, b)
-        ids = rows["id"].to_numpy()
+    def search_shard(self, hosts: pa.Table, guests: pa.Table, within: bool) -> pa.Table:
+        """Each vector with links between hosts and guests, or `within` the hosts too, if asked for.
+
+        It comes with their number, and a `root` that it shares with all that they connect it to.
+        """
+        ids, copies = (np.concatenate([hosts[name], guests[name]]) for name in ("id", "copies"))
+        counts, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        sides = [(0, hosts)] * within + [(len(hosts), guests)] * (len(guests) > 0)
+        if len(hosts) and sides:
+            shard = self._stored_shard(hosts)
+            sample = sides[-1][1].sort_by([("node", "descending"), ("id", "ascending")])
+            sample = _unit_vectors(sample[:VECTORS_AT_ONCE])
+            beam = shard.audited_beam(sample, hosts["beam"][0].as_py(), self.recall)
+            row_of = np.argsort(hosts["node"].to_numpy())
+            for first, asking in sides:
+                own_nodes = asking["node"].to_numpy()
+                for query, node in shard.links_in_batches(_unit_vectors(asking), beam):
+                    # Within one shard, a pair counts only when its later node asks.
+                    counted = own_nodes[query] > node if asking is hosts else slice(None)
+                    a, b = first + query[counted], row_of[node[counted]]
+                    np.add.at(counts, a, copies[b])
+                    np.add.at(counts, b, copies[a])
+                    unite(roots, a, b)
         return pa.table({"id": ids, "n_links": counts, "root": ids[roots]}).filter(counts > 0)
 
+    def _stored_shard(self, rows: pa.Table) -> Shard:
+        """The shard that `index_shard` turned into these rows."""
+        rows = rows.sort_by("node")
+        stored = rows["links"].combine_chunks()
+        links = stored.flatten().to_numpy().reshape(-1, MAX_LINKS)
+        heights = stored.value_lengths().to_numpy() // MAX_LINKS
+        firsts = offsets_of(heights)[:-1]
+        layers = [links[firsts[heights > level] + level] for level in reversed(range(heights[0]))]
+        return Shard(_unit_vectors(rows), layers, rows["clump"].to_numpy(), self.threshold)
+
 
 def embedding_duplicates(
     rows: DataFrame,
     search: GraphSearch = GraphSearch(),
     vec_id: str = "vec_id",
     embedding: str = "embedding",
+    progress: str | None = None,
 ) -> DataFrame:
     """`rows` with `n_links`, `component_id` (the smallest id that links lead to) and `kept`.
 
@@ -93,33 +121,27 @@ def embedding_duplicates(
     empty or zero, or that holds a null or non-finite number, is linked with nothing, and vectors of
     different lengths are never linked. Ids are integers. A row without one is linked with nothing,
     has no component and is kept; repeated rows count as that many linked vectors.
+
+    With a shared folder as `progress`, the graphs and finished waves are kept there. A later call
+    with the same vectors and settings goes on from them; one with others starts afresh.
     """
-    values, own_id = F.col(embedding).cast("array<double>"), F.col(vec_id).cast("long")
-    is_usable = (
-        own_id.isNotNull()
-        & F.forall(values, lambda value: F.abs(value) < math.inf)
-        & F.exists(values, lambda value: value != 0)
-    )
-    vector = F.when(is_usable, values)
-    distinct = materialize(
-        rows.select(vector.alias("vector"), own_id.alias("id"))
-        .where(F.col("vector").isNotNull())
-        .groupBy("vector")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
-    found = materialize(_search_all_shards(distinct, search))
-    counts = found.groupBy(F.col("id").alias("key")).agg(F.sum("n_links").alias("n_links"))
-    components = star_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    values, own_id = vector_column(rows, embedding), F.col(vec_id).cast("long")
+    vector = F.when(own_id.isNotNull() & has_direction(values), values)
+    usable = rows.select(vector.alias("vector"), own_id.alias("id")).dropna()
+    with freeing_shuffles(rows.sparkSession):
+        graphs, found = _search_all_shards(usable, search, progress)
+        linked = look_up(graphs, F.col("id"), _folded(found).withColumnRenamed("id", "key"))
+        resolved = linked.select(
+            F.col("vector").alias("key"),
+            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("root", "id").alias("component_id"),
+        )
+        resolved = materialize(resolved.where(F.col("n_links") > 0))
 
-    resolved = look_up(look_up(distinct, F.col("id"), counts), F.col("id"), components).select(
-        F.col("vector").alias("key"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component_id", "id").alias("component_id"),
-    )
     key = private_name()
-    labelled = look_up(rows.withColumn(key, vector), F.col(key), resolved).drop(key)
+    labelled = look_up(rows.withColumn(key, vector), F.col(key), resolved.hint("shuffle_hash"))
     component = F.coalesce("component_id", own_id)
-    return labelled.withColumns(
+    return labelled.drop(key).withColumns(
         {
             "n_links": F.coalesce("n_links", F.lit(0)),
             "component_id": component,
@@ -128,45 +150,78 @@ def embedding_duplicates(
     )
 
 
-def _search_all_shards(distinct: DataFrame, search: GraphSearch) -> DataFrame:
-    n_shards = max(search.min_shards, math.ceil(distinct.count() / search.shard_rows))
+def meetings(shards: DataFrame, n_shards: int, distances: range) -> DataFrame:
+    """Each row of a `shard` once for each `host`, the shard so far ahead of it around the circle.
+
+    The distances from 1 to half of `n_shards` bring every two shards together exactly once.
+    """
+    distance = F.explode(F.array(*map(F.lit, distances)).cast("array<int>"))
+    host = (F.col("shard") + F.col("distance")) % n_shards
+    is_return_visit = (2 * F.col("distance") == n_shards) & (host < F.col("shard"))
+    return shards.withColumn("distance", distance).where(~is_return_visit).withColumn("host", host)
+
+
+def _search_all_shards(
+    usable: DataFrame, search: GraphSearch, progress: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct vectors with their graphs, and the findings of all waves."""
+    spark = usable.sparkSession
+    n_rows, n_distinct, n_numbers, checksum = usable.agg(
+        F.count("*"),
+        F.approx_count_distinct(F.xxhash64("vector")),
+        F.sum(F.size("vector")),
+        F.sum(F.xxhash64("id", "vector").cast("decimal(38,0)")),
+    ).first()
+    job = sha256(repr((search, n_rows, checksum)).encode()).hexdigest()
+    ledger = Ledger(spark, f"{progress}/{job}" if progress else work_folder(spark, "waves"))
+
+    fill = max(1 / search.shard_rows, (n_numbers or 0) / max(n_rows, 1) / search.shard_numbers)
+    n_shards = max(search.min_shards, math.ceil(n_distinct * fill))
+    if GRAPHS not in ledger.names():
+        ledger.store(GRAPHS, _graphs(usable, n_shards, search))
+    graphs = ledger.read(GRAPHS)
+
+    def finished() -> list[str]:
+        return [name for name in ledger.names() if name != GRAPHS]
+
+    distances = range(1, n_shards // 2 + 1)
+    n_waves = max(1, math.ceil(len(distances) / search.guests))
+    for wave in range(max(map(int, finished()), default=-1) + 1, n_waves):
+        earlier = finished()
+        if len(earlier) > 1 and ledger.read(*earlier).count() > FINDINGS_PER_VECTOR * n_distinct:
+            with scratch(spark):
+                ledger.store(earlier[-1], _folded(ledger.read(*earlier)), replacing=earlier)
+        guests = meetings(graphs, n_shards, distances[wave * search.guests :][: search.guests])
+        ledger.store(str(wave), _findings(ledger.read(GRAPHS), guests, search, within=wave == 0))
+    return graphs, ledger.read(*finished())
+
+
+def _graphs(usable: DataFrame, n_shards: int, search: GraphSearch) -> DataFrame:
+    distinct = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     draw = F.xxhash64("vector", F.lit(search.seed))
-    dealt = distinct.withColumns(
-        {
-            "dimensions": F.size("vector"),
-            "shard": F.pmod(draw, F.lit(n_shards)).cast("int"),
-            "draw": F.xxhash64(draw),
-        }
-    )
-    graphs = materialize(
-        dealt.groupBy("dimensions", "shard").applyInArrow(
-            lambda rows: search.index_shard(rows), f"{GRAPH}, links array<int>, beam int"
-        )
-    )
-    meetings = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    meetings = meetings.withColumns(
-        {
-            "asking": F.least("shard", "other"),
-            "asked": F.greatest("shard", "other"),
-            "links": F.when(F.col("shard") >= F.col("other"), F.col("links")),
-        }
-    )
-    return meetings.groupBy("dimensions", "asking", "asked").applyInArrow(
-        lambda key, rows: search.search_shard(key, rows), "id long, n_links long, root long"
+    shard = F.pmod(draw, F.lit(n_shards)).cast("int")
+    dealt = distinct.withColumns({"dimensions": F.size("vector"), "shard": shard})
+    schema = f"{dealt.schema.toDDL()}, node int, links array<int>, clump long, beam int"
+    shards = dealt.withColumn("draw", F.xxhash64(draw)).groupBy("dimensions", "shard")
+    return shards.applyInArrow(lambda rows: search.index_shard(rows), schema)
+
+
+def _findings(graphs: DataFrame, guests: DataFrame, search: GraphSearch, within: bool) -> DataFrame:
+    asking = guests.select("dimensions", "host", "node", "id", "copies", "vector")
+    together = graphs.groupBy("dimensions", "shard").cogroup(asking.groupBy("dimensions", "host"))
+    return together.applyInArrow(
+        lambda hosts, guests: search.search_shard(hosts, guests, within),
+        "id long, n_links long, root long",
     )
 
 
+def _folded(found: DataFrame) -> DataFrame:
+    """The same findings with one row per `id`, whose `root` is the smallest id it leads to."""
+    components = star_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    rooted = look_up(counts, F.col("id"), components)
+    return rooted.select("id", "n_links", F.coalesce("component_id", "id").alias("root"))
+
+
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    # Scaling first keeps the squares of very large and very small numbers in range.
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _layers(rows: pa.Table) -> list[np.ndarray]:
-    """The layers, from the top down, that `index_shard` stored in a shard's rows."""
-    stored = rows["links"].combine_chunks()
-    links = stored.flatten().to_numpy().reshape(-1, MAX_LINKS)
-    heights = stored.value_lengths().to_numpy() // MAX_LINKS
-    firsts = offsets_of(heights)[:-1]
-    return [links[firsts[heights > level] + level] for level in reversed(range(heights[0]))]
+    return unit_rows(matrix_of(rows["vector"], rows["dimensions"][0].as_py()))

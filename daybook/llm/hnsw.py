@@ -5,6 +5,7 @@ that the work is done on whole arrays. Vectors come in random order, which makes
 them a random sample: each upper layer is the graph as it stood when only those were inserted.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,6 +18,7 @@ UPPER_BEAM = 2
 # Beyond this width a scan of the shard is cheaper than the graph, and it is exact.
 WIDEST_BEAM = 512
 VECTORS_AT_ONCE = 512
+PAIRS_AT_ONCE = 4 << 20
 # A vector this far under the threshold still leads to those that it is linked with.
 SLACK = 0.02
 
@@ -40,12 +42,36 @@ def build_layers(vectors: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class Shard:
-    """Finds the `vectors` whose cosine with a query is at least `threshold`."""
+    """Finds the `vectors` whose cosine with a query is at least `threshold`.
+
+    `clump_of` is each node's component under those edges of the graph that are links themselves.
+    """
 
     vectors: np.ndarray
     layers: list[np.ndarray]
+    clump_of: np.ndarray
     threshold: float
 
+    @classmethod
+    def build(cls, vectors: np.ndarray, threshold: float) -> "Shard":
+        layers, coarse = build_layers(vectors), vectors.astype(np.float32)
+        clump_of = np.arange(len(vectors))
+        for neighbours in layers[-1].T:
+            cosines = np.einsum("ij,ij->i", coarse, coarse[neighbours])
+            nodes = np.flatnonzero((neighbours >= 0) & (cosines >= threshold))
+            unite(clump_of, nodes, neighbours[nodes])
+        return cls(vectors, layers, clump_of, threshold)
+
+    def links_in_batches(
+        self, queries: np.ndarray, beam: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """`links` for any number of queries, with about `PAIRS_AT_ONCE` in memory at most."""
+        n_compared = len(self.vectors) if beam > WIDEST_BEAM else np.bincount(self.clump_of).max()
+        step = np.clip(PAIRS_AT_ONCE // n_compared, 1, VECTORS_AT_ONCE)
+        for start in range(0, len(queries), step):
+            asking, nodes = self.links(queries[start : start + step], beam)
+            yield start + asking, nodes
+
     def links(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The query and the node of each link found, all verified in double precision.
 
@@ -56,10 +82,10 @@ class Shard:
             return np.nonzero(queries @ self.vectors.T >= self.threshold)
         nodes, cosines = _search(self._coarse, self.layers, queries.astype(np.float32), beam)
         near = cosines >= self.threshold - SLACK
-        clump_of, by_clump = self._clumps
-        reached = np.unique(clump_of[nodes[near]] * len(queries) + np.nonzero(near)[0])
+        by_clump, clumps_in_order = self._by_clump
+        reached = np.unique(self.clump_of[nodes[near]] * len(queries) + np.nonzero(near)[0])
         clumps, firsts = np.unique(reached // len(queries), return_index=True)
-        bounds = np.searchsorted(clump_of[by_clump], [clumps, clumps + 1])
+        bounds = np.searchsorted(clumps_in_order, [clumps, clumps + 1])
         found = [(np.empty(0, int), np.empty(0, int))]
         for asking, start, end in zip(np.split(reached % len(queries), firsts[1:]), *bounds):
             members = by_clump[start:end]
@@ -69,11 +95,10 @@ class Shard:
 
     def audited_beam(self, queries: np.ndarray, beam: int, recall: float) -> int:
         """`beam`, doubled until it finds this share of a query's true links, on average."""
-        true = np.bincount(self.links(queries, WIDEST_BEAM + 1)[0], minlength=len(queries))
+        true = self._count_links(queries, WIDEST_BEAM + 1)
         queries, true = queries[true > 0], true[true > 0]
         while len(queries) and beam <= WIDEST_BEAM:
-            found = np.bincount(self.links(queries, beam)[0], minlength=len(queries))
-            if np.mean(found / true) >= recall:
+            if np.mean(self._count_links(queries, beam) / true) >= recall:
                 break
             beam *= 2
         return beam
@@ -88,19 +113,21 @@ class Shard:
         cosine = min(self.threshold + 1e-6, 1.0)
         return cosine * targets + np.sqrt(1 - cosine**2) * aside
 
+    def _count_links(self, queries: np.ndarray, beam: int) -> np.ndarray:
+        counts = np.zeros(len(queries), np.int64)
+        for asking, _ in self.links_in_batches(queries, beam):
+            counts += np.bincount(asking, minlength=len(queries))
+        return counts
+
     @cached_property
     def _coarse(self) -> np.ndarray:
         return self.vectors.astype(np.float32)
 
     @cached_property
-    def _clumps(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's component under the graph's edges that are links, and the nodes by that."""
-        clump_of = np.arange(len(self.vectors))
-        for neighbours in self.layers[-1].T:
-            cosines = np.einsum("ij,ij->i", self._coarse, self._coarse[neighbours])
-            nodes = np.flatnonzero((neighbours >= 0) & (cosines >= self.threshold))
-            unite(clump_of, nodes, neighbours[nodes])
-        return clump_of, np.argsort(clump_of, kind="stable")
+    def _by_clump(self) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes in the order of their clumps, and those clumps."""
+        order = np.argsort(self.clump_of, kind="stable")
+        return order, self.clump_of[order]
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

@@ -1,15 +1,56 @@
 """Doing a job whose shuffle would be too large for the disks as a row of smaller ones."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from daybook.session import materialize, overridden
+from daybook.sources.files import Note, OwnFolder
 
 
-def store_wave(result: DataFrame) -> DataFrame:
-    """`materialize`, after which Spark frees the shuffle files that led to the result.
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark frees each query's shuffle files as soon as it ends.
 
     Otherwise they would stay until the next garbage collection, and the waves would add up.
     """
-    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with overridden(result.sparkSession, settings):
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def store_wave(result: DataFrame) -> DataFrame:
+    """`materialize`, leaving no shuffle files behind."""
+    with freeing_shuffles(result.sparkSession):
         return materialize(result)
+
+
+class Ledger:
+    """The finished tables of a job by name, kept in `folder` so that a restart finds them.
+
+    A table is entered, and those that it replaces are struck out, in one step after it has been
+    written. The files of a replaced table are removed only if this very run wrote them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._note = Note(spark, f"{folder}/ledger")
+        self._entries: dict[str, dict[str, str]] = self._note.read({})
+        self._own: dict[str, OwnFolder] = {}
+
+    def names(self) -> list[str]:
+        return list(self._entries)
+
+    def read(self, *names: str) -> DataFrame:
+        """The rows of one or more tables that have the same columns."""
+        paths = (f"{self._folder}/{self._entries[name]['folder']}" for name in names)
+        return self._spark.read.schema(self._entries[names[0]]["schema"]).parquet(*paths)
+
+    def store(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        folder = OwnFolder(self._spark, self._folder, name)
+        rows.write.parquet(folder.path)
+        entry = {"folder": folder.path.rpartition("/")[2], "schema": rows.schema.toDDL()}
+        kept = {old: held for old, held in self._entries.items() if old not in replacing}
+        self._entries = kept | {name: entry}
+        self._note.write(self._entries)
+        for old in self._own.keys() & {*replacing, name}:
+            self._own.pop(old).remove()
+        self._own[name] = folder

@@ -2,13 +2,18 @@
 
 import math
 import os
+import threading
+from contextlib import contextmanager, suppress
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from daybook.llm import queries, queries_sql
-from daybook.llm.embedding_dedup import GraphSearch, embedding_duplicates
-from daybook.llm.hnsw import WIDEST_BEAM, Shard, build_layers
+from daybook.llm.embedding_dedup import GraphSearch, embedding_duplicates, meetings
+from daybook.llm.hnsw import WIDEST_BEAM, Shard
+from daybook.llm.waves import Ledger
+from daybook.session import materialize
 from tests.builders import bag
 from tests.llm.corpus import (
     assert_extras_survive,
@@ -39,9 +44,8 @@ def planted(n_loners, n_pairs, n_crowd):
 
 def test_the_audit_widens_the_beam_until_unseen_queries_are_answered_too():
     vectors = planted(4_000, 0, 300)
-    layers = build_layers(vectors)
-    assert [len(layer) for layer in layers] == [16, 268, 4_300]
-    shard = Shard(vectors, layers, 0.95)
+    shard = Shard.build(vectors, 0.95)
+    assert [len(layer) for layer in shard.layers] == [16, 268, 4_300]
     beam = shard.audited_beam(shard.probes(seed=1), 1, recall=0.99)
     assert 1 < beam <= WIDEST_BEAM
 
@@ -72,6 +76,69 @@ def test_recall_against_brute_force(spark, search):
     assert np.mean(components == list(expected.values())) > 0.99
 
 
+@pytest.mark.parametrize("n_shards", [1, 2, 7, 8])
+def test_every_two_shards_meet_once(spark, n_shards):
+    shards = spark.range(n_shards).toDF("shard")
+    met = bag(meetings(shards, n_shards, range(1, n_shards // 2 + 1)), "shard", "host")
+    assert sorted(map(sorted, met.elements())) == list(map(list, combinations(range(n_shards), 2)))
+
+
+@contextmanager
+def watching_disk(spark, folder):
+    """Samples of the bytes in new shuffle files and under `folder`, taken during the block."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    roots, samples, is_over = [*blocks.localDirsString(), folder], [], threading.Event()
+
+    def files():
+        return {f"{at}/{name}" for root in roots for at, _, own in os.walk(root) for name in own}
+
+    def sample(old):
+        while not is_over.wait(0.02):
+            with suppress(FileNotFoundError):
+                samples.append(sum(map(os.path.getsize, files() - old)))
+
+    watcher = threading.Thread(target=sample, args=[files()])
+    watcher.start()
+    try:
+        yield samples
+    finally:
+        is_over.set()
+        watcher.join()
+
+
+def test_the_disk_in_use_does_not_grow_with_the_shards(spark, tmp_path):
+    vectors = planted(4_000, 300, 1_500)
+    rows = materialize(table(spark, VECTORS, enumerate(vectors.tolist())))
+    n_true = np.count_nonzero(vectors @ vectors.T >= 0.95) - len(vectors)
+    for n_shards in (8, 64):
+        search, folder = GraphSearch(min_shards=n_shards, guests=4), f"{tmp_path}/{n_shards}"
+        with watching_disk(spark, folder) as samples:
+            labelled = embedding_duplicates(rows, search, progress=folder)
+        assert max(samples) < (search.guests + 4) * vectors.nbytes
+        assert 0.999 * n_true <= labelled.selectExpr("sum(n_links)").first()[0] <= n_true
+
+
+def test_a_stopped_job_goes_on_from_its_last_wave(spark, tmp_path, monkeypatch):
+    rows = table(spark, VECTORS, enumerate(planted(200, 50, 50).tolist()))
+    stored, store = [], Ledger.store
+
+    def store_or_stop(ledger, name, *args, **kwargs):
+        stored.append(name)
+        if len(stored) == 3:
+            raise InterruptedError
+        store(ledger, name, *args, **kwargs)
+
+    def run(rows, folder):
+        return bag(embedding_duplicates(rows, progress=folder), "vec_id", "n_links", "component_id")
+
+    monkeypatch.setattr(Ledger, "store", store_or_stop)
+    with pytest.raises(InterruptedError):
+        run(rows, str(tmp_path))
+    continued = run(rows.repartition(3), str(tmp_path))
+    assert stored == ["graphs", "0", "1", "1"] and continued == run(rows, None)
+    assert run(rows.limit(1), str(tmp_path)) == {(0, 0, 0): 1} and stored[-3] == "graphs"
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-1.0, 0.0]]
     rows = [(number, vector) for number, vector in enumerate(alone)] + [(7, [0.0, 0.0]), (8, [1.0])]
