@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 100_000
 # The bitmap that stands in for more keys than that has 16 bits a key, up to 64 MB.
 MAX_BITMAP_WORDS = 8 << 20
+# Many tasks each put so many of its words in order, and one only strings those chunks together.
+BITMAP_CHUNK_WORDS = 4_096
 
 
 def join_per_key(
@@ -38,17 +40,38 @@ def without_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
         return rows
     if n_keys <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(keys), key, "left_anti")
+    is_suspect = may_be_among(F.col(key), keys, n_keys)
+    return rows.where(~is_suspect).unionByName(rows.where(is_suspect).join(keys, key, "left_anti"))
+
 
+def may_be_among(value: Column, keys: DataFrame, n_keys: int) -> Column:
+    """True if `value` is in the one column of `keys`, and for a few other values of its type too.
+
+    It is a look at a bitmap of the keys, so rows can be thinned out before they are shuffled.
+    """
     n_words = min(n_keys // 4 + 1, MAX_BITMAP_WORDS)
-    place = F.pmod(F.xxhash64(key), F.lit(64 * n_words))
-    word = F.shiftright(place, 6).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+
+    def word_and_bit(key: Column) -> tuple[Column, Column]:
+        place = F.pmod(F.xxhash64(key), F.lit(64 * n_words))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+        return F.shiftright(place, 6).cast("int"), bit
+
+    def in_order(by: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(by, "bits")))["bits"]
+
     blank = keys.sparkSession.range(n_words).select(F.col("id").cast("int"), F.lit(0).cast("long"))
-    words = keys.select(word.alias("word"), bit.alias("bits")).union(blank)
-    merged = words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    bitmap = merged.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
-    is_suspect = F.get(bitmap, word).bitwiseAND(bit) != 0
-    return rows.where(~is_suspect).unionByName(rows.where(is_suspect).join(keys, key, "left_anti"))
+    bitmap = (
+        keys.select(*word_and_bit(keys[0]))
+        .union(blank)
+        .toDF("word", "bits")
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy(F.floor(F.col("word") / BITMAP_CHUNK_WORDS).alias("chunk"))
+        .agg(in_order("word").alias("bits"))
+        .agg(F.flatten(in_order("chunk")))
+    )
+    word, bit = word_and_bit(value)
+    return F.get(bitmap.scalar(), word).bitwiseAND(bit) != 0
 
 
 def top_per_group(
