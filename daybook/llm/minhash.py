@@ -3,17 +3,20 @@
 1. One pass over the texts gives each document the minima of many universal hash functions over its
    word shingles. Documents with the same set of shingles continue as one.
 2. Documents that agree in all minima of a band share a bucket.
-3. Within buckets, whole signatures are verified, and what passes is joined into clusters.
+3. Within buckets, whole signatures are verified, and what passes is joined into clusters. A bucket
+   of more than a block joins a cluster whole, and its signatures are verified in the next step.
 4. Within clusters, links are confirmed on the full sets of shingles, and joined into components.
 
-Steps 3 and 4 run in bounded tiles (`tiles`), so no bucket is capped and no pairs are emitted.
+All comparing is done in bounded tiles (`tiles`), so no bucket is capped and no pairs are emitted.
+Documents from one template pass every test of their signatures without being linked. An exact
+filter on their rarest shingles (`prefix_filter`) keeps the work on those linear, too.
 """
 
 import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +24,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import SLICE_BYTES, map_arrays
+from daybook.llm.batches import SLICE_BYTES, map_arrays, offsets_of
 from daybook.llm.columns import look_up, private_name
+from daybook.llm.overlaps import TileSets, reaches
+from daybook.llm.prefix_filter import open_postings, rare_postings, tiles_along_lists
 from daybook.llm.stars import star_components
-from daybook.llm.tiles import link_within_groups
-from daybook.operators.joins import join_per_key
+from daybook.llm.tiles import compare_tiles, label_in_blocks, links_of
+from daybook.llm.waves import freeing_shuffles
+from daybook.operators.joins import join_per_key, may_be_among
 from daybook.session import materialize, overridden
 
 # The chance that verifying signatures rejects a pair that is exactly at the threshold.
 VERIFICATION_LOSS = 1e-7
 SHINGLES_AT_ONCE = 256
+# Comparing a document with so few others is cheaper than building a filter for them.
+FEW_OTHERS = 8
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,7 +48,7 @@ class MinHash:
 
     Banding misses a pair of similarity s with the chance (1 - s ** `rows`) ** `bands`: by default
     3 in a million at 0.8 and 7 in a billion at 0.85. A block has about `block_rows` documents, or
-    fewer with `block_bytes` of text.
+    fewer with `block_bytes` of shingles.
     """
 
     words: int = 5
@@ -72,40 +80,44 @@ class MinHash:
             np.minimum(minima, hashed.min(axis=0), out=minima)
         return (minima >> np.uint64(24)).astype("<u2").tobytes()
 
-    def relabel(self, items: pa.StructArray, labels: np.ndarray) -> np.ndarray:
-        """Merge the labels of items whose signatures agree and, given texts, whose sets do."""
+    def relabel(self, items: pa.StructArray, labels: np.ndarray) -> None:
+        """Merge the labels of items whose signatures agree and, given shingles, whose sets do."""
         sizes = items.field("n_shingles").to_numpy()
         signatures = b"".join(items.field("signature").to_pylist())
         signatures = np.frombuffer(signatures, "<u2").reshape(len(items), -1)
-        texts = items.field("text") if "text" in items.type.names else None
-        sets: dict[int, np.ndarray] = {}
-
-        def confirmed(*pair: int) -> bool:
-            for at in pair:
-                if at not in sets:
-                    sets[at] = self.shingles(texts[at].as_buffer().to_pybytes())
-            both = np.concatenate([sets[at] for at in pair])
-            both.sort(kind="stable")
-            shared = np.count_nonzero(both[1:] == both[:-1])
-            return self._reaches(shared, len(both) - shared)
+        sets, is_filtering = None, False
+        if "shingles" in items.type.names:
+            sets = TileSets(items.field("shingles").flatten().to_numpy(), sizes, self._ratio)
 
         for at in range(len(items)):
             others = at + np.flatnonzero(labels[at:] != labels[at])
             if not len(others):
                 break
-            smaller, larger = np.minimum(sizes[others], sizes[at]), np.maximum(
-                sizes[others], sizes[at]
-            )
-            others = others[self._reaches(smaller, larger)]
+            # Near copies are settled by the first item alone, before the filter is ever built.
+            is_filtering |= at > 0 and len(others) > FEW_OTHERS
+            if sets and is_filtering:
+                others = others[sets.candidates[at, others]]
+            pair = sizes[others], sizes[at]
+            others = others[reaches(np.minimum(*pair), np.maximum(*pair), self._ratio)]
             agreements = (signatures[others] == signatures[at]).sum(axis=1)
-            for other in others[agreements >= self._min_agreements].tolist():
-                low, high = sorted((labels[at], labels[other]))
-                if low != high and (texts is None or confirmed(at, other)):
-                    labels[labels == high] = low
-        return labels
+            others = others[agreements >= self._min_agreements]
+            if sets and len(others):
+                others = others[sets.are_alike(at, others)]
+            if len(others):
+                merged = np.unique(labels[[at, *others]])
+                labels[np.isin(labels, merged)] = merged[0]
 
-    def _reaches(self, part, whole):
-        return part * self._ratio.denominator >= whole * self._ratio.numerator
+    def relabel_tiles(self, members: Column) -> Column:
+        """`relabel` for a column of tiles."""
+
+        def each(tiles: pa.ListArray) -> pa.Array:
+            offsets, held = offsets_of(tiles.value_lengths().to_numpy()), tiles.flatten()
+            labels, items = held.field("label").to_numpy().copy(), held.field("item")
+            for start, end in pairwise(offsets.tolist()):
+                self.relabel(items[start:end], labels[start:end])
+            return pa.ListArray.from_arrays(offsets.astype(np.int32), labels)
+
+        return map_arrays(members, "array<long>", lambda: each)
 
     @cached_property
     def _ratio(self) -> Fraction:
@@ -139,7 +151,9 @@ def near_duplicates(
     component.
     """
     sketches = _sketches(docs, method, doc_id, text)
-    labelled = look_up(sketches, F.col("id"), _components(docs, sketches, method, doc_id, text))
+    with freeing_shuffles(docs.sparkSession):
+        components = _components(docs, sketches, method, doc_id, text)
+    labelled = look_up(sketches, F.col("id"), components)
     component = F.coalesce("component_id", "id")
     return labelled.select(
         F.col("id").alias(doc_id),
@@ -153,7 +167,8 @@ def drop_near_duplicates(
     docs: DataFrame, method: MinHash = MinHash(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows that `near_duplicates` keeps. Of several with one id, the first by text stays."""
-    components = _components(docs, _sketches(docs, method, doc_id, text), method, doc_id, text)
+    with freeing_shuffles(docs.sparkSession):
+        components = _components(docs, _sketches(docs, method, doc_id, text), method, doc_id, text)
     dropped = components.select(F.col("key").alias(doc_id)).hint("shuffle_hash")
     place = private_name()
     firsts = (
@@ -203,41 +218,80 @@ def _components(
         distinct.select("digest", F.col("id").alias("b")),
         ["digest"],
     )
-
-    signatures = distinct.select("id", F.struct("n_shingles", "signature").alias("item"))
-    plausible = link_within_groups(_buckets(distinct, method), signatures, method.relabel)
+    suspects = _suspects(docs.select(*_identity(doc_id, text), text), distinct, method)
+    return star_components(_confirmed(suspects, method).unionByName(copies.drop("digest")))
+
+
+def _suspects(texts: DataFrame, distinct: DataFrame, method: MinHash) -> DataFrame:
+    """The members of each cluster, or `group`, with their full sets. Only their texts travel."""
+    buckets = _buckets(distinct, method)
+    is_small = F.col("n") <= method.block_rows
+    verified = compare_tiles(
+        buckets.where(is_small).select("bucket", "id", "id").toDF("tile", "id", "label"),
+        distinct.select("id", F.struct("n_shingles", "signature").alias("item")),
+        method.relabel_tiles,
+    )
+    plausible = links_of(verified).union(buckets.where(~is_small).select("id", "first"))
     clusters = star_components(plausible).toDF("id", "group")
-    clusters = clusters.unionByName(clusters.select(F.col("group").alias("id"), "group").distinct())
-
-    texts = docs.select(*_identity(doc_id, text), F.col(text).alias("text"))
-    suspects = distinct.join(clusters.hint("shuffle_hash"), "id").hint("shuffle_hash")
-    weight = F.greatest(F.octet_length("text") / method.block_bytes, F.lit(1 / method.block_rows))
-    item = F.struct("n_shingles", "signature", "text").alias("item")
-    suspects = materialize(
-        texts.join(suspects, ["id", "checksum"])
+    firsts = clusters.select(F.col("group").alias("id"), "group").distinct()
+    clusters = materialize(clusters.unionByName(firsts))
+
+    def shingle_all(values: pa.Array) -> pa.Array:
+        sets = [method.shingles(value).view(np.int64) for value in values.to_pylist()]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    is_likely = may_be_among(F.col("id"), clusters.select("id"), clusters.count())
+    members = distinct.where(is_likely).join(clusters.hint("shuffle_hash"), "id")
+    shingles = map_arrays(F.col("text").cast("binary"), "array<long>", lambda: shingle_all)
+    weight = F.greatest(8 * F.col("n_shingles") / method.block_bytes, F.lit(1 / method.block_rows))
+    item = F.struct("n_shingles", "signature", shingles.alias("shingles"))
+    return materialize(
+        texts.toDF("id", "checksum", "text")
+        .where(is_likely)
+        .join(members.hint("shuffle_hash"), ["id", "checksum"])
         .dropDuplicates(["id", "checksum"])
-        .select("group", "id", weight.alias("weight"), item)
-    )
-    confirmed = link_within_groups(
-        suspects.drop("item"), suspects.select("id", "item"), method.relabel
+        .select("group", "id", weight.alias("weight"), item.alias("item"))
     )
-    return star_components(confirmed.unionByName(copies.drop("digest")))
+
+
+def _confirmed(suspects: DataFrame, method: MinHash) -> DataFrame:
+    """Links that connect the same suspects as all linked pairs within clusters would."""
+    items = suspects.select("id", "item")
+    labelled = label_in_blocks(suspects.drop("item"), items, method.relabel_tiles)
+    strays = labelled.where((F.col("n_blocks") > 1) & (F.col("label") != F.col("pivot")))
+    if not strays.count():
+        return links_of(labelled)
+
+    unsettled = join_per_key(labelled, strays.select("group").distinct(), ["group"], "left_semi")
+    unsettled = materialize(unsettled.select("id", "label", "weight"))
+    # Each cluster renames its shingles, so that they are rare or common within that cluster.
+    elements = F.transform("item.shingles", lambda own: own.bitwiseXOR(F.xxhash64("group")))
+    sets = suspects.join(unsettled, "id", "left_semi").select("id", elements.alias("elements"))
+    postings = materialize(rare_postings(sets, method.threshold).join(unsettled, "id"))
+    postings = materialize(open_postings(postings, method.threshold))
+    if not postings.count():
+        return links_of(labelled)
+    placed = tiles_along_lists(postings, method.threshold)
+    return links_of(labelled).union(links_of(compare_tiles(placed, items, method.relabel_tiles)))
 
 
 def _buckets(distinct: DataFrame, method: MinHash) -> DataFrame:
-    """The members of each bucket that has several. Buckets with the same members count once."""
+    """The members of each `bucket` that has several, with their number `n` and the `first`.
+
+    Buckets with the same members count once.
+    """
     width = 2 * method.rows
     keys = (
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(method.bands)
     )
-    members = distinct.select(F.explode(F.array(*keys)).alias("group"), "id")
+    members = distinct.select(F.explode(F.array(*keys)).alias("bucket"), "id")
+    roster = F.bit_xor(F.xxhash64("id")).alias("roster")
     shared = (
-        members.groupBy("group")
-        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("roster"))
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("n"), F.min("id").alias("first"), roster)
         .where(F.col("n") > 1)
-        .groupBy("n", "roster")
-        .agg(F.min("group").alias("group"))
+        .groupBy("n", "first", "roster")
+        .agg(F.min("bucket").alias("bucket"))
     )
-    in_shared = members.join(shared.hint("shuffle_hash"), "group", "left_semi")
-    return materialize(in_shared).withColumn("weight", F.lit(1 / method.block_rows))
+    return materialize(members.join(shared.drop("roster").hint("shuffle_hash"), "bucket"))

@@ -1,93 +1,80 @@
-"""Finding what is connected within groups of any size, without emitting their pairs.
+"""Comparing the members of groups of any size in bounded tiles, without emitting their pairs.
 
-A group is cut into blocks of bounded weight, and a task compares the members of one tile, which is
-one or two blocks, in memory. It passes on only a label per member, never the pairs.
+A tile is a few hundred members that one task holds in a single row. Each member has a label, the
+smallest id that it is known to be connected with, and comparing a tile only merges labels.
 
-First each block is compared within itself and with the group's smallest member, the pivot. That
-settles all of a small group, and in linear time nearly all of a large group of near copies. The
-members that didn't end up with the pivot are then compared with every other block, so that no link
-is lost however large the group is.
+Members have an `id` and a `weight`, the share of a block that they fill. The `items` that are
+compared stay in a table of their own, by `id`, until the tiles are formed.
 """
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import map_arrays, offsets_of
 from daybook.operators.joins import join_per_key
 from daybook.session import materialize
 
-# Takes a tile's items and their labels, and returns the labels after merging those that are linked.
-Relabel = Callable[[pa.StructArray, np.ndarray], np.ndarray]
+# From a tile's array of members, each with its `label` and `item`, to the array of merged labels.
+Relabel = Callable[[Column], Column]
 
+# A label that so many members of one block have is likely to be a crowd that fills others too.
+CROWD = 8
 
-def link_within_groups(members: DataFrame, items: DataFrame, relabel: Relabel) -> DataFrame:
-    """Links `a`, `b` that connect the same members as all linked pairs within groups would.
 
-    `members` has `group`, `id` and `weight`, the share of a block that the member fills. `items`
-    has `id` and the struct `item` that `relabel` sees. A merged label must be the smallest of its
-    parts.
-    """
-    groups = members.groupBy("group").agg(
-        F.min("id").alias("pivot"), F.ceil(F.sum("weight")).alias("n_blocks")
+def compare_tiles(placed: DataFrame, items: DataFrame, relabel: Relabel) -> DataFrame:
+    """`placed` with each member's `label` after its `tile` has been compared."""
+    carried = [name for name in placed.columns if name not in ("tile", "label")]
+    tiles = (
+        join_per_key(placed, items.hint("shuffle_hash"), ["id"])
+        .groupBy("tile")
+        .agg(F.collect_list(F.struct(*carried, "label", "item")).alias("members"))
     )
-    placed = join_per_key(members, groups, ["group"]).withColumn("label", F.col("id"))
-    blocks = F.when(F.col("id") == F.col("pivot"), _below(F.col("n_blocks"))).otherwise(
-        F.array(_block(F.col("n_blocks")))
+    compared = tiles.select(
+        "tile",
+        *(F.col("members")[name].alias(name) for name in carried),
+        relabel(F.col("members")).alias("label"),
     )
-    labelled = materialize(_compare(placed.withColumn("tile", F.explode(blocks)), items, relabel))
-
-    large = labelled.where(F.col("n_blocks") > 1)
-    is_stray = F.col("label") != F.col("pivot")
-    if large.where(is_stray).count():
-        strays = large.where(is_stray).groupBy("group").agg(
-            F.ceil(F.sum("weight")).alias("n_stray")
-        )
-        # The strays fill the first blocks. The others follow, and needn't meet each other.
-        n_stray, n_blocks = F.col("n_stray"), F.col("n_blocks")
-        own = F.when(is_stray, _block(n_stray)).otherwise(n_stray + _block(n_blocks))
-        partners = F.array_remove(_below(n_stray + F.when(is_stray, n_blocks).otherwise(0)), own)
-        tiles = F.transform(partners, lambda other: F.array_sort(F.array(own, other)))
-        placed = join_per_key(large.distinct(), strays, ["group"])
-        rest = _compare(placed.withColumn("tile", F.explode(tiles)), items, relabel)
-        labelled = labelled.unionByName(rest)
-    linked = labelled.where(F.col("id") != F.col("label"))
-    return linked.select(F.col("id").alias("a"), F.col("label").alias("b"))
-
-
-def _below(count: Column) -> Column:
-    return F.sequence(F.lit(0).cast("long"), count - 1)
-
-
-def _block(count: Column) -> Column:
-    return F.pmod(F.xxhash64("id", "group"), count)
+    return compared.select("tile", F.inline(F.arrays_zip(*carried, "label")))
 
 
-def _compare(placed: DataFrame, items: DataFrame, relabel: Relabel) -> DataFrame:
-    """The members of each `tile`, with their labels after the tile has been compared."""
+def label_in_blocks(members: DataFrame, items: DataFrame, relabel: Relabel) -> DataFrame:
+    """The members of each `group` with a `label` and the group's `n_blocks`, in linear time.
 
-    def relabel_tiles(tiles: pa.ListArray) -> pa.Array:
-        offsets, members = offsets_of(tiles.value_lengths().to_numpy()), tiles.flatten()
-        labels, held = members.field("label").to_numpy().copy(), members.field("item")
-        for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-            labels[start:end] = relabel(held[start:end], labels[start:end])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), labels)
-
-    tiles = (
-        join_per_key(placed, items.hint("shuffle_hash"), ["id"])
-        .groupBy("group", "pivot", "n_blocks", "tile")
-        .agg(F.collect_list(F.struct("id", "weight", "label", "item")).alias("members"))
+    Each block is compared within itself and with the group's smallest member. That is complete for
+    a group of one block. In a larger one, the leaders of each block's crowds are compared in the
+    same way, so near copies end up under one label. Other links between its blocks are still open.
+    """
+    groups = members.groupBy("group").agg(
+        F.min("id").alias("pivot"), F.ceil(F.sum("weight")).alias("n_blocks")
     )
-    compared = tiles.select(
-        "group",
-        "pivot",
-        "n_blocks",
-        F.col("members.id").alias("id"),
-        F.col("members.weight").alias("weight"),
-        map_arrays(F.col("members"), "array<long>", lambda: relabel_tiles).alias("label"),
+    is_pivot, n_blocks = F.col("id") == F.col("pivot"), F.col("n_blocks")
+    own = F.array(F.pmod(F.xxhash64("id", "group"), n_blocks))
+    blocks = F.when(is_pivot, F.sequence(F.lit(0).cast("long"), n_blocks - 1)).otherwise(own)
+    tile = F.struct("group", "pivot", "n_blocks", "block").alias("tile")
+    placed = (
+        join_per_key(members, groups, ["group"])
+        .withColumn("block", F.explode(blocks))
+        .select(tile, "id", "weight", F.col("id").alias("label"))
+    )
+    compared = compare_tiles(placed, items, relabel).select("tile.*", "id", "weight", "label")
+    labelled = materialize(compared.where(~is_pivot | (F.col("block") == 0)).drop("block"))
+
+    leaders = (
+        labelled.where(n_blocks > 1)
+        .groupBy("group", "pivot", F.col("label").alias("leader"))
+        .agg(F.count("*").alias("n"), F.min_by("weight", "id").alias("weight"))
+        .where(F.col("n") >= CROWD)
+        .withColumnRenamed("leader", "id")
     )
-    zipped = F.inline(F.arrays_zip("id", "weight", "label"))
-    return compared.select("group", "pivot", "n_blocks", zipped)
+    if not leaders.where(~is_pivot).count():
+        return labelled
+    above = label_in_blocks(leaders.select("group", "id", "weight"), items, relabel)
+    merged = above.select("group", "id", "label").toDF("group", "label", "merged")
+    relabelled = join_per_key(labelled, merged, ["group", "label"], "left")
+    return materialize(relabelled.withColumn("label", F.coalesce("merged", "label")).drop("merged"))
+
+
+def links_of(labelled: DataFrame) -> DataFrame:
+    """A link `a`, `b` from each member to its label, if that is another."""
+    return labelled.where(F.col("id") != F.col("label")).select("id", "label").toDF("a", "b")

@@ -1,17 +1,19 @@
-"""MinHash, SpotSigs and components, against comparing every pair."""
+"""MinHash and components, against comparing every pair."""
 
 import random
-import re
 from fractions import Fraction
-from itertools import combinations
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from daybook.llm import queries, queries_sql, spotsigs
+from daybook.llm import queries, queries_sql
 from daybook.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
+from daybook.llm.overlaps import TileSets
 from daybook.llm.stars import star_components
-from tests.builders import bag, plan_of
+from tests.builders import bag
+from tests.llm.alike_texts import components_by_brute_force, edited_copies, templated
 from tests.llm.corpus import (
     assert_extras_survive,
     assert_matches_corpus_sql,
@@ -24,40 +26,6 @@ from tests.llm.corpus import (
 )
 
 
-def edited_copies():
-    """Copies at every distance from one text, a chain of edits, and texts that share a passage."""
-    chance = random.Random(4)
-
-    def edited(words, n_edits):
-        changed = set(chance.sample(range(len(words)), n_edits))
-        return [
-            f"{word}{chance.random():.6f}".replace(".", "") if at in changed else word
-            for at, word in enumerate(words)
-        ]
-
-    def prose(seed, n_words):
-        return [word for made_up in made_up_words(seed, n_words // 2) for word in ("the", made_up)]
-
-    crowd = [edited(prose(0, 120), chance.randint(0, 5)) for _ in range(60)]
-    chain = [prose(1, 120)]
-    while len(chain) < 25:
-        chain.append(edited(chain[-1], 2))
-    sharing = [prose(2, 60) + prose(seed, chance.randint(2, 16)) for seed in range(3, 40)]
-    texts = [" ".join(words) for words in crowd + chain + sharing]
-    return chance.sample(texts, len(texts))
-
-
-def components_by_brute_force(sets, threshold):
-    links = [
-        (a, b)
-        for a, b in combinations(range(len(sets)), 2)
-        if sets[a] and sets[b] and Fraction(
-            len(sets[a] & sets[b]), len(sets[a] | sets[b])
-        ) >= threshold
-    ]
-    return smallest_reachable(range(len(sets)), links)
-
-
 def shingles_of(text, width):
     words = (text or "").encode().lower().split()
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1) if words}
@@ -97,6 +65,54 @@ def test_minhash_loses_no_link_however_small_the_blocks(spark, block_rows):
     assert found == {n: (len(sets[n]), own, own == n) for n, own in expected.items()}
 
 
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1, max_size=12),
+    st.sampled_from([Fraction(1, 2), Fraction(4, 5), Fraction(1)]),
+)
+def test_the_filter_within_a_tile_keeps_every_pair_that_is_alike(sets, threshold):
+    elements, sizes = np.array([x for own in sets for x in own]), np.array(list(map(len, sets)))
+    tile = TileSets(elements, sizes, threshold)
+    for at, own in enumerate(sets):
+        alike = [Fraction(len(own & other), len(own | other)) >= threshold for other in sets]
+        assert tile.are_alike(at, np.arange(len(sets))).tolist() == alike
+        alike[at] = False
+        assert tile.candidates[at, alike].all()
+
+
+@pytest.mark.parametrize("block_rows", [512, 16])
+def test_the_work_on_templated_documents_grows_in_proportion(spark, monkeypatch, block_rows):
+    method = MinHash(words=3, threshold=0.85, block_rows=block_rows)
+    hold, compare = TileSets.__init__, TileSets.are_alike
+
+    def work_on(n_texts):
+        held, compared = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+        monkeypatch.setattr(
+            TileSets, "__init__", lambda *given: held.add(len(given[2])) or hold(*given)
+        )
+        monkeypatch.setattr(
+            TileSets, "are_alike", lambda *given: compared.add(len(given[2])) or compare(*given)
+        )
+        # Any two are 74% alike, and every tenth has a true near copy.
+        texts = templated(n_texts)
+        texts += [f"{text} more" for text in texts[::10]]
+        found = by_id(near_duplicates(texts_of(spark, texts), method), "component_id")
+        assert [found[n] for n in range(len(texts))] == [*range(n_texts), *range(0, n_texts, 10)]
+        return np.array([held.value, compared.value])
+
+    few, many = work_on(100), work_on(400)
+    assert (few > 0).all() and (many < 5 * few).all() and (many < 3 * 400).all()
+
+
+def test_crowds_apart_from_the_first_document_and_sizes_around_the_threshold(spark):
+    first, *seeds = templated(3)
+    texts = [first, *(f"{seed} more{n}" for n in range(60) for seed in seeds)]
+    texts += templated(90, own_words=lambda number: number % 45)[3:]
+    expected = components_by_brute_force([shingles_of(t, 3) for t in texts], Fraction(85, 100))
+    method = MinHash(words=3, threshold=0.85, block_rows=40)
+    assert by_id(near_duplicates(texts_of(spark, texts), method), "component_id") == expected
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     text = " ".join(made_up_words(7, 100))
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (None, text)]
@@ -108,69 +124,13 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
         **dict.fromkeys([(3, text + " more"), (8, None), (9, None), (10, "a")], 1),
     }
     assert_extras_survive(kept)
+    assert bag(near_duplicates(docs), "doc_id", "component_id", "kept") == {
+        **{(3, 3, True): 2, (5, 3, False): 1, (None, None, True): 2, (10, 10, True): 2},
+        **{(8, 8, True): 1, (9, 9, True): 1},
+    }
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
 def test_minhash_on_the_sample_documents(spark, sample_folder):
     found = queries.duplicate_documents(spark, sample_folder)
     assert_matches_corpus_sql(found, queries_sql.DUPLICATE_DOCUMENTS, sample_folder, "documents")
-
-
-def spots_of(text, chain=2, distance=1):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-
-    def spots(is_anchor, is_content):
-        for at, word in enumerate(words):
-            if is_anchor(word):
-                following = [later for later in words[at + 1 :] if is_content(later)]
-                yield word, following[distance - 1 :: distance][:chain], bool(following)
-
-    common = set(spotsigs.COMMON_WORDS)
-    anchored = {
-        (a, *c)
-        for a, c, any_left in spots(common.__contains__, lambda w: w not in common)
-        if any_left
-    }
-    return anchored or {(a, *c) for a, c, _ in spots(bool, bool)} or ({text} if text else set())
-
-
-@pytest.mark.parametrize(("chain", "distance"), [(2, 1), (3, 2)])
-def test_signatures_and_their_likeness_agree_with_brute_force(spark, chain, distance):
-    chance, vocabulary = random.Random(8), [
-        "the", "The", "of", "und", "cat", "dog,", "é", "7", "\n"
-    ]
-    texts = [" ".join(chance.choices(vocabulary, k=chance.randint(0, 25))) for _ in range(200)]
-    texts += [None, "", "?!", "?!", "!?", "the of", "the of"]
-    pairs = table(
-        spark,
-        "doc_id long, a string, b string",
-        [(n, *p) for n, p in enumerate(zip(texts, texts[1:]))],
-    )
-    sets = pairs.withColumns(
-        {end: spotsigs.spot_signatures(F.col(end), chain=chain, distance=distance) for end in "ab"}
-    )
-    compared = sets.withColumns(
-        {"n": F.size("a"), "likeness": spotsigs.pruned_jaccard(F.col("a"), F.col("b"), 0.5)}
-    )
-    for number, (n, likeness) in by_id(compared, "n", "likeness").items():
-        a, b = (spots_of(text, chain, distance) for text in texts[number : number + 2])
-        exact = len(a & b) / len(a | b) if a | b else 1.0
-        assert n == len(a) and likeness == (0 if 2 * min(n, len(b)) < max(n, len(b)) else exact)
-    assert "Python" not in plan_of(compared)
-
-
-def test_a_very_long_text_is_fingerprinted_to_its_end(spark):
-    text = " ".join(f"the w{number}" for number in range(100_000))
-    signatures = texts_of(spark, [text]).select(F.size(spotsigs.spot_signatures(F.col("text"))))
-    assert signatures.first()[0] == 100_000
-
-
-def test_fingerprint_classes_agree_with_brute_force(spark):
-    texts = [*edited_copies(), None, None, "", "?!", "?!"]
-    expected = components_by_brute_force([spots_of(text) for text in texts], Fraction(8, 10))
-    rows = [*enumerate(texts), (0, texts[0]), (None, texts[0])]
-    docs = with_clashing_columns(table(spark, "doc_id long, text string", rows), "class_id")
-    found = by_id(spotsigs.fingerprint_classes(docs, 0.8), "class_id", "fingerprint")
-    assert {doc_id: own for doc_id, (own, _) in found.items()} == expected | {None: None}
-    assert found[None][1] == found[0][1] != found[1][1]
-    assert spotsigs.fingerprint_classes(docs.limit(0)).collect() == []
