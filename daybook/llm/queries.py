@@ -19,6 +19,7 @@ from daybook.llm.neighbours import nearest_neighbours
 from daybook.llm.piece_model import load_piece_model
 from daybook.llm.pieces import encode_pieces
 from daybook.llm.secret_scan import BASE_RULES, scan_secrets
+from daybook.llm.spotsigs import fingerprint_classes
 from daybook.llm.tables import read_corpus
 from daybook.llm.text_filters import measure_texts
 from daybook.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
@@ -52,8 +53,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus(spark, folder, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     mix = training_mix(sized, F.col("size"))
-    # The sources are no more than the patterns, whose number the mix has checked.
-    plan = F.broadcast(mix.sources.withColumnRenamed("source", "key"))
+    plan = mix.sources.withColumnRenamed("source", "key")
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return look_up(mix.documents, F.col("source"), plan).select(
         "doc_id", "size", "source_size", "target", taken, "source", "copies"
@@ -92,6 +92,12 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and its class of those that share 80% of their signatures."""
+    classed = fingerprint_classes(read_corpus(spark, folder, "documents"), threshold=0.8)
+    return classed.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, learned from two thirds of the labels; the rest are `held_out`."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1

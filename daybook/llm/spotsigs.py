@@ -8,12 +8,23 @@ so sets are partitioned by length and most comparisons are pruned before any ele
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.columns import let, look_up
+from daybook.llm.columns import let, look_up, private_name
+from daybook.llm.prefix_filter import (
+    ROUNDING,
+    home_lists,
+    open_postings,
+    rare_postings,
+    tiles_along_lists,
+)
+from daybook.llm.running import with_next
 from daybook.llm.stars import star_components
+from daybook.llm.tiles import compare_tiles, label_in_blocks, links_of
+from daybook.llm.waves import freeing_shuffles
 from daybook.operators.joins import join_per_key
 from daybook.session import materialize
 
@@ -26,7 +37,10 @@ COMMON_WORDS = tuple(
     al con del el es las lo los no para por se su una y
     """.split()
 )
-ROUNDING = 1e-9
+# Sets whose lengths differ so much that they can't be this alike are given a likeness of 0.
+LEAST_LIKENESS = 0.05
+# A block holds fewer sets than it might if they have more signatures than this in all.
+BLOCK_SIGNATURES = 1 << 18
 
 
 def spot_signatures(
@@ -75,8 +89,7 @@ def fingerprint(signatures: Column) -> Column:
 
 def length_partition(signatures: Column, threshold: float) -> Column:
     """A number that differs by at most 1 between non-empty sets that reach the threshold."""
-    length = F.greatest(F.size(signatures), F.lit(1))
-    return F.floor(F.log(length) / (ROUNDING - math.log(threshold)))
+    return _partition_of(F.size(signatures), threshold)
 
 
 def pruned_jaccard(first: Column, second: Column, threshold: float) -> Column:
@@ -95,79 +108,115 @@ def pruned_jaccard(first: Column, second: Column, threshold: float) -> Column:
     )
 
 
-def fingerprint_classes(
-    docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text"
+def compare_with_next(
+    docs: DataFrame, least: float = LEAST_LIKENESS, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row per document: its id, its `fingerprint` and `class_id`, the smallest id it leads to.
+    """`docs` with their `signatures`, the `next_text` by id, and their likeness to it, `near_next`.
 
-    Documents are linked if their signatures reach `threshold`; the search is exact. A document
-    without signatures is linked with nothing, and one without an id has no class. Rows that share
-    an id are in one class.
+    In a crawl or an edit history in order, this shows which rows merely revise their neighbour.
+    `running.with_next` says which row is next. A null text has no signatures, like an empty one,
+    and the likeness is 0 where the lengths of the sets keep it under `least`.
     """
-    sets = materialize(
-        docs.select(F.col(doc_id).alias("id"), spot_signatures(F.col(text)).alias("signatures"))
-    )
-    linkable = sets.where(F.col("id").isNotNull() & (F.size("signatures") > 0))
-    distinct = materialize(linkable.groupBy("signatures").agg(F.min("id").alias("id")))
-    copies = join_per_key(
-        linkable.toDF("a", "signatures"), distinct.toDF("signatures", "b"), ["signatures"]
+    following = private_name()
+    paired = with_next(
+        docs,
+        doc_id,
+        derived={"signatures": spot_signatures(F.col(text))},
+        passed={text: "next_text", "signatures": following},
     )
+    likeness = pruned_jaccard(F.col("signatures"), F.col(following), least)
+    return paired.withColumn("near_next", likeness).drop(following)
 
-    # Linking each list's members to its first settles groups of near copies without their pairs.
-    postings = materialize(_postings(distinct, threshold))
-    firsts = postings.groupBy("list").agg(F.min("id").alias("b"))
-    to_first = join_per_key(postings.withColumnRenamed("id", "a"), firsts, ["list"])
-    settled = star_components(_verified(to_first, distinct, threshold))
 
-    classed = look_up(postings, F.col("id"), settled)
-    classed = materialize(
-        classed.select("list", "id", F.coalesce("component_id", "id").alias("class"))
-    )
-    leading = classed.groupBy("list").agg(F.min("class").alias("leading"))
-    strays = join_per_key(classed, leading, ["list"]).where(F.col("class") != F.col("leading"))
-    unsettled = (
-        strays.select("list", F.col("id").alias("a"), F.col("class").alias("own"))
-        .join(classed.withColumnRenamed("id", "b"), "list")
-        .where(F.col("class") < F.col("own"))
-    )
-    links = _verified(unsettled, distinct, threshold).union(settled).union(copies.select("a", "b"))
-    return look_up(sets, F.col("id"), star_components(links)).select(
+def compare_with_version(
+    docs: DataFrame, version: str, text: Column, least: float = LEAST_LIKENESS
+) -> DataFrame:
+    """`docs`, which have `signatures`, with `<version>_signatures` and `near_<version>` for `text`.
+
+    Null texts and the pruning are as in `compare_with_next`.
+    """
+    theirs = f"{version}_signatures"
+    likeness = pruned_jaccard(F.col("signatures"), F.col(theirs), least)
+    return docs.withColumn(theirs, spot_signatures(text)).withColumn(f"near_{version}", likeness)
+
+
+def fingerprint_classes(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    block_rows: int = 128,
+) -> DataFrame:
+    """One row per document: its id, its `fingerprint` and `class_id`, the smallest id it leads to.
+
+    Documents are linked if their signatures reach `threshold`. The search is exact, and compares
+    two blocks of about `block_rows` sets at a time. A document without signatures is linked with
+    nothing, and one without an id has no class. Rows that share an id are in one class.
+    """
+    signatures = spot_signatures(F.col(text)).alias("signatures")
+    sets = materialize(docs.select(F.col(doc_id).alias("id"), signatures))
+    linkable = sets.where(F.col("id").isNotNull() & (F.size("signatures") > 0))
+    with freeing_shuffles(docs.sparkSession):
+        distinct = materialize(
+            linkable.groupBy("signatures").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+        )
+        copied = distinct.where(F.col("n") > 1).select("signatures", F.col("id").alias("first"))
+        copies = join_per_key(linkable, copied.hint("shuffle_hash"), ["signatures"])
+        links = _links(distinct, threshold, block_rows).union(copies.select("id", "first"))
+        classes = star_components(links)
+    return look_up(sets, F.col("id"), classes.hint("shuffle_hash")).select(
         F.col("id").alias(doc_id),
         fingerprint(F.col("signatures")).alias("fingerprint"),
         F.coalesce("component_id", "id").alias("class_id"),
     )
 
 
-def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """An inverted index per length partition, in which any two sets that are alike share a `list`.
-
-    Such sets share one of their rarest signatures, so only those are posted, and the signatures
-    that many documents have make no long lists. A set is also posted in the next partition.
-    """
-    held = sets.select(
-        "id",
-        F.size("signatures").alias("length"),
-        length_partition(F.col("signatures"), threshold).alias("partition"),
-        F.explode("signatures").alias("signature"),
-    )
-    counted = join_per_key(held, held.groupBy("signature").count(), ["signature"])
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature")))
-    n_rarest = F.col("length") - F.ceil((threshold - ROUNDING) * F.col("length")) + 1
-    return (
-        counted.groupBy("id", "length", "partition")
-        .agg(by_rarity.alias("by_rarity"))
-        .select("id", "partition", F.inline(F.slice("by_rarity", 1, n_rarest.cast("int"))))
-        .where(F.col("count") > 1)
-        .withColumn("posted", F.explode(F.array("partition", F.col("partition") + 1)))
-        .select(F.struct("signature", "posted").alias("list"), "id")
+def _links(sets: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Links that connect the same distinct sets as all pairs that reach the threshold would."""
+    # Each partition of lengths has its own lists. A set is also posted in the next partition.
+    partition = _partition_of(F.col("size"), threshold)
+    weight = F.greatest(F.col("size") / BLOCK_SIGNATURES, F.lit(1 / block_rows))
+    postings = (
+        rare_postings(sets.withColumnRenamed("signatures", "elements"), threshold)
+        .withColumn("partition", F.explode(F.array(partition, partition + 1)))
+        .withColumns({"list": F.xxhash64("list", "partition"), "weight": weight})
+        .withColumn("label", F.col("id"))
+        .drop("partition")
     )
+    postings = materialize(open_postings(materialize(postings), threshold))
+
+    # Near copies have the same home, and are settled there before any blocks meet.
+    items = sets.select("id", F.col("signatures").alias("item"))
+    relabel = partial(_merged_labels, threshold=threshold)
+    at_home = home_lists(postings).select(F.col("home").alias("group"), "id", "weight")
+    labelled = label_in_blocks(at_home, items, relabel)
+    relabelled = postings.drop("label", "length").join(labelled.select("id", "label"), "id")
+    unsettled = materialize(open_postings(relabelled, threshold))
+    if not unsettled.count():
+        return links_of(labelled)
+    compared = compare_tiles(tiles_along_lists(unsettled, threshold), items, relabel)
+    return links_of(labelled).union(links_of(compared))
+
+
+def _merged_labels(members: Column, threshold: float) -> Column:
+    """The labels of a tile after each member has met the later ones that have another label."""
+    places = F.sequence(F.lit(0), F.size(members) - 1)
+
+    def meet_later(labels: Column, at: Column) -> Column:
+        def is_linked(label: Column, other: Column) -> Column:
+            likeness = pruned_jaccard(members[at]["item"], members[other]["item"], threshold)
+            return (other == at) | (other > at) & (label != labels[at]) & (likeness >= threshold)
+
+        def merge(linked: Column) -> Column:
+            merged = F.transform(
+                labels, lambda own: F.when(F.array_contains(linked, own), linked[0]).otherwise(own)
+            )
+            return F.when(F.size(linked) > 1, merged).otherwise(labels)
+
+        return let(F.sort_array(F.array_distinct(F.filter(labels, is_linked))), merge)
+
+    return F.aggregate(places, members["label"], meet_later)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs `a`, `b` whose sets reach the threshold."""
-    pairs = pairs.select("a", "b").where(F.col("a") != F.col("b")).distinct()
-    for end in "ab":
-        named = sets.select(F.col("id").alias(end), F.col("signatures").alias(f"of_{end}"))
-        pairs = join_per_key(pairs, named, [end])
-    likeness = pruned_jaccard(F.col("of_a"), F.col("of_b"), threshold)
-    return pairs.where(likeness >= threshold).select("a", "b")
+def _partition_of(length: Column, threshold: float) -> Column:
+    return F.floor(F.log(F.greatest(length, F.lit(1))) / (ROUNDING - math.log(threshold)))
