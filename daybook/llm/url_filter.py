@@ -1,23 +1,24 @@
 """Judging URLs by rules, and the rest by what the link graph says about their hosts.
 
-Hosts with allowed pages are seeds of trust, which flows along links: a good host seldom links to a
-bad one (Gyöngyi, Garcia-Molina and Pedersen, 2004). Hosts with blocked pages are seeds of distrust,
-which flows against links: a host that links to bad ones is suspect (Krishnan and Raj, 2006). Both
-are personalised PageRank, computed together.
+Rules are a table of any size. A URL is joined to them by equality, on the suffixes of its host and
+on the starts of its path. The hosts with allowed and blocked pages are then the seeds of trust and
+distrust, which `link_graph` spreads over the links between hosts.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.columns import let, look_up, with_fields
+from daybook.llm.columns import look_up, with_fields
+from daybook.llm.link_graph import SCORES, propagate
 from daybook.operators.joins import join_per_key
-from daybook.session import materialize
+from daybook.schema import TEXT, schema_of
+from daybook.session import materialize, small_frame
 
 ALLOW, BLOCK = "allow", "block"
+RULE_SCHEMA = schema_of(verdict=TEXT, host=TEXT, path=TEXT)
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)<a\s[^<>]*?(?<![\w-])href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+)[^<>]*"""
@@ -35,36 +36,45 @@ class UrlRule(NamedTuple):
 
 def filter_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: DataFrame | Sequence[UrlRule],
     url: str = "url",
     html: str = "html",
-    threshold: float = 0.5,
+    threshold: float = 0.2,
+    min_trust: float = 0.1,
     damping: float = 0.85,
     tolerance: float = 1e-3,
 ) -> DataFrame:
     """`pages` with `host`, `path`, the `rule` that fits, the host's scores and a `verdict`.
 
-    The longest rule that fits decides, and of two as long the one that blocks. Any other page is
-    blocked if its host's `distrust` exceeds its `trust` by at least `threshold`. A host starts with
-    the shares of its pages that rules allow and block, so 1 is the score of a host that is wholly
-    blocked; `propagate` says what links add.
+    A table of `rules` has the columns of `UrlRule`; rows with a null or another verdict are
+    ignored. The longest rule that fits decides, and of two as long the one that blocks. Any other
+    page is blocked if its host's `distrust` reaches `threshold` and its `trust` stays under
+    `min_trust`. A host starts with the shares of its pages that rules allow and block. One that
+    nobody vouches for is thus by default blocked once a quarter of the hosts that it links to are.
 
     A URL that is null or has no `://` has an empty host and path, scores 0 and is allowed. Null or
     empty HTML has no links, and long pages are searched whole. Repeated rows get the same verdict.
     """
-    ruled = with_fields(pages, _ruling(F.col(url), rules))
-    hosted = ruled.where(F.col("host") != "")
-    seeds = hosted.groupBy("host").agg(
-        *(
-            (F.count_if(F.col("verdict") == verdict) / F.count("*")).alias(score)
-            for verdict, score in ((ALLOW, "trust"), (BLOCK, "distrust"))
-        )
-    )
+    if not isinstance(rules, DataFrame):
+        rules = small_frame(pages.sparkSession, rules, RULE_SCHEMA)
+    host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _URL, group) for group in (1, 2))
+    located = with_fields(pages, F.struct(_lower(host).alias("host"), path.alias("path")))
+    hosted = located.where(F.col("host") != "")
+    ruled = materialize(_rulings(hosted.groupBy("host", "path").count(), rules))
+
+    def share(verdict: str) -> Column:
+        n_pages = F.sum(F.when(F.col("verdict") == verdict, F.col("count")).otherwise(0))
+        return n_pages / F.sum("count")
+
+    seeds = ruled.groupBy("host").agg(share(ALLOW).alias("trust"), share(BLOCK).alias("distrust"))
     scores = propagate(seeds, host_links(hosted, html), damping, tolerance)
-    scored = look_up(ruled, F.col("host"), scores.withColumnRenamed("host", "key"))
-    trust, distrust = (F.coalesce(score, F.lit(0.0)) for score in ("trust", "distrust"))
-    by_graph = F.when(distrust - trust >= threshold, BLOCK).otherwise(ALLOW)
-    return scored.withColumns(
+    address = F.struct("host", "path")
+    judged = join_per_key(ruled, scores, ["host"])
+    judged = judged.select(address.alias("key"), "rule", "verdict", *SCORES).hint("shuffle_hash")
+
+    trust, distrust = (F.coalesce(score, F.lit(0.0)) for score in SCORES)
+    by_graph = F.when((distrust >= threshold) & (trust < min_trust), BLOCK).otherwise(ALLOW)
+    return look_up(located, address, judged).withColumns(
         {"trust": trust, "distrust": distrust, "verdict": F.coalesce("verdict", by_graph)}
     )
 
@@ -81,79 +91,40 @@ def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
     )
 
 
-def propagate(
-    seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
-) -> DataFrame:
-    """The `trust` and `distrust` of each `host`: its seed value plus what reaches it.
-
-    Each step passes on `damping` of what the last one brought, split evenly over a host's outgoing
-    links for trust and over its incoming ones for distrust. The sum of the steps is personalised
-    PageRank up to a constant factor. It ends when all further steps together would add less than
-    `tolerance`, so no score falls short by that much, however many hosts are seeded.
-    """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("The damping must be from 0 to below 1, and the tolerance above 0.")
-    directions = F.array(
-        *(
-            F.struct(
-                F.lit(score).alias("score"), F.col(start).alias("host"), F.col(end).alias("to")
-            )
-            for score, start, end in (
-                ("trust", "source", "target"), ("distrust", "target", "source")
-            )
-        )
-    )
-    arcs = materialize(links.select(F.inline(directions)))
-    degrees = arcs.groupBy("score", "host").agg(F.count("*").alias("degree"))
-    arcs = materialize(join_per_key(arcs, degrees, ["score", "host"]))
-
-    values = seeds.unpivot("host", ["trust", "distrust"], "score", "mass")
-    steps = [materialize(values.where(F.col("mass") > 0))]
-    while _total_mass(steps[-1]) * damping / (1 - damping) >= tolerance:
-        passed = join_per_key(arcs, steps[-1], ["score", "host"]).groupBy(
-            "score", F.col("to").alias("host")
-        )
-        mass = F.sum(damping * F.col("mass") / F.col("degree")).alias("mass")
-        steps.append(materialize(passed.agg(mass)))
-
-    # Sums are rounded, so that the order of their terms can't tip a host over a threshold.
-    totals = (
-        F.round(
-            F.sum(F.when(F.col("score") == score, F.col("mass")).otherwise(0.0)), 9
-        ).alias(score)
-        for score in ("trust", "distrust")
-    )
-    return materialize(reduce(DataFrame.unionByName, steps).groupBy("host").agg(*totals))
-
-
-def _total_mass(step: DataFrame) -> float:
-    return step.agg(F.sum("mass")).first()[0] or 0.0
-
-
 def _lower(host: Column) -> Column:
     return F.translate(host, _UPPER_CASE, _UPPER_CASE.lower())
 
 
-def _ruling(url: Column, rules: Sequence[UrlRule]) -> Column:
-    """A URL's `host` and `path`, and the `rule` that fits with its `verdict`, or else nulls."""
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
-    table = F.array(*(F.struct(*map(F.lit, rule)) for rule in ranked))
-    table = table.cast("array<struct<verdict:string,host:string,path:string>>")
+def _rulings(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each `host` and `path` with the `rule` that fits and its `verdict`, or else nulls.
 
-    def ruling(host: Column, path: Column) -> Column:
-        def fits(rule: Column) -> Column:
-            within = (host == rule.host) | host.endswith(F.concat(F.lit("."), rule.host))
-            return within & path.startswith(rule.path)
+    An address looks only for those starts of its path that are as long as a rule of the domain, so
+    a domain with millions of rules costs it a few look-ups too.
+    """
+    rules = (
+        rules.select(_lower(F.col("host")), "path", "verdict")
+        .toDF("domain", "start", "verdict")
+        .dropna()
+        .where(F.col("verdict").isin(ALLOW, BLOCK))
+    )
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("start")).alias("lengths"))
+    most_labels = rules.agg(F.coalesce(F.max(_n_labels("domain")), F.lit(1))).first()[0]
+    n_labels = F.sequence(F.lit(1), F.least(_n_labels("host"), F.lit(most_labels)))
+    suffixes = F.transform(
+        n_labels, lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n)
+    )
+    by_domain = addresses.withColumn("domain", F.explode(suffixes))
+    by_start = (
+        join_per_key(by_domain, lengths, ["domain"], "left")
+        .withColumn("length", F.explode_outer("lengths"))
+        .withColumn("start", F.left("path", F.col("length")))
+    )
+    rule = F.concat("domain", "start").alias("rule")
+    fit = F.when(F.col("verdict").isNotNull(), F.struct(F.length(rule), "verdict", rule))
+    fitting = join_per_key(by_start, rules, ["domain", "start"], "left")
+    best = fitting.groupBy(*addresses.columns).agg(F.max(fit).alias("best"))
+    return best.select(*addresses.columns, "best.rule", "best.verdict")
 
-        return let(
-            F.get(F.filter(table, fits), 0),
-            lambda rule: F.struct(
-                host.alias("host"),
-                path.alias("path"),
-                F.concat(rule.host, rule.path).alias("rule"),
-                rule.verdict.alias("verdict"),
-            ),
-        )
 
-    host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _URL, group) for group in (1, 2))
-    return let(F.array(_lower(host), path), lambda parts: ruling(parts[0], parts[1]))
+def _n_labels(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1

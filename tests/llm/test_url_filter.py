@@ -3,13 +3,17 @@
 import random
 import re
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from daybook.llm import queries
+from daybook.llm.link_graph import propagate
 from daybook.llm.tables import read_corpus
-from daybook.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, propagate
+from daybook.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from daybook.session import scratch, work_folder
 from tests.builders import bag
 from tests.llm.corpus import assert_extras_survive, by_id, table, with_clashing_columns
 
@@ -84,7 +88,67 @@ def test_unlinked_seed_hosts_change_no_score_or_verdict(spark):
         assert by_id(judged, "distrust", "verdict", key="host") == expected
 
 
-def test_scores_agree_with_solving_the_equations(spark):
+def test_farms_of_any_size_are_blocked_and_one_bad_link_is_forgiven(spark):
+    sizes = 0, 2, 10, 1_000
+    links = {f"{n}.farm{size}.test": [f"{size}.bad"] for size in sizes for n in range(size)}
+    links |= {f"{n}.ring.test": ["0.bad", f"{(n + 1) % 50}.ring.test"] for n in range(50)}
+    forgiven = {
+        "hub.good": ["cited.test"],
+        "cited.test": ["0.bad"],
+        "careless.good": ["0.bad"],
+        "directory.test": ["0.bad", *(f"{n}.other.test" for n in range(9))],
+    }
+    rows = [
+        (0, f"http://{host}{path}", "".join(f'<a href="//{to}">' for to in targets))
+        for host, targets in (links | forgiven | {f"{n}.bad": [] for n in sizes}).items()
+        for path in ("/", "/ruled/")
+    ]
+    rules = [UrlRule(BLOCK, "bad"), UrlRule(ALLOW, "good", "/ruled/")]
+    judged = filter_urls(table(spark, PAGES, rows), rules).where("rule IS NULL")
+    assert by_id(judged, "verdict", key="host") == {
+        **dict.fromkeys(links, BLOCK),
+        **dict.fromkeys(forgiven, ALLOW),
+    }
+    assert set(bag(judged.where("host LIKE '%farm%'"), "distrust")) == {(0.85,)}
+
+
+def test_a_table_of_many_rules(spark):
+    many = spark.range(200_000).selectExpr(
+        "'block' AS verdict",
+        "if(id % 2 = 0, 'Files.test', id || '.test') AS host",
+        "if(id % 2 = 0, '/' || id || '/', '') AS path",
+    )
+    odd = [(ALLOW, "files.test", "/4/ok"), (ALLOW, "files.test", "/4/"), (BLOCK, None, "/")]
+    odd += [("perhaps", "files.test", "/5/"), (BLOCK, "files.test", None)]
+    expected = {
+        "a.files.test/4/x": ("files.test/4/", BLOCK),
+        "files.test/4/okay": ("files.test/4/ok", ALLOW),
+        "b.files.test/5/": (None, ALLOW),
+        "." * 100_000 + "7.test": ("7.test", BLOCK),
+        "8.test/": (None, ALLOW),
+    }
+    pages = table(spark, PAGES, [(n, f"http://{url}", None) for n, url in enumerate(expected)])
+    rules = many.union(table(spark, "verdict string, host string, path string", odd * 2))
+    judged = filter_urls(pages, rules)
+    assert by_id(judged, "rule", "verdict", key="page_id") == dict(enumerate(expected.values()))
+
+
+def test_no_step_shuffles_the_arcs_and_a_hub_fills_no_bucket(spark, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 19})
+    links = spark.range(1, 20_000).selectExpr("id AS source", "0L AS target")
+    seeds = table(spark, "host long, trust double, distrust double", [(0, 0.0, 1.0)])
+    with scratch(spark):
+        scores = bag(propagate(seeds, links, slice_arcs=100), "distrust")
+        buckets = Path(work_folder(spark, "")).parent.glob("arcs-*/*.parquet")
+        sizes = [pq.read_metadata(bucket).num_rows for bucket in buckets]
+    assert scores == {(1,): 1, (0.85,): 19_999} and max(sizes) < 2 * np.mean(sizes)
+    (steps,) = (plan for plan in written_plans if "Bucketed: true" in plan)
+    assert steps.count("Exchange hashpartitioning(key") == steps.count("Bucketed: true") == 2
+    assert not any(known.name.startswith("arcs") for known in spark.catalog.listTables())
+
+
+@pytest.mark.parametrize("slice_arcs", [100, 2])
+def test_scores_agree_with_solving_the_equations(spark, slice_arcs):
     chance, n_hosts, damping = random.Random(11), 30, 0.3
     links = {(chance.randrange(n_hosts), chance.randrange(n_hosts)) for _ in range(70)}
     links |= {(host, 0) for host in range(n_hosts // 2)}
@@ -98,13 +162,15 @@ def test_scores_agree_with_solving_the_equations(spark):
         table(spark, "source long, target long", links),
         damping,
         tolerance=1e-4,
+        slice_arcs=slice_arcs,
     )
     found = by_id(scores, "trust", "distrust", key="host")
     adjacent = np.zeros((n_hosts, n_hosts))
     adjacent[*zip(*links)] = 1
-    for column, arcs in enumerate((adjacent, adjacent.T)):
-        moves = arcs / arcs.sum(axis=1, keepdims=True).clip(min=1)
-        exact = np.linalg.solve(np.eye(n_hosts) - damping * moves.T, seeds[:, column])
+    moves = adjacent / adjacent.sum(axis=1, keepdims=True).clip(min=1)
+    undecided = (1 - seeds.sum(axis=1, keepdims=True)).clip(min=0)
+    for column, passed in enumerate((moves.T, undecided * moves)):
+        exact = np.linalg.solve(np.eye(n_hosts) - damping * passed, seeds[:, column])
         assert [found[host][column] for host in range(n_hosts)] == pytest.approx(exact, abs=1e-3)
 
 
