@@ -1,4 +1,4 @@
-"""Sharing a budget between sources, and routing documents' words to those shares at least cost."""
+"""Routing the words of overlapping sources' documents to their quotas at least cost."""
 
 from collections import deque
 from collections.abc import Hashable, Mapping
@@ -10,20 +10,6 @@ Pattern = tuple[Source, ...]
 STEPS_PER_EPOCH = 16
 
 
-def capped_shares(
-    total: float, weights: Mapping[Source, float], caps: Mapping[Source, float]
-) -> dict[Source, float]:
-    """`total` shared by weight. What is above a cap is shared again, until no share is."""
-    shares = dict.fromkeys(weights, 0.0)
-    weighted = [source for source in weights if weights[source] > 0]
-    by_room = sorted(weighted, key=lambda source: caps[source] / weights[source])
-    weight_left = sum(weights[source] for source in weighted)
-    for source in by_room:
-        shares[source] = float(min(caps[source], total * weights[source] / weight_left))
-        total, weight_left = total - shares[source], weight_left - weights[source]
-    return shares
-
-
 def route_words(
     sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_epochs: int
 ) -> dict[Pattern, dict[Source, int]]:

@@ -1,29 +1,29 @@
 """Mixing sources to target weights, where a document may belong to several sources.
 
-Documents are aggregated by the set of sources they belong to. A minimum-cost flow over those few
-patterns decides how many words each gives to each source's quota, repeating as little as it can.
-Whole documents are then drawn by a seeded hash, in small buckets that each fill their own share of
-the flow, so a source of any size is spread over all tasks and needs no global order.
+Documents are aggregated by the set of sources they belong to. A minimum-cost flow over those
+patterns decides how many words each gives to each source's quota, repeating as little as it can
+(`quotas`). Whole documents are then drawn by a seeded hash, in small buckets that each fill their
+own share of the flow, so a source of any size is spread over all tasks and needs no global order.
+Neither sources nor patterns reach the client, so there may be any number of them.
 """
 
-import math
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from daybook.llm.batches import map_arrays
 from daybook.llm.columns import look_up, private_name
-from daybook.llm.flow import Pattern, capped_shares, route_words
-from daybook.schema import DOUBLE, INT, LONG, TEXT, schema_of
-from daybook.session import materialize, small_frame
+from daybook.llm.quotas import capped_shares, route_to_targets
+from daybook.llm.running import sums_before
+from daybook.operators.joins import join_per_key
+from daybook.schema import DOUBLE, TEXT, schema_of
+from daybook.session import materialize, run_together, small_frame
 
-Weights = Callable[[list[str | None]], Mapping[str | None, float]]
+# A table of `source` and `weight`, the same as a mapping, or a rule that adds the column `weight`.
+Weights = DataFrame | Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
 # A bucket can only make up for taking or leaving a long document if it holds several times as much
 # in other ones. So it grows with its pattern's longest document, but only between these bounds.
@@ -47,19 +47,24 @@ def word_count(text: Column) -> Column:
 
 def repeating_weights(*weights: float) -> Weights:
     """Gives these weights in turn to the sources, ordered by code point with null last."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        ranked = sums_before(sources, [], [F.asc_nulls_last("source")], {"weight": F.lit(1)})
+        in_turn = F.lit(list(map(float, weights)))[F.col("weight") % len(weights)]
+        return ranked.withColumn("weight", in_turn)
+
+    return weigh
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights | Mapping[str | None, float],
+    weights: Weights,
     sources: Column,
     size: Column,
     budget: float = 1.0,
     max_epochs: int = 2,
     doc_id: str = "doc_id",
     seed: int = 0,
-    max_patterns: int = 20_000,
 ) -> Mix:
     """Take `budget` times the size of all documents, shared between their sources by weight.
 
@@ -71,10 +76,10 @@ def mix_sources(
     are never cut, so one that outweighs all others of its pattern can put a source off its target
     by up to half of its size in each epoch.
 
-    Null is a source like any other, and a source without a weight has weight 0. A document with no
-    sources or with a null or zero size gets no copies. Rows that agree in id, sources and size are
-    drawn together, whether the id is null or not. Nothing depends on row order or partitioning.
-    Only the patterns reach the client, and more than `max_patterns` of them are an error.
+    Null is a source like any other. A source without a weight has weight 0, and one with several
+    their sum. A document with no sources or with a null or zero size gets no copies. Rows that
+    agree in id, sources and size are drawn together, whether the id is null or not. Nothing depends
+    on row order or partitioning.
     """
     names = F.coalesce(sources.cast("array<string>"), F.array().cast("array<string>"))
     key = F.struct(
@@ -87,28 +92,23 @@ def mix_sources(
     counted = keyed.groupBy(F.col(held).alias("key")).count()
     units = materialize(counted.select("key", (F.col("key.size") * F.col("count")).alias("words")))
 
-    totals = units.groupBy("key.pattern").agg(F.sum("words"), F.max("words"), F.count("*"))
-    patterns = totals.limit(max_patterns + 1).collect()
-    if len(patterns) > max_patterns:
-        raise ValueError(f"The documents have more than {max_patterns} combinations of sources.")
-    patterns.sort(key=lambda row: list(map(_null_last, row.pattern)))
-    sizes = {tuple(pattern): words for pattern, words, *_ in patterns}
-    flow, by_source = _plan(sizes, weights, budget, max_epochs)
-
-    buckets = small_frame(
-        docs.sparkSession,
-        ((pattern, n, _n_buckets(*counts)) for n, (pattern, *counts) in enumerate(patterns)),
-        schema_of(key=ArrayType(TEXT), number=INT, n_buckets=LONG),
+    patterns = materialize(
+        units.groupBy("key.pattern").agg(F.sum("words").alias("size"), _n_buckets())
+    )
+    targets = _targets(patterns, weights, budget, max_epochs)
+    flow = route_to_targets(patterns.select("pattern", "size"), targets, max_epochs)
+
+    given = F.sort_array(F.collect_list(F.struct("source", "words"))).alias("given")
+    plans = flow.where(F.col("words") > 0).groupBy("pattern").agg(given).join(patterns, "pattern")
+    routed = flow.groupBy("source").agg(F.sum("words").alias("routed"))
+    by_source = join_per_key(targets.select("source", "source_size", "target"), routed, ["source"])
+    plans, by_source = run_together(
+        docs.sparkSession, lambda: materialize(plans), lambda: materialize(by_source)
     )
-    shares = [_epoch_shares(flow[pattern], words) for pattern, words in sizes.items()]
-    drawn = _draw(units.where(F.col("words") > 0), buckets, shares, seed)
+    drawn = _draw(units.where(F.col("words") > 0), plans, seed)
     mixed = look_up(keyed, F.col(held), drawn.hint("shuffle_hash")).drop(held)
     credited = F.coalesce("credited", F.array().cast("array<string>"))
-    source_schema = schema_of(source=TEXT, source_size=LONG, target=DOUBLE, routed=LONG)
-    return Mix(
-        documents=mixed.withColumns({"credited": credited, "copies": F.size(credited)}),
-        sources=small_frame(docs.sparkSession, by_source, source_schema),
-    )
+    return Mix(mixed.withColumns({"credited": credited, "copies": F.size(credited)}), by_source)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -117,40 +117,37 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return mixed.withColumn(copy, F.explode("credited")).drop(copy, "copies", "credited")
 
 
-def _plan(
-    sizes: Mapping[Pattern, int], weights: Weights | Mapping, budget: float, max_epochs: int
-) -> tuple[dict[Pattern, dict], list[tuple]]:
-    """The flow from each pattern, and each source with its size, target and routed words."""
-    source_sizes: Counter = Counter()
-    for pattern, words in sizes.items():
-        source_sizes.update(dict.fromkeys(pattern, words))
-    names = sorted(source_sizes, key=_null_last)
-    given = weights(names) if callable(weights) else weights
-    targets = capped_shares(
-        budget * sum(sizes.values()),
-        {name: given.get(name, 0) for name in names},
-        {name: max_epochs * source_sizes[name] for name in names},
+def _targets(patterns: DataFrame, weights: Weights, budget: float, max_epochs: int) -> DataFrame:
+    """Each `source` with its `source_size`, its `target`, and whether it `overlaps` another."""
+    sources = (
+        patterns.withColumn("source", F.explode("pattern"))
+        .groupBy("source")
+        .agg(F.sum("size").alias("source_size"), F.bool_or(F.size("pattern") > 1).alias("overlaps"))
     )
-    flow = route_words(sizes, {name: round(targets[name]) for name in names}, max_epochs)
-    routed: Counter = Counter()
-    for words_by_source in flow.values():
-        routed.update(words_by_source)
-    return flow, [(name, source_sizes[name], targets[name], routed[name]) for name in names]
-
-
-def _n_buckets(words: int, longest: int, n_units: int) -> int:
-    balanced = words // (LONGEST_DOCUMENTS_PER_BUCKET * max(longest, 1))
-    return max(min(balanced, n_units // MIN_BUCKET_ROWS), math.ceil(n_units / MAX_BUCKET_ROWS))
-
-
-def _null_last(source: str | None) -> tuple[bool, str]:
-    return source is None, source or ""
-
-
-def _epoch_shares(words_by_source: Mapping, size: int) -> list[list[tuple[str | None, float]]]:
+    if isinstance(weights, Mapping):
+        schema = schema_of(source=TEXT, weight=DOUBLE)
+        weights = small_frame(patterns.sparkSession, weights.items(), schema)
+    if isinstance(weights, DataFrame):
+        summed = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
+        weighted = materialize(join_per_key(sources, summed, ["source"], "left"))
+    else:
+        weighted = materialize(weights(sources))
+    total = budget * (patterns.agg(F.sum("size")).first()[0] or 0)
+    target = capped_shares(weighted, total, F.col("weight"), max_epochs * F.col("source_size"))
+    return weighted.withColumn("target", target)
+
+
+def _n_buckets() -> Column:
+    n_units, longest = F.count("*"), F.greatest(F.max("words"), F.lit(1))
+    balanced = F.floor(F.sum("words") / longest / LONGEST_DOCUMENTS_PER_BUCKET)
+    wanted = F.least(balanced, F.floor(n_units / MIN_BUCKET_ROWS))
+    return F.greatest(wanted, F.ceil(n_units / MAX_BUCKET_ROWS)).alias("n_buckets")
+
+
+def _epoch_shares(given: list[dict], size: int) -> list[list[tuple[str | None, float]]]:
     """For each pass over a pattern's documents: its sources, and where each one's share ends."""
     epochs, used = [], 0
-    for source, words in words_by_source.items():
+    for source, words in map(dict.values, given):
         while words:
             if used % size == 0:
                 epochs.append([])
@@ -160,23 +157,25 @@ def _epoch_shares(words_by_source: Mapping, size: int) -> list[list[tuple[str |
     return epochs
 
 
-def _draw(units: DataFrame, buckets: DataFrame, shares: Sequence[list], seed: int) -> DataFrame:
+def _draw(units: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
     """The `key` of each unit, with the sources that its copies are `credited` to."""
 
-    def credit(groups: pa.Array) -> pa.Array:
-        credits = [_credit(group["units"], shares[group["number"]]) for group in groups.to_pylist()]
+    def credit(buckets: pa.Array) -> pa.Array:
+        credits = [
+            _credit(bucket["units"], _epoch_shares(bucket["given"], bucket["size"]))
+            for bucket in buckets.to_pylist()
+        ]
         return pa.array(credits, pa.list_(pa.list_(pa.string())))
 
     draw = F.xxhash64("key", F.lit(seed))
     unit = F.struct("words", F.xxhash64(draw).alias("draw"), "key")
     grouped = (
-        # There is one row of buckets per pattern, so at most `max_patterns`.
-        look_up(units, F.col("key.pattern"), F.broadcast(buckets))
-        .groupBy("number", F.pmod(draw, F.col("n_buckets")))
+        look_up(units, F.col("key.pattern"), plans.withColumnRenamed("pattern", "key"), "inner")
+        .groupBy("key.pattern", "size", "given", F.pmod(draw, F.col("n_buckets")))
         .agg(F.sort_array(F.collect_list(unit), asc=False).alias("units"))
     )
     sized = F.transform("units", lambda unit: unit.dropFields("key")).alias("units")
-    credited = map_arrays(F.struct("number", sized), "array<array<string>>", lambda: credit)
+    credited = map_arrays(F.struct("size", "given", sized), "array<array<string>>", lambda: credit)
     chosen = grouped.select(F.col("units.key").alias("key"), credited.alias("credited"))
     return chosen.select(F.inline(F.arrays_zip("key", "credited")))
 

@@ -2,16 +2,24 @@
 
 import random
 from collections import Counter
-from itertools import product
+from fractions import Fraction
+from itertools import cycle, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.llm import queries
-from daybook.llm.flow import STEPS_PER_EPOCH, capped_shares, route_words
+from daybook.llm.flow import STEPS_PER_EPOCH, route_words
 from daybook.llm.mixing import mix_sources, repeat_copies, repeating_weights, word_count
+from daybook.llm.quotas import capped_shares
 from tests.builders import bag
-from tests.llm.corpus import assert_extras_survive, table, with_clashing_columns
+from tests.llm.corpus import (
+    assert_extras_survive,
+    by_id,
+    table,
+    with_clashing_columns,
+    write_tables,
+)
 
 SIZED = "doc_id long, sources array<string>, size long"
 
@@ -20,10 +28,27 @@ def mixed(docs, weights, **options):
     return mix_sources(docs, weights, F.col("sources"), F.col("size"), **options)
 
 
-def test_what_is_above_a_cap_is_shared_again_until_nothing_is():
-    weights, caps = {"a": 6, "b": 3, "c": 1, "d": 0}, {"a": 10, "b": 40, "c": 99, "d": 99}
-    assert capped_shares(100, weights, caps) == {"a": 10, "b": 40, "c": 50, "d": 0}
-    assert capped_shares(1_000, weights, caps) == {"a": 10, "b": 40, "c": 99, "d": 0}
+def targets_by_brute_force(sizes):
+    """150% of all sizes at weights of 3, 1 and 2, sharing the excess again round by round."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weights, targets = dict(zip(names, cycle((3, 1, 2)))), dict.fromkeys(names, 0)
+    excess = Fraction(3, 2) * sum(sizes.values())
+    while excess:
+        per_weight, excess = excess / sum(weights.values()), 0
+        for name in list(weights):
+            targets[name] += per_weight * weights[name]
+            if targets[name] >= 2 * sizes[name]:
+                excess, targets[name] = excess + targets[name] - 2 * sizes[name], 2 * sizes[name]
+                del weights[name]
+    return {name: float(target) for name, target in targets.items()}
+
+
+@pytest.mark.parametrize(("total", "rest"), [(100, 50), (1_000, 99)])
+def test_what_is_above_a_cap_is_shared_again_until_nothing_is(spark, total, rest):
+    given = [("a", 6, 10), ("b", 3, 40), ("c", 1, 99), ("d", 0, 99), ("e", None, 99)]
+    rows = table(spark, "name string, weight int, cap long", given)
+    shared = rows.withColumn("share", capped_shares(rows, total, F.col("weight"), F.col("cap")))
+    assert by_id(shared, "share", key="name") == {"a": 10, "b": 40, "c": rest, "d": 0, "e": 0}
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -96,8 +121,55 @@ def test_odd_rows(spark):
     assert_extras_survive(documents)
     nothing = mixed(docs.limit(0), repeating_weights(1))
     assert nothing.documents.count() == nothing.sources.count() == 0
-    with pytest.raises(ValueError, match="combinations"):
-        mixed(docs, {}, max_patterns=2)
+
+
+def test_a_hundred_thousand_sources(spark):
+    docs = spark.range(200_000).selectExpr(
+        "id AS doc_id", "array(string(id % 100000)) AS sources", "1 + id % 37 AS size"
+    )
+    sizes = Counter()
+    for number in range(200_000):
+        sizes[str(number % 100_000)] += 1 + number % 37
+    mix = mixed(docs, repeating_weights(3, 1, 2), budget=1.5)
+    targets = targets_by_brute_force(sizes)
+    assert by_id(mix.sources, "target", key="source") == pytest.approx(targets)
+    taken = mix.documents.groupBy(F.col("sources")[0]).agg(F.expr("sum(size * copies)"))
+    assert all(abs(words - targets[source]) <= 37 / 2 + 1 for source, words in bag(taken))
+
+
+def test_each_family_of_overlapping_sources_is_solved_on_its_own(spark):
+    kinds = [["a"], ["a", "b"], ["b", "c"], ["d"]]
+    rows = [
+        (number, [f"{name}{family}" for name in kinds[number % 4]], 1)
+        for family in range(50)
+        for number in range(400)
+    ]
+    weights = [(f"{name}{family}", 1) for family in range(50) for name in "abbcd"]
+    weights = table(spark, "source string, weight int", weights)
+    mix = mixed(table(spark, SIZED, rows), weights, budget=1.25)
+    taken = bag(mix.documents.select(F.explode("credited")))
+    expected = {"a": 100, "b": 200, "c": 100, "d": 100}
+    assert taken == {(f"{name}{n}",): words for n in range(50) for name, words in expected.items()}
+
+
+def test_sizes_and_targets_with_a_null_source_agree_with_brute_force(spark, tmp_path):
+    chance, names = random.Random(3), [None, "", "B", "a", "é", "\uffee", "😀", "mute"]
+    rows = [
+        (number, name, None if name == "mute" else "w " * chance.randint(0, 30))
+        for number, name in enumerate(chance.choices(names, [9, 1, 5, 2, 9, 1, 4, 1], k=1_000))
+    ]
+    docs = table(spark, "doc_id long, source string, text string", rows)
+    mix = queries.source_mix(spark, write_tables(tmp_path, documents=docs))
+    sizes, taken = Counter(), Counter()
+    found = by_id(mix, "size", "source_size", "target", "taken")
+    for number, name, text in rows:
+        sizes[name] += len((text or "").split())
+        taken[name] += found[number][3]
+    targets = targets_by_brute_force(sizes)
+    for number, name, text in rows:
+        expected = len((text or "").split()), sizes[name], targets[name]
+        assert found[number][:3] == pytest.approx(expected)
+    assert dict(taken) == pytest.approx(targets, rel=0.01)
 
 
 def test_words_are_separated_by_ascii_white_space_only(spark):
