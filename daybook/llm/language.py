@@ -1,21 +1,22 @@
 """Language identification by compression.
 
-Each language has a raw-content zstandard dictionary made of its words. The words of a text are
-compressed with every dictionary, and the one that gives the fewest bytes names its language. Using
-no dictionary competes too, so a text in a language that was never learned has a narrow margin.
+Each language has a raw-content zstandard dictionary made of its words. A whole text is compressed
+with every dictionary, and the one that gives the fewest bytes names its language. Using no
+dictionary competes too, so a text in a language that was never learned has a narrow margin.
 """
 
 from collections.abc import Mapping
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import Kernel, map_arrays
 from daybook.llm.columns import with_fields
 from daybook.operators.joins import top_per_group
-from daybook.session import materialize
+from daybook.schema import DOUBLE, TEXT, schema_of
+from daybook.session import materialize, small_frame
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
@@ -34,7 +35,8 @@ def fit_languages(
     label: str = "lang",
     sample_rows: int = 2_000,
     dictionary_bytes: int = 64 << 10,
-    max_languages: int = 500,
+    total_rows: int = 500_000,
+    total_bytes: int = 16 << 20,
     seed: int = 0,
 ) -> dict[str, bytes]:
     """A dictionary for each label, the commonest label first.
@@ -42,24 +44,31 @@ def fit_languages(
     The fit is bounded: it learns from `sample_rows` distinct texts per label, or from all if there
     are fewer, each of them whole. They are chosen by a seeded hash of their content, so neither
     partitioning nor a large group of copies crowds any out. Rows whose label is null, or whose text
-    is null or has no word, teach nothing. More than `max_languages` labels are an error.
+    is null or has no word, teach nothing.
+
+    There may be any number of labels. Very many share `total_rows` texts and `total_bytes` of
+    dictionaries equally, and if they outnumber even the texts, the commonest get one each.
     """
-    rows = labelled.select(F.col(label).alias("label"), F.col(text).alias("text"))
+    rows = labelled.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
     rows = rows.dropna(subset="label")
-    counts = dict(rows.groupBy("label").count().limit(max_languages + 1).collect())
-    if len(counts) > max_languages:
-        raise ValueError(f"The column {label} has more than {max_languages} languages.")
+    by_count = rows.groupBy("label").count().orderBy(F.desc("count"), "label")
+    languages = [row.label for row in by_count.limit(total_rows).collect()]
+    if not languages:
+        return {}
+    sample_rows = min(sample_rows, total_rows // len(languages))
+    dictionary_bytes = min(dictionary_bytes, max(1, total_bytes // len(languages)))
 
     draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11) / 2**53
-    drawn = rows.dropna().withColumn("draw", draw)
+    known = _with_value(rows.dropna(), dict.fromkeys(languages, 0.0))
+    drawn = known.select("label", "text", draw.alias("draw"))
     last_draws = _last_draws(materialize(drawn.select("label", "draw").distinct()), sample_rows)
     if not last_draws:
         return {}
 
-    sample = drawn.where(F.col("draw") <= _of_label(last_draws)).dropDuplicates(["label", "draw"])
-    contents = _dictionaries(materialize(sample), dictionary_bytes)
-    commonest_first = sorted(contents, key=lambda language: (-counts[language], language))
-    return {language: contents[language] for language in commonest_first}
+    sample = _with_value(drawn, last_draws).where(F.col("draw") <= F.col("value"))
+    sample = materialize(sample.dropDuplicates(["label", "draw"]))
+    contents = _dictionaries(sample, dictionary_bytes)
+    return {language: contents[language] for language in languages if language in contents}
 
 
 def identify_languages(
@@ -109,22 +118,22 @@ def _last_draws(draws: DataFrame, sample_rows: int) -> dict[str, float]:
     # chance too few of them fall in that range, it is widened.
     room, ends = 2 * sample_rows, []
     while sum(end.n_chosen for end in ends) < n_wanted:
-        likely = draws.where(F.col("draw") * _of_label(n_texts) < room)
+        likely = _with_value(draws, n_texts).where(F.col("draw") * F.col("value") < room)
         chosen = top_per_group(likely, ["label"], ["draw"], sample_rows).groupBy("label")
         ends = chosen.agg(F.count("*").alias("n_chosen"), F.max("draw").alias("draw")).collect()
         room *= 2
     return {end.label: end.draw for end in ends}
 
 
-def _of_label(values: Mapping[str, float]) -> Column:
-    """What `values` has for the row's `label`."""
-    by_label = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
-    return by_label[F.col("label")]
+def _with_value(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
+    """The rows whose `label` is in `values`, with its `value`. The fit has bounded the labels."""
+    listed = small_frame(rows.sparkSession, values.items(), schema_of(label=TEXT, value=DOUBLE))
+    return rows.join(F.broadcast(listed), "label")
 
 
 def _words(text: str) -> list[bytes]:
-    """Each word once, in lower case. Repeats, digits and punctuation tell no languages apart."""
-    return list(dict.fromkeys(text.lower().encode().translate(_LETTERS_ONLY).split()))
+    """All words in order and in lower case. Digits and punctuation tell no languages apart."""
+    return text.lower().encode().translate(_LETTERS_ONLY).split()
 
 
 def _dictionaries(sample: DataFrame, size: int) -> dict[str, bytes]:
@@ -135,7 +144,7 @@ def _dictionaries(sample: DataFrame, size: int) -> dict[str, bytes]:
     """
 
     def split(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_words, texts.to_pylist()), pa.list_(pa.binary()))
+        return pa.array(([*{*_words(text)}] for text in texts.to_pylist()), pa.list_(pa.binary()))
 
     words = map_arrays(F.col("text"), "array<binary>", lambda: split)
     counted = (
@@ -161,7 +170,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
         strategy=zstandard.STRATEGY_FAST,
         target_length=1,
         min_match=5,
-        hash_log=17,
+        hash_log=min(max(len(dictionary).bit_length() + 1, 8), 17) if dictionary else 17,
         window_log=18,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,

@@ -1,12 +1,14 @@
 """Language identification, judged on held-out rows. The languages are made up."""
 
 import random
+import re
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.llm import queries
+from daybook.llm import language, queries
 from daybook.llm.language import fit_languages, identify_languages
 from daybook.llm.tables import read_corpus
 from tests.llm.corpus import (
@@ -23,8 +25,8 @@ WORDS = {
 }
 
 
-def speak(language, n_words, seed=0):
-    return " ".join(random.Random(seed).choices(WORDS[language], k=n_words))
+def speak(lang, n_words, seed=0):
+    return " ".join(random.Random(seed).choices(WORDS[lang], k=n_words))
 
 
 @pytest.fixture(scope="module")
@@ -46,8 +48,22 @@ def test_the_fit_is_bounded_and_ignores_partitioning(labelled):
     assert fit_languages(labelled.repartition(5), sample_rows=3) == dictionaries
     small = fit_languages(labelled, sample_rows=3, dictionary_bytes=100)
     assert small == {language: content[-100:] for language, content in dictionaries.items()}
-    with pytest.raises(ValueError, match="more than 1 languages"):
-        fit_languages(labelled, max_languages=1)
+    assert fit_languages(labelled, total_rows=9, total_bytes=300) == small
+    assert list(fit_languages(labelled, total_rows=1)) == ["south"]
+
+
+def test_six_hundred_languages(spark):
+    vocabularies = {f"tongue {number}": made_up_words(100 + number, 40) for number in range(600)}
+    rows = [(lang, " ".join(words), " ".join(words[::-3])) for lang, words in vocabularies.items()]
+    rows = table(spark, "lang string, text string, unseen string", rows)
+    identified = identify_languages(rows, fit_languages(rows), text="unseen")
+    assert by_id(identified, "lang_pred", key="lang") == {lang: lang for lang in vocabularies}
+
+
+def test_the_amount_of_text_in_a_language_counts_even_if_it_repeats(spark, labelled):
+    text = " ".join([speak("north", 100)] * 100 + [speak("south", 300)])
+    identified = identify_languages(texts_of(spark, [text]), fit_languages(labelled))
+    assert by_id(identified, "lang_pred", "rejected") == {0: ("north", False)}
 
 
 def test_the_fit_reads_whole_texts_and_counts_copies_once(spark):
@@ -103,3 +119,29 @@ def test_held_out_accuracy_on_the_sample_documents(spark, sample_folder):
     assert sum(
         found[doc_id][1:] == (labels[doc_id], False) for doc_id in held_out
     ) > 0.98 * len(held_out)
+
+
+def test_the_sample_documents_agree_with_fitting_and_compressing_one_by_one(spark, sample_folder):
+    docs = by_id(read_corpus(spark, sample_folder, "documents"), "lang", "text")
+    taught = [doc for doc_id, doc in docs.items() if zlib.crc32(str(doc_id).encode()) % 3 != 1]
+
+    def words_of(text):
+        return re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())
+
+    def compressor_of(lang):
+        uses = Counter(w for own, text in set(taught) if own == lang for w in set(words_of(text)))
+        ranked = sorted(uses, key=lambda word: (-uses[word], len(word), word))
+        return language._compressor((b" %b " % b" ".join(ranked[::-1]))[-(64 << 10) :])
+
+    def size(text, compressor):
+        chunks = re.findall(rb".{1,1024}", b" %b " % b" ".join(words_of(text)))
+        return sum(len(compressor.compress(chunk)) - language.FRAME_BYTES for chunk in chunks)
+
+    langs = [lang for lang, _ in Counter(sorted(lang for lang, _ in taught)).most_common()]
+    compressors, plain = {lang: compressor_of(lang) for lang in langs}, language._compressor(b"")
+    found = by_id(queries.document_languages(spark, sample_folder), "lang_pred", "score")
+    for doc_id, (_, text) in docs.items():
+        sizes = {lang: size(text, compressor) for lang, compressor in compressors.items()}
+        best = min(sizes, key=sizes.get)
+        score = max(0, 1 - sizes.pop(best) / min(size(text, plain), *sizes.values()))
+        assert found[doc_id] == ((best, score) if any(map(str.isalpha, text)) else ("und", 0))
