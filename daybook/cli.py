@@ -139,8 +139,9 @@ def append_command(spark: SparkSession, args: Arguments) -> None:
 def merge_command(spark: SparkSession, args: Arguments) -> None:
     """Upsert the corrections and late additions of weekly updates."""
     store = _store(spark, args)
+    version = store.events.writes.version()
     changes = merge.merge_revisions(store, spark.read.parquet(args.records))
-    store.refresh_catalog()
+    store.refresh_catalog(changed=store.events.writes.written_since(version))
     changes.groupBy("origin").count().show()
 
 

@@ -84,12 +84,7 @@ def merge_revisions(store: EventStore, records: DataFrame) -> DataFrame:
 
 
 def upsert_records(store: EventStore, records: DataFrame, newer_by: Sequence[str]) -> DataFrame:
-    """Apply `plan_upsert` to the store's events, and quarantine the records without an id or a day.
-
-    A stored summary is brought up to date from the staged rows, before they replace the old ones:
-    if the job stops in between, the rerun still finds the same changes and converges on the same
-    two tables, whereas after the event table's rewrite it would find nothing left to do.
-    """
+    """Upsert raw records into the store's events, and quarantine those without an id or a day."""
     sound, unsound = screen_records(records, MERGE_RULES)
     with store.events.tuned():
         upsert, _ = run_together(
@@ -97,6 +92,17 @@ def upsert_records(store: EventStore, records: DataFrame, newer_by: Sequence[str
             lambda: plan_upsert(store.events, store.ids, sound.drop("batch_date"), newer_by),
             lambda: quarantine(store, unsound),
         )
+    apply_upsert(store, upsert)
+    return upsert.changes
+
+
+def apply_upsert(store: EventStore, upsert: Upsert) -> None:
+    """Rewrite the days that change, and keep the id index and a stored summary in step.
+
+    The summary is brought up to date from the staged rows, before they replace the old ones: if the
+    job stops in between, the rerun still finds the same changes and converges on the same two
+    tables, whereas after the event table's rewrite it would find nothing left to do.
+    """
 
     def summarize(staged: DataFrame) -> None:
         if store.summary.days():
@@ -105,8 +111,7 @@ def upsert_records(store: EventStore, records: DataFrame, newer_by: Sequence[str
     if upsert.days:
         store.ids.add(upsert.added)
         store.events.rewrite(upsert.rows, upsert.days, when_staged=summarize)
-        store.ids.confirm(upsert.days)
-    return upsert.changes
+        store.ids.confirm()
 
 
 def daily_summary(events: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Callable, Collection, Iterable
 from contextlib import AbstractContextManager
 from datetime import date
 from functools import partial
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +14,8 @@ from daybook.functions.text import column_names, quoted
 from daybook.schema import DATE, EVENT_SCHEMA, joined, schema_of
 from daybook.session import overridden, run_together, small_frame
 from daybook.sources.files import FileSystem, Note, OwnFolder
+from daybook.sources.write_log import Day, WriteLog
 
-Day = date | None
 Layout = Callable[[DataFrame], DataFrame]
 
 MAX_ROWS_PER_FILE = 1_000_000
@@ -34,7 +33,8 @@ _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 class DayTable:
     """The table at `path`, partitioned by the date column `by`. It has one writer at a time.
 
-    `schema` lists the columns that every reader can count on; the files may hold more.
+    `schema` lists the columns that every reader can count on; the files may hold more. `writes`
+    tells which days were written since when.
     """
 
     def __init__(
@@ -51,6 +51,7 @@ class DayTable:
         self.schema = schema
         self.by = by
         self.max_rows_per_file = max_rows_per_file
+        self.writes = WriteLog(spark, f"{self.path}/_writes")
 
     def days(self) -> set[Day]:
         """The days that have a folder; None stands for the rows without a day."""
@@ -78,14 +79,6 @@ class DayTable:
         """The declared columns, then those that only the footers of the files tell of."""
         return self._schema_in(self._folders(days))
 
-    def stamps(self) -> dict[Day, str]:
-        """For each day, a digest of its files' names, which changes whenever the day is written."""
-        digests: dict[Day, list[str]] = {}
-        for path in self.files.descendants(self.path, f"{self.by}=*/*.parquet"):
-            *_, folder, name = path.split("/")
-            digests.setdefault(parse_folder_name(folder), []).append(name)
-        return {day: sha256("/".join(sorted(n)).encode()).hexdigest() for day, n in digests.items()}
-
     def columns_for(self, fields: Collection[str]) -> dict[str, str]:
         """The column of each feed field that the table doesn't declare. A field keeps it for good.
 
@@ -112,8 +105,8 @@ class DayTable:
         `layout` deals the rows out to the writing tasks, by default with `by_day`.
         """
         self.recover()
-        with self.tuned():
-            self._writer((layout or self.by_day)(rows)).mode("append").parquet(self.path)
+        with self.tuned(), self.writes.noting((layout or self.by_day)(rows), self.by) as dealt:
+            self._writer(dealt).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, also_empty: Collection[Day] = ()) -> None:
         """Make `rows` the whole content of each day they fall on, and empty the days `also_empty`.
@@ -122,7 +115,8 @@ class DayTable:
         very table, that may no longer be possible, so use `rewrite` for them.
         """
         self.recover()
-        self._overwrite(self.by_day(rows), also_empty)
+        with self.writes.noting(self.by_day(rows), self.by, also_empty) as dealt:
+            self._overwrite(dealt, also_empty)
 
     def rewrite(
         self,
@@ -236,6 +230,7 @@ class DayTable:
         writer.mode("overwrite").parquet(folder)
 
     def _publish(self, staged: DataFrame, days: Collection[Day], layout: Layout) -> None:
+        self.writes.note(days)
         self._overwrite(layout(staged), set(days) - self.days_of(staged))
 
 

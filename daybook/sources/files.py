@@ -25,6 +25,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def children(self, folder: str, pattern: str) -> list[str]:
         """The names in `folder` that match a glob pattern, sorted; none if it doesn't exist."""
         return sorted(status.getPath().getName() for status in self._glob(folder, pattern))
@@ -70,6 +74,7 @@ class OwnFolder(FileSystem):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, parent)
         self.path = unused_path(parent, label)
+        self.name = self.path.rpartition("/")[2]
 
     def remove(self) -> None:
         """Remove the folder with all that this run has put in it."""
@@ -82,15 +87,28 @@ class Note(FileSystem):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.folder = folder
+        self._n_known = 0
+
+    def n_versions(self) -> int:
+        """The number of the last version. They have no gaps, so it is found without a listing."""
+        stride = 1
+        while self.exists(self._file(self._n_known + stride)):
+            self._n_known, stride = self._n_known + stride, 2 * stride
+        while stride := stride // 2:
+            self._n_known += stride * self.exists(self._file(self._n_known + stride))
+        return self._n_known
 
     def read(self, default: Any = None) -> Any:
-        versions = self.children(self.folder, "*.json")
-        return json.loads(self.read_text(f"{self.folder}/{versions[-1]}")) if versions else default
+        return self.read_version(number) if (number := self.n_versions()) else default
+
+    def read_version(self, number: int) -> Any:
+        return json.loads(self.read_text(self._file(number)))
 
     def write(self, value: Any) -> None:
-        versions = self.children(self.folder, "*.json")
-        number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
-        self.write_text(f"{self.folder}/{number:09}.json", json.dumps(value))
+        self.write_text(self._file(self.n_versions() + 1), json.dumps(value))
+
+    def _file(self, number: int) -> str:
+        return f"{self.folder}/{number:09}.json"
 
 
 def unused_path(parent: str, label: str) -> str:

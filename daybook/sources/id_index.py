@@ -1,66 +1,125 @@
 """An index from event ids to the days that hold them."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.schema import DATE, EVENT_ID, INT, LONG, schema_of
+from daybook.schema import DATE, EVENT_ID, TEXT, schema_of
 from daybook.sources.day_table import Day, DayTable
-from daybook.sources.files import Note
+from daybook.sources.files import Note, OwnFolder
 
-ENTRY_SCHEMA = schema_of(id_hash=LONG, event_date=DATE, bucket=INT)
+ENTRY_SCHEMA = schema_of(**{EVENT_ID: TEXT}, event_date=DATE)
+
+ROW_GROUP_BYTES = 4 << 20
+MAX_RUNS = 8
+# A look-up covers its ids with so many ranges at most, by their first characters.
+MAX_RANGES = 64
+PREFIX_LENGTHS = (*range(16), 2**31 - 1)
 
 
 class IdIndex:
-    """The hashes of a table's ids with their days, in one folder per bucket of hashes.
+    """A table's ids with their days, in a few runs that are each sorted by id.
+
+    Ids are given out in order and corrections concern recent events, so a look-up reads a few row
+    groups of each run and skips the rest. Entries are only ever added; one that is out of date
+    merely names a day too many. The table's write log tells the index which days other jobs have
+    written, and it catches up on those alone.
 
-    Entries are only ever added. One that is out of date, like a hash that two ids share, merely
-    names a day too many. The index notes which files of each day it has seen, so it finds the days
-    that other jobs have written and catches up on its own. `n_buckets` is fixed by the first use.
+    When there are too many runs, the small ones are merged. Those that an earlier job wrote are
+    then no longer read, and are left for an operator to remove; `superseded` names them.
     """
 
-    def __init__(self, table: DayTable, path: str, n_buckets: int = 32):
+    def __init__(self, table: DayTable, path: str, row_group_bytes: int = ROW_GROUP_BYTES):
         self.table = table
-        self.entries_path = f"{path}/entries"
-        self._note = Note(table.spark, f"{path}/seen")
-        self._new_state = {"n_buckets": n_buckets, "stamps": {}}
+        self.row_group_bytes = row_group_bytes
+        self._folder = f"{path}/runs"
+        self._note = Note(table.spark, f"{path}/state")
+        self._own: dict[str, OwnFolder] = {}
 
     def days_holding(self, rows: DataFrame) -> set[Day]:
-        """At least the days that hold an id of `rows`. Only those ids' buckets are read."""
-        seen = self._state()["stamps"]
-        stamps = self.table.stamps()
-        if unseen := {day for day, stamp in stamps.items() if seen.get(str(day)) != stamp}:
-            self.add(self.table.read(unseen))
-            self.confirm(unseen)
-        if not self.table.files.exists(self.entries_path):
-            return set()
-        wanted = self._entries(rows)
-        buckets = [bucket for (bucket,) in wanted.select("bucket").distinct().collect()]
-        with self.table.tuned():
-            entries = self.table.spark.read.schema(ENTRY_SCHEMA).parquet(self.entries_path)
-        in_buckets = entries.where(F.col("bucket").isin(buckets))
-        return self.table.days_of(in_buckets.join(wanted, "id_hash", "left_semi"))
+        """At least the days that hold an id of `rows`."""
+        wanted = rows.select(EVENT_ID).dropna()
+        return self.table.days_of(self.entries_near(wanted).join(wanted, EVENT_ID, "left_semi"))
+
+    def entries_near(self, ids: DataFrame) -> DataFrame:
+        """The entries in a few ranges that cover `ids`. The ranges reach the Parquet reader."""
+        self._catch_up()
+        ranges = _covering_ranges(ids)
+        return self._read(self._state()["runs"]).where(_is_in(ranges) if ranges else F.lit(False))
 
     def add(self, rows: DataFrame) -> None:
-        """Enter `rows`. A job that does so before it writes them may `confirm` their days."""
-        if not self._note.read():
-            self._note.write(self._new_state)
-        entries = self._entries(rows).distinct().hint("rebalance", "bucket")
-        with self.table.tuned():
-            entries.write.partitionBy("bucket").mode("append").parquet(self.entries_path)
-
-    def confirm(self, days: Collection[Day]) -> None:
-        """Note that all rows which these days now have are entered."""
-        state, stamps = self._state(), self.table.stamps()
-        confirmed = {str(day): stamps[day] for day in days if day in stamps}
-        self._note.write(state | {"stamps": state["stamps"] | confirmed})
+        """Enter `rows`. A job that does so before it writes them may `confirm` afterwards."""
+        runs = [*self._state()["runs"], self._write_run(rows)]
+        if len(runs) > MAX_RUNS:
+            # A run joins in only if it isn't much larger, so an entry is seldom written again.
+            first = len(runs) - 2
+            while first and runs[first - 1]["bytes"] <= 2 * sum(r["bytes"] for r in runs[first:]):
+                first -= 1
+            runs[first:] = [self._write_run(self._read(runs[first:]))]
+        self._update(runs=runs)
+
+    def confirm(self) -> None:
+        """Note that all rows which the table now has are entered."""
+        self._update(version=self.table.writes.version())
+
+    def superseded(self) -> list[str]:
+        """The folders of the runs that the index doesn't read any more."""
+        used = {run["name"] for run in self._state()["runs"]}
+        names = self.table.files.children(self._folder, "run-*")
+        return [f"{self._folder}/{name}" for name in names if name not in used]
+
+    def _catch_up(self) -> None:
+        seen, version = self._state()["version"], self.table.writes.version()
+        days = None if seen is None else self.table.writes.written_since(seen)
+        if days is None:
+            self._update(runs=[self._write_run(self.table.read())], version=version)
+        elif days:
+            self.add(self.table.read(days))
+            self._update(version=version)
 
     def _state(self) -> dict:
-        return self._note.read(self._new_state)
+        return self._note.read({"version": None, "runs": []})
+
+    def _update(self, **changes) -> None:
+        self._note.write(state := self._state() | changes)
+        for name in self._own.keys() - {run["name"] for run in state["runs"]}:
+            self._own.pop(name).remove()
+
+    def _read(self, runs: Sequence[dict]) -> DataFrame:
+        paths = (f"{self._folder}/{run['name']}" for run in runs)
+        return self.table.spark.read.schema(ENTRY_SCHEMA).parquet(*paths)
+
+    def _write_run(self, rows: DataFrame) -> dict:
+        folder = OwnFolder(self.table.spark, self._folder, "run")
+        entries = rows.select(*ENTRY_SCHEMA.names).dropna(subset=EVENT_ID).distinct()
+        writer = entries.orderBy(EVENT_ID).write.option("parquet.block.size", self.row_group_bytes)
+        writer.parquet(folder.path)
+        self._own[folder.name] = folder
+        return {"name": folder.name, "bytes": folder.size(folder.path)}
+
+
+def _covering_ranges(ids: DataFrame) -> list[tuple[str, str]]:
+    """The first and last id of each prefix, in order, for the longest prefixes that are few."""
+    limit = MAX_RANGES * len(PREFIX_LENGTHS) + 1
+    listed = (
+        ids.withColumn("length", F.explode(F.lit(list(PREFIX_LENGTHS))))
+        .groupBy("length", F.left(EVENT_ID, F.col("length")))
+        .agg(F.min(EVENT_ID).alias("first"), F.max(EVENT_ID).alias("last"))
+        .orderBy("length", "first")
+        .limit(limit)
+        .collect()
+    )
+    ranges = []
+    for _, rows in groupby(listed, lambda row: row.length):
+        if len(finer := [(row.first, row.last) for row in rows]) > MAX_RANGES:
+            break
+        ranges = finer
+    return ranges
+
 
-    def _entries(self, rows: DataFrame) -> DataFrame:
-        id_hash = F.xxhash64(EVENT_ID)
-        bucket = F.pmod(id_hash, F.lit(self._state()["n_buckets"])).cast("int")
-        identified = rows.where(F.col(EVENT_ID).isNotNull())
-        return identified.select(id_hash.alias("id_hash"), "event_date", bucket.alias("bucket"))
+def _is_in(ranges: Sequence[tuple[str, str]]) -> Column:
+    """Whether the id is in one of these ordered ranges, as a binary search."""
+    within, middle = F.col(EVENT_ID).between(ranges[0][0], ranges[-1][1]), len(ranges) // 2
+    return within & (_is_in(ranges[:middle]) | _is_in(ranges[middle:])) if middle else within

@@ -1,6 +1,7 @@
 """Merging corrections into the event table and its summary."""
 
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from daybook.operators import joins
 from daybook.operators.normalize import typed_updates
 from daybook.operators.versions import revision_history
 from daybook.plans import merge
+from daybook.sources import id_index
 from daybook.sources.day_table import DayTable
+from daybook.sources.files import FileSystem, Note
 from tests.builders import at, bag, data_files, events_of, jan, raw, records_of
 
 FEBRUARY = date(2023, 2, 1)
@@ -111,6 +114,85 @@ def test_the_index_catches_up_with_days_that_another_job_wrote(spark, store, cor
     ) == [(jan(8),)]
 
 
+def test_a_merge_lists_no_untouched_day(spark, store, corrections, monkeypatch):
+    merge.merge_revisions(store, corrections)
+    store.events.append(events_of(spark, [{"event_id_cnty": "late", "event_date": jan(7)}]))
+    # Made-up files, which are no Parquet and would stand out in any listing.
+    untouched = Path(store.events.path.removeprefix("file:"), "event_date=2023-01-06")
+    for number in range(500):
+        (untouched / f"part-{number}.parquet").write_text("unreadable")
+
+    globbed, glob = [], FileSystem._glob
+
+    def noting_glob(files, folder, pattern):
+        found = glob(files, folder, pattern)
+        globbed.extend(status.getPath().getParent().getName() for status in found)
+        return found
+
+    monkeypatch.setattr(FileSystem, "_glob", noting_glob)
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    before = metrics.METRIC_FILES_DISCOVERED().getCount()
+    changes = merge.merge_revisions(store, records_of(spark, [raw("late", jan(8))]))
+    assert list(bag(changes)) == [("late", "updated")]
+    assert untouched.name not in globbed
+    assert 0 < metrics.METRIC_FILES_DISCOVERED().getCount() - before < 500
+
+
+def test_the_write_log_names_the_days_of_every_kind_of_write(spark, store):
+    def on(*days):
+        return events_of(spark, [{"event_date": day} for day in days])
+
+    table = store.events
+    table.append(on(jan(1), jan(2), jan(3)))
+    failing = on(jan(9)).withColumn("notes", F.raise_error(F.lit("stop")).cast("string"))
+    for write, days in [
+        (lambda: table.append(on(jan(4), None)), {jan(4), None}),
+        (lambda: table.append(on()), set()),
+        (lambda: table.replace(table.read().where("notes = 'x'")), set()),
+        (lambda: table.replace(on(jan(1)), also_empty=[jan(2)]), {jan(1), jan(2)}),
+        (lambda: table.rewrite(on(jan(3)), {jan(3)}), {jan(3)}),
+        (lambda: pytest.raises(Exception, table.append, failing), None),
+    ]:
+        version = table.writes.version()
+        write()
+        assert DayTable(spark, table.path).writes.written_since(version) == days
+
+
+def test_a_look_up_skips_most_of_the_index(spark, store, tmp_path):
+    rows = spark.range(300_000).selectExpr(
+        "'UKR' || id AS event_id_cnty", "DATE '2023-01-01' + int(id / 30000) AS event_date"
+    )
+    store.events.append(rows)
+    index = id_index.IdIndex(store.events, str(tmp_path / "ids"), row_group_bytes=16 << 10)
+    numbers = [17, 150_000, *range(290_000, 292_000)]
+    wanted = events_of(spark, [{"event_id_cnty": f"UKR{number}"} for number in numbers])
+    assert index.days_holding(wanted) == {jan(1), jan(6), jan(10)}
+
+    entries = index.entries_near(wanted.select("event_id_cnty"))
+    entries.collect()
+    scan = entries._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert len(numbers) <= scan.metrics().apply("numOutputRows").value() < 300_000 / 20
+
+
+def test_small_runs_are_merged_and_no_entry_is_lost(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_index, "MAX_RUNS", 2)
+    events = [{"event_id_cnty": f"E{n}", "event_date": jan(1) + timedelta(n)} for n in range(5)]
+    for event in events:
+        store.events.append(events_of(spark, [event]))
+        index = id_index.IdIndex(store.events, str(tmp_path / "ids"))
+        assert index.days_holding(events_of(spark, events)) == store.events.days()
+    assert len(list(tmp_path.glob("ids/runs/*"))) - len(index.superseded()) <= 2
+
+
+def test_a_note_finds_its_last_version_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(FileSystem, "_glob")
+    watcher = Note(spark, str(tmp_path))
+    for number in range(1, 20):
+        Note(spark, str(tmp_path)).write(number)
+        assert Note(spark, str(tmp_path)).read() == number
+        assert number % 6 or watcher.read() == number
+
+
 def test_merging_again_changes_nothing(store, corrections):
     merge.merge_revisions(store, corrections)
     files = data_files(store.events) | data_files(store.summary) | data_files(store.quarantine)
