@@ -18,14 +18,17 @@ from daybook.llm.mixing import Mix, mix_sources, repeating_weights, word_count
 from daybook.llm.neighbours import nearest_neighbours
 from daybook.llm.piece_model import load_piece_model
 from daybook.llm.pieces import encode_pieces
-from daybook.llm.secret_scan import BASE_RULES, scan_secrets
+from daybook.llm.secret_scan import BASE_RULES, RULES, find_secrets, scan_secrets
 from daybook.llm.spotsigs import fingerprint_classes
 from daybook.llm.tables import read_corpus
 from daybook.llm.text_filters import measure_texts
+from daybook.llm.trigram_store import TrigramStore
+from daybook.llm.trigrams import trigram_query
 from daybook.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from daybook.llm.vector_codes import encode_vectors, fit_codebooks
 from daybook.operators.joins import join_per_key
-from daybook.session import materialize
+from daybook.session import materialize, work_folder
+from daybook.sources.tables import table_path
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -79,6 +82,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def indexed_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each secret that a new, stored index of the documents leads to without scanning them all."""
+    store = TrigramStore(spark, table_path(folder, "documents"), work_folder(spark, "trigrams"))
+    found = find_secrets(store, [rule for rule in RULES if trigram_query(rule.pattern)])
+    return found.select("doc_id", F.inline("secrets"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's title and visible text."""
     pages = extract_text(read_corpus(spark, folder, "pages"))

@@ -2,7 +2,8 @@
 
 Each rule's expression is turned into a Boolean query over a trigram index of the documents, and the
 expression itself runs only on the candidates that the query gives. A rule without mandatory
-trigrams runs on every text.
+trigrams runs on every text. `scan_secrets` indexes only the trigrams that its rules ask for, and
+`find_secrets` uses a stored index of all of them, which any later rule can use again.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from daybook.llm import trigrams
 from daybook.llm.columns import let, look_up, private_name
+from daybook.llm.trigram_store import TrigramStore
+from daybook.operators import joins
 from daybook.session import materialize
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -71,24 +74,34 @@ def scan_secrets(
     none. `doc_id` is an integer. Ids that are null or repeated only make more rows candidates, so
     every row still gets exactly its own spans.
     """
-    queries = {rule: query for rule in rules if (query := trigrams.trigram_query(rule.pattern))}
+    queries = _queries(rules)
     wanted = set().union(*(query.trigrams() for query in queries.values()))
     index = trigrams.build_index(docs, wanted, doc_id, text)
-    candidates = private_name()
-    # Once the candidates have a measured size, Spark broadcasts them only if they are small.
-    blocks = materialize(trigrams.search_index(index, list(queries.values())))
-    joined = look_up(docs, trigrams.block_of(F.col(doc_id)), blocks.toDF("key", candidates))
+    blocks = trigrams.search_index(index, list(queries.values()))
+    flags, own_id = private_name(), trigrams.posted_id(F.col(doc_id))
+    candidates = materialize(trigrams.candidate_ids(blocks).toDF("key", flags))
 
-    found = []
-    for order, rule in enumerate(rules):
-        scanned = F.col(text).isNotNull()
-        if rule in queries:
-            bitmap = F.col(candidates)[list(queries).index(rule)]
-            scanned &= bitmap.bitwiseAND(trigrams.bit_of(F.col(doc_id))) != 0
-        found.append(F.when(scanned, _spans(F.col(text), rule, order)))
-    ordered = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
-    secrets = F.transform(ordered, lambda span: F.struct(span.kind, span.start, span.end))
-    return joined.withColumn("secrets", secrets.cast(SPANS)).drop(candidates)
+    if (n_candidates := candidates.count()) <= joins.MAX_BROADCAST_KEYS:
+        flagged = look_up(docs, own_id, F.broadcast(candidates))
+    else:
+        is_likely = joins.may_be_among(own_id, candidates.select("key"), n_candidates)
+        likely = look_up(docs.where(is_likely), own_id, candidates.hint("shuffle_hash"))
+        flagged = likely.union(docs.where(~is_likely).withColumn(flags, F.lit(None)))
+    return _verified(flagged, rules, text, flags)
+
+
+def find_secrets(store: TrigramStore, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The documents of a stored corpus that have `secrets`, which are as in `scan_secrets`.
+
+    Only files with a candidate are read, unless a rule has no mandatory trigrams. Null and empty
+    texts have no secrets, a repeated row is found each time, and all columns are kept.
+    """
+    queries, flags = _queries(rules), private_name()
+    flagged = store.search(list(queries.values()), flags, everything=set(queries) != set(rules))
+    # As a generator's output, the spans aren't computed again for the filter.
+    once = F.explode(F.array("secrets"))
+    scanned = _verified(flagged, rules, store.text, flags).withColumn("secrets", once)
+    return scanned.where(F.size("secrets") > 0)
 
 
 def redact_secrets(scanned: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
@@ -116,6 +129,23 @@ def redact_secrets(scanned: DataFrame, text: str = "text", mask: str = "[SECRET]
     return scanned.withColumn(text, F.when(F.size(secrets) > 0, masked).otherwise(F.col(text)))
 
 
+def _queries(rules: Sequence[Rule]) -> dict[Rule, trigrams.Query]:
+    return {rule: query for rule in rules if (query := trigrams.trigram_query(rule.pattern))}
+
+
+def _verified(flagged: DataFrame, rules: Sequence[Rule], text: str, flags: str) -> DataFrame:
+    """The rows with `secrets` in place of `flags`, which say what `_queries` they satisfy."""
+    indexed, found = list(_queries(rules)), []
+    for order, rule in enumerate(rules):
+        scanned = F.col(text).isNotNull()
+        if rule in indexed:
+            scanned &= F.col(flags)[indexed.index(rule)]
+        found.append(F.when(scanned, _spans(F.col(text), rule, order)))
+    ordered = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
+    secrets = F.transform(ordered, lambda span: F.struct(span.kind, span.start, span.end))
+    return flagged.withColumn("secrets", secrets.cast(SPANS)).drop(flags)
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """A rule's spans in one text, or null if it has no match.
 

@@ -50,13 +50,18 @@ def shortest_match(pattern: str) -> int:
     return syntax.parse(pattern).getwidth()[0]
 
 
+def posted_id(doc_id: Column) -> Column:
+    """Null ids share the place of id 0."""
+    return F.coalesce(doc_id.cast("long"), F.lit(0))
+
+
 def block_of(doc_id: Column) -> Column:
-    """Postings are bitmaps of 64 consecutive ids. Null ids share the place of id 0."""
-    return F.shiftright(F.coalesce(doc_id.cast("long"), F.lit(0)), 6)
+    """Postings are bitmaps of 64 consecutive ids."""
+    return F.shiftright(posted_id(doc_id), 6)
 
 
 def bit_of(doc_id: Column) -> Column:
-    place = F.coalesce(doc_id.cast("long"), F.lit(0)).bitwiseAND(63).cast("int")
+    place = posted_id(doc_id).bitwiseAND(63).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
@@ -88,6 +93,17 @@ def search_index(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
     )
 
 
+def candidate_ids(blocks: DataFrame) -> DataFrame:
+    """The result of `search_index` as each candidate's `id`, with one of its `flags` per query."""
+    first = F.shiftleft("block", 6)
+    flags = F.transform("candidates", lambda bitmap: bitmap.bitwiseAND(bit_of(F.col("id"))) != 0)
+    return (
+        blocks.withColumn("id", F.explode(F.sequence(first, first + 63)))
+        .select("id", flags.alias("flags"))
+        .where(F.array_contains("flags", True))
+    )
+
+
 def _required(sequence: Iterable[tuple]) -> Query | None:
     """The query of a concatenation: runs of spelled-out parts, and what the other parts need."""
     needs, run = [], {""}

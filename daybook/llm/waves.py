@@ -1,6 +1,6 @@
 """Doing a job whose shuffle would be too large for the disks as a row of smaller ones."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +44,16 @@ class Ledger:
         paths = (f"{self._folder}/{self._entries[name]['folder']}" for name in names)
         return self._spark.read.schema(self._entries[names[0]]["schema"]).parquet(*paths)
 
-    def store(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+    def store(
+        self,
+        name: str,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        options: Mapping[str, int | str] | None = None,
+    ) -> None:
         folder = OwnFolder(self._spark, self._folder, name)
-        rows.write.parquet(folder.path)
-        entry = {"folder": folder.path.rpartition("/")[2], "schema": rows.schema.toDDL()}
+        rows.write.options(**options or {}).parquet(folder.path)
+        entry = {"folder": folder.name, "schema": rows.schema.toDDL()}
         kept = {old: held for old, held in self._entries.items() if old not in replacing}
         self._entries = kept | {name: entry}
         self._note.write(self._entries)

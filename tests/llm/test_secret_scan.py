@@ -9,8 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from daybook.llm import queries, trigrams
-from daybook.llm.secret_scan import RULES, Rule, redact_secrets, scan_secrets
+from daybook.llm.secret_scan import RULES, Rule, find_secrets, redact_secrets, scan_secrets
 from daybook.llm.tables import read_corpus
+from daybook.llm.trigram_store import TrigramStore
+from daybook.operators import joins
 from tests.builders import bag, plan_of
 from tests.llm.corpus import assert_extras_survive, by_id, table, texts_of, with_clashing_columns
 
@@ -86,7 +88,9 @@ def test_spans_and_redaction_agree_with_brute_force(spark):
     assert "Python" not in plan_of(scanned)
 
 
-def test_odd_ids_and_columns(spark):
+@pytest.mark.parametrize("max_broadcast", [100, 0])
+def test_odd_ids_and_columns(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_broadcast)
     ids = [None, None, 0, 7, 7, -1, -(2**63), 2**63 - 1]
     rows = [(doc_id, text) for doc_id in ids for text in ("clean", "secret: 12345678")]
     docs = with_clashing_columns(table(spark, "doc_id long, text string", rows), "secrets")
@@ -114,3 +118,43 @@ def test_the_index_leaves_few_candidates_and_the_sample_is_exact(spark, sample_f
         listed = ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
         counts = listed.count("assign"), listed.count("hex")
         assert found[doc_id] == (*counts, sha256(listed.encode()).hexdigest())
+
+
+def test_a_stored_index_serves_a_new_rule_from_its_candidates_files(spark, tmp_path, written_plans):
+    corpus, rule = f"{tmp_path}/a corpus", Rule("voucher", r"VCH-[0-9]{6}")
+
+    def add(shelf, *texts):
+        docs = with_clashing_columns(texts_of(spark, texts), "secrets", "file", "path")
+        docs.coalesce(1).write.mode("overwrite").parquet(f"{corpus}/shelf={shelf}")
+
+    def search(*rules):
+        written_plans.clear()
+        found = find_secrets(TrigramStore(spark, corpus, f"{tmp_path}/index"), rules)
+        return found, sum("regexp_extract_all" in plan for plan in written_plans)
+
+    add(0)
+    assert search(rule)[0].collect() == []
+    add(1, None, "", "plain", "token = abcdefgh")
+    add(2, *["plain"] * 70, "vch-123456", *["é " * 100_000 + "VCH-123456"] * 2)
+    found, n_builds = search(RULES[0])
+    assert bag(found, "shelf", "doc_id") == {(1, 3): 1} and n_builds == 1
+
+    found, n_builds = search(rule)
+    assert n_builds == 0 and not any("shelf=1" in name for name in found.inputFiles())
+    span = {"kind": "voucher", "start": 200_000, "end": 200_010}
+    assert by_id(found, "secrets") == {71: [span], 72: [span]}
+    assert_extras_survive(found)
+
+    add(2, "VCH-000000", "7")
+    found, n_builds = search(rule, Rule("digit", "[7]"))
+    assert bag(found, "shelf", "doc_id") == {(2, 0): 1, (2, 1): 1} and n_builds == 1
+
+
+def test_the_stored_index_finds_every_secret_of_the_sample(spark, sample_folder):
+    texts = by_id(read_corpus(spark, sample_folder, "documents"), "text")
+    rules = [rule for rule in RULES if rule.kind != "hex"]
+    assert bag(queries.indexed_secrets(spark, sample_folder)) == {
+        (doc_id, *span.values()): 1
+        for doc_id, text in texts.items()
+        for span in spans_by_brute_force(text, rules)
+    }
