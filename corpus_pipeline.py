@@ -26,7 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """The documents whose language is clear, with that language as their `lang`.
 
     Languages are learned from the labels that the documents come with. A text that is null or has
-    no letter goes, and so does every text if none has a label.
+    no letter goes, and so does every text if none has a label. A very long text is judged whole,
+    and repeated rows stay or go together.
     """
     docs = docs.select(*COLUMNS)
     identified = identify_languages(docs, fit_languages(docs)).where(~F.col("rejected"))
@@ -36,13 +37,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The lowest id of each group of documents that share 80% of their 5-word shingles.
 
-    A repeated row stays once. Texts without words and rows without an id all stay.
+    A repeated row stays once. Null texts, texts without words and rows without an id all stay. A
+    very long text is compared whole.
     """
     return drop_near_duplicates(docs.select(*COLUMNS), MinHash(words=5, threshold=0.8))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, with its secrets masked and `n_chars` to match; the others are unchanged."""
+    """Every document, with its secrets masked and `n_chars` to match; the others are unchanged.
+
+    A null or empty text has no secrets, a very long one is searched whole, and repeated rows stay.
+    """
     redacted = redact_secrets(scan_secrets(docs.select(*COLUMNS)))
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).select(*COLUMNS)
@@ -51,14 +56,19 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as `training_mix` takes it: not at all, once or twice.
 
-    A null source is a source of its own, and a text without words isn't taken.
+    A null source is a source of its own, and a text that is null or has no words isn't taken. A
+    very long text is taken whole or not at all, and repeated rows are drawn together.
     """
     mix = training_mix(docs.select(*COLUMNS), word_count(F.col("text")))
     return repeat_copies(mix.documents)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, their number, and whether they decode to its text; null for null."""
+    """Each row's token ids, their number, and whether they decode to its text.
+
+    A null text has null in all three, and an empty one no ids. A very long text is encoded whole,
+    and repeated rows get equal ids.
+    """
     encoded = encode_pieces(docs.select(*COLUMNS), load_piece_model())
     return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", "round_trip")
 
