@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.faults import FAULT_SCHEMA, fault_alerts, judge_responses
 from daybook.operators.filters import date_range_filter
 from daybook.operators.normalize import typed_columns
 from daybook.operators.validation import screen_records
@@ -84,3 +85,11 @@ def replace_span(table: DayTable, events: DataFrame, first: date, last: date) ->
     incoming = date_range_filter(events, first, last)
     table.replace(incoming)
     return table.days_of(incoming)
+
+
+def record_faults(responses: DataFrame, path: str) -> DataFrame:
+    """Add the unusable responses to the table at `path`, each once, and return their alerts."""
+    judged = materialize(judge_responses(spread(responses, "response_id")))
+    faults = DayTable(responses.sparkSession, path, FAULT_SCHEMA, by="fetch_date")
+    append_unseen(faults, judged.where(F.col("problem").isNotNull()), ["response_id"])
+    return fault_alerts(judged)

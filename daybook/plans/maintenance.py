@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.text import quoted
+from daybook.operators.spellings import STANDARDIZED_SCHEMA, apply_replacements, find_replacements
 from daybook.operators.versions import deduplicate_events
 from daybook.session import materialize, scratch
 from daybook.sources.day_table import Day, DayTable
@@ -87,3 +88,13 @@ def repair(events: DataFrame, repaired: DayTable) -> None:
     if repaired.days():
         raise ValueError(f"{repaired.path} already holds a table.")
     repaired.append(deduplicate_events(events))
+
+
+def standardize(events: DataFrame, folder: str) -> DayTable:
+    """Write `events` with one spelling per name, and the `replacements`, to a new folder."""
+    spark, found = events.sparkSession, find_replacements(events)
+    found.write.parquet(f"{folder}/replacements")
+    replacements = spark.read.schema(found.schema).parquet(f"{folder}/replacements")
+    standardized = DayTable(spark, f"{folder}/events", STANDARDIZED_SCHEMA)
+    standardized.append(apply_replacements(events, replacements))
+    return standardized

@@ -64,6 +64,13 @@ def records_in(body: Column, record_type: DataType) -> Column:
     return F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)), if_usable)[0]
 
 
+def is_json(body: Column) -> Column:
+    """Whether `body` is exactly one JSON value, told by a mark that has to come right after it."""
+    wrapped = F.concat(F.lit("["), body, F.lit(f',"{_MARK}"]'))
+    values = F.from_json(wrapped, ArrayType(TEXT), _STRICT_JSON)
+    return F.get(values, 1).eqNullSafe(_MARK)
+
+
 def with_records(responses: DataFrame, record_type: DataType) -> DataFrame:
     """`responses` with a column `records`, null for unusable ones.
 

@@ -25,6 +25,11 @@ QUARANTINE_SCHEMA = joined(RECORD_SCHEMA, schema_of(reasons=TEXT))
 SUMMARY_SCHEMA = schema_of(
     event_date=DATE, event_type=TEXT, n_rows=LONG, fatalities=LONG, month=DATE
 )
+UPDATE_SCHEMA = schema_of(
+    batch_date=DATE,
+    **dict.fromkeys(("n_quarantined", "n_inserted", "n_updated", "n_ignored"), LONG),
+    **dict.fromkeys(("n_days_changed", "n_rows", "total_events", "total_fatalities"), LONG),
+)
 
 
 class EventStore:
@@ -34,6 +39,7 @@ class EventStore:
     - `rejected`: raw records that a daily load set aside because they name another day or none.
     - `quarantine`: raw records of the weekly updates that break a rule, with the reasons.
     - `summary`: rows and fatalities per day and event type. It is small, so a folder holds a month.
+    - `updates`: what became of each weekly update's records, and the table's totals after it.
     - `ids`: the days on which each event id lies, so that a merge needn't look at the others.
     - `attempts_path`: the log of the runs that `resume` has redone.
     """
@@ -51,6 +57,7 @@ class EventStore:
         self.rejected = DayTable(spark, f"{root}/rejected", REJECTED_SCHEMA, by="request_date")
         self.quarantine = DayTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, by="batch_date")
         self.summary = DayTable(spark, f"{root}/summary", SUMMARY_SCHEMA, by="month")
+        self.updates = DayTable(spark, f"{root}/updates", UPDATE_SCHEMA, by="batch_date")
         self.ids = IdIndex(self.events, f"{root}/ids")
         self.attempts_path = f"{root}/attempts"
 
