@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from daybook import defaults
 from daybook.operators.filters import published_range
-from daybook.plans import batches, daily_load, maintenance, merge, report
+from daybook.operators.normalize import typed_events
+from daybook.plans import batches, daily_load, maintenance, merge, report, weekly
 from daybook.plans.live_load import LiveFeed, fetch_load_publish, incomplete_requests
 from daybook.plans.resume import resume
 from daybook.queries import (
@@ -30,6 +31,7 @@ from daybook.session import build_session, scratch
 from daybook.sources.day_table import DayTable, table_scan
 from daybook.sources.http_feed import FeedClient, landing_table
 from daybook.sources.store import EventStore
+from daybook.sources.versioned_table import VersionedTable
 from daybook.streaming.records import DistinctRecords, NewestVersions
 from daybook.streaming.responses import IncrementalIngest, RequestTracker
 from daybook.streaming.runner import read_landed
@@ -145,6 +147,41 @@ def merge_command(spark: SparkSession, args: Arguments) -> None:
     changes.groupBy("origin").count().show()
 
 
+def weekly_command(spark: SparkSession, args: Arguments) -> None:
+    """Validate and merge all pending weekly updates up to a day, and write a new report."""
+    store, records = _store(spark, args), spark.read.parquet(args.records)
+    accounts = weekly.apply_updates(store, records, args.through, args.output)
+    accounts.orderBy(F.desc("batch_date")).show()
+
+
+def load_command(spark: SparkSession, args: Arguments) -> None:
+    """Load raw records into a table that keeps its earlier states, as its next version."""
+    table = VersionedTable(spark, args.table)
+    events = typed_events(spark.read.parquet(args.records))
+    print(f"Wrote version {table.replace(events) if args.replace else table.append(events)}.")
+
+
+def restore_command(spark: SparkSession, args: Arguments) -> None:
+    """Bring an earlier state of such a table back, or without --version list its states."""
+    table = VersionedTable(spark, args.table)
+    if args.version is not None:
+        table.restore(args.version)
+    table.history().show(table.latest())
+
+
+def faults_command(spark: SparkSession, args: Arguments) -> int:
+    """Store the unusable responses with their problems, and show those that are unresolved."""
+    alerts = batches.record_faults(_responses(spark, args), args.output)
+    unresolved = alerts.where(F.col("n_unresolved") > 0).orderBy(F.desc("fetch_date"), "problem")
+    unresolved.show()
+    return int(not unresolved.isEmpty())
+
+
+def standardize_command(spark: SparkSession, args: Arguments) -> None:
+    """Write a new table in which each actor and category has one spelling."""
+    maintenance.standardize(_store(spark, args).events.read_every_column(), args.output)
+
+
 def summarize_command(spark: SparkSession, args: Arguments) -> None:
     """Build the summary per day and type. From then on, merging keeps it current."""
     merge.build_summary(_store(spark, args))
@@ -235,6 +272,9 @@ def build_parser() -> argparse.ArgumentParser:
     records = argparse.ArgumentParser(add_help=False)
     records.add_argument("--records", required=True, help="Parquet table of raw records")
 
+    versioned = argparse.ArgumentParser(add_help=False)
+    versioned.add_argument("--table", required=True, help="folder of the versioned table")
+
     parser = argparse.ArgumentParser(prog="daybook", description="Dates are written yyyy-MM-dd.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -283,6 +323,19 @@ def build_parser() -> argparse.ArgumentParser:
     command("summarize", summarize_command, store)
     command("compact", compact_command, store)
     command("repair", repair_command, store)("--output", required=True, help="new table's folder")
+    command("standardize", standardize_command, store)("--output", required=True, help="new folder")
+
+    option = command("weekly", weekly_command, store, records)
+    option("through", type=day)
+    option("--output", required=True, help="folder of the reports")
+
+    option = command("load", load_command, versioned, records)
+    option("--replace", action="store_true", help="replace the records' days instead of appending")
+    command("restore", restore_command, versioned)("--version", type=int)
+
+    option = command("faults", faults_command)
+    option("--responses", required=True, help="Parquet table of saved feed responses")
+    option("--output", required=True, help="folder of the table of faults")
 
     option = command("stream", stream_command)
     option("job", choices=STREAMS)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.defaults import HEADLINE_TYPES, SIDES
 from daybook.operators import dashboard, filters, ranges
+from daybook.operators.staleness import staleness
 from daybook.plans.report import write_report
 from daybook.queries.scenario import END, START, incidents, published
 from daybook.session import work_folder
@@ -86,3 +87,9 @@ def kpis_for_requested_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The six headline numbers for every range that a user asked for."""
     requests = read_table(spark, folder, "range_requests")
     return ranges.kpis_for_ranges(requests, incidents(spark, folder))
+
+
+def dashboard_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """The promised days, events and deaths that weren't yet visible when each user asked."""
+    requests = read_table(spark, folder, "range_requests")
+    return staleness(requests, read_table(spark, folder, "task_attempts"), incidents(spark, folder))

@@ -104,3 +104,30 @@ FROM range_requests JOIN answers
   ON range_requests.start_date = answers.start_date
  AND range_requests.end_date IS NOT DISTINCT FROM answers.end_date
 """
+
+DASHBOARD_STALENESS = f"""
+WITH done AS (SELECT * FROM task_attempts WHERE state = 'success'),
+visible AS (
+    SELECT loads.run_date - 10 AS day, min(refreshes.ended_at) AS visible_at
+    FROM done AS loads JOIN done AS refreshes ON refreshes.started_at >= loads.ended_at
+    WHERE loads.task = 'ingest' AND refreshes.task = 'catalog' GROUP BY ALL
+),
+stored AS (SELECT event_date AS day, count(*) AS n, {DEATHS} AS deaths FROM incidents GROUP BY ALL),
+promised AS (
+    SELECT request_id, requested_at, unnest(generate_series(
+        greatest(start_date, DATE '2022-09-30'),
+        least(end_date, (requested_at AT TIME ZONE 'UTC')::DATE - 11),
+        INTERVAL 1 DAY
+    ))::DATE AS day
+    FROM range_requests WHERE start_date <= end_date
+),
+judged AS (
+    SELECT request_id, day, n, deaths, (visible_at <= requested_at) IS NOT TRUE AS is_missing
+    FROM promised LEFT JOIN visible USING (day) LEFT JOIN stored USING (day)
+)
+SELECT request_id, count(day) AS n_promised, count(*) FILTER (is_missing) AS n_missing,
+       min(day) FILTER (is_missing) AS first_missing,
+       coalesce(sum(n) FILTER (is_missing), 0)::BIGINT AS missing_rows,
+       coalesce(sum(deaths) FILTER (is_missing), 0)::BIGINT AS missing_fatalities
+FROM range_requests LEFT JOIN judged USING (request_id) GROUP BY request_id
+"""

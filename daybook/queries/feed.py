@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.defaults import FIRST_RUN
 from daybook.functions.dates import days_between
 from daybook.operators import validation
+from daybook.plans.batches import record_faults
 from daybook.plans.daily_load import LoadSettings
 from daybook.queries.scenario import LAST_RUN, records, responses, updates
-from daybook.session import materialize
+from daybook.session import materialize, work_folder
 from daybook.sources import envelope, paging
 from daybook.sources.tables import spread
 
@@ -38,6 +39,11 @@ def unusable_responses(spark: SparkSession, folder: str) -> DataFrame:
     return unusable.select("response_id", "request_date", "page", "http_status", "problem")
 
 
+def feed_fault_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's unusable responses by problem, as signs of an outage or of a change of format."""
+    return record_faults(responses(spark, folder), work_folder(spark, "faults"))
+
+
 def envelope_unnest(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all usable responses, as text."""
     return envelope.envelope_unnest(_spread_responses(spark, folder))

@@ -123,6 +123,37 @@ SELECT response_id, request_date, page, http_status,
 FROM sized WHERE n_records IS NULL
 """
 
+FEED_FAULT_ALERTS = rf"""
+WITH {SIZED_RESPONSES},
+dated AS (
+    SELECT *, (fetched_at AT TIME ZONE 'UTC')::DATE AS fetch_date,
+           count(*) OVER (PARTITION BY fetch_date) AS n_fetched,
+           CASE WHEN json_valid(body) THEN body END AS value,
+           max(response_id) FILTER (n_records IS NOT NULL)
+               OVER (PARTITION BY feed_id, iso, request_date, page) AS last_good
+    FROM sized
+),
+faults AS (
+    SELECT *, CASE WHEN http_status IS NULL AND body IS NULL THEN 'timeout'
+        WHEN http_status NOT BETWEEN 200 AND 299 THEN 'http_error'
+        WHEN body IS NULL OR regexp_full_match(body, '[ \t\n\r]*') THEN 'empty_body'
+        WHEN value IS NULL AND regexp_matches(body, '^[ \t\n\r]*\{{') THEN 'cut_off'
+        WHEN json_type(value, '$.error') <> 'NULL' THEN 'feed_error'
+        WHEN value IS NULL THEN 'not_json'
+        WHEN json_type(value) = 'OBJECT' AND coalesce(json_type(value, '$.data'), 'NULL') = 'NULL'
+            THEN 'data_missing'
+        ELSE 'wrong_shape' END AS problem
+    FROM dated WHERE n_records IS NULL
+)
+SELECT fetch_date, problem,
+       if(problem IN ('not_json', 'data_missing', 'wrong_shape'), 'format', 'outage') AS cause,
+       count(*) AS n_responses, count(DISTINCT feed_id) AS n_feeds,
+       min(response_id) AS first_response_id,
+       count(*) FILTER (last_good IS NULL OR last_good < response_id) AS n_unresolved,
+       count(*) / any_value(n_fetched) AS share
+FROM faults GROUP BY fetch_date, problem
+"""
+
 ENVELOPE_UNNEST = f"""
 WITH {PAGE_RECORDS} SELECT response_id, position, {RAW_FIELDS} FROM raw_page_records
 """

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.operators import maps, places, proximity
+from daybook.operators import front_line, maps, places, proximity
 from daybook.queries.scenario import incidents
 from daybook.session import work_folder
 from daybook.sources.day_table import DayTable
@@ -40,3 +40,10 @@ def repair_map_positions(spark: SparkSession, folder: str) -> DataFrame:
     return repaired.read().select(
         "data_id", "event_date", "location", "latitude", "longitude", "origin", "offset_km"
     )
+
+
+def distance_to_fighting(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each explosion and attack on civilians lay from the nearest battle of its week."""
+    return front_line.distance_to_fighting(incidents(spark, folder)).select(
+        "data_id", "event_date", "event_type", "latitude", "longitude", "fatalities", "distance_km"
+    )

@@ -125,3 +125,21 @@ FROM judged AS own LEFT JOIN usual
   ON own.location = usual.location AND own.iso IS NOT DISTINCT FROM usual.iso
  AND own.admin1 IS NOT DISTINCT FROM usual.admin1 AND own.admin2 IS NOT DISTINCT FROM usual.admin2
 """
+
+# As the angle between unit vectors, by the chord between them.
+DISTANCE_TO_FIGHTING = f"""
+WITH placed AS (
+    SELECT *, cos(radians(latitude)) * cos(radians(longitude)) AS x,
+           cos(radians(latitude)) * sin(radians(longitude)) AS y, sin(radians(latitude)) AS z
+    FROM {_ON_GLOBE} WHERE event_date IS NOT NULL
+)
+SELECT data_id, event_date, event_type, latitude, longitude, fatalities, (
+    SELECT min(2 * 6371 * asin(least(1, sqrt(
+        (battle.x - harm.x) ** 2 + (battle.y - harm.y) ** 2 + (battle.z - harm.z) ** 2
+    ) / 2)))
+    FROM placed AS battle
+    WHERE battle.event_type = 'Battles' AND harm.event_date - battle.event_date BETWEEN 0 AND 6
+) AS distance_km
+FROM placed AS harm
+WHERE event_type IN ('Explosions/Remote violence', 'Violence against civilians')
+"""

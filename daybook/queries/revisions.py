@@ -1,15 +1,28 @@
 """Corrections and repeats: merging them, repairing the table, and auditing both."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.measures import totals
+from daybook.functions.measures import rows_and_fatalities, totals
 from daybook.operators import audits, normalize, versions
-from daybook.plans import maintenance, merge
-from daybook.queries.scenario import END, START, incidents, records, store_of_incidents, updates
+from daybook.operators.spellings import VOCABULARIES
+from daybook.plans import maintenance, merge, weekly
+from daybook.queries.scenario import (
+    END,
+    FIRST_LATE_UPDATE,
+    START,
+    incidents,
+    records,
+    store_of_incidents,
+    updates,
+)
 from daybook.schema import EVENT_COLUMNS, EVENT_ID, EVENT_SCHEMA, LONG, joined, schema_of
 from daybook.session import materialize, work_folder
 from daybook.sources.day_table import DayTable
+from daybook.sources.versioned_table import VersionedTable
 
 
 def merge_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +51,35 @@ def refresh_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def weekly_update_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each weekly update's records, and the published totals after it."""
+    store, reports = store_of_incidents(spark, folder), work_folder(spark, "reports")
+    return weekly.apply_updates(store, records(spark, folder), date.max, reports)
+
+
+def rollback_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day of each version of a table in which a load that overwrote days is done again."""
+    is_late = F.col("batch_date") >= FIRST_LATE_UPDATE
+    late = normalize.typed_events(records(spark, folder).where(is_late))
+    table = VersionedTable(spark, work_folder(spark, "versioned"))
+    table.append(incidents(spark, folder))
+    sound = table.append(normalize.typed_events(records(spark, folder).where(~is_late)))
+    table.replace(late)
+    table.restore(sound)
+    table.append(late)
+
+    states = (table.read(n).withColumn("version", F.lit(n)) for n in range(1, table.latest() + 1))
+    by_day = reduce(DataFrame.union, states).groupBy("version", "event_date")
+    n_rows, fatalities = rows_and_fatalities()
+    return by_day.agg(n_rows, F.count_distinct("data_id").alias("n_ids"), fatalities)
+
+
+def standardize_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event's categories and actors in a copy of the table that spells each name one way."""
+    table = maintenance.standardize(incidents(spark, folder), work_folder(spark, "standardized"))
+    return table.read().select("data_id", "event_date", *VOCABULARIES, "n_changed")
+
+
 def deduplicate_event_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table, repaired to hold only the newest row of each event."""
     schema = joined(EVENT_SCHEMA, schema_of(n_copies=LONG))

@@ -2,6 +2,7 @@
 
 from daybook.queries.dashboard_sql import DEATHS
 from daybook.queries.feed_sql import EVENT_FIELDS, TYPED_RECORDS
+from daybook.queries.loads_sql import QUARANTINE_BAD_RECORDS
 from daybook.schema import EVENT_COLUMNS
 
 NEWEST_RECORDS = """
@@ -41,6 +42,105 @@ FROM (
 GROUP BY event_date, event_type
 """
 
+# The whole table is stated anew for each update, and compared with the one before.
+WEEKLY_UPDATE_PUBLISH = f"""
+WITH {TYPED_RECORDS},
+quarantined AS ({QUARANTINE_BAD_RECORDS}),
+sound AS (SELECT * FROM typed ANTI JOIN quarantined USING (record_id)),
+updates AS (
+    SELECT batch_date AS after, count(*) AS n_records,
+           lag(batch_date, 1, DATE '0001-01-01') OVER (ORDER BY batch_date) AS previous
+    FROM feed_records GROUP BY batch_date
+),
+moments AS (SELECT after FROM updates UNION SELECT previous FROM updates),
+standing AS (
+    SELECT after, sound.* FROM moments JOIN sound ON batch_date <= after
+    WHERE NOT EXISTS (
+        FROM incidents AS old
+        WHERE old.event_id_cnty = sound.event_id_cnty AND old.upload_date >= sound.upload_date
+    )
+    QUALIFY row_number() OVER (
+        PARTITION BY after, event_id_cnty ORDER BY upload_date DESC, batch_date, record_id DESC
+    ) = 1
+),
+states AS MATERIALIZED (
+    SELECT after, event_id_cnty, data_id, event_date, fatalities FROM standing
+    UNION ALL
+    SELECT after, event_id_cnty, data_id, event_date, fatalities
+    FROM (FROM moments, incidents) ANTI JOIN standing USING (after, event_id_cnty)
+),
+touched AS (
+    SELECT updates.after, event_id_cnty, states.event_date, states.after = previous AS was_there
+    FROM standing JOIN updates USING (after) JOIN states USING (event_id_cnty)
+    WHERE batch_date = updates.after AND states.after IN (previous, updates.after)
+),
+changes AS (
+    SELECT after, count(DISTINCT event_id_cnty) AS n_changed,
+           count(DISTINCT event_id_cnty) FILTER (was_there) AS n_updated,
+           count(DISTINCT [event_date]) FILTER (event_id_cnty IS NOT NULL) AS n_days_changed
+    FROM updates LEFT JOIN touched USING (after) GROUP BY after
+),
+levels AS (
+    SELECT after, count(*) AS n_rows, count(DISTINCT [data_id]) FILTER (is_shown) AS n_ids,
+           sum(fatalities) FILTER (is_shown) AS deaths
+    FROM (SELECT *, event_date BETWEEN '2022-02-24' AND after - 11 AS is_shown FROM states)
+    GROUP BY after
+)
+SELECT after AS batch_date, n_quarantined, n_changed - n_updated AS n_inserted, n_updated,
+       n_records - n_quarantined - n_changed AS n_ignored, n_days_changed,
+       coalesce(n_rows, 0) AS n_rows, coalesce(n_ids, 0) AS total_events,
+       coalesce(deaths, 0)::BIGINT AS total_fatalities
+FROM updates JOIN changes USING (after) LEFT JOIN levels USING (after),
+     (SELECT count(*) AS n_quarantined FROM quarantined WHERE batch_date = updates.after)
+"""
+
+ROLLBACK_LOAD = f"""
+WITH {TYPED_RECORDS},
+late AS (SELECT {EVENT_FIELDS} FROM typed WHERE batch_date >= '2023-01-01'),
+sound AS (
+    SELECT {EVENT_FIELDS} FROM incidents
+    UNION ALL SELECT {EVENT_FIELDS} FROM typed WHERE batch_date < '2023-01-01'
+)
+SELECT version, event_date, count(*) AS n_rows, count(DISTINCT data_id) AS n_ids,
+       {DEATHS} AS fatalities
+FROM (
+    SELECT 1 AS version, {EVENT_FIELDS} FROM incidents
+    UNION ALL SELECT unnest([2, 4, 5]), * FROM sound
+    UNION ALL SELECT 3, * FROM sound ANTI JOIN late USING (event_date)
+    UNION ALL SELECT 3, * FROM late WHERE event_date IS NOT NULL
+    UNION ALL SELECT 5, * FROM late
+)
+GROUP BY version, event_date
+"""
+
+_SPELLED = ("event_type", "sub_event_type", "actor1", "actor2", "assoc_actor_1", "assoc_actor_2")
+_STANDARD = """(
+    SELECT standard FROM standards
+    WHERE vocabulary = if('{0}' LIKE '%actor%', 'actors', '{0}') AND spelling = incidents.{0}
+)""".format
+
+STANDARDIZE_SPELLINGS = f"""
+WITH counted AS (
+    SELECT if(field LIKE '%actor%', 'actors', field) AS vocabulary, spelling, count(*) AS n
+    FROM (UNPIVOT incidents ON {", ".join(_SPELLED)} INTO NAME field VALUE spelling) GROUP BY ALL
+),
+named AS (
+    SELECT *, list_filter(string_split(
+        translate(spelling, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' '
+    ), lambda word: word <> '') AS words
+    FROM counted
+),
+standards AS (
+    SELECT vocabulary, spelling,
+           first(spelling) OVER (PARTITION BY vocabulary, words ORDER BY -n, spelling) AS standard
+    FROM named WHERE len(words) > 0
+)
+SELECT data_id, event_date, {", ".join(f"{_STANDARD(own)} AS {own}" for own in _SPELLED)},
+       {" + ".join(f"({_STANDARD(own)} IS DISTINCT FROM incidents.{own})::INT" for own in _SPELLED)}
+           AS n_changed
+FROM incidents
+"""
+
 _GREATEST_FIRST = ", ".join(f'"{name}" DESC NULLS LAST' for name in ("upload_date", *EVENT_COLUMNS))
 
 DEDUPLICATE_EVENT_TABLE = f"""

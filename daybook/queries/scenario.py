@@ -18,6 +18,9 @@ START, END = published_range(DASHBOARD_DAY)
 # The schedule has reached this run date.
 LAST_RUN = date(2023, 2, 10)
 
+# The updates from this day on are loaded by mistake, in place of the days that they touch.
+FIRST_LATE_UPDATE = date(2023, 1, 1)
+
 # Models learn from the days before this one and are judged on the others.
 FIRST_HELD_OUT_DAY = date(2022, 11, 1)
 
