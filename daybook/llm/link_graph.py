@@ -24,6 +24,8 @@ from daybook.operators.joins import join_per_key
 from daybook.session import materialize, work_folder
 
 SCORES = ("trust", "distrust")
+# Scores are rounded, so that the order of a sum's terms can't tip a host over a threshold.
+DIGITS = 9
 SLICE_ARCS = 100_000
 BUCKET_ARCS = 4_000_000
 MAX_STEPS_PER_WRITE = 8
@@ -51,7 +53,7 @@ def propagate(
     spark, seeds, links = seeds.sparkSession, materialize(seeds), materialize(links)
     seeded = seeds.unpivot("host", SCORES, "score", "total").where(F.col("total") > 0)
     if not ((n_links := links.count()) and seeded.count()):
-        return seeds
+        return seeds.select("host", *(F.round(name, DIGITS).alias(name) for name in SCORES))
 
     with freeing_shuffles(spark):
         arcs = materialize(_arcs(links, seeds, damping))
@@ -71,12 +73,9 @@ def propagate(
                 scores, largest_gain = ledger.read("scores"), seen.get["gain"]
                 n_steps = min(2 * n_steps, MAX_STEPS_PER_WRITE)
 
-    # Sums are rounded, so that the order of their terms can't tip a host over a threshold.
-    totals = (
-        F.round(F.sum(F.when(F.col("score") == name, F.col("total")).otherwise(0.0)), 9).alias(name)
-        for name in SCORES
-    )
-    return materialize(scores.groupBy("host").agg(*totals))
+    totals = (F.sum(F.when(F.col("score") == name, F.col("total")).otherwise(0)) for name in SCORES)
+    rounded = (F.round(total, DIGITS).alias(name) for total, name in zip(totals, SCORES))
+    return materialize(scores.groupBy("host").agg(*rounded))
 
 
 def _arcs(links: DataFrame, seeds: DataFrame, damping: float) -> DataFrame:

@@ -1,5 +1,7 @@
 """The exact results that the corpus queries must reach, as brute-force SQL for DuckDB."""
 
+from daybook.llm.spotsigs import COMMON_WORDS
+
 _COMPONENTS = """
 reach(id, reached) AS (
     SELECT a, b FROM links
@@ -162,3 +164,114 @@ counted AS (
 SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
 FROM counted
 """
+
+# Which documents are drawn is a matter of the seed; their sizes and targets are not.
+SOURCE_TARGETS = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size
+    FROM documents
+),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size, 2 * source_size AS cap,
+        [3, 1, 2][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source
+),
+levels AS (
+    SELECT (1.5 * sum(source_size) OVER () - sum(cap) OVER fuller + cap)
+        / (sum(weight) OVER () - sum(weight) OVER fuller + weight) AS level
+    FROM sources WINDOW fuller AS (ORDER BY cap / weight, source ROWS UNBOUNDED PRECEDING)
+)
+SELECT doc_id, size, source_size,
+    least(cap, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
+# Holds for pages that link to no other host, whose scores are those of the seeds.
+UNLINKED_URL_VERDICTS = """
+WITH rules(domain, start, verdict) AS (
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
+        ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+),
+located AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path, translate(
+        regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS host
+    FROM pages
+),
+ruled AS (
+    SELECT page_id, host, path, domain || start AS rule, verdict AS by_rule
+    FROM located
+    LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+),
+scored AS (
+    SELECT *, round(avg(if(by_rule = 'allow', 1, 0)) OVER own_host, 9) AS trust,
+        round(avg(if(by_rule = 'block', 1, 0)) OVER own_host, 9) AS distrust
+    FROM ruled WINDOW own_host AS (PARTITION BY host)
+)
+SELECT page_id, host, path, rule,
+    coalesce(by_rule, if(distrust >= 0.2 AND trust < 0.1, 'block', 'allow')) AS verdict,
+    trust, distrust
+FROM scored
+"""
+
+FINGERPRINT_CLASSES = rf"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, text, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words,
+        list_filter(words, lambda word: word NOT IN {COMMON_WORDS}) AS content
+    FROM documents
+),
+spots AS (
+    SELECT doc_id, i, word, word IN {COMMON_WORDS} AS is_anchor,
+        count(*) FILTER (NOT is_anchor) OVER (PARTITION BY doc_id ORDER BY i) AS n_before
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM worded)
+),
+anchored AS (
+    SELECT doc_id, [word] || content[n_before + 1:n_before + 2] AS signature
+    FROM spots JOIN worded USING (doc_id) WHERE is_anchor AND n_before < len(content)
+),
+signatures AS (
+    FROM anchored
+    UNION
+    SELECT doc_id, words[i:i + 2] FROM spots JOIN worded USING (doc_id)
+    WHERE doc_id NOT IN (SELECT doc_id FROM anchored)
+    UNION
+    SELECT doc_id, [text] FROM worded WHERE len(words) = 0 AND text <> ''
+),
+sizes AS (SELECT doc_id, count(*) AS n FROM signatures GROUP BY doc_id),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
+    FROM signatures x JOIN signatures y USING (signature) GROUP BY ALL
+),
+links AS (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 5 * shared.n >= 4 * (x.n + y.n - shared.n)
+),
+{_COMPONENTS}
+SELECT doc_id, coalesce(component_id, doc_id) AS class_id, class_id = doc_id AS kept
+FROM documents LEFT JOIN smallest ON id = doc_id
+"""
+
+# A match ends where the lengths of all earlier gaps and matches add up to.
+BASE_SECRETS = r"""
+WITH rules(kind, pattern, shortest) AS (
+    VALUES
+        ('assign',
+         '(?i:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 8),
+        ('access', '(AKIA[A-Z0-9]+)', 16),
+        ('hex', '([0-9a-f]+)', 32)
+),
+matches AS (
+    SELECT doc_id, kind, shortest, unnest(whole) AS match, generate_subscripts(whole, 1) AS number,
+        unnest(regexp_extract_all(text, pattern, 1)) AS secret,
+        unnest(string_split_regex(text, pattern)[:len(whole)]) AS gap
+    FROM (SELECT *, regexp_extract_all(text, pattern) AS whole FROM documents, rules)
+),
+located AS (
+    SELECT *, sum(length(gap || match)) OVER (PARTITION BY doc_id, kind ORDER BY number) AS reach
+    FROM matches
+)
+SELECT doc_id, kind, (reach - length(secret))::INT AS start, reach::INT AS "end"
+FROM located WHERE length(secret) >= shortest
+"""

@@ -1,6 +1,5 @@
 """SpotSigs and their classes, against comparing every pair."""
 
-import os
 import random
 import re
 from fractions import Fraction
@@ -8,12 +7,18 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.llm import queries, spotsigs
+from daybook.llm import queries, queries_sql, spotsigs
 from daybook.llm.prefix_filter import open_postings, tiles_along_lists
-from daybook.llm.tables import read_corpus
 from tests.builders import bag, plan_of
 from tests.llm.alike_texts import components_by_brute_force, edited_copies, templated
-from tests.llm.corpus import assert_extras_survive, by_id, table, texts_of, with_clashing_columns
+from tests.llm.corpus import (
+    assert_extras_survive,
+    assert_matches_corpus_sql,
+    by_id,
+    table,
+    texts_of,
+    with_clashing_columns,
+)
 
 
 def spots_of(text, chain=2, distance=1):
@@ -108,9 +113,6 @@ def test_each_row_is_compared_with_the_next_and_with_a_version(spark):
     assert spotsigs.compare_with_next(docs.limit(0)).collect() == []
 
 
-def test_the_classes_of_the_sample_documents(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    ids, texts = zip(*sorted(by_id(read_corpus(spark, folder, "documents"), "text").items()))
-    expected = components_by_brute_force(list(map(spots_of, texts)), Fraction(8, 10))
-    found = by_id(queries.fingerprint_groups(spark, folder), "class_id", "kept")
-    assert found == {ids[at]: (ids[first], at == first) for at, first in expected.items()}
+def test_the_classes_of_the_sample_documents(spark, sample_folder):
+    found = queries.fingerprint_groups(spark, sample_folder)
+    assert_matches_corpus_sql(found, queries_sql.FINGERPRINT_CLASSES, sample_folder, "documents")

@@ -145,6 +145,26 @@ def test_no_tag_soup_loses_or_repeats_a_word(tags):
     assert sorted(re.findall(r"w\d+", render(source)[1])) == sorted(re.findall(r"w\d+", source))
 
 
+RARE_TAGS = "template ruby rt rp rtc select optgroup colgroup tfoot foreignobject math button body"
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(
+        st.sampled_from(
+            [
+                form.format(tag)
+                for tag in (*TAGS, *RARE_TAGS.split())
+                for form in ("<{}>x", "</{}>", "<{}/>", "<{} hidden rowspan=0 colspan=-1>")
+            ]
+        ),
+        min_size=20,
+    )
+)
+def test_no_tag_soup_breaks_the_renderer(pieces):
+    assert render("".join(pieces))[1].count("x") <= "".join(pieces).count(">x")
+
+
 MISNESTED = "<b>" * 20 + "<div>" + "</b>" * 20
 
 

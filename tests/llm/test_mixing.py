@@ -8,13 +8,14 @@ from itertools import cycle, product
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.llm import queries
+from daybook.llm import queries, queries_sql
 from daybook.llm.flow import STEPS_PER_EPOCH, route_words
 from daybook.llm.mixing import mix_sources, repeat_copies, repeating_weights, word_count
 from daybook.llm.quotas import capped_shares
 from tests.builders import bag
 from tests.llm.corpus import (
     assert_extras_survive,
+    assert_matches_corpus_sql,
     by_id,
     table,
     with_clashing_columns,
@@ -180,7 +181,9 @@ def test_words_are_separated_by_ascii_white_space_only(spark):
 
 
 def test_the_sample_documents(spark, sample_folder):
-    rows = queries.source_mix(spark, sample_folder).collect()
+    mix = queries.source_mix(spark, sample_folder)
+    assert_matches_corpus_sql(mix, queries_sql.SOURCE_TARGETS, sample_folder, "documents")
+    rows = mix.collect()
     plans = {row.source: (row.source_size, row.target) for row in rows}
     assert sum(target for _, target in plans.values()) == pytest.approx(
         1.5 * sum(r.size for r in rows)

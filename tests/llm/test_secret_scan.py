@@ -8,13 +8,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daybook.llm import queries, trigrams
+from daybook.llm import queries, queries_sql, trigrams
 from daybook.llm.secret_scan import RULES, Rule, find_secrets, redact_secrets, scan_secrets
 from daybook.llm.tables import read_corpus
 from daybook.llm.trigram_store import TrigramStore
 from daybook.operators import joins
 from tests.builders import bag, plan_of
-from tests.llm.corpus import assert_extras_survive, by_id, table, texts_of, with_clashing_columns
+from tests.llm.corpus import (
+    assert_extras_survive,
+    assert_matches_corpus_sql,
+    by_id,
+    table,
+    texts_of,
+    with_clashing_columns,
+)
 
 HEX = "0123456789abcdef" * 2
 FRAGMENTS = [
@@ -158,3 +165,9 @@ def test_the_stored_index_finds_every_secret_of_the_sample(spark, sample_folder)
         for doc_id, text in texts.items()
         for span in spans_by_brute_force(text, rules)
     }
+
+
+def test_the_stored_index_agrees_with_sql_on_the_base_rules(spark, sample_folder, tmp_path):
+    store = TrigramStore(spark, f"{sample_folder}/documents.parquet", str(tmp_path))
+    found = find_secrets(store, RULES[:3]).selectExpr("doc_id", "inline(secrets)")
+    assert_matches_corpus_sql(found, queries_sql.BASE_SECRETS, sample_folder, "documents")

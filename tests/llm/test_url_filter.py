@@ -9,13 +9,19 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from daybook.llm import queries
+from daybook.llm import queries, queries_sql
 from daybook.llm.link_graph import propagate
 from daybook.llm.tables import read_corpus
 from daybook.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from daybook.session import scratch, work_folder
 from tests.builders import bag
-from tests.llm.corpus import assert_extras_survive, by_id, table, with_clashing_columns
+from tests.llm.corpus import (
+    assert_extras_survive,
+    assert_matches_corpus_sql,
+    by_id,
+    table,
+    with_clashing_columns,
+)
 
 PAGES = "page_id long, url string, html string"
 
@@ -176,4 +182,6 @@ def test_scores_agree_with_solving_the_equations(spark, slice_arcs):
 
 def test_the_sample_pages(spark, sample_folder):
     urls = by_id(read_corpus(spark, sample_folder, "pages"), "url", key="page_id")
-    assert_follows_the_rules(queries.url_verdicts(spark, sample_folder), urls)
+    judged = queries.url_verdicts(spark, sample_folder)
+    assert_follows_the_rules(judged, urls)
+    assert_matches_corpus_sql(judged, queries_sql.UNLINKED_URL_VERDICTS, sample_folder, "pages")
