@@ -6,6 +6,7 @@ dictionary competes too, so a text in a language that was never learned has a na
 """
 
 from collections.abc import Mapping
+from itertools import groupby
 
 import pyarrow as pa
 import zstandard
@@ -132,8 +133,12 @@ def _with_value(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
 
 
 def _words(text: str) -> list[bytes]:
-    """All words in order and in lower case. Digits and punctuation tell no languages apart."""
-    return text.lower().encode().translate(_LETTERS_ONLY).split()
+    """The words in order and in lower case, and a stuttered one once.
+
+    Digits and punctuation tell no languages apart. Nor does a word right after itself, which
+    matches itself in the same way with every dictionary.
+    """
+    return [word for word, _ in groupby(text.lower().encode().translate(_LETTERS_ONLY).split())]
 
 
 def _dictionaries(sample: DataFrame, size: int) -> dict[str, bytes]:

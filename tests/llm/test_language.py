@@ -62,8 +62,9 @@ def test_six_hundred_languages(spark):
 
 def test_the_amount_of_text_in_a_language_counts_even_if_it_repeats(spark, labelled):
     text = " ".join([speak("north", 100)] * 100 + [speak("south", 300)])
-    identified = identify_languages(texts_of(spark, [text]), fit_languages(labelled))
-    assert by_id(identified, "lang_pred", "rejected") == {0: ("north", False)}
+    stutter = " ".join(word for word in speak("north", 4).split() for _ in range(300))
+    identified = identify_languages(texts_of(spark, [text, stutter]), fit_languages(labelled))
+    assert set(by_id(identified, "lang_pred", "rejected").values()) == {("north", False)}
 
 
 def test_the_fit_reads_whole_texts_and_counts_copies_once(spark):
@@ -126,7 +127,8 @@ def test_the_sample_documents_agree_with_fitting_and_compressing_one_by_one(spar
     taught = [doc for doc_id, doc in docs.items() if zlib.crc32(str(doc_id).encode()) % 3 != 1]
 
     def words_of(text):
-        return re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())
+        words = re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())
+        return [word for word, before in zip(words, [None, *words]) if word != before]
 
     def compressor_of(lang):
         uses = Counter(w for own, text in set(taught) if own == lang for w in set(words_of(text)))
