@@ -1,10 +1,10 @@
 """Routing the words of overlapping sources' documents to their quotas at least cost."""
 
-from collections import deque
-from collections.abc import Hashable, Mapping
+from collections.abc import Mapping
 
-Source = Hashable
+Source = str | None
 Pattern = tuple[Source, ...]
+Node = Pattern | Source
 
 # The cost of repeating a pattern's words rises in this many steps for each pass over them.
 STEPS_PER_EPOCH = 16
@@ -20,48 +20,77 @@ def route_words(
     than the one before. Only these supply arcs have a cost, so the shortest augmenting paths are
     those that start on the cheapest step, and the steps can be opened one after the other.
     """
-    flow = {pattern: dict.fromkeys(pattern, 0) for pattern in sizes}
-    lacking = dict(quotas)
-    members: dict[Source, list[Pattern]] = {source: [] for source in quotas}
-    for pattern in sizes:
-        for source in pattern:
-            members[source].append(pattern)
-
-    # A source from which no unfilled quota can be reached stays that way, and is never searched
-    # again.
-    exhausted: set[Source] = set()
+    network, supplied = _Network(sizes, quotas), dict.fromkeys(sizes, 0)
+    ways = network.ways_to_open_quotas()
     for step in range(1, max_epochs * STEPS_PER_EPOCH + 1):
-        for pattern, size in sizes.items():
-            spare = size * step // STEPS_PER_EPOCH - sum(flow[pattern].values())
-            while spare and (path := _augmenting_path(pattern, flow, members, lacking, exhausted)):
-                withdrawn = [(giver, source) for (_, source), (giver, _) in zip(path, path[1:])]
-                filled = path[-1][1]
-                words = min(spare, lacking[filled], *(flow[p][source] for p, source in withdrawn))
-                for giver, source in path:
-                    flow[giver][source] += words
-                for giver, source in withdrawn:
-                    flow[giver][source] -= words
-                spare, lacking[filled] = spare - words, lacking[filled] - words
-    return flow
+        waiting = list(supplied)
+        while waiting:
+            allowed = {pattern: sizes[pattern] * step // STEPS_PER_EPOCH for pattern in waiting}
+            for pattern, words in allowed.items():
+                supplied[pattern] += network.send(pattern, words - supplied[pattern], ways)
+            if waiting := [pattern for pattern in waiting if supplied[pattern] < allowed[pattern]]:
+                # A pattern from which no open quota can be reached stays that way.
+                ways = network.ways_to_open_quotas()
+                supplied = {pattern: n for pattern, n in supplied.items() if pattern in ways}
+                waiting = [pattern for pattern in waiting if pattern in ways]
+    return network.flow
+
+
+class _Network:
+    """A path goes from a pattern to a source, on to one that takes its words back, and so on.
+
+    As in Dinitz's algorithm, one breadth-first search serves all patterns until its ways are used
+    up, so a source that overlaps a hundred thousand others isn't searched once for each.
+    """
+
+    def __init__(self, sizes: Mapping[Pattern, int], quotas: Mapping[Source, int]):
+        self.flow = {pattern: dict.fromkeys(pattern, 0) for pattern in sizes}
+        self._members: dict[Source, list[Pattern]] = {}
+        for pattern in sizes:
+            for source in pattern:
+                self._members.setdefault(source, []).append(pattern)
+        self._lacking = {source: quotas[source] for source in self._members}
+
+    def ways_to_open_quotas(self) -> dict[Node, list[Node]]:
+        """Each node that leads to an open quota, with its neighbours that are a step nearer."""
+        nearest = {source: [] for source, words in self._lacking.items() if words > 0}
+        ways = {}
+        while nearest:
+            ways |= nearest
+            farther: dict[Node, list[Node]] = {}
+            for node in nearest:
+                given = (source for source, words in self.flow.get(node, {}).items() if words)
+                for other in self._members.get(node, given):
+                    if other not in ways:
+                        farther.setdefault(other, []).append(node)
+            nearest = farther
+        return ways
 
+    def send(self, pattern: Pattern, spare: int, ways: dict[Node, list[Node]]) -> int:
+        """Send up to `spare` more words from a pattern, and return how many found a quota."""
+        sent = 0
+        while sent < spare and (path := self._path(pattern, ways)):
+            withdrawn = list(zip(path[2::2], path[1::2]))
+            limits = (self.flow[giver][source] for giver, source in withdrawn)
+            words = min(spare - sent, self._lacking[path[-1]], *limits)
+            for giver, source in zip(path[::2], path[1::2]):
+                self.flow[giver][source] += words
+            for giver, source in withdrawn:
+                self.flow[giver][source] -= words
+            self._lacking[path[-1]] -= words
+            sent += words
+        return sent
 
-def _augmenting_path(
-    start: Pattern,
-    flow: Mapping[Pattern, Mapping[Source, int]],
-    members: Mapping[Source, list[Pattern]],
-    lacking: Mapping[Source, int],
-    exhausted: set[Source],
-) -> list[tuple[Pattern, Source]]:
-    """The arcs that gain flow. Each one's pattern takes back what it gave the source before it."""
-    paths = {source: [(start, source)] for source in start if source not in exhausted}
-    waiting = deque(paths)
-    while waiting:
-        if lacking[source := waiting.popleft()] > 0:
-            return paths[source]
-        for giver in members[source]:
-            for other in giver if flow[giver][source] else ():
-                if other not in paths and other not in exhausted:
-                    paths[other] = [*paths[source], (giver, other)]
-                    waiting.append(other)
-    exhausted.update(paths)
-    return []
+    def _path(self, start: Pattern, ways: dict[Node, list[Node]]) -> list[Node]:
+        """A path to an open quota, or none. Ways that turn out to be closed are struck out."""
+        path = [start]
+        while path and self._lacking.get(node := path[-1], 0) <= 0:
+            if not ways.get(node):
+                path.pop()
+                if path:
+                    ways[path[-1]].pop()
+            elif node in self._members and not self.flow[ways[node][-1]][node]:
+                ways[node].pop()
+            else:
+                path.append(ways[node][-1])
+        return path

@@ -75,6 +75,19 @@ def test_the_flow_is_the_largest_and_among_those_the_cheapest(seed):
     assert merit([flow[pattern][source] for pattern, source in arcs]) == best
 
 
+@pytest.mark.parametrize("shape", ["star", "chain"])
+def test_a_family_of_very_many_sources_gets_all_its_quotas(shape):
+    names = [str(number) for number in range(30_000)]
+    others = ["hub"] * len(names) if shape == "star" else names[1:] + names[:1]
+    sizes = dict.fromkeys(zip(names, others), 100)
+    quotas = dict(zip(names, cycle((190, 20, 90)))) | {"hub": 80 * others.count("hub")}
+    received = Counter()
+    for given in route_words(sizes, quotas, max_epochs=2).values():
+        assert sum(given.values()) <= 200
+        received.update(given)
+    assert received == Counter(quotas)
+
+
 def test_overlapping_sources_reach_their_targets_whatever_the_partitioning(spark):
     chance = random.Random(2)
     patterns = [["web"]] * 6 + [["books"], ["web", "books"], ["news", "books"], [None]]
