@@ -65,19 +65,11 @@ def with_next(
     span, is_lent, tie = private_name(), private_name(), private_name()
     own_key = F.col(key).cast("long")
     keyed = rows.where(own_key.isNotNull()).withColumn(tie, F.xxhash64(next(iter(passed))))
-    n_spans = SPANS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = F.expr(f"array({', '.join(f'{at / n_spans}D' for at in range(n_spans))})")
-    lowest, quantiles = keyed.agg(F.min(own_key), F.percentile_approx(own_key, shares)).first()
-    firsts = sorted({lowest, *quantiles}) if quantiles else [0]
-    bounds = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")
-
-    def halve(known: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, known + stride) <= own_key, known + stride).otherwise(known)
-
-    strides = F.lit([1 << power for power in reversed(range(len(firsts).bit_length()))])
-    uses = F.when(bounds[F.col(span)] == own_key, F.lit([False, True])).otherwise(F.lit([False]))
+    firsts = _first_keys(keyed.select(own_key.alias("key")))
+    is_first = _listed(firsts)[F.col(span)] == own_key
+    uses = F.when(is_first, F.lit([False, True])).otherwise(F.lit([False]))
     dealt = (
-        keyed.withColumn(span, F.aggregate(strides, F.lit(0), halve))
+        keyed.withColumn(span, _span_of(own_key, firsts))
         .withColumn(is_lent, F.explode(uses))
         .withColumn(span, F.pmod(F.col(span) - F.col(is_lent).cast("int"), F.lit(len(firsts))))
         .repartition(span)
@@ -91,3 +83,29 @@ def with_next(
     )
     alone = rows.where(own_key.isNull()).withColumns(derived)
     return paired.union(alone.withColumns({name: F.col(own) for own, name in passed.items()}))
+
+
+def _first_keys(keys: DataFrame) -> list[int]:
+    """The first `key` of each span, in order. There are a few spans per shuffle partition."""
+    n_spans = SPANS_PER_PARTITION * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.expr(f"array({', '.join(f'{at / n_spans}D' for at in range(n_spans))})")
+    if not (quantiles := keys.agg(F.percentile_approx("key", shares)).first()[0]):
+        return [0]
+    # Quantiles are computed in floating point, so a large one needn't be any row's key.
+    spans = keys.groupBy(_span_of(F.col("key"), sorted(set(quantiles))).alias("span"))
+    return sorted(first for _, first in spans.agg(F.min("key")).collect())
+
+
+def _span_of(key: Column, firsts: Sequence[int]) -> Column:
+    """The place of the last of `firsts` that isn't above `key`, or else 0, by binary search."""
+    bounds = _listed(firsts)
+
+    def halve(known: Column, stride: Column) -> Column:
+        return F.when(F.get(bounds, known + stride) <= key, known + stride).otherwise(known)
+
+    strides = [1 << power for power in reversed(range(len(firsts).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), halve)
+
+
+def _listed(numbers: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")

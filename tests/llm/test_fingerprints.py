@@ -95,7 +95,7 @@ def test_a_long_list_meets_in_bounded_tiles_and_a_crowd_never_meets_itself(spark
 
 def test_each_row_is_compared_with_the_next_and_with_a_version(spark):
     texts = [None, "", *templated(200, lambda number: number), "the long text " * 20_000]
-    ids = [-(2**63), *range(-7, len(texts) - 9), 2**63 - 1]
+    ids = [-(2**63), *(3**35 * n + 1 for n in range(-99, len(texts) - 101)), 2**63 - 1]
     rows = [*zip(ids, texts), (ids[5], texts[5]), (None, "the nameless one")]
     docs = with_clashing_columns(table(spark, "doc_id long, text string", rows[::-1]), "near_next")
     paired = spotsigs.compare_with_next(docs)
