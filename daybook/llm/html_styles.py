@@ -132,6 +132,9 @@ def _computed(element: Element, inherited: Style, declared: list[Declaration]) -
         unset = initial if name == "display" else inherited[at]
         meanings = dict(zip(SHARED_KEYWORDS, (inherited[at], initial, values[at], unset)))
         values[at] = meanings.get(value, value)
+    # Each child of a flex or grid container is a box of its own.
+    if values[0].startswith("inline") and inherited.display.endswith(("flex", "grid")):
+        values[0] = values[0].removeprefix("inline").lstrip("-") or "block"
     return values
 
 

@@ -48,6 +48,7 @@ LAYOUTS = {
     "<table><td rowspan=0>a<td>b<tr><td>c<tbody><td>d</table>": "a  b\n   c\nd",
     "<ol reversed><li>a<li hidden>x<li>b</ol>": "2. a\n1. b",
     '<p style="white-space:pre-line">a   b\n  c': "a b\nc",
+    '<nav style="display:flex"><a>Home</a><a>Ab<b>out</b></a></nav>': "Home\nAbout",
     "a<p": "a",
     "a<!-- never closed": "a",
     "a&#" + "9" * 5_000 + ";": "a\ufffd",
