@@ -4,7 +4,8 @@ Equal vectors continue as one. The distinct vectors are dealt into shards of bou
 shard gets a graph (`hnsw`) that is built once and stored. The shards then meet as in a round-robin
 tournament: in each wave, every graph is searched for the vectors of the next few shards. After the
 last wave every two shards have met once. A task passes on a count and a root per linked vector,
-never the pairs, and the roots are joined into components.
+never the pairs, and the roots are joined into components. The links within a tight crowd of near
+copies follow from the triangle inequality, and are counted without being listed.
 
 A wave's shuffle is freed before the next begins, and the findings are folded to one row per vector
 whenever they pile up. The disk in use is thus the same multiple of the input for any number of
@@ -77,29 +78,24 @@ class GraphSearch:
 
         It comes with their number, and a `root` that it shares with all that they connect it to.
         """
+        hosts = hosts.sort_by("node")
         ids, copies = (np.concatenate([hosts[name], guests[name]]) for name in ("id", "copies"))
-        counts, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        tally = _Tally(copies, np.zeros(len(ids), np.int64), np.arange(len(ids)))
         sides = [(0, hosts)] * within + [(len(hosts), guests)] * (len(guests) > 0)
         if len(hosts) and sides:
             shard = self._stored_shard(hosts)
             sample = sides[-1][1].sort_by([("node", "descending"), ("id", "ascending")])
             sample = _unit_vectors(sample[:VECTORS_AT_ONCE])
             beam = shard.audited_beam(sample, hosts["beam"][0].as_py(), self.recall)
-            row_of = np.argsort(hosts["node"].to_numpy())
             for first, asking in sides:
-                own_nodes = asking["node"].to_numpy()
-                for query, node in shard.links_in_batches(_unit_vectors(asking), beam):
-                    # Within one shard, a pair counts only when its later node asks.
-                    counted = own_nodes[query] > node if asking is hosts else slice(None)
-                    a, b = first + query[counted], row_of[node[counted]]
-                    np.add.at(counts, a, copies[b])
-                    np.add.at(counts, b, copies[a])
-                    unite(roots, a, b)
-        return pa.table({"id": ids, "n_links": counts, "root": ids[roots]}).filter(counts > 0)
+                for queries, nodes, is_complete in shard.matches(_unit_vectors(asking), beam):
+                    add = tally.add_all_pairs if is_complete else tally.add_pairs
+                    add(first + queries, nodes)
+        found = pa.table({"id": ids, "n_links": tally.counts, "root": ids[tally.roots]})
+        return found.filter(tally.counts > 0)
 
     def _stored_shard(self, rows: pa.Table) -> Shard:
-        """The shard that `index_shard` turned into these rows."""
-        rows = rows.sort_by("node")
+        """The shard that `index_shard` turned into these rows, which are in order."""
         stored = rows["links"].combine_chunks()
         links = stored.flatten().to_numpy().reshape(-1, MAX_LINKS)
         heights = stored.value_lengths().to_numpy() // MAX_LINKS
@@ -108,6 +104,29 @@ class GraphSearch:
         return Shard(_unit_vectors(rows), layers, rows["clump"].to_numpy(), self.threshold)
 
 
+@dataclass(frozen=True)
+class _Tally:
+    """The links of a task's rows, hosts first. A pair counts only when its later row asks."""
+
+    copies: np.ndarray
+    counts: np.ndarray
+    roots: np.ndarray
+
+    def add_pairs(self, asking: np.ndarray, asked: np.ndarray) -> None:
+        asking, asked = asking[asking > asked], asked[asking > asked]
+        np.add.at(self.counts, asking, self.copies[asked])
+        np.add.at(self.counts, asked, self.copies[asking])
+        unite(self.roots, asking, asked)
+
+    def add_all_pairs(self, asking: np.ndarray, asked: np.ndarray) -> None:
+        """Link each of some rows with each of some others, both ascending, in linear time."""
+        earlier, later = offsets_of(self.copies[asked]), offsets_of(self.copies[asking[::-1]])[::-1]
+        self.counts[asking] += earlier[np.searchsorted(asked, asking)]
+        self.counts[asked] += later[np.searchsorted(asking, asked, side="right")]
+        everyone = np.concatenate([asking, asked])
+        unite(self.roots, everyone, np.full_like(everyone, asked[0]))
+
+
 def embedding_duplicates(
     rows: DataFrame,
     search: GraphSearch = GraphSearch(),

@@ -8,6 +8,7 @@ them a random sample: each upper layer is the graph as it stood when only those
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,6 +20,7 @@ UPPER_BEAM = 2
 WIDEST_BEAM = 512
 VECTORS_AT_ONCE = 512
 PAIRS_AT_ONCE = 4 << 20
+CORE_MEMBERS = 16
 # A vector this far under the threshold still leads to those that it is linked with.
 SLACK = 0.02
 
@@ -40,6 +42,20 @@ def build_layers(vectors: np.ndarray) -> list[np.ndarray]:
     return layers
 
 
+class Match(NamedTuple):
+    """Queries and nodes, pair by pair. If it `is_complete`, each query is linked with each node."""
+
+    queries: np.ndarray
+    nodes: np.ndarray
+    is_complete: bool = False
+
+
+class _Core(NamedTuple):
+    centre: np.ndarray
+    inside: np.ndarray
+    outside: np.ndarray
+
+
 @dataclass(frozen=True)
 class Shard:
     """Finds the `vectors` whose cosine with a query is at least `threshold`.
@@ -62,36 +78,24 @@ class Shard:
             unite(clump_of, nodes, neighbours[nodes])
         return cls(vectors, layers, clump_of, threshold)
 
-    def links_in_batches(
-        self, queries: np.ndarray, beam: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """`links` for any number of queries, with about `PAIRS_AT_ONCE` in memory at most."""
-        n_compared = len(self.vectors) if beam > WIDEST_BEAM else np.bincount(self.clump_of).max()
-        step = np.clip(PAIRS_AT_ONCE // n_compared, 1, VECTORS_AT_ONCE)
-        for start in range(0, len(queries), step):
-            asking, nodes = self.links(queries[start : start + step], beam)
-            yield start + asking, nodes
-
-    def links(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The query and the node of each link found, all verified in double precision.
+    def matches(self, queries: np.ndarray, beam: int) -> Iterator[Match]:
+        """The links found for any number of queries, all verified in double precision.
 
         A query that reaches a clump of near copies is compared with all of it, so the width of the
-        beam doesn't cap the number of links.
+        beam doesn't cap the number of links. About `PAIRS_AT_ONCE` are in memory at most.
         """
-        if beam > WIDEST_BEAM:
-            return np.nonzero(queries @ self.vectors.T >= self.threshold)
-        nodes, cosines = _search(self._coarse, self.layers, queries.astype(np.float32), beam)
-        near = cosines >= self.threshold - SLACK
-        by_clump, clumps_in_order = self._by_clump
-        reached = np.unique(self.clump_of[nodes[near]] * len(queries) + np.nonzero(near)[0])
-        clumps, firsts = np.unique(reached // len(queries), return_index=True)
-        bounds = np.searchsorted(clumps_in_order, [clumps, clumps + 1])
-        found = [(np.empty(0, int), np.empty(0, int))]
-        for asking, start, end in zip(np.split(reached % len(queries), firsts[1:]), *bounds):
-            members = by_clump[start:end]
-            rows, columns = np.nonzero(queries[asking] @ self.vectors[members].T >= self.threshold)
-            found.append((asking[rows], members[columns]))
-        return tuple(map(np.concatenate, zip(*found)))
+        n_compared = len(self.vectors) if beam > WIDEST_BEAM else np.bincount(self.clump_of).max()
+        step = np.clip(PAIRS_AT_ONCE // n_compared, 1, VECTORS_AT_ONCE)
+        for start in range(0, len(queries), step):
+            some, pairs = queries[start : start + step], [(np.empty(0, int), np.empty(0, int))]
+            for block in self._blocks(some, beam):
+                if block.is_complete:
+                    yield block._replace(queries=start + block.queries)
+                else:
+                    cosines = some[block.queries] @ self.vectors[block.nodes].T
+                    rows, columns = np.nonzero(cosines >= self.threshold)
+                    pairs.append((start + block.queries[rows], block.nodes[columns]))
+            yield Match(*map(np.concatenate, zip(*pairs)))
 
     def audited_beam(self, queries: np.ndarray, beam: int, recall: float) -> int:
         """`beam`, doubled until it finds this share of a query's true links, on average."""
@@ -115,10 +119,49 @@ class Shard:
 
     def _count_links(self, queries: np.ndarray, beam: int) -> np.ndarray:
         counts = np.zeros(len(queries), np.int64)
-        for asking, _ in self.links_in_batches(queries, beam):
-            counts += np.bincount(asking, minlength=len(queries))
+        for asking, nodes, is_complete in self.matches(queries, beam):
+            np.add.at(counts, asking, len(nodes) if is_complete else 1)
         return counts
 
+    def _blocks(self, queries: np.ndarray, beam: int) -> Iterator[Match]:
+        """Groups of queries, each with all the nodes that the graph leads every one of them to."""
+        if beam > WIDEST_BEAM:
+            yield Match(np.arange(len(queries)), np.arange(len(self.vectors)))
+            return
+        nodes, cosines = _search(self._coarse, self.layers, queries.astype(np.float32), beam)
+        near = cosines >= self.threshold - SLACK
+        reached = np.unique(self.clump_of[nodes[near]] * len(queries) + np.nonzero(near)[0])
+        clumps, firsts = np.unique(reached // len(queries), return_index=True)
+        for clump, asking in zip(clumps.tolist(), np.split(reached % len(queries), firsts[1:])):
+            if core := self._cores.get(clump):
+                is_central = self._is_central(queries[asking], core.centre)
+                central, asking = asking[is_central], asking[~is_central]
+                if len(central):
+                    yield Match(central, core.inside, is_complete=True)
+                    yield Match(central, core.outside)
+            if len(asking):
+                yield Match(asking, self._members(clump))
+
+    def _members(self, clump: int) -> np.ndarray:
+        nodes, clumps = self._by_clump
+        return nodes[slice(*np.searchsorted(clumps, [clump, clump + 1]))]
+
+    def _is_central(self, vectors: np.ndarray, centre: np.ndarray) -> np.ndarray:
+        """Whether each is within half the threshold's angle. Any two of those are linked."""
+        return vectors @ centre >= np.sqrt((1 + self.threshold) / 2) + 1e-9
+
+    @cached_property
+    def _cores(self) -> dict[int, _Core]:
+        """The core of each large clump, within which links are counted without being listed."""
+        cores = {}
+        for clump in np.flatnonzero(np.bincount(self.clump_of) >= CORE_MEMBERS).tolist():
+            members = self._members(clump)
+            centre = self.vectors[members].sum(axis=0)
+            centre /= np.linalg.norm(centre) or 1
+            if (is_central := self._is_central(self.vectors[members], centre)).any():
+                cores[clump] = _Core(centre, members[is_central], members[~is_central])
+        return cores
+
     @cached_property
     def _coarse(self) -> np.ndarray:
         return self.vectors.astype(np.float32)

@@ -4,7 +4,7 @@ import math
 import os
 import threading
 from contextlib import contextmanager, suppress
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -37,8 +37,9 @@ def planted(n_loners, n_pairs, n_crowd):
     loners = unit(chance.standard_normal((n_loners, 48)))
     noise = unit(chance.standard_normal((n_pairs + n_crowd, 48)))
     neighbours = loners[:n_pairs] + noise[:n_pairs] * chance.uniform(0.2, 0.4, (n_pairs, 1))
+    spreads = chance.choice([0.1, 0.2], (n_crowd, 1))
     return chance.permutation(
-        unit(np.vstack([loners, neighbours, loners[-1] + 0.2 * noise[n_pairs:]]))
+        unit(np.vstack([loners, neighbours, loners[-1] + spreads * noise[n_pairs:]]))
     )
 
 
@@ -50,12 +51,24 @@ def test_the_audit_widens_the_beam_until_unseen_queries_are_answered_too():
     assert 1 < beam <= WIDEST_BEAM
 
     probes = shard.probes(seed=2)
-    found, true = set(zip(*shard.links(probes, beam))), set(
-        zip(*np.nonzero(probes @ vectors.T >= 0.95))
-    )
+    true = set(zip(*np.nonzero(probes @ vectors.T >= 0.95)))
+    found = {
+        pair
+        for asking, nodes, is_complete in shard.matches(probes, beam)
+        for pair in (product if is_complete else zip)(asking, nodes)
+    }
     assert found <= true and len({query for query, _ in found}) >= 0.97 * len(probes)
 
 
+def test_the_links_of_a_tight_crowd_are_counted_but_not_listed():
+    noise = unit(np.random.default_rng(11).standard_normal((2_000, 48)))
+    vectors = unit(np.eye(48)[0] + noise * np.linspace(0.01, 0.17, len(noise))[:, None])
+    matches = list(Shard.build(vectors, 0.95).matches(vectors, beam=8))
+    n_listed = sum(len(match.nodes) for match in matches if not match.is_complete)
+    n_counted = sum(len(match.queries) * len(match.nodes) for match in matches if match.is_complete)
+    assert n_listed + n_counted == np.count_nonzero(vectors @ vectors.T >= 0.95) > 5 * n_listed
+
+
 @pytest.mark.parametrize(
     "search", [GraphSearch(min_shards=1), GraphSearch(shard_rows=400, min_shards=1)]
 )
