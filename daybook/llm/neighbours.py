@@ -15,17 +15,18 @@ and each such wave passes on only what beats a query's neighbours so far.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import map_arrays, offsets_of, ranges, slices, struct_of
 from daybook.llm.cross_polytope import CrossPolytope
 from daybook.llm.vectors import has_direction, lists_of, matrix_of, vector_column
 from daybook.llm.waves import store_wave
-from daybook.operators.joins import join_per_key, top_per_group
+from daybook.operators.joins import join_per_key, may_be_among, top_per_group
 from daybook.schema import DOUBLE, INT, LONG, schema_of
 from daybook.session import materialize, run_together, small_frame
 
@@ -101,9 +102,11 @@ def nearest_neighbours(
 
     bits = max(0, round(math.log2(n_vectors / search.bucket_rows)))
     finest = CrossPolytope(max(width, query_width), bits, search.seed)
-    plan = _audited_plan(vectors, asking, k, finest, search)
-    # Ties go to the smaller id, so the later copies of a vector are nobody's neighbours.
-    vectors = top_per_group(vectors.distinct(), ["vector"], ["id"], k + 1).drop("rank")
+    plan, vectors = run_together(
+        rows.sparkSession,
+        partial(_audited_plan, vectors, asking, k, finest, search),
+        partial(_first_copies, vectors, k + 1),
+    )
     found = _search(vectors, n_vectors, asking, k, plan, search)
     while plan.hashing.bits:
         served = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
@@ -143,6 +146,21 @@ def _usable(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     return named.where(F.col("id").isNotNull() & has_direction(F.col("vector")))
 
 
+def _first_copies(vectors: DataFrame, n: int) -> DataFrame:
+    """Each row once, and of equal vectors only the first `n`: later ones lose every tie to those.
+
+    Only hashes are shuffled to find the copies, and then only the rows that are likely to be some.
+    """
+    digest = F.xxhash64("vector")
+    counted = vectors.groupBy(digest.alias("digest")).count()
+    copied = materialize(counted.where(F.col("count") > 1).select("digest"))
+    if not (n_copied := copied.count()):
+        return vectors
+    is_likely = may_be_among(digest, copied, n_copied)
+    firsts = top_per_group(vectors.where(is_likely).distinct(), ["vector"], ["id"], n)
+    return vectors.where(~is_likely).unionByName(firsts.drop("rank"))
+
+
 def _audited_plan(
     vectors: DataFrame, asking: DataFrame, k: int, finest: CrossPolytope, search: HashSearch
 ) -> ProbePlan:
@@ -259,7 +277,7 @@ def _crowded_cells(members: DataFrame, visits: DataFrame, tile_rows: int) -> Dat
     return materialize(grids.where(F.col("n_row") * F.col("n_column") > 1))
 
 
-def _tiled(side: DataFrame, crowded: DataFrame, own: str, across: str):
+def _tiled(side: DataFrame, crowded: DataFrame, own: str, across: str) -> GroupedData:
     """One side grouped by tile. Each of its rows is in one line of its cell's grid of tiles."""
     n_own, n_across = (F.coalesce(f"n_{line}", F.lit(1)) for line in (own, across))
     return (
