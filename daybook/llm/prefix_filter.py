@@ -41,7 +41,7 @@ def rare_postings(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def open_postings(postings: DataFrame, threshold: float) -> DataFrame:
-    """The postings that may still link their set with another `label`, with their list's `length`."""
+    """Postings that may still link their set with another `label`, and each list's `length`."""
     lists = (
         postings.groupBy("list")
         .agg(F.count("*").alias("length"), *_bounds())
