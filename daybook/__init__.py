@@ -1,3 +1,3 @@
 """Load, maintain and report on a table of dated, geolocated conflict events with PySpark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
