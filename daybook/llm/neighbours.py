@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import map_arrays, offsets_of, ranges, slices, struct_of
@@ -36,6 +36,8 @@ NEIGHBOURS = schema_of(query_id=LONG, rank=INT, id=LONG, score=DOUBLE)
 MIN_CELL_BITS = 2
 # So many numbers are worked on at once, which keeps them in the processor's cache.
 NUMBERS_AT_ONCE = 1 << 18
+PROBES_PER_TASK = 2 << 20
+TASKS_PER_CORE = 16
 # The order of a sum changes an inner product by far less than this share of its bound.
 ROUNDING = 1e-10
 
@@ -211,7 +213,7 @@ def _search(
     index = store_wave(vectors.withColumn("buckets", buckets))
     members = index.select("id", "vector", F.posexplode("buckets").alias("table", "bucket"))
     members = members.withColumn("cell", F.shiftright("bucket", shift))
-    probing = materialize(asking.withColumn("visits", _visits(F.col("vector"), plan, shift)))
+    probing = _with_visits(asking, plan, shift)
     crowded = _crowded_cells(members, probing.select(F.inline("visits")), search.tile_rows)
 
     for first in range(0, plan.tables, search.tables_at_once):
@@ -236,8 +238,8 @@ def _search(
     return found
 
 
-def _visits(vector: Column, plan: ProbePlan, shift: int) -> Column:
-    """Each `table` and `cell` that a query probes, with the `probed` places within that cell."""
+def _with_visits(asking: DataFrame, plan: ProbePlan, shift: int) -> DataFrame:
+    """The queries with their `visits`: each `table` and `cell`, and the `probed` places in it."""
 
     def visit(vectors: pa.Array) -> pa.Array:
         matrix = matrix_of(vectors, plan.hashing.width)
@@ -260,7 +262,11 @@ def _visits(vector: Column, plan: ProbePlan, shift: int) -> Column:
         return pa.concat_arrays([visit(vectors[start : start + step]) for start in starts])
 
     returns = "array<struct<table:int,cell:long,probed:array<int>>>"
-    return map_arrays(vector, returns, lambda: visit_all, NUMBERS_AT_ONCE)
+    visits = map_arrays(F.col("vector"), returns, lambda: visit_all, NUMBERS_AT_ONCE)
+    # The work goes by the probes, of which a small file of queries can ask for billions.
+    n_tasks = 1 + asking.count() * plan.tables * plan.probes // PROBES_PER_TASK
+    most = TASKS_PER_CORE * asking.sparkSession.sparkContext.defaultParallelism
+    return store_wave(asking.repartition(min(n_tasks, most), "id").withColumn("visits", visits))
 
 
 def _crowded_cells(members: DataFrame, visits: DataFrame, tile_rows: int) -> DataFrame:
