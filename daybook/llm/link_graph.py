@@ -18,17 +18,23 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from daybook.functions.measures import total, totals
 from daybook.llm.columns import private_name
 from daybook.llm.waves import Ledger, freeing_shuffles
 from daybook.operators.joins import join_per_key
-from daybook.session import materialize, work_folder
+from daybook.session import materialize, overridden, work_folder
 
 SCORES = ("trust", "distrust")
 # Scores are rounded, so that the order of a sum's terms can't tip a host over a threshold.
 DIGITS = 9
 SLICE_ARCS = 100_000
-BUCKET_ARCS = 4_000_000
+MIN_BUCKET_ARCS, MAX_BUCKET_ARCS = 5_000, 8_000_000
 MAX_STEPS_PER_WRITE = 8
+# All steps have one settled plan, which needn't be planned or compiled again for each.
+STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 def propagate(
@@ -38,90 +44,112 @@ def propagate(
     tolerance: float = 1e-3,
     slice_arcs: int = SLICE_ARCS,
 ) -> DataFrame:
-    """The `trust` and `distrust` of each `host` that is a seed or that a score reaches.
+    """The `trust` and `distrust` of each `host` that is a seed or has a link.
 
     `seeds` has the shares of each host that are known to be good and bad, under the same names, and
     `links` has each `source` and `target` once. Links add distrust only for the rest of a host, so
     it stays between 0 and 1. A trust of 1 is as much as a wholly good host starts with.
 
-    The steps end when none of the hosts gains enough to add `tolerance` in all further ones. No
-    distrust then falls short by that much, and no trust by that share of the host's plain PageRank.
-    Hosts elsewhere in the graph can't loosen either bound.
+    The steps end when no host gains enough to add `tolerance`, or that share of a score above 1, in
+    all further ones. No distrust then falls short by that much. The rule looks at each host alone,
+    so other seeds can't loosen it, and the number of steps doesn't grow with the graph.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must be from 0 to below 1, and the tolerance above 0.")
-    spark, seeds, links = seeds.sparkSession, materialize(seeds), materialize(links)
-    seeded = seeds.unpivot("host", SCORES, "score", "total").where(F.col("total") > 0)
-    if not ((n_links := links.count()) and seeded.count()):
-        return seeds.select("host", *(F.round(name, DIGITS).alias(name) for name in SCORES))
-
-    with freeing_shuffles(spark):
-        arcs = materialize(_arcs(links, seeds, damping))
-        n_slices = F.ceil(F.count("*") / slice_arcs).alias("n_slices")
-        hubs = materialize(arcs.groupBy("score", "host").agg(n_slices).where("n_slices > 1"))
-        sliced = _with_slices(arcs, hubs).withColumn("slice", F.pmod(F.xxhash64("to"), "n_slices"))
-        n_buckets = max(spark.sparkContext.defaultParallelism, math.ceil(2 * n_links / BUCKET_ARCS))
-
-        ledger = Ledger(spark, work_folder(spark, "scores"))
-        scores, n_steps, largest_gain = seeded.withColumn("gain", F.col("total")), 2, math.inf
-        with _bucketed(sliced.select(_key(), "score", "to", "weight"), n_buckets) as stored:
-            while largest_gain * damping / (1 - damping) >= tolerance:
-                for _ in range(n_steps):
-                    scores = _step(_with_slices(scores, hubs), stored, seeded)
-                seen = Observation()
-                ledger.store("scores", scores.observe(seen, F.max("gain").alias("gain")))
-                scores, largest_gain = ledger.read("scores"), seen.get["gain"]
-                n_steps = min(2 * n_steps, MAX_STEPS_PER_WRITE)
-
-    totals = (F.sum(F.when(F.col("score") == name, F.col("total")).otherwise(0)) for name in SCORES)
-    rounded = (F.round(total, DIGITS).alias(name) for total, name in zip(totals, SCORES))
-    return materialize(scores.groupBy("host").agg(*rounded))
-
-
-def _arcs(links: DataFrame, seeds: DataFrame, damping: float) -> DataFrame:
-    """Each link once for each `score`, from the `host` that passes it on `to` the other."""
-    undecided = F.greatest(1 - F.col("trust") - F.col("distrust"), F.lit(0.0)).alias("undecided")
-    known = seeds.select(F.col("host").alias("source"), undecided)
-    sources = links.groupBy("source").count().join(known, "source", "left")
-    weight = damping / F.col("count")
-    forward = F.lit("trust"), F.col("source"), F.col("target"), weight
-    backward = F.lit("distrust"), F.col("target"), F.col("source"), weight * F.col("undecided")
-    both = F.stack(F.lit(2), *forward, *backward).alias("score", "host", "to", "weight")
-    weighted = join_per_key(links, sources.fillna({"undecided": 1.0}), ["source"])
-    return weighted.select(both).where(F.col("weight") > 0)
-
-
-def _with_slices(rows: DataFrame, hubs: DataFrame) -> DataFrame:
-    return join_per_key(rows, hubs, ["score", "host"], "left").fillna({"n_slices": 1})
-
-
-def _key() -> Column:
-    return F.concat_ws(" ", "score", "slice", "host").alias("key")
+    seeds, links = materialize(seeds), materialize(links)
+    scores = seeds
+    if links.count() and seeds.where(F.greatest(*SCORES) > 0).count():
+        with freeing_shuffles(seeds.sparkSession):
+            scores = _spread(seeds, links, damping, tolerance * (1 - damping), slice_arcs)
+    return scores.select("host", *(F.round(name, DIGITS).alias(name) for name in SCORES))
+
+
+def _spread(
+    seeds: DataFrame, links: DataFrame, damping: float, least_gain: float, slice_arcs: int
+) -> DataFrame:
+    """Each host gets an even `node` number for its trust, and the next one for its distrust."""
+    ends = links.select(F.explode(F.array("source", "target")).alias("host"))
+    hosts = materialize(
+        seeds.unionByName(ends, allowMissingColumns=True)
+        .groupBy("host")
+        .agg(*totals(*SCORES))
+        .withColumn("node", 2 * F.monotonically_increasing_id())
+    )
+    node = F.col("node")
+    starts = F.stack(F.lit(2), node, F.col("trust"), node + 1, F.col("distrust"))
+    seeded = materialize(hosts.select(starts.alias("node", "total")).where(F.col("total") > 0))
+    scores = _iterate(seeded, materialize(_arcs(links, hosts, damping)), least_gain, slice_arcs)
+
+    sums = (total(F.when(node % 2 == kind, F.col("total"))) for kind in range(len(SCORES)))
+    by_host = scores.groupBy(node - node % 2).agg(*sums).toDF("node", *SCORES)
+    return materialize(hosts.select("host", "node").join(by_host, "node", "left").fillna(0, SCORES))
+
+
+def _arcs(links: DataFrame, hosts: DataFrame, damping: float) -> DataFrame:
+    """Each link once for each score, from the `node` that passes it on `to` the other."""
+    undecided = F.greatest(1 - F.col("trust") - F.col("distrust"), F.lit(0.0))
+    sources = hosts.select("host", "node", undecided).toDF("source", "start", "undecided")
+    targets = hosts.select("host", "node").toDF("target", "end")
+    degrees = links.groupBy("source").count()
+    counted = join_per_key(links, degrees.join(sources, "source"), ["source"])
+    start, end, weight = F.col("start"), F.col("end"), damping / F.col("count")
+    both = F.stack(F.lit(2), start, end, weight, end + 1, start + 1, weight * F.col("undecided"))
+    arcs = join_per_key(counted, targets, ["target"]).select(both.alias("node", "to", "weight"))
+    return arcs.where(F.col("weight") > 0)
+
+
+def _iterate(seeded: DataFrame, arcs: DataFrame, least_gain: float, slice_arcs: int) -> DataFrame:
+    """The `total` of each node, once none of them gains `least_gain` in a step."""
+    spark, n_slices = seeded.sparkSession, F.coalesce("n_slices", F.lit(1))
+    sizes = arcs.groupBy("node").agg(F.ceil(F.count("*") / slice_arcs).alias("n_slices"))
+    hubs = materialize(sizes.where(F.col("n_slices") > 1))
+    most_slices = hubs.agg(F.max("n_slices")).first()[0]
+
+    def keyed(rows: DataFrame, own_slice: Column) -> DataFrame:
+        if not most_slices:
+            return rows.withColumnRenamed("node", "key")
+        sliced = rows.join(hubs, "node", "left").withColumn("slice", own_slice)
+        key = F.col("node") * most_slices + F.col("slice")
+        return sliced.withColumn("key", key).drop("node", "n_slices", "slice")
+
+    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
+    largest_gain = F.max(F.col("gain") / F.greatest("total", F.lit(1.0))).alias("gain")
+    ledger = Ledger(spark, work_folder(spark, "scores"))
+    scores, n_steps = seeded.withColumn("gain", F.col("total")), 2
+    with _in_buckets(keyed(arcs, F.pmod(F.xxhash64("to"), n_slices)), arcs.count()) as stored:
+        while True:
+            for _ in range(n_steps):
+                scores = _step(keyed(scores, every_slice), stored, seeded)
+            ledger.store("scores", scores.observe(seen := Observation(), largest_gain))
+            scores, n_steps = ledger.read("scores"), min(2 * n_steps, MAX_STEPS_PER_WRITE)
+            if seen.get["gain"] < least_gain:
+                return scores
 
 
 @contextmanager
-def _bucketed(rows: DataFrame, n_buckets: int) -> Iterator[DataFrame]:
-    """`rows` stored in buckets of their `key`, which takes a catalog entry during the block."""
+def _in_buckets(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+    """`rows` stored in buckets of their `key`, which takes a catalog entry during the block.
+
+    Inside it, the `STEP_SETTINGS` hold and shuffles have one partition per bucket.
+    """
     spark, name = rows.sparkSession, f"arcs{private_name()}"
+    n_busy = min(spark.sparkContext.defaultParallelism, 1 + n_rows // MIN_BUCKET_ARCS)
+    n_buckets = max(n_busy, math.ceil(n_rows / MAX_BUCKET_ARCS))
     writer = rows.repartition(n_buckets, "key").write.bucketBy(n_buckets, "key")
     writer.saveAsTable(name, format="parquet", path=work_folder(spark, "arcs"))
+    settings = STEP_SETTINGS | {"spark.sql.shuffle.partitions": n_buckets}
     try:
-        yield spark.table(name)
+        with overridden(spark, settings, force=True):
+            yield spark.table(name)
     finally:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _step(scores: DataFrame, arcs: DataFrame, seeded: DataFrame) -> DataFrame:
+def _step(sent: DataFrame, arcs: DataFrame, seeded: DataFrame) -> DataFrame:
     """Each `total` with one more hop, and the `gain` that this hop brings."""
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
-    sent = scores.withColumn("slice", every_slice).select(_key(), "total", "gain")
     passed = arcs.join(sent.hint("shuffle_hash"), "key").select(
-        "score",
-        F.col("to").alias("host"),
+        F.col("to").alias("node"),
         *((F.col(name) * F.col("weight")).alias(name) for name in ("total", "gain")),
     )
-    return (
-        passed.unionByName(seeded.withColumn("gain", F.lit(0.0)))
-        .groupBy("score", "host")
-        .agg(F.sum("total").alias("total"), F.sum("gain").alias("gain"))
-    )
+    arriving = passed.unionByName(seeded.withColumn("gain", F.lit(0.0)))
+    return arriving.groupBy("node").agg(*totals("total", "gain"))

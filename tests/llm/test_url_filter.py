@@ -147,7 +147,7 @@ def test_no_step_shuffles_the_arcs_and_a_hub_fills_no_bucket(spark, configure, w
         scores = bag(propagate(seeds, links, slice_arcs=100), "distrust")
         buckets = Path(work_folder(spark, "")).parent.glob("arcs-*/*.parquet")
         sizes = [pq.read_metadata(bucket).num_rows for bucket in buckets]
-    assert scores == {(1,): 1, (0.85,): 19_999} and max(sizes) < 2 * np.mean(sizes)
+    assert scores == {(1,): 1, (0.85,): 19_999} and max(sizes) < 2 * np.mean(sizes) <= sum(sizes)
     (steps,) = (plan for plan in written_plans if "Bucketed: true" in plan)
     assert steps.count("Exchange hashpartitioning(key") == steps.count("Bucketed: true") == 2
     assert not any(known.name.startswith("arcs") for known in spark.catalog.listTables())
