@@ -23,6 +23,14 @@ PAIRS_AT_ONCE = 4 << 20
 CORE_MEMBERS = 16
 # A vector this far under the threshold still leads to those that it is linked with.
 SLACK = 0.02
+# So many components are gathered at once, which keeps them in the processor's cache.
+NUMBERS_AT_ONCE = 1 << 17
+
+# A beam is ordered by 32-bit ranks, which sort several times faster than an `argsort` of cosines.
+# A rank is a negated cosine in these steps, whose last bits are cleared to hold a column's number.
+RANK_STEPS = 1 << 30
+COLUMN_MASK = (1 << 10) - 1
+LAST_RANK = np.iinfo(np.int32).max & ~COLUMN_MASK
 
 
 def build_layers(vectors: np.ndarray) -> list[np.ndarray]:
@@ -186,13 +194,14 @@ def _search(
     vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The `beam` nearest nodes found for each query, and their cosines, which are -inf for none."""
-    nodes, cosines = np.zeros((len(queries), 1), np.int32), queries @ vectors[:1].T
+    nodes = np.zeros((len(queries), 1), np.int32)
+    ranks = _ranks(vectors, nodes, queries)
     for links, width in zip(layers, [UPPER_BEAM] * (len(layers) - 1) + [beam]):
         padding = ((0, 0), (0, max(0, width - nodes.shape[1])))
         nodes = np.pad(nodes, padding, constant_values=-1)
-        cosines = np.pad(cosines, padding, constant_values=-np.inf)
-        _walk(vectors, links, queries, nodes, cosines)
-    return nodes, cosines
+        ranks = np.pad(ranks, padding, constant_values=LAST_RANK)
+        _walk(vectors, links, queries, nodes, ranks)
+    return nodes, np.where(nodes >= 0, ranks / -RANK_STEPS, -np.inf)
 
 
 def _walk(
@@ -200,34 +209,47 @@ def _walk(
     links: np.ndarray,
     queries: np.ndarray,
     nodes: np.ndarray,
-    cosines: np.ndarray,
+    ranks: np.ndarray,
 ) -> None:
-    """Expand each beam's best unexpanded node until none is left. The beams change in place."""
-    active = np.arange(len(queries))
-    # The last column stands for the padding.
-    seen = np.zeros((len(queries), len(links) + 1), bool)
-    seen[active[:, None], nodes] = seen[:, -1] = True
-    waiting = nodes >= 0
+    """Expand each beam's best unexpanded node until none is left. The beams change in place.
+
+    Visited nodes aren't recorded, so a walk's memory doesn't grow with the shard. A node that is
+    met again either is still in the beam, or is no better than the last one there.
+    """
+    active, waiting, width = np.arange(len(queries)), nodes >= 0, nodes.shape[1]
+    columns = np.arange(width + MAX_LINKS, dtype=np.int32)
     while len(active):
         best = waiting[active].argmax(axis=1)
         waiting[active, best] = False
-        neighbours = links[nodes[active, best]]
-        is_new = ~seen[active[:, None], neighbours]
-        seen[active[:, None], neighbours] = True
-        reached = np.where(is_new, _cosines(vectors, neighbours, queries[active]), -np.inf)
-
-        better = reached.max(axis=1) > cosines[active, -1]
+        neighbours = links.take(nodes[active, best], axis=0)
+        reached = _ranks(vectors, neighbours, queries.take(active, axis=0))
+        enters = (reached < ranks[active, -1:]) & (neighbours >= 0)
+        offers = np.flatnonzero(enters)
+        held = nodes.take(active[offers // MAX_LINKS], axis=0) == neighbours.take(offers)[:, None]
+        enters.flat[offers[np.flatnonzero(held) // width]] = False
+
+        better = np.flatnonzero(enters.any(axis=1))
         rows = active[better]
-        merged = np.hstack([cosines[rows], reached[better]])
-        kept = np.arange(len(rows))[:, None], np.argsort(-merged, axis=1)[:, : nodes.shape[1]]
-        cosines[rows] = merged[kept]
-        nodes[rows] = np.hstack([nodes[rows], neighbours[better]])[kept]
-        waiting[rows] = np.hstack([waiting[rows], is_new[better]])[kept]
+        merged = np.hstack([ranks[rows], np.where(enters, reached, LAST_RANK)[better]])
+        leading = np.sort(merged | columns, axis=1)[:, :width]
+        kept = (leading & COLUMN_MASK) + len(columns) * np.arange(len(rows))[:, None]
+        ranks[rows] = leading & ~COLUMN_MASK
+        nodes[rows] = np.hstack([nodes[rows], neighbours[better]]).take(kept)
+        waiting[rows] = np.hstack([waiting[rows], enters[better]]).take(kept)
         active = active[waiting[active].any(axis=1)]
 
 
+def _ranks(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    return (_cosines(vectors, nodes, queries) * -RANK_STEPS).astype(np.int32) & ~COLUMN_MASK
+
+
 def _cosines(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    return (vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
+    cosines = np.empty((*nodes.shape, 1), np.float32)
+    step = max(1, NUMBERS_AT_ONCE // (nodes.shape[1] * vectors.shape[1]))
+    for start in range(0, len(nodes), step):
+        some = slice(start, start + step)
+        np.matmul(vectors.take(nodes[some], axis=0), queries[some, :, None], out=cosines[some])
+    return cosines[:, :, 0]
 
 
 def _insert(vectors: np.ndarray, layers: list[np.ndarray], first: int) -> None:
