@@ -8,23 +8,30 @@ their own stack and render any depth alike.
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 from typing import NamedTuple
 
+from daybook.llm.html_conditions import Viewport
+from daybook.llm.html_lists import list_marker
 from daybook.llm.html_styles import Cascade, Style
 from daybook.llm.html_tree import CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Page
 
 # Blocks that a browser's own style sheet gives a margin above and below.
 SPACED = HEADINGS | LISTS | {*"blockquote dl figure hr listing p pre table xmp".split()}
-INDENTS = {"blockquote": "  ", "dd": "  ", "li": "- "}
+INDENTS = {"blockquote": "  ", "dd": "  "}
 COLUMN_GAP = 2
+# The values of `display` that make any element a part of a table; the groups in the order shown.
+GROUP_DISPLAYS = ("table-header-group", "table-row-group", "table-footer-group")
+TABLE_DISPLAYS = {*GROUP_DISPLAYS, "table-row", "table-cell"}
 
 _SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _INTEGER = re.compile(r"\s*+(-?[0-9]{1,18})")
 
 # A piece of work that yields the work to be done before it goes on.
 Task = Iterator["Task"]
+Children = list[tuple[Element | str, Style]]
 
 
 @dataclass(slots=True)
@@ -104,9 +111,9 @@ class Flow:
 class Layout:
     """Renders one page."""
 
-    def __init__(self, page: Page):
+    def __init__(self, page: Page, viewport: Viewport):
         self._document = Element("", children=[page.root])
-        self._shown = Cascade(page.sheets).shown
+        self._shown = Cascade(page.sheets, viewport).shown
 
     def text(self, max_padding: int) -> str:
         """The page's lines. If aligning them takes over `max_padding` spaces, gaps are narrowed."""
@@ -120,16 +127,27 @@ class Layout:
         return _written(flow.finish(), max_padding)
 
     def _fill(self, flow: Flow, parent: Element, inherited: Style) -> Task:
-        children = list(self._shown(parent, inherited))
-        numbers = _numbers(parent, children) if parent.tag == "ol" else {}
+        return self._place(flow, parent, list(self._shown(parent, inherited)))
+
+    def _place(self, flow: Flow, parent: Element, children: Children) -> Task:
+        numbers, parts = _numbers(parent, children) if parent.tag in LISTS else {}, []
         for child, style in children:
-            if isinstance(child, str):
+            is_text = isinstance(child, str)
+            if not is_text and style.display in TABLE_DISPLAYS and child.tag != "table":
+                parts.append((child, style))
+                continue
+            if parts and not _is_blank(child):
+                yield self._styled_table(flow, parent, parts)
+                parts = []
+            if not is_text:
+                yield self._element(flow, child, style, parent, numbers.get(child, 1))
+            elif not parts:
                 flow.write(child, style.white_space)
-            else:
-                yield self._element(flow, child, style, parent, numbers.get(child))
+        if parts:
+            yield self._styled_table(flow, parent, parts)
 
     def _element(
-        self, flow: Flow, element: Element, style: Style, parent: Element, number: int | None = None
+        self, flow: Flow, element: Element, style: Style, parent: Element, number: int = 1
     ) -> Task:
         tag = element.tag
         if tag == "br":
@@ -141,10 +159,10 @@ class Layout:
             flow.end_block(spaced)
             if tag == "table":
                 yield self._table(flow, element, style)
-            elif tag in INDENTS:
+            elif tag in INDENTS or tag == "li" or style.display == "list-item":
                 inner = Flow()
                 yield self._fill(inner, element, style)
-                flow.add(inner.finish(), INDENTS[tag] if number is None else f"{number}. ")
+                flow.add(inner.finish(), INDENTS.get(tag) or list_marker(style.list_style, number))
             else:
                 yield self._fill(flow, element, style)
             flow.end_block(spaced)
@@ -157,6 +175,37 @@ class Layout:
         flow.end_block()
         flow.add(_aligned([row for _, rows in groups for row in _in_columns(rows)]))
 
+    def _styled_table(self, flow: Flow, parent: Element, parts: Children) -> Task:
+        """Neighbours that a style makes rows, groups of rows or cells, as one table."""
+        rows: dict[str, list[list[tuple[int, Cell]]]] = {kind: [] for kind in GROUP_DISPLAYS}
+        for kind, group, in_group in self._parts(parent, parts, GROUP_DISPLAYS):
+            for _, row, in_row in self._parts(group, in_group, ["table-row"]):
+                cells = []
+                for _, cell, content in self._parts(row, in_row, ["table-cell"]):
+                    inner = Flow()
+                    yield self._place(inner, cell, content)
+                    cells.append(Cell(inner.finish(), columns=1, rows=1))
+                rows[kind or "table-row-group"].append(list(enumerate(cells)))
+        flow.end_block()
+        flow.add(_aligned([row for group in rows.values() for row in group]))
+
+    def _parts(
+        self, parent: Element, children: Children, displays: Collection[str]
+    ) -> Iterator[tuple[str | None, Element, Children]]:
+        """The display and content of each child with one of these, and of each run of others."""
+
+        def is_part(shown: tuple[Element | str, Style]) -> bool:
+            child, style = shown
+            return style.display in displays and not isinstance(child, str) and child.tag != "table"
+
+        for are_parts, run in groupby(children, is_part):
+            run = list(run)
+            if are_parts:
+                for child, style in run:
+                    yield style.display, child, list(self._shown(child, style))
+            elif not all(_is_blank(child) for child, _ in run):
+                yield None, parent, run
+
     def _gather(self, outside: Flow, parent: Element, inherited: Style, groups: list) -> Task:
         for child, style in self._shown(parent, inherited):
             if isinstance(child, str):
@@ -176,11 +225,15 @@ class Layout:
                 yield self._element(outside, child, style, parent)
 
 
-def _numbers(ordered_list: Element, children: list[tuple]) -> dict[Element, int]:
-    """The number of each shown item of an ordered list."""
+def _is_blank(child: Element | str) -> bool:
+    return isinstance(child, str) and not child.strip(" \t\n\f\r")
+
+
+def _numbers(listing: Element, children: Children) -> dict[Element, int]:
+    """The number of each shown item of a list."""
     items = [child for child, _ in children if isinstance(child, Element) and child.tag == "li"]
-    stride = -1 if "reversed" in ordered_list.attributes else 1
-    numbers, following = {}, _integer(ordered_list, "start", 1 if stride > 0 else len(items))
+    stride = -1 if "reversed" in listing.attributes else 1
+    numbers, following = {}, _integer(listing, "start", 1 if stride > 0 else len(items))
     for item in items:
         numbers[item] = _integer(item, "value", following)
         following = numbers[item] + stride

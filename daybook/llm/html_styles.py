@@ -1,18 +1,21 @@
 """Which parts of a page are shown, and how: the CSS cascade for the properties that decide it.
 
-Declarations compete by importance, then style attribute over sheet, then specificity, then their
-order in the page. Selectors are matched on the way down the tree. An element hands on the steps
-that it has fitted, so no selector ever looks back at ancestors and depth costs nothing.
+Declarations compete by importance, then style attribute over sheet, then layer, specificity and
+their order in the page. Selectors are matched on the way down the tree. An element hands on the
+steps that it has fitted, so no selector ever looks back at ancestors and depth costs nothing.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 
+from daybook.llm.html_conditions import Viewport, is_supported
+from daybook.llm.html_lists import LIST_STYLES, TYPE_ATTRIBUTES
 from daybook.llm.html_selectors import Place, Step, keys_of, parse_selectors
-from daybook.llm.html_tree import BLOCKS, TABLE_PARTS, Element
+from daybook.llm.html_tree import BLOCKS, LISTS, TABLE_PARTS, Element
 
 # Elements that a browser with scripts enabled never shows, or shows instead of their content.
 UNRENDERED = {
@@ -29,6 +32,7 @@ KEYWORDS = {
         table-header-group table-footer-group""".split(),
     "visibility": "visible hidden collapse".split(),
     "white-space": "normal nowrap pre pre-line pre-wrap break-spaces".split(),
+    "list-style-type": LIST_STYLES,
 }
 SHARED_KEYWORDS = ("inherit", "initial", "revert", "unset")
 
@@ -36,8 +40,8 @@ _STRING = r""""(?:[^"\\\n]|\\.)*+"?|'(?:[^'\\\n]|\\.)*+'?"""
 _COMMENT = re.compile(rf"({_STRING})|/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
 _UP_TO_BRACE = re.compile(rf"((?:{_STRING}|[^{{}}\"']++)*+)([{{}}]|\Z)")
 _STATEMENT = re.compile(rf"(?:{_STRING}|[^;\"']++)++")
-_DECLARATION = re.compile(r"\s*+([\w-]++)\s*+:\s*+([\w-]++)\s*+(!\s*+important)?\s*+")
-_ANY_SCREEN = re.compile(r"(?:^|,)\s*+(?:(?:only\s++)?(?:all|screen)|not\s++print|)\s*+(?:,|$)")
+_DECLARATION = re.compile(r"\s*+([\w-]++)\s*+:([\w\s-]++)(!\s*+important)?\s*+")
+_AT_RULE = re.compile(r"\s*+@([\w-]*+)(.*)", re.DOTALL)
 
 # A declaration's strength, its property and its value.
 Declaration = tuple[tuple[int, ...], str, str]
@@ -49,27 +53,64 @@ class Style(NamedTuple):
     display: str = "block"
     visibility: str = "visible"
     white_space: str = "normal"
+    list_style: str = "disc"
     below: frozenset[Step] = frozenset()
     children: frozenset[Step] = frozenset()
 
 
+@dataclass(slots=True, eq=False)
+class Layer:
+    """A cascade layer, with the `inner` ones in the order in which the page first names them."""
+
+    inner: dict[str | int, "Layer"] = field(default_factory=dict)
+
+    def named(self, path: str) -> "Layer":
+        """The layer at a dotted path. Without a name, it is a new one each time."""
+        layer = self
+        for name in path.strip().split("."):
+            layer = layer.inner.setdefault(name or len(layer.inner), Layer())
+        return layer
+
+    def strongest_first(self) -> Iterator["Layer"]:
+        """A layer beats those inside it, and a later one beats an earlier one."""
+        waiting = [self]
+        while waiting:
+            yield (layer := waiting.pop())
+            waiting += layer.inner.values()
+
+
+class Block(NamedTuple):
+    """What is between two braces of a sheet, and where its declarations are gathered."""
+
+    holds: bool
+    layer: Layer
+    declared: list[tuple[Layer, Declaration]] | None = None
+
+
 class Cascade:
-    """The rules of a page's `style` elements that hold on every screen.
+    """The rules of a page's `style` elements whose conditions hold in a `viewport`.
 
-    A rule under any other condition is left out, like one whose selector isn't understood.
+    A rule whose selector or condition isn't understood is left out, like one nested in another.
     """
 
-    def __init__(self, sheets: list[Element]):
+    def __init__(self, sheets: list[Element], viewport: Viewport):
         self._steps: dict[str, list[Step]] = defaultdict(list)
         self._following: dict[Step, Step] = {}
         self._declared: dict[Step, list[Declaration]] = {}
-        rules = (rule for sheet in sheets for rule in _screen_rules(sheet))
+        outermost = Layer()
+        rules = [rule for sheet in sheets for rule in _rules(sheet, viewport, outermost)]
+        places = {layer: place for place, layer in enumerate(outermost.strongest_first())}
         for order, (selectors, declared) in enumerate(rules):
+            # Among important declarations, the order of the layers is reversed.
+            layered = [
+                ((important, False, places[layer] * (1 if important else -1)), name, value)
+                for layer, ((important, _), name, value) in declared
+            ]
             for steps in filter(None, parse_selectors(selectors)):
                 specificity = sum(step.specificity for step in steps)
                 self._declared[steps[-1]] = [
-                    ((important, False, specificity, order, at), name, value)
-                    for (important, at), name, value in declared
+                    ((*strength, specificity, order, at), name, value)
+                    for at, (strength, name, value) in enumerate(layered)
                 ]
                 self._following.update(pairwise(steps))
                 for step in steps:
@@ -122,7 +163,10 @@ def _computed(element: Element, inherited: Style, declared: list[Declaration]) -
         "none" if is_hidden else "block" if tag in DISPLAYED_AS_BLOCKS else "inline",
         inherited.visibility,
         "pre" if tag in PREFORMATTED else inherited.white_space,
+        "decimal" if tag == "ol" else "disc" if tag in LISTS else inherited.list_style,
     ]
+    if "type" in attributes and tag in ("li", "ol"):
+        values[-1] = TYPE_ATTRIBUTES.get(attributes["type"], values[-1])
     if "style" in attributes:
         own = _declarations(attributes["style"])
         declared = declared + [((important, True, at), *rest) for (important, at), *rest in own]
@@ -140,28 +184,49 @@ def _computed(element: Element, inherited: Style, declared: list[Declaration]) -
 
 def _declarations(block: str) -> list[Declaration]:
     """The valid declarations of the known properties, with their importance and position."""
-    statements = enumerate(map(_DECLARATION.fullmatch, _STATEMENT.findall(_plain(block).lower())))
-    return [
-        ((bool(found[3]), at), found[1], found[2])
-        for at, found in statements
-        if found and found[1] in KEYWORDS and found[2] in (*KEYWORDS[found[1]], *SHARED_KEYWORDS)
-    ]
-
-
-def _screen_rules(sheet: Element) -> Iterator[tuple[str, list[Declaration]]]:
+    declared, statements = [], _STATEMENT.findall(_plain(block).lower())
+    for found in filter(None, map(_DECLARATION.fullmatch, statements)):
+        name, value = found[1], found[2].strip()
+        if name == "list-style":
+            # Beside a type, `none` is about the image.
+            types = {*value.split()} - {"inside", "outside"}
+            name, value = "list-style-type", min(types - {"none"} or types or {"disc"})
+        if name in KEYWORDS and (value in KEYWORDS[name] or value in SHARED_KEYWORDS):
+            declared.append(((bool(found[3]), len(declared)), name, value))
+    return declared
+
+
+def _rules(
+    sheet: Element, viewport: Viewport, outermost: Layer
+) -> list[tuple[str, list[tuple[Layer, Declaration]]]]:
     """The selectors and declarations of each rule. The end of the sheet closes an open one."""
-    holds = [bool(_ANY_SCREEN.search(sheet.attributes.get("media", "").lower()))]
-    preludes = []
+    rules, blocks = [], [Block(viewport.matches(sheet.attributes.get("media", "")), outermost)]
     for text, brace in _UP_TO_BRACE.findall(_plain(sheet.children[0])):
-        if brace == "{":
-            preludes.append("".join(_STATEMENT.findall(text)[-1:]).strip())
-            keyword, media = preludes[-1][:6].lower(), preludes[-1][6:].lower()
-            holds.append(holds[-1] and keyword == "@media" and bool(_ANY_SCREEN.search(media)))
-        elif preludes:
-            selectors = preludes.pop()
-            holds.pop()
-            if holds[-1] and (declared := _declarations(text)):
-                yield selectors, declared
+        block, statements = blocks[-1], _STATEMENT.findall(text)
+        prelude = statements.pop() if brace == "{" and statements else ""
+        if block.holds and block.declared is not None:
+            block.declared.extend((block.layer, own) for own in _declarations(";".join(statements)))
+        elif block.holds:
+            for at_rule in filter(None, map(_AT_RULE.match, statements)):
+                for path in at_rule[2].split(",") if at_rule[1].lower() == "layer" else ():
+                    block.layer.named(path)
+
+        if brace != "{":
+            del blocks[max(1, len(blocks) - 1) :]
+        elif block.holds and (at_rule := _AT_RULE.match(prelude)):
+            blocks.append(_inner_block(block, at_rule[1].lower(), at_rule[2], viewport))
+        else:
+            blocks.append(Block(block.holds and block.declared is None, block.layer, []))
+            rules.append((prelude, blocks[-1].declared))
+    return [(selectors, declared) for selectors, declared in rules if declared]
+
+
+def _inner_block(outer: Block, keyword: str, prelude: str, viewport: Viewport) -> Block:
+    if keyword == "layer":
+        return outer._replace(layer=outer.layer.named(prelude))
+    if keyword == "media":
+        return outer._replace(holds=viewport.matches(prelude))
+    return outer._replace(holds=keyword == "supports" and is_supported(prelude.lower()))
 
 
 def _plain(css: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.batches import map_arrays
 from daybook.llm.columns import with_fields
+from daybook.llm.html_conditions import Viewport
 from daybook.llm.html_layout import Layout
 from daybook.llm.html_tree import Page
 
@@ -13,13 +14,19 @@ from daybook.llm.html_tree import Page
 MAX_PADDING = 64 << 20
 
 
-def extract_text(pages: DataFrame, html: str = "html", max_padding: int = MAX_PADDING) -> DataFrame:
+def extract_text(
+    pages: DataFrame,
+    html: str = "html",
+    max_padding: int = MAX_PADDING,
+    viewport: Viewport = Viewport(),
+) -> DataFrame:
     """`pages` with each page's `title` and all of its visible `text`.
 
-    Blocks start a line and paragraphs are a blank line apart. List items have a dash or their
-    number, preformatted text keeps its spaces, and table cells line up in columns of any width and
-    span. Scripts, styles, comments and what attributes or the page's own style sheets hide are left
-    out; navigation and footers are visible, so they stay.
+    Blocks start a line and paragraphs are a blank line apart. List items have their marker,
+    preformatted text keeps its spaces, and table cells line up in columns of any width and span,
+    whether tags or styles make the table. Scripts, styles, comments and what attributes or the
+    page's own style sheets hide in a window of the size `viewport` are left out; navigation,
+    footers and the values of form fields are visible, so they stay.
 
     Null HTML gives a null text, and HTML that shows nothing an empty one. The title is null if the
     page has none. Broken markup is repaired, pages of any length and depth are rendered whole, and
@@ -29,15 +36,18 @@ def extract_text(pages: DataFrame, html: str = "html", max_padding: int = MAX_PA
     returns = pa.struct({"title": pa.string(), "text": pa.string()})
 
     def render_all(sources: pa.Array) -> pa.Array:
-        return pa.array((render(source, max_padding) for source in sources.to_pylist()), returns)
+        rendered = (render(source, max_padding, viewport) for source in sources.to_pylist())
+        return pa.array(rendered, returns)
 
     rendered = map_arrays(F.col(html), "title string, text string", lambda: render_all)
     return with_fields(pages, rendered)
 
 
-def render(source: str | None, max_padding: int = MAX_PADDING) -> tuple[str | None, str | None]:
+def render(
+    source: str | None, max_padding: int = MAX_PADDING, viewport: Viewport = Viewport()
+) -> tuple[str | None, str | None]:
     """The title and the visible text of one page."""
     if source is None:
         return None, None
     page = Page(source)
-    return page.title, Layout(page).text(max_padding)
+    return page.title, Layout(page, viewport).text(max_padding)

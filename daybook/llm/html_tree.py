@@ -5,7 +5,7 @@ The open elements are indexed by tag, so a tag costs the same at any depth.
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Collection
 from dataclasses import dataclass, field
 
@@ -28,6 +28,10 @@ BLOCKS = HEADINGS | LISTS | {
 # No end tag, written or implied, reaches out of these.
 SCOPES = CELLS | {"caption", "foreignobject", "object", "table", "template"}
 INLINE_SCOPES = SCOPES | BLOCKS
+# Formatting that is left open is carried neither into nor out of these.
+FORMATTING_SCOPES = CELLS | {"caption", "object", "template"}
+# The types of `input` that don't show their value as text.
+WORDLESS_INPUTS = {*"checkbox color file hidden image password radio range".split()}
 
 # For a start tag: the open elements that it ends, and those that it doesn't look beyond.
 IMPLIED_ENDS = {
@@ -43,6 +47,11 @@ IMPLIED_ENDS = {
 
 # So many open elements are moved out of a misnested one, which is the standard's own number.
 ADOPTION_STEPS = 8
+# So many equal formatting elements are reopened, which is the standard's own number too.
+EQUAL_REOPENED = 3
+# The standard lets reopened elements grow with the square of a page's length. Here they may weigh
+# this many times the page, each counting as its attributes and `ELEMENT_WEIGHT` characters.
+REOPENED_WEIGHT, ELEMENT_WEIGHT = 8, 16
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-z]))[^>]*+>?"
@@ -66,6 +75,32 @@ class Element:
     siblings: list["Element | str"] | None = None
 
 
+@dataclass(slots=True)
+class Unclosed:
+    """The formatting elements that ended without an end tag. They are added innermost first."""
+
+    by_tag: dict[str, deque[tuple[int, Element]]] = field(default_factory=dict)
+    n_added: int = 0
+
+    def add(self, element: Element) -> None:
+        self.n_added += 1
+        self.by_tag.setdefault(element.tag, deque()).append((self.n_added, element))
+
+    def end(self, tag: str) -> bool:
+        """Drop the innermost element with this tag, if there is one."""
+        return bool(self.by_tag.get(tag) and self.by_tag[tag].popleft())
+
+    def take(self) -> list[Element]:
+        """Remove all, and return those to reopen, the outermost first."""
+        taken, counts = [], Counter()
+        for _, element in sorted(entry for own in self.by_tag.values() for entry in own):
+            counts[kind := (element.tag, frozenset(element.attributes.items()))] += 1
+            if counts[kind] <= EQUAL_REOPENED:
+                taken.append(element)
+        self.by_tag.clear()
+        return taken[::-1]
+
+
 class Page:
     """The `root` of a page's tree, its `title` or None, and its style `sheets` in order."""
 
@@ -78,6 +113,8 @@ class Page:
         self._open: list[Element | None] = [self._body]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._in_head = True
+        self._unclosed = [Unclosed()]
+        self._weight_left = REOPENED_WEIGHT * max(len(source), 1 << 16)
 
         source, at = source.replace("\r\n", "\n").replace("\0", "").removeprefix("\ufeff"), 0
         while markup := _MARKUP.search(source, at):
@@ -104,11 +141,24 @@ class Page:
         if self._in_head and len(self._open) == 1:
             text = text.lstrip(" \t\n\f\r")
             self._in_head = not text
+        if self._unclosed[-1].by_tag and text.strip(" \t\n\f\r"):
+            self._reopen()
         if text:
             self._open[-1].children.append(_unescaped(text))
 
+    def _reopen(self) -> None:
+        """Read `<p><b>x<p>y` as `<p><b>x</b><p><b>y`, so that y is hidden if b is."""
+        for element in self._unclosed[-1].take():
+            written = (len(name) + len(value) for name, value in element.attributes.items())
+            self._weight_left -= ELEMENT_WEIGHT + sum(written)
+            if self._weight_left >= 0:
+                self._insert(Element(element.tag, element.attributes), opens=True)
+
     def _add(self, tag: str, attributes: str, opens: bool) -> Element:
-        element, parent = Element(tag, _attributes(attributes)), self._open[-1]
+        return self._insert(Element(tag, _attributes(attributes)), opens)
+
+    def _insert(self, element: Element, opens: bool) -> Element:
+        tag, parent = element.tag, self._open[-1]
         if self._in_head and parent is self._body:
             self._in_head = tag in HEAD_CONTENT
             parent = self._head if self._in_head else parent
@@ -117,6 +167,8 @@ class Page:
             element.siblings = parent.children
             self._depths[tag].append(len(self._open))
             self._open.append(element)
+            if tag in FORMATTING_SCOPES:
+                self._unclosed.append(Unclosed())
         return element
 
     def _add_raw_text(self, tag: str, attributes: str, text: str) -> None:
@@ -137,7 +189,12 @@ class Page:
             self._end(tag)
         while tag in IMPLIED_ENDS and self._close(*IMPLIED_ENDS[tag]):
             pass
-        self._add(tag, attributes, tag not in VOID and not self._closes_itself(tag, attributes))
+        if self._unclosed[-1].by_tag and tag not in BLOCKS and tag not in HEAD_CONTENT:
+            self._reopen()
+        opens = tag not in VOID and not self._closes_itself(tag, attributes)
+        element = self._add(tag, attributes, opens)
+        if tag == "input" and element.attributes.get("type", "").lower() not in WORDLESS_INPUTS:
+            element.children.append(f" {_unescaped(element.attributes.get('value', ''))} ")
 
     def _start_table_part(self, tag: str, attributes: str) -> None:
         """End all that is open inside the part's parent, which is implied if it is missing."""
@@ -166,7 +223,11 @@ class Page:
                 self._add("p", "", opens=False)
         elif tag == "br":
             self._start("br", "")
-        elif not self._close({tag}, INLINE_SCOPES) and tag in FORMATTING:
+        elif self._unclosed[-1].end(tag):
+            return
+        elif self._close({tag}, INLINE_SCOPES):
+            self._unclosed[-1].by_tag.pop(tag, None)
+        elif tag in FORMATTING:
             self._end_around_blocks(tag)
 
     def _end_around_blocks(self, tag: str) -> None:
@@ -199,6 +260,10 @@ class Page:
             if element := self._open.pop():
                 self._depths[element.tag].pop()
                 element.siblings = None
+                if element.tag in FORMATTING:
+                    self._unclosed[-1].add(element)
+                elif element.tag in FORMATTING_SCOPES:
+                    self._unclosed.pop()
 
     def _innermost(self, tags: Collection[str]) -> int:
         """The depth of the innermost open element of `tags`, or 0 if there is none."""

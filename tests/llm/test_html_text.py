@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from daybook.llm import queries
+from daybook.llm.html_conditions import Viewport
 from daybook.llm.html_text import extract_text, render
 from daybook.llm.tables import read_corpus
 from tests.llm.corpus import assert_extras_survive, by_id, table, with_clashing_columns
@@ -49,6 +50,21 @@ LAYOUTS = {
     "<ol reversed><li>a<li hidden>x<li>b</ol>": "2. a\n1. b",
     '<p style="white-space:pre-line">a   b\n  c': "a b\nc",
     '<nav style="display:flex"><a>Home</a><a>Ab<b>out</b></a></nav>': "Home\nAbout",
+    "<p>a<b hidden>x<p>y<ul><li>z</b>b</ul>c": "a\n\n- b\n\nc",
+    "<i><b hidden>x</i>y</b>a": "a",
+    "<p><b hidden><b>x</p></b>y</b>a": "a",
+    "<p><a hidden>x<p><a href=y>a": "a",
+    "<p><b hidden>x</p><table><td>a<i hidden>y<td>b</table>z": "a  b",
+    "<ol type=a start=26><li>a<li>b<li type=I value=1994>c<li value=0>d</ol>": (
+        "z. a\naa. b\nMCMXCIV. c\n0. d"
+    ),
+    '<ul style="list-style: none inside"><li>a<ol style="list-style:none lower-roman"><li>b': (
+        "  a\n  i. b"
+    ),
+    '<ul style=list-style-type:decimal-leading-zero><li>a<li>b</ul><i style=display:list-item>c': (
+        "01. a\n02. b\n\n- c"
+    ),
+    "a<input value='b &amp; c'><input type=Hidden value=x><input type=submit value=d>": "a b & c d",
     "a<p": "a",
     "a<!-- never closed": "a",
     "a&#" + "9" * 5_000 + ";": "a\ufffd",
@@ -79,6 +95,16 @@ CASCADES = {
     "@import 'x';@media screen{b{display:none}}@media (width:1px){i{display:none}}": "13",
     "i{content:'};display:none;{/*'}/* i{display:none} */b{DISPLAY : None": "13",
     "</style><style media=print>i{display:none}</style><style>.\\61 d{display:none}": "3",
+    "i{display:none}@media (min-width:768px){.a i{display:inline}}": "12",
+    "@media screen{@media (max-width:767.98px){i{display:none}}b{display:none}}": "13",
+    "@supports (display:grid){b{display:none}}@supports not (gap:0){i{display:none}}": "13",
+    "@supports (-ms-ime-align:auto){b{display:none}}@container (width>0){i{display:none}}": "123",
+    "i{display:none;@media (width>=48rem){display:inline}}b{display:none;u{display:block}}": "13",
+    "@layer a{#d i,b{display:none}}i{display:inline}": "13",
+    "@layer a,b;@layer b{i{display:none}}@layer a{#d i{display:inline}}": "2",
+    "@layer a{i{display:none}@layer b{#d i{display:inline}}}@layer a.b{.b{display:block}}": "2",
+    "@layer{i{display:none!important}}@layer{i{display:block!important}}#d i{display:block}": "2",
+    "@keyframes b{i{display:none}}@font-face{display:none}}}b{display:none}": "13",
 }
 
 
@@ -87,6 +113,65 @@ def test_the_cascade(sheet):
     assert "".join(render(f"<style>{sheet}</style>{STYLED}")[1].split()) == CASCADES[sheet]
 
 
+# Each media query with whether it holds on a desktop and on a phone.
+MEDIA = {
+    "": (True, True),
+    "print, only screen and (MAX-WIDTH: 40em)": (False, True),
+    "(min-width:1280px) and (max-device-height:800px)": (True, False),
+    "not all and (min-width:640px)": (False, True),
+    "print and not (min-width:640px)": (False, False),
+    "(300px < width <= 390px)": (False, True),
+    "((orientation:portrait) or (unheard-of)) and (hover)": (False, True),
+    "not (unheard-of), (min-width:calc(1px)), (prefers-color-scheme:dark), (width": (False, False),
+}
+
+
+@pytest.mark.parametrize("media", MEDIA)
+def test_media_queries(media):
+    assert (Viewport().matches(media), Viewport(390, 844).matches(media)) == MEDIA[media]
+
+
+def test_the_viewport_decides_what_a_responsive_page_shows(spark):
+    sheet = "b{display:none}@media (min-width:768px){b{display:block}i{display:none}}"
+    pages = table(spark, "html string", [(f"<style>{sheet}</style><b>wide</b><i>narrow</i>",)])
+    assert extract_text(pages).first().text == "wide"
+    assert extract_text(pages, viewport=Viewport(390, 844)).first().text == "narrow"
+
+
+TABLE_STYLES = (
+    "<style>x-td{display:table-cell}x-tr{display:table-row}x-tbody{display:table-row-group}"
+    "x-thead{display:table-header-group}x-tfoot{display:table-footer-group}</style>"
+)
+
+
+@settings(deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["thead", "tbody", "tfoot"]),
+            st.lists(st.lists(st.sampled_from(["", "a", "wide one", "b<br>c", "<ol><li>d</ol>"]))),
+        )
+    )
+)
+def test_a_table_of_styles_is_laid_out_like_one_of_tags(groups):
+    def row(cells):
+        return f"<x-tr> {' '.join(f'<x-td>{cell}</x-td>' for cell in cells)}</x-tr>\n"
+
+    source = "".join(f"<x-{tag}>{''.join(map(row, rows))}</x-{tag}> " for tag, rows in groups)
+    assert render(TABLE_STYLES + source) == render("<table>" + source.replace("x-", ""))
+
+
+def test_missing_rows_and_cells_of_a_styled_table_are_implied():
+    source = "a<x-td>b</x-td> <x-td>c</x-td><x-tr>long <i>one</i><x-td>d</x-td></x-tr>e"
+    assert render(TABLE_STYLES + source)[1] == "a\nb         c\nlong one  d\ne"
+
+
+def test_formatting_that_is_never_closed_costs_work_in_proportion():
+    assert render("<p><b hidden>x" + "<p><font>y" * 5_000)[1] == ""
+    source, began = "".join(f"<p><b id={at}>w" for at in range(20_000)), time.process_time()
+    assert render(source)[1].split() == ["w"] * 20_000 and time.process_time() - began < 10
+
+
 def test_random_trees_and_sheets_agree_with_a_plain_renderer():
     for source, text in map(random_page, range(1_000)):
         assert render(source)[1] == text, source
@@ -123,6 +208,8 @@ def test_a_page_that_asks_for_too_many_spaces_keeps_its_text_and_lines():
         ("<span>", "</p></li></h1></i>", "<td>"),
         ("<style>.a .a .b{display:none}</style>", "<table><td>x", "<tr><td rowspan=0>y"),
         ("<ul><li class=c>x", "<style>", "[a(\"'{"),
+        ("<style>", "@layer a{b{display:none}", "@media ((("),
+        ("<p><b>", "<i><u>x</i>", "</p></s>"),
     ],
 )
 def test_the_work_on_hostile_pages_grows_in_proportion(pieces):
@@ -146,6 +233,20 @@ def test_no_tag_soup_loses_or_repeats_a_word(tags):
     assert sorted(re.findall(r"w\d+", render(source)[1])) == sorted(re.findall(r"w\d+", source))
 
 
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from([f"{end}{tag}" for tag in TAGS for end in ("", "/")]),
+            st.sampled_from("block list-item table table-cell table-row table-row-group".split()),
+        )
+    )
+)
+def test_no_mix_of_displays_loses_or_repeats_a_word(tags):
+    source = "".join(f"<{tag} style=display:{own}> w{at} " for at, (tag, own) in enumerate(tags))
+    assert sorted(re.findall(r"w\d+", render(source)[1])) == sorted(re.findall(r"w\d+", source))
+
+
 RARE_TAGS = "template ruby rt rp rtc select optgroup colgroup tfoot foreignobject math button body"
 
 
