@@ -21,7 +21,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import offsets_of
@@ -211,7 +211,8 @@ def _search_all_shards(
             with scratch(spark):
                 ledger.store(earlier[-1], _folded(ledger.read(*earlier)), replacing=earlier)
         guests = meetings(graphs, n_shards, distances[wave * search.guests :][: search.guests])
-        ledger.store(str(wave), _findings(ledger.read(GRAPHS), guests, search, within=wave == 0))
+        found = _findings(ledger.read(GRAPHS), guests, n_shards, search, within=wave == 0)
+        ledger.store(str(wave), found)
     return graphs, ledger.read(*finished())
 
 
@@ -221,13 +222,20 @@ def _graphs(usable: DataFrame, n_shards: int, search: GraphSearch) -> DataFrame:
     shard = F.pmod(draw, F.lit(n_shards)).cast("int")
     dealt = distinct.withColumns({"dimensions": F.size("vector"), "shard": shard})
     schema = f"{dealt.schema.toDDL()}, node int, links array<int>, clump long, beam int"
-    shards = dealt.withColumn("draw", F.xxhash64(draw)).groupBy("dimensions", "shard")
+    shards = _by_shard(dealt.withColumn("draw", F.xxhash64(draw)), "shard", n_shards)
     return shards.applyInArrow(lambda rows: search.index_shard(rows), schema)
 
 
-def _findings(graphs: DataFrame, guests: DataFrame, search: GraphSearch, within: bool) -> DataFrame:
+def _by_shard(rows: DataFrame, shard: str, n_shards: int) -> GroupedData:
+    """A task for each shard. Hashing would give some tasks several and others none."""
+    return rows.repartitionById(n_shards, shard).groupBy("dimensions", shard)
+
+
+def _findings(
+    graphs: DataFrame, guests: DataFrame, n_shards: int, search: GraphSearch, within: bool
+) -> DataFrame:
     asking = guests.select("dimensions", "host", "node", "id", "copies", "vector")
-    together = graphs.groupBy("dimensions", "shard").cogroup(asking.groupBy("dimensions", "host"))
+    together = _by_shard(graphs, "shard", n_shards).cogroup(_by_shard(asking, "host", n_shards))
     return together.applyInArrow(
         lambda hosts, guests: search.search_shard(hosts, guests, within),
         "id long, n_links long, root long",

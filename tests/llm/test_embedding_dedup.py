@@ -96,6 +96,14 @@ def test_every_two_shards_meet_once(spark, n_shards):
     assert sorted(map(sorted, met.elements())) == list(map(list, combinations(range(n_shards), 2)))
 
 
+def test_each_shard_has_its_own_task_and_is_shuffled_once(spark, written_plans):
+    embedding_duplicates(table(spark, VECTORS, enumerate(planted(100, 10, 10).tolist())))
+    waves = [plan for plan in written_plans if "FlatMapCoGroupsInArrow" in plan]
+    assert len(waves) == 2
+    for plan in waves:
+        assert plan.count("shufflepartitionidpassthrough") == 2 and "hashpartitioning" not in plan
+
+
 @contextmanager
 def watching_disk(spark, folder):
     """Samples of the bytes in new shuffle files and under `folder`, taken during the block."""
