@@ -4,8 +4,8 @@
    the fewest probes that reach enough of them.
 2. Every vector is hashed into each table, and every query names the buckets that it probes.
 3. Neighbouring buckets form a cell. A task gets a cell's vectors and the queries that probe it,
-   collects each query's candidates and reranks them exactly. A crowded cell is cut into tiles, so
-   no bucket is capped.
+   collects each query's candidates and scores them exactly (`reranking`). A crowded cell is cut
+   into tiles, so no bucket is capped.
 
 A query travels only to the cells that it probes, so the shuffle doesn't grow with the product of
 queries and vectors. Tables are searched a few at a time, which bounds the disk that a search needs,
@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import map_arrays, offsets_of, ranges, slices, struct_of
+from daybook.llm.batches import map_arrays, offsets_of, slices, struct_of
 from daybook.llm.cross_polytope import CrossPolytope
+from daybook.llm.reranking import NUMBERS_AT_ONCE, first_k, rerank
 from daybook.llm.vectors import has_direction, lists_of, matrix_of, vector_column
 from daybook.llm.waves import store_wave
 from daybook.operators.joins import join_per_key, may_be_among, top_per_group
@@ -34,12 +35,8 @@ NEIGHBOURS = schema_of(query_id=LONG, rank=INT, id=LONG, score=DOUBLE)
 
 # Even a small table is cut into 2 ** this many cells, so that its search is spread over tasks.
 MIN_CELL_BITS = 2
-# So many numbers are worked on at once, which keeps them in the processor's cache.
-NUMBERS_AT_ONCE = 1 << 18
 PROBES_PER_TASK = 2 << 20
 TASKS_PER_CORE = 16
-# The order of a sum changes an inner product by far less than this share of its bound.
-ROUNDING = 1e-10
 
 
 @dataclass(frozen=True)
@@ -180,7 +177,7 @@ def _audited_plan(
             scores[own_ids[:, None] == ids] = -np.inf
             leading = np.partition(np.hstack([leading, scores]), -k, axis=1)[:, -k:]
             owners, found = np.nonzero((scores >= leading[:, :1]) & (scores > -np.inf))
-            best = _first_k(owners, scores[owners, found], ids[found], k)
+            best = first_k(owners, scores[owners, found], ids[found], k)
             listed = some.take(found[best]).append_column("owner", pa.array(owners[best]))
             yield listed.append_column("score", pa.array(scores[owners, found][best]))
 
@@ -227,7 +224,7 @@ def _search(
             _tiled(visits.where(in_wave), crowded, "column", "row")
         )
         scored = tiles.applyInArrow(
-            lambda held, visiting: _rerank(held, visiting, k, hashing.width, shift),
+            lambda held, visiting: rerank(held, visiting, k, hashing.width, shift),
             "query_id long, id long, score double",
         )
         if found is not None:
@@ -293,57 +290,3 @@ def _tiled(side: DataFrame, crowded: DataFrame, own: str, across: str) -> Groupe
         .drop("n_row", "n_column")
         .groupBy("table", "cell", "row", "column")
     )
-
-
-def _rerank(members: pa.Table, visits: pa.Table, k: int, width: int, shift: int) -> pa.Table:
-    """For each query of a tile, the best `k` members of its buckets that reach its floor."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(members) and len(visits):
-        members = members.sort_by("bucket")
-        ids, vectors = members["id"].to_numpy(), matrix_of(members["vector"], width)
-        own_ids, queries = visits["id"].to_numpy(), matrix_of(visits["vector"], width)
-        floors = visits["floor"].fill_null(-np.inf).to_numpy()
-        slack = ROUNDING * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-        places = members["bucket"].to_numpy() & ((1 << shift) - 1)
-
-        for some, candidates in _candidates(places, visits["probed"].combine_chunks(), width):
-            is_real = (candidates >= 0) & (ids[candidates] != own_ids[some, None])
-            rough = (vectors.take(candidates, axis=0) @ queries[some, :, None])[:, :, 0]
-            rough[~is_real] = -np.inf
-            last = -min(k, rough.shape[1])
-            least = np.maximum(np.partition(rough, last, axis=1)[:, last], floors[some])
-            asked, at = np.nonzero(is_real & ~(rough < (least - slack[some])[:, None]))
-            owners, chosen = some[asked], candidates[asked, at]
-            # Summed from left to right, a pair's score is the same in whichever tile it is found.
-            scores = np.cumsum(queries[owners] * vectors[chosen], axis=1)[:, -1] + 0.0
-            best = _first_k(owners, scores, ids[chosen], k)
-            found.append((own_ids[owners[best]], ids[chosen[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "id", "score"])
-
-
-def _candidates(
-    places: np.ndarray, probed: pa.ListArray, width: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Some queries at a time, each with a row of the members in its buckets, filled up with -1.
-
-    `places` is each member's bucket, in order. Queries with about as many candidates go together.
-    """
-    wanted, n_probed = probed.flatten().to_numpy(), probed.value_lengths().to_numpy()
-    sizes = np.bincount(places, minlength=wanted.max() + 1)
-    starts, firsts = offsets_of(sizes), offsets_of(n_probed)
-    counts = np.add.reduceat(sizes[wanted], firsts[:-1])
-    waiting = np.argsort(-counts)[: np.count_nonzero(counts)]
-    while len(waiting):
-        longest = counts[waiting[0]]
-        some, waiting = np.split(waiting, [max(1, NUMBERS_AT_ONCE // (longest * width))])
-        buckets = wanted[ranges(firsts[some], n_probed[some])]
-        candidates = np.full((len(some), longest), -1)
-        is_filled = np.arange(longest) < counts[some, None]
-        candidates[is_filled] = ranges(starts[buckets], sizes[buckets])
-        yield some, candidates
-
-
-def _first_k(owners: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The places of each owner's `k` highest scores; ties go to the smaller id."""
-    order = np.lexsort((ids, -scores, owners))
-    return order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < k]

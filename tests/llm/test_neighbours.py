@@ -4,11 +4,14 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from daybook.llm import queries, queries_sql
 from daybook.llm.cross_polytope import CrossPolytope, hadamard
 from daybook.llm.neighbours import HashSearch, nearest_neighbours, plan_probes
+from daybook.llm.reranking import rerank
+from daybook.llm.vectors import lists_of
 from tests.llm.corpus import run_corpus_sql, table, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -52,6 +55,27 @@ def test_clustered_vectors_need_a_tiny_share_of_the_buckets():
     assert plan.recall >= 0.96 and plan.tables * plan.probes < 2**plan.hashing.bits / 1_000
 
 
+@pytest.mark.parametrize("matrix_rows", [1, 32, 10_000])
+@pytest.mark.parametrize("n_values", [1, 3, 1_000])
+def test_reranking_equals_scoring_every_probed_member(matrix_rows, n_values):
+    chance = np.random.default_rng(6)
+    vectors, ids = (1 + chance.integers(n_values, size=(3_000, 6))) / 7, chance.permutation(3_000)
+    buckets = np.minimum(chance.geometric(0.15, len(ids)), 63)
+    probed = [np.flatnonzero(chance.random(64) < 0.6) for _ in range(200)]
+    members = pa.table({"id": ids, "vector": lists_of(vectors), "bucket": 64 + buckets})
+    visits = members[:200].append_column("probed", pa.array(probed))
+    visits = visits.append_column("floor", pa.array([None, math.inf] * 100))
+
+    expected = []
+    for query in range(0, 200, 2):
+        scores = np.cumsum(vectors * vectors[query], axis=1)[:, -1]
+        order = np.lexsort((ids, -scores))
+        best = order[np.isin(buckets[order], probed[query]) & (order != query)][:5]
+        expected += [(ids[query], ids[at], scores[at]) for at in best]
+    found = rerank(members, visits, k=5, width=6, shift=6, matrix_rows=matrix_rows)
+    assert list(zip(*found.to_pydict().values())) == expected
+
+
 @pytest.mark.parametrize("search", [HashSearch(), HashSearch(tile_rows=100, tables_at_once=3)])
 def test_recall_with_unequal_lengths_a_crowd_and_copies(spark, search):
     chance = np.random.default_rng(4)
