@@ -48,7 +48,7 @@ class GraphSearch:
     """
 
     threshold: float = 0.95
-    recall: float = 0.99
+    recall: float = 0.999
     beam: int = 8
     shard_rows: int = 131_072
     shard_numbers: int = 8 << 20

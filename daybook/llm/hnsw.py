@@ -21,6 +21,8 @@ WIDEST_BEAM = 512
 VECTORS_AT_ONCE = 512
 PAIRS_AT_ONCE = 4 << 20
 CORE_MEMBERS = 16
+# Enough to tell a beam that misses one link in a thousand from one that misses five.
+AUDIT_PROBES = 2_048
 # A vector this far under the threshold still leads to those that it is linked with.
 SLACK = 0.02
 # So many components are gathered at once, which keeps them in the processor's cache.
@@ -118,7 +120,7 @@ class Shard:
     def probes(self, seed: int) -> np.ndarray:
         """Queries that are only just linked with a vector of the shard: the hardest to answer."""
         generator = np.random.default_rng(seed)
-        targets = self.vectors[generator.permutation(len(self.vectors))[:VECTORS_AT_ONCE]]
+        targets = self.vectors[generator.permutation(len(self.vectors))[:AUDIT_PROBES]]
         aside = generator.standard_normal(targets.shape)
         aside -= (aside * targets).sum(axis=1, keepdims=True) * targets
         aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(min=1e-12)

@@ -60,6 +60,13 @@ def test_the_audit_widens_the_beam_until_unseen_queries_are_answered_too():
     assert found <= true and len({query for query, _ in found}) >= 0.97 * len(probes)
 
 
+def test_the_default_audit_leaves_hardly_a_link_at_the_threshold_unfound():
+    search, shard = GraphSearch(), Shard.build(planted(6_000, 0, 0), 0.95)
+    beam = shard.audited_beam(shard.probes(seed=1), search.beam, search.recall)
+    unseen = np.vstack([shard.probes(seed) for seed in range(2, 6)])
+    assert sum(len(match.queries) for match in shard.matches(unseen, beam)) > 0.998 * len(unseen)
+
+
 def test_the_links_of_a_tight_crowd_are_counted_but_not_listed():
     noise = unit(np.random.default_rng(11).standard_normal((2_000, 48)))
     vectors = unit(np.eye(48)[0] + noise * np.linspace(0.01, 0.17, len(noise))[:, None])
