@@ -58,6 +58,26 @@ class Cell(NamedTuple):
     rows: int
 
 
+@dataclass(slots=True)
+class Numbering:
+    """Counts the shown items of one list, whatever other elements lie between it and them."""
+
+    following: int = 1
+    stride: int = 1
+
+    @classmethod
+    def of(cls, listing: Element, children: Children) -> "Numbering":
+        if "reversed" not in listing.attributes:
+            return cls(_integer(listing, "start", 1))
+        n_items = sum(isinstance(child, Element) for child, _ in children)
+        return cls(_integer(listing, "start", n_items), stride=-1)
+
+    def take(self, item: Element) -> int:
+        number = _integer(item, "value", self.following)
+        self.following = number + self.stride
+        return number
+
+
 class Flow:
     """Fills a box from the top. Blank lines are owed rather than written, so margins collapse."""
 
@@ -114,6 +134,7 @@ class Layout:
     def __init__(self, page: Page, viewport: Viewport):
         self._document = Element("", children=[page.root])
         self._shown = Cascade(page.sheets, viewport).shown
+        self._numberings = [Numbering()]
 
     def text(self, max_padding: int) -> str:
         """The page's lines. If aligning them takes over `max_padding` spaces, gaps are narrowed."""
@@ -127,10 +148,16 @@ class Layout:
         return _written(flow.finish(), max_padding)
 
     def _fill(self, flow: Flow, parent: Element, inherited: Style) -> Task:
-        return self._place(flow, parent, list(self._shown(parent, inherited)))
+        place = self._list if parent.tag in LISTS else self._place
+        return place(flow, parent, list(self._shown(parent, inherited)))
+
+    def _list(self, flow: Flow, listing: Element, children: Children) -> Task:
+        self._numberings.append(Numbering.of(listing, children))
+        yield self._place(flow, listing, children)
+        self._numberings.pop()
 
     def _place(self, flow: Flow, parent: Element, children: Children) -> Task:
-        numbers, parts = _numbers(parent, children) if parent.tag in LISTS else {}, []
+        parts: Children = []
         for child, style in children:
             is_text = isinstance(child, str)
             if not is_text and style.display in TABLE_DISPLAYS and child.tag != "table":
@@ -140,16 +167,16 @@ class Layout:
                 yield self._styled_table(flow, parent, parts)
                 parts = []
             if not is_text:
-                yield self._element(flow, child, style, parent, numbers.get(child, 1))
+                yield self._element(flow, child, style, parent)
             elif not parts:
                 flow.write(child, style.white_space)
         if parts:
             yield self._styled_table(flow, parent, parts)
 
-    def _element(
-        self, flow: Flow, element: Element, style: Style, parent: Element, number: int = 1
-    ) -> Task:
-        tag = element.tag
+    def _element(self, flow: Flow, element: Element, style: Style, parent: Element) -> Task:
+        tag, marker = element.tag, INDENTS.get(element.tag)
+        if tag == "li" or style.display == "list-item":
+            marker = list_marker(style.list_style, self._numberings[-1].take(element))
         if tag == "br":
             flow.end_line()
         elif tag != "table" and style.display.startswith(("inline", "contents")):
@@ -159,10 +186,10 @@ class Layout:
             flow.end_block(spaced)
             if tag == "table":
                 yield self._table(flow, element, style)
-            elif tag in INDENTS or tag == "li" or style.display == "list-item":
+            elif marker:
                 inner = Flow()
                 yield self._fill(inner, element, style)
-                flow.add(inner.finish(), INDENTS.get(tag) or list_marker(style.list_style, number))
+                flow.add(inner.finish(), marker)
             else:
                 yield self._fill(flow, element, style)
             flow.end_block(spaced)
@@ -229,17 +256,6 @@ def _is_blank(child: Element | str) -> bool:
     return isinstance(child, str) and not child.strip(" \t\n\f\r")
 
 
-def _numbers(listing: Element, children: Children) -> dict[Element, int]:
-    """The number of each shown item of a list."""
-    items = [child for child, _ in children if isinstance(child, Element) and child.tag == "li"]
-    stride = -1 if "reversed" in listing.attributes else 1
-    numbers, following = {}, _integer(listing, "start", 1 if stride > 0 else len(items))
-    for item in items:
-        numbers[item] = _integer(item, "value", following)
-        following = numbers[item] + stride
-    return numbers
-
-
 def _in_columns(rows: list[list[Cell]]) -> Iterator[list[tuple[int, Cell]]]:
     """The rows of one group, each cell with the first column that no cell from above covers."""
     # From a column on: the row at which it is free again, and the column after what covers it.

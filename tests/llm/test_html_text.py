@@ -53,6 +53,7 @@ LAYOUTS = {
     "<p>a<b hidden>x<p>y<ul><li>z</b>b</ul>c": "a\n\n- b\n\nc",
     "<i><b hidden>x</i>y</b>a": "a",
     "<p><b hidden><b>x</p></b>y</b>a": "a",
+    "<ol><div><li>a<ol><li>b</ol></div><b><li>c<li>d</b></ol>": "1. a\n   1. b\n2. c\n3. d",
     "<p><a hidden>x<p><a href=y>a": "a",
     "<p><b hidden>x</p><table><td>a<i hidden>y<td>b</table>z": "a  b",
     "<ol type=a start=26><li>a<li>b<li type=I value=1994>c<li value=0>d</ol>": (
