@@ -54,7 +54,10 @@ def days_as_text(events: DataFrame) -> DataFrame:
 
 def range_query(events: DataFrame, start: date, end: date) -> DataFrame:
     """The raw table: every event from `start` through `end`, in day order."""
-    return days_as_text(order_by_date(project_events(date_range_filter(events, start, end))))
+    # With the notes last, the other texts lie at like offsets in every row and compress better.
+    columns = sorted(EVENT_COLUMNS, key=lambda name: name == "notes")
+    in_range = date_range_filter(events, start, end).select(*columns)
+    return days_as_text(project_events(order_by_date(in_range)))
 
 
 def kpi_summary(events: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import is_one_of, month_start
 from daybook.functions.measures import rows_and_fatalities
-from daybook.operators.joins import union_by_name, without_keys
+from daybook.operators import joins
 from daybook.operators.validation import screen_records
-from daybook.operators.versions import newest_versions
+from daybook.operators.versions import PRECEDENCE, newest_versions
 from daybook.plans.batches import quarantine
 from daybook.schema import EVENT_ID
 from daybook.session import materialize, run_together
@@ -26,8 +26,8 @@ MERGE_RULES = ("no_id", "bad_date")
 class Upsert:
     """What an upsert will do to a table.
 
-    `changes` has each event id that is 'inserted' or 'updated' as its `origin`, and `added` their
-    new rows; `rows` is the whole new content of the `days` that change.
+    `changes` has each event id that is 'inserted' or 'updated' as its `origin`, and `added` the
+    day of its new row; `rows` is the whole new content of the `days` that change.
     """
 
     changes: DataFrame
@@ -37,17 +37,29 @@ class Upsert:
 
 
 def plan_upsert(
-    table: DayTable, index: IdIndex, records: DataFrame, newer_by: Sequence[str]
+    table: DayTable,
+    index: IdIndex,
+    records: DataFrame,
+    newer_by: Sequence[str],
+    precedence: Sequence[str] = PRECEDENCE,
 ) -> Upsert:
-    """Work out how typed `records`, each with a `record_id`, change `table`.
+    """Work out how typed `records` change `table`. They are read several times, so store them.
 
-    An event's newest record is added if the table lacks the event, and replaces all its rows, on
-    whichever days they lie, if it beats every one of them in the columns `newer_by`. The index
-    names the days that hold any of the events, and of those only these columns and the id are read.
-    Whole rows are read only for the days that change.
+    An event's newest record by `precedence` is added if the table lacks the event, and replaces all
+    its rows, on whichever days they lie, if it beats every one of them in the columns `newer_by`,
+    which are among those. The index names the days that hold any of the events, and of those only
+    these columns and the id are read. Whole rows are read only for the days that change, and those
+    that stay are not shuffled.
     """
     table.recover()
-    winners = materialize(newest_versions(records), table.spark)
+    # The day settles a tie, so that the versions here and the whole rows later agree on it.
+    order = (*precedence, "event_date")
+    winners = materialize(
+        records.groupBy(EVENT_ID)
+        .agg(F.max(F.struct(*order)).alias("newest"), F.count("*").alias("n_records"))
+        .select(EVENT_ID, "newest.*", "n_records"),
+        table.spark,
+    )
     stored = (
         table.read(index.days_holding(winners))
         .join(winners.select(EVENT_ID), EVENT_ID, "left_semi")
@@ -59,23 +71,47 @@ def plan_upsert(
         )
     )
     is_new = F.col("stored_version").isNull()
+    is_newer = F.struct(*newer_by) > F.col("stored_version")
     own_day = F.array(F.struct("event_date"))
-    changes = materialize(
-        winners.join(stored, EVENT_ID, "left")
-        .where(is_new | (F.struct(*newer_by) > F.col("stored_version")))
-        .select(
+    verdicts = materialize(
+        winners.join(stored, EVENT_ID, "left").select(
             EVENT_ID,
-            F.when(is_new, "inserted").otherwise("updated").alias("origin"),
+            F.when(is_new, "inserted").when(is_newer, "updated").alias("origin"),
             F.when(is_new, own_day).otherwise(F.concat(own_day, "stored_days")).alias("days"),
+            "event_date",
+            "n_records",
         )
     )
+    changes = verdicts.where(F.col("origin").isNotNull())
     ids_per_day = dict(changes.select(F.inline("days")).groupBy(table.by).count().collect())
-    days, changed_ids = set(ids_per_day), changes.select(EVENT_ID)
-    kept = without_keys(table.read_every_column(days), changed_ids, sum(ids_per_day.values()))
-    added = winners.join(changed_ids, EVENT_ID, "left_semi")
-    if "record_id" not in table.schema.names:
-        added = added.drop("record_id")
-    return Upsert(changes.drop("days"), added, days, union_by_name(kept, added))
+    days, n_changed = set(ids_per_day), sum(ids_per_day.values())
+    added = _winning_rows(records, verdicts, order, n_changed)
+    added = added.drop(*set(precedence) - set(table.schema.names))
+    in_place, *shuffled = joins.parts_without_keys(
+        table.read_every_column(days), changes.select(EVENT_ID), n_changed
+    )
+    rows = joins.union_by_name(in_place, table.by_day(joins.union_by_name(*shuffled, added)))
+    new_days = changes.select(EVENT_ID, "event_date")
+    return Upsert(changes.select(EVENT_ID, "origin"), new_days, days, rows)
+
+
+def _winning_rows(
+    records: DataFrame, verdicts: DataFrame, order: Sequence[str], n_changed: int
+) -> DataFrame:
+    """The newest record of each event that changes.
+
+    Among many, a record that is its event's only one and takes effect is passed on unshuffled.
+    """
+    changed_ids = verdicts.where(F.col("origin").isNotNull()).select(EVENT_ID)
+
+    def chosen(rivals: DataFrame) -> DataFrame:
+        return newest_versions(rivals, order).join(changed_ids, EVENT_ID, "left_semi")
+
+    if n_changed <= joins.MAX_BROADCAST_KEYS:
+        return chosen(records)
+    doubtful = verdicts.where(F.col("origin").isNull() | (F.col("n_records") > 1)).select(EVENT_ID)
+    is_doubtful = joins.may_be_among(F.col(EVENT_ID), doubtful, doubtful.count())
+    return chosen(records.where(is_doubtful)).unionByName(records.where(~is_doubtful))
 
 
 def merge_revisions(store: EventStore, records: DataFrame) -> DataFrame:
@@ -86,13 +122,14 @@ def merge_revisions(store: EventStore, records: DataFrame) -> DataFrame:
 def upsert_records(store: EventStore, records: DataFrame, newer_by: Sequence[str]) -> DataFrame:
     """Upsert raw records into the store's events, and quarantine those without an id or a day."""
     sound, unsound = screen_records(records, MERGE_RULES)
+
+    def plan() -> Upsert:
+        typed = materialize(sound.drop("batch_date"), store.spark)
+        return plan_upsert(store.events, store.ids, typed, newer_by)
+
     with store.events.tuned():
-        upsert, _ = run_together(
-            store.spark,
-            lambda: plan_upsert(store.events, store.ids, sound.drop("batch_date"), newer_by),
-            lambda: quarantine(store, unsound),
-        )
-    apply_upsert(store, upsert)
+        upsert, _ = run_together(store.spark, plan, lambda: quarantine(store, unsound))
+        apply_upsert(store, upsert)
     return upsert.changes
 
 
@@ -110,7 +147,9 @@ def apply_upsert(store: EventStore, upsert: Upsert) -> None:
 
     if upsert.days:
         store.ids.add(upsert.added)
-        store.events.rewrite(upsert.rows, upsert.days, when_staged=summarize)
+        with store.events.in_small_splits():
+            layout = store.events.by_day_if_scattered
+            store.events.rewrite(upsert.rows, upsert.days, layout=layout, when_staged=summarize)
         store.ids.confirm()
 
 

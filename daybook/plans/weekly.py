@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import is_one_of
 from daybook.operators.restatements import restatements
 from daybook.operators.validation import screen_records
-from daybook.operators.versions import newest_versions
 from daybook.plans.batches import quarantine
-from daybook.plans.merge import apply_upsert, plan_upsert
+from daybook.plans.merge import Upsert, apply_upsert, plan_upsert
 from daybook.plans.report import publish
 from daybook.session import materialize, run_together, scratch, small_frame
 from daybook.sources.files import Note
@@ -32,7 +31,7 @@ def apply_updates(store: EventStore, records: DataFrame, through: date, reports:
 
     def finish(work: dict, sound: DataFrame) -> None:
         accounts = [(date.fromisoformat(day), *numbers) for day, numbers in work["accounts"]]
-        apply_upsert(store, plan_upsert(store.events, store.ids, _final(sound), ["upload_date"]))
+        apply_upsert(store, _plan(store, sound))
         store.updates.replace(small_frame(store.spark, accounts, UPDATE_SCHEMA))
         store.refresh_catalog(changed=store.events.writes.written_since(work["version"]))
         publish(store, accounts[-1][0], reports, raw_table=True)
@@ -67,7 +66,8 @@ def _accounts(store: EventStore, sound: DataFrame, sizes: dict[date, int]) -> li
     return accounts
 
 
-def _final(sound: DataFrame) -> DataFrame:
-    """The record that each event ends up with. Of two as new, the earlier update's stays."""
+def _plan(store: EventStore, sound: DataFrame) -> Upsert:
+    """All updates as one upsert. Of two records as new, the earlier update's stays."""
     ranked = sound.withColumn("batch_date", -F.unix_date("batch_date"))
-    return newest_versions(ranked, ("upload_date", "batch_date", "record_id")).drop("batch_date")
+    precedence = ("upload_date", "batch_date", "record_id")
+    return plan_upsert(store.events, store.ids, ranked, ["upload_date"], precedence)

@@ -58,5 +58,6 @@ def empty_store(spark: SparkSession) -> EventStore:
 def store_of_incidents(spark: SparkSession, folder: str) -> EventStore:
     """A new store whose event table is a copy of `incidents`, which itself is never written to."""
     store = empty_store(spark)
-    store.events.append(incidents(spark, folder))
+    with store.events.in_small_splits():
+        store.events.append(incidents(spark, folder), store.events.by_day_if_scattered)
     return store

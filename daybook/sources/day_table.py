@@ -5,7 +5,7 @@ from contextlib import AbstractContextManager
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,11 @@ Layout = Callable[[DataFrame], DataFrame]
 
 MAX_ROWS_PER_FILE = 1_000_000
 
+# The rows of a day in one file are a piece. With this share of the day, or with this many rows, it
+# is worth a file of its own.
+LARGE_PIECE_SHARE = 0.25
+LARGE_PIECE_ROWS = 100_000
+
 # The folder name that Spark gives to rows whose partition value is null.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -173,8 +178,27 @@ class DayTable:
         """Bring each day's rows together for writing. Spark splits a day that is too large."""
         return rows.hint("rebalance", self.by)
 
+    def by_day_if_scattered(self, scan: DataFrame) -> DataFrame:
+        """`by_day` for a scan of files, which shuffles only the small pieces of each day.
+
+        A large piece is written by the task that reads it, and the others share one more file. Each
+        task sorts what it has read, so write the result `in_small_splits`.
+        """
+        file = scan.metadataColumn("_metadata")
+        piece = F.xxhash64(file["file_path"], file["file_block_start"], self.by)
+        n_rows = F.col("count")
+        share = n_rows / F.sum(n_rows).over(Window.partitionBy(self.by))
+        pieces = scan.groupBy(self.by, piece.alias("piece")).count().withColumn("share", share)
+        large = pieces.where((F.col("share") >= LARGE_PIECE_SHARE) | (n_rows >= LARGE_PIECE_ROWS))
+        stays = piece.isin([row.piece for row in large.select("piece").collect()])
+        return scan.where(stays).union(self.by_day(scan.where(~stays)))
+
+    def in_small_splits(self) -> AbstractContextManager[None]:
+        """Read files in portions that a task can sort in memory, ten times their stored size."""
+        return overridden(self.spark, {"spark.sql.files.maxPartitionBytes": "32m"})
+
     def tuned(self) -> AbstractContextManager[None]:
-        """Settings for work whose cost lies in the number of folders rather than in bytes."""
+        """Settings for work on many small folders, whose files are read and rewritten often."""
         return overridden(
             self.spark,
             {
@@ -184,6 +208,8 @@ class DayTable:
                 "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
                     self.spark.sparkContext.defaultParallelism
                 ),
+                # Events are mostly text, which takes a third less room than with Snappy.
+                "spark.sql.parquet.compression.codec": "zstd",
             },
         )
 

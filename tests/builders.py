@@ -80,3 +80,21 @@ def data_files(table):
 def plan_of(rows):
     """The physical plan as text; after an action, the one that adaptive execution settled on."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_events(rows):
+    """Computes `rows`, and counts the rows with notes that pass through a shuffle on the way."""
+
+    def count(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        children = node.children()
+        below = sum(count(children.apply(number)) for number in range(children.size()))
+        if node.nodeName() == "Exchange" and "notes" in node.schema().catalogString():
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())

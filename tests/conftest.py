@@ -4,10 +4,11 @@ import uuid
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from daybook.operators import joins
 from daybook.session import build_session
 from daybook.sources.store import EventStore
 from tests import odd_tables
-from tests.builders import plan_of
+from tests.builders import at, events_of, jan, plan_of, raw, records_of, shuffled_events
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +65,40 @@ def written_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def written_shuffles(monkeypatch, configure):
+    """How many whole events each Parquet write shuffles when nothing can be broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    counts, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, *args, **kwargs):
+        if "notes" in writer._df.columns:
+            counts.append(shuffled_events(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    return counts
+
+
+@pytest.fixture
+def corrected_folder(spark, tmp_path):
+    """2,000 events on four days. Of 40 records, 15 correct an event and 10 add one."""
+    stored = [
+        {"event_id_cnty": f"E{n}", "event_date": jan(1 + n // 500), "upload_date": at(100)}
+        for n in range(2_000)
+    ]
+    records = [
+        *(raw(f"E{n}", jan(2), "200" if n < 1_500 else "100") for n in range(0, 2_000, 100)),
+        *(raw(f"E{n}", jan(3), "150") for n in range(0, 1_000, 100)),
+        *(raw(f"N{n}", jan(4), "200") for n in range(10)),
+    ]
+    events_of(spark, stored).coalesce(4).write.parquet(f"{tmp_path}/incidents.parquet")
+    update = records_of(spark, [record | {"batch_date": jan(31)} for record in records])
+    update.write.parquet(f"{tmp_path}/feed_records.parquet")
+    return str(tmp_path)
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     """The sample tables, large enough for every paging case and for learning."""

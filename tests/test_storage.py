@@ -12,7 +12,17 @@ from daybook.plans.batches import append_responses, append_unseen, replace_span
 from daybook.schema import EVENT_COLUMNS
 from daybook.sources.catalog import refresh_catalog
 from daybook.sources.day_table import DayTable, table_scan
-from tests.builders import at, bag, body, data_files, events_of, jan, plan_of, responses_of
+from tests.builders import (
+    at,
+    bag,
+    body,
+    data_files,
+    events_of,
+    jan,
+    plan_of,
+    responses_of,
+    shuffled_events,
+)
 
 
 class Stop(Exception):
@@ -107,6 +117,21 @@ def test_a_day_with_most_of_the_rows_is_written_by_several_tasks(spark, configur
     assert files[jan(5)] >= 4 and files[jan(6)] == 1
 
 
+def test_only_the_small_pieces_of_a_day_are_gathered(spark, table, tmp_path):
+    place = F.col("id") % 100
+    day = F.when(place == 98, None).when((place == 99) | (F.col("id") < 100), jan(5))
+    rows = spark.range(0, 800, 1, 8).select(
+        day.otherwise(jan(6)).alias("event_date"), F.col("id").cast("string").alias("notes")
+    )
+    rows.write.parquet(f"{tmp_path}/scan")
+    scan = spark.read.parquet(f"{tmp_path}/scan")
+    assert shuffled_events(table.by_day_if_scattered(scan)) == 800 - 99
+    table.append(scan, table.by_day_if_scattered)
+    assert bag(table.read(), "event_date", "notes") == bag(rows)
+    files = dict(bag(maintenance.file_counts(table), "event_date", "n_files").keys())
+    assert files == {jan(5): 2, jan(6): 1, None: 1}
+
+
 def test_unseen_rows_are_told_apart_by_nulls_and_by_position(spark, table):
     first = events_of(spark, [{"actor1": "A"}, {"event_date": jan(5), "latitude": math.nan}])
     second = events_of(spark, [{"actor2": "A"}, {"event_date": jan(5)}])

@@ -7,6 +7,7 @@ import pytest
 from daybook.cli import main
 from daybook.plans import weekly
 from daybook.plans.report import latest_report
+from daybook.queries import revisions
 from tests.builders import at, bag, data_files, events_of, jan, raw, records_of
 
 ACCOUNTS = {
@@ -69,3 +70,11 @@ def test_a_stop_loses_and_doubles_nothing(store, records, tmp_path, monkeypatch,
         weekly.apply_updates(store, records, date.max, f"{tmp_path}/reports")
     weekly.apply_updates(store, records, date.max, f"{tmp_path}/reports")
     assert_complete(store, f"{tmp_path}/reports")
+
+
+def test_stored_events_are_shuffled_only_for_the_sorted_report(
+    spark, corrected_folder, written_shuffles
+):
+    accounts = revisions.weekly_update_publish(spark, corrected_folder)
+    assert [row[:7] for row in accounts.collect()] == [(jan(31), 0, 10, 15, 15, 4, 2_010)]
+    assert 2_010 <= sum(written_shuffles) < 2_010 + 600
