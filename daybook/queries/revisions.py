@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.measures import rows_and_fatalities, totals
 from daybook.operators import audits, normalize, versions
+from daybook.operators.joins import join_sparse
 from daybook.operators.spellings import VOCABULARIES
 from daybook.plans import maintenance, merge, weekly
 from daybook.queries.scenario import (
@@ -29,7 +30,7 @@ def merge_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table after the weekly updates are merged into it, with each row's `origin`."""
     store = store_of_incidents(spark, folder)
     changes = merge.merge_revisions(store, records(spark, folder))
-    merged = store.events.read().join(changes, EVENT_ID, "left")
+    merged = join_sparse(store.events.read(), changes, EVENT_ID, changes.count())
     return merged.select(*EVENT_COLUMNS, F.coalesce("origin", F.lit("kept")).alias("origin"))
 
 

@@ -10,10 +10,11 @@ from daybook.operators import joins
 from daybook.operators.normalize import typed_updates
 from daybook.operators.versions import revision_history
 from daybook.plans import merge
+from daybook.queries import revisions
 from daybook.sources import id_index
 from daybook.sources.day_table import DayTable
 from daybook.sources.files import FileSystem, Note
-from tests.builders import at, bag, data_files, events_of, jan, raw, records_of
+from tests.builders import at, bag, data_files, events_of, jan, raw, records_of, shuffled_events
 
 FEBRUARY = date(2023, 2, 1)
 
@@ -87,6 +88,16 @@ def test_many_changed_ids_give_the_same_table_as_few(store, corrections, monkeyp
     assert_merged(store)
 
 
+def test_events_that_stay_are_not_shuffled_to_merge_or_to_tell_their_origin(
+    spark, corrected_folder, written_shuffles
+):
+    merged = revisions.merge_revisions(spark, corrected_folder)
+    assert 0 < sum(written_shuffles) + shuffled_events(merged) < 800
+    changed = bag(merged.where("origin != 'kept'"), "origin", "event_date")
+    assert changed == {("updated", jan(2)): 15, ("inserted", jan(4)): 10}
+    assert merged.count() == 2_010
+
+
 def test_a_small_batch_reads_only_its_own_days_and_computes_their_rows_once(
     spark, store, corrections, monkeypatch, written_plans
 ):
