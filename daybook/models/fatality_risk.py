@@ -6,7 +6,7 @@ logistic regression then iterates over those weighted combinations, never over t
 
 from typing import Self
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daybook.functions.measures import total
 from daybook.models.saved import SavedModel
 from daybook.schema import DOUBLE, LONG, schema_of
-from daybook.session import materialize, scratch, small_frame
+from daybook.session import materialize, scratch, small_frame, work_folder
 
 INPUTS = ("event_type", "sub_event_type", "admin1", "geo_precision")
 N_FEATURES = 1 << 14
@@ -50,7 +50,11 @@ class FatalityRiskModel(SavedModel):
                     tol=1e-4,
                 ),
             ]
-            return cls(Pipeline(stages=stages).fit(_with_categories(outcomes)))
+            # A fresh fit holds on to its session through the training summary, and a session that
+            # has observed a write can't be sent to tasks. The stored copy has no summary.
+            path = work_folder(events.sparkSession, "model")
+            Pipeline(stages=stages).fit(_with_categories(outcomes)).save(path)
+            return cls(PipelineModel.load(path))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """`rows` with the `probability` of deaths. With nothing learned, it is one half."""

@@ -195,6 +195,14 @@ def test_risk_when_only_one_outcome_or_none_was_seen(spark, tolls, low, high):
     assert low <= unseen.first().probability <= high
 
 
+def test_risk_in_a_session_that_has_logged_a_write(spark, store):
+    store.events.writes.version()
+    store.events.append(events_of(spark, [{"fatalities": 0}, {"fatalities": 2}]))
+    model = fatality_risk.FatalityRiskModel.fit(store.events.read())
+    (kind,) = fatality_risk.risk_by_kind(model, store.events.read()).collect()
+    assert kind.probability == pytest.approx(0.5, abs=0.01)
+
+
 def test_the_forecast_keeps_up_with_the_baseline_and_ignores_the_future(spark, sample_folder):
     found = estimates.province_event_forecast(spark, sample_folder)
     exact = """
